@@ -2,24 +2,36 @@
 
 from __future__ import annotations
 
+import itertools
 import math
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager, redirect_stdout
 from datetime import date, datetime
 from decimal import Decimal
+from io import StringIO
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 import tillhouse
 from tillhouse import model
+from tillhouse.sources.tables import Table
 from tillhouse.sources.warehouse import DECLARED_TABLES
 
 EXPECTED_SQL = {path.stem: path.read_text("utf-8") for path in sorted(Path(tillhouse.__file__).parent.rglob("*.sql"))}
 INPUT_TABLES = [name for name in DECLARED_TABLES if name not in (model.CALENDAR, model.REJECTS)]
 
+# Nothing is small enough to broadcast and no partitions are merged: the paths that large tables take.
+AS_IF_LARGE = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+
+DATED_FACTS = """(
+    SELECT *, try_strptime(data_sk::TEXT, '%Y%m%d')::DATE AS day FROM fato_vendas
+    WHERE data_sk BETWEEN 20000101 AND 20501231 AND day NOTNULL
+)"""
+
 ARROW_TYPES = {
     "bigint": pa.int64(),
     "int": pa.int32(),
@@ -97,3 +109,36 @@ def assert_matches_sql(frame: DataFrame, sql: str, source: str) -> None:
     result = connect(source).execute(sql)
     assert frame.columns == [column[0] for column in result.description], "the columns differ"
     assert_same_rows([tuple(row) for row in frame.collect()], result.fetchall())
+
+
+@contextmanager
+def settings(spark: SparkSession, changed: Mapping[str, str]) -> Iterator[None]:
+    """Change session settings for the length of a block."""
+    before = {name: spark.conf.get(name) for name in changed}
+    for name, value in changed.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
+def plan_of(frame: DataFrame) -> str:
+    """The physical plan as text, with nothing abbreviated."""
+    with settings(frame.sparkSession, {"spark.sql.maxMetadataStringLength": "10000"}), redirect_stdout(StringIO()) as text:
+        frame.explain()
+    return text.getvalue()
+
+
+def fail_once(monkeypatch, table: str, after: int = 0) -> None:
+    """Make a write to ``table`` die with its files written but not yet published, once ``after`` have succeeded."""
+    write, attempts = Table._write, itertools.count()
+
+    def failing_write(self, rows):
+        folders = write(self, rows)
+        if self.path.endswith(f"/{table}") and next(attempts) == after:
+            raise OSError("disk full")
+        return folders
+
+    monkeypatch.setattr(Table, "_write", failing_write)

@@ -1,10 +1,23 @@
 """Every job that can be run on a folder of tables, as the command line offers them."""
 
 from tillhouse.plans.customers import funnel, identity, profiles, retention
-from tillhouse.plans.loading import calendar, catch_up, corrections, daily, dimensions, facts, incremental, marketplace, partitioning, staging, summary
-from tillhouse.plans.models import clusters, customer_outlook, demand, recommendations
+from tillhouse.plans.loading import (
+    calendar,
+    catch_up,
+    corrections,
+    daily,
+    database,
+    dimensions,
+    facts,
+    incremental,
+    marketplace,
+    partitioning,
+    staging,
+    summary,
+)
+from tillhouse.plans.models import clusters, customer_outlook, demand, recommendations, uplift
 from tillhouse.plans.operations import run_log, service_levels
-from tillhouse.plans.products import baskets, duplicates, prices
+from tillhouse.plans.products import baskets, duplicates, prices, stock
 from tillhouse.plans.quality import extracts, full_audit, links, tables, values
 from tillhouse.plans.sales import ad_hoc, dashboards, enrichment, estimates, exports, reports, segments, wide
 from tillhouse.streaming import loads, monitoring, totals
@@ -33,6 +46,7 @@ JOBS = (
     incremental.incremental_extract,
     summary.monthly_summary_refresh,
     partitioning.fact_partition_by_month,
+    database.copy_database_table,
     run_log.run_log_open_close,
     run_log.run_status,
     run_log.run_log_retention,
@@ -94,11 +108,13 @@ JOBS = (
     baskets.basket_pairs,
     baskets.frequent_itemsets,
     duplicates.product_duplicate_match,
+    stock.stock_report,
     demand.demand_forecast,
     customer_outlook.churn_propensity,
     customer_outlook.customer_value_forecast,
     recommendations.product_recommendations,
     clusters.customer_clusters,
+    uplift.campaign_report,
     loads.stream_fact_load,
     loads.stream_scd2_product,
     totals.stream_daily_revenue,

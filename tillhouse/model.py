@@ -167,13 +167,27 @@ RUN_LOG_COLUMNS: Columns = {
     "start_time": "timestamp_ntz",
     "end_time": "timestamp_ntz",
     "status": "string",
-    "records_processed": "int",
+    "records_processed": "bigint",
     "error_message": "string",
 }
+EXPORTED_RUN_LOG_COLUMNS: Columns = {**RUN_LOG_COLUMNS, "records_processed": "int"}
 
 WEB_EVENTS = "events"
 WEB_EVENT_COLUMNS: Columns = {"event_id": "bigint", "ts": "timestamp_ntz", "user_id": "bigint", "event_type": "string"}
 
+STOCK_LEVELS = "posicoes_estoque"
+STOCK_LEVEL_COLUMNS: Columns = {"cod_produto": "bigint", "dt_posicao": "date", "estoque": "bigint", "prazo_dias": "int"}
+
+CAMPAIGN_AUDIENCE = "publico_campanhas"
+CAMPAIGN_AUDIENCE_COLUMNS: Columns = {
+    "campanha": "string",
+    "cod_cliente": "bigint",
+    "dt_inicio": "date",
+    "dt_fim": "date",
+    "tratado": "boolean",
+    "custo": MONEY,
+}
+
 WAREHOUSE_TABLES: dict[str, Columns] = {
     **{extract.name: extract.columns for extract in EXTRACTS},
     **{dimension.name: dimension.columns for dimension in DIMENSIONS},

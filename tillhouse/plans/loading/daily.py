@@ -45,7 +45,8 @@ class LoadValidationError(RuntimeError):
 
 def create_warehouse(warehouse: Warehouse) -> None:
     """Set up every table empty, whatever it held, and fill the calendar."""
-    map_concurrently(warehouse.spark, lambda name: warehouse.table(name).clear(), model.WAREHOUSE_TABLES)
+    for name, columns in model.WAREHOUSE_TABLES.items():
+        warehouse.table(name, columns).clear()
     warehouse.table(model.CALENDAR).replace(calendar_days(warehouse.spark))
 
 

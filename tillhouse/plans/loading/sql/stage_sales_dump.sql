@@ -11,14 +11,14 @@ WITH trimmed AS (
     FROM dump_vendas
 ), typed AS (
     SELECT linha_id, source_file,
-           CASE WHEN cod_venda ~ '[+-]?[0-9]+' THEN try_cast(cod_venda AS BIGINT) END AS cod_venda,
-           CASE WHEN cod_cliente ~ '[+-]?[0-9]+' THEN try_cast(cod_cliente AS BIGINT) END AS cod_cliente,
-           CASE WHEN cod_produto ~ '[+-]?[0-9]+' THEN try_cast(cod_produto AS BIGINT) END AS cod_produto,
-           CASE WHEN cod_vendedor ~ '[+-]?[0-9]+' THEN try_cast(cod_vendedor AS BIGINT) END AS cod_vendedor,
-           CASE WHEN dt_venda ~ '[0-9]{4}-[0-9]{2}-[0-9]{2}' AND dt_venda >= '0001'
+           CASE WHEN regexp_full_match(cod_venda, '[+-]?[0-9]+') THEN try_cast(cod_venda AS BIGINT) END AS cod_venda,
+           CASE WHEN regexp_full_match(cod_cliente, '[+-]?[0-9]+') THEN try_cast(cod_cliente AS BIGINT) END AS cod_cliente,
+           CASE WHEN regexp_full_match(cod_produto, '[+-]?[0-9]+') THEN try_cast(cod_produto AS BIGINT) END AS cod_produto,
+           CASE WHEN regexp_full_match(cod_vendedor, '[+-]?[0-9]+') THEN try_cast(cod_vendedor AS BIGINT) END AS cod_vendedor,
+           CASE WHEN regexp_full_match(dt_venda, '[0-9]{4}-[0-9]{2}-[0-9]{2}') AND dt_venda >= '0001'
                 THEN try_cast(dt_venda AS DATE) END AS dt_venda,
-           CASE WHEN qtde ~ '[+-]?[0-9]+' THEN try_cast(qtde AS INT) END AS qtde,
-           CASE WHEN valor_unitario ~ '[+-]?[0-9]{1,16}(\.[0-9]{1,2})?'
+           CASE WHEN regexp_full_match(qtde, '[+-]?[0-9]+') THEN try_cast(qtde AS INT) END AS qtde,
+           CASE WHEN regexp_full_match(valor_unitario, '[+-]?[0-9]{1,16}(\.[0-9]{1,2})?')
                 THEN try_cast(valor_unitario AS DECIMAL(18, 2)) END AS valor_unitario
     FROM trimmed
 ), checked AS (

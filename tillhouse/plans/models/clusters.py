@@ -22,6 +22,16 @@ CENTRES = "grupos_clientes_centros"
 CENTRE_COLUMNS = {"grupo": "int", "clientes": "bigint", **dict.fromkeys(RFM_MEASURES, "double")}
 
 
+def _cluster(points: DataFrame, groups: int) -> tuple[DataFrame, list[tuple]]:
+    """The points with their ``grupo``, numbered by rising value, and each group's number, size and centre."""
+    model = KMeans(k=groups, seed=0, maxIter=100, tol=0.005).fit(points)
+    centres, sizes = model.clusterCenters(), model.summary.clusterSizes
+    by_value = sorted(range(len(centres)), key=lambda cluster: centres[cluster][-1])
+    described = [(place + 1, sizes[cluster], *centres[cluster].tolist()) for place, cluster in enumerate(by_value)]
+    group = F.array_position(F.lit(by_value), F.col("prediction")).cast("int")
+    return model.transform(points).withColumn("grupo", group), described
+
+
 def customer_clusters(
     spark: SparkSession, source: str, target: str | None = None, as_of: date = SCORING_DAY, groups: int = 5
 ) -> DataFrame:
@@ -31,23 +41,19 @@ def customer_clusters(
     placed without clustering again.
     """
     customers = materialize(rfm_measures(Warehouse(spark, source), as_of))
-    moments = customers.selectExpr(*(f"array(avg(log1p({m})), stddev_pop(log1p({m})))" for m in RFM_MEASURES)).first()
-    if moments[0][0] is None:
-        return customers.withColumn("grupo", F.lit(1))
-    scaling = [(measure, *its_moments) for measure, its_moments in zip(RFM_MEASURES, moments)]
-    axes = [f"(log1p({measure}) - {mean!r}D) / {spread!r}D" if spread else "0" for measure, mean, spread in scaling]
-    points = customers.withColumn("features", feature_vector(axes))
-
-    model = KMeans(k=groups, seed=0, maxIter=100, tol=0.005).fit(points)
-    centres, sizes = model.clusterCenters(), model.summary.clusterSizes
-    by_value = sorted(range(len(centres)), key=lambda cluster: centres[cluster][-1])
-    described = [(place + 1, sizes[cluster], *centres[cluster].tolist()) for place, cluster in enumerate(by_value)]
+    logs = [f"log1p({measure})" for measure in RFM_MEASURES]
+    count, *moments = customers.selectExpr("count(*)", *(f"array(avg({x}), stddev_pop({x}))" for x in logs)).first()
+    if any(spread for _, spread in moments):
+        axes = [f"({x} - {mean!r}D) / {spread!r}D" if spread else "0" for x, (mean, spread) in zip(logs, moments)]
+        grouped, centres = _cluster(customers.withColumn("features", feature_vector(axes)), groups)
+    else:
+        grouped, centres = customers.withColumn("grupo", F.lit(1)), [(1, count, 0, 0, 0)]
 
+    scaling = [(measure, *its_moments) for measure, its_moments in zip(RFM_MEASURES, moments)]
     output = Warehouse.for_output(spark, target)
     concurrently(
         spark,
         lambda: output.table(SCALING).replace(literal_rows(spark, SCALING_COLUMNS, scaling)),
-        lambda: output.table(CENTRES).replace(literal_rows(spark, CENTRE_COLUMNS, described)),
+        lambda: output.table(CENTRES).replace(literal_rows(spark, CENTRE_COLUMNS, centres)),
     )
-    group = F.array_position(F.lit(by_value), F.col("prediction")).cast("int")
-    return model.transform(points).select(*customers.columns, group.alias("grupo"))
+    return grouped.select(*customers.columns, "grupo")

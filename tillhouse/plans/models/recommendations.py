@@ -112,7 +112,11 @@ def product_recommendations(
     offers = candidates(owned, related, popular, count)
     recommended = output.table(RECOMMENDATIONS).replace(best(offers, f"affinity + {POPULARITY_WEIGHT} * log1p(buyers)", count))
 
-    taken_up = pairs.where(f"times = 0 AND first < DATE '{cutoff + timedelta(days=HORIZON_DAYS)}'")
+    taken_up = (
+        pairs.where(f"times = 0 AND first < DATE '{cutoff + timedelta(days=HORIZON_DAYS)}'")
+        .join(owned.select(CUSTOMER.key).distinct(), CUSTOMER.key, "left_semi")
+        .join(popular.rows, PRODUCT.key, "left_semi")
+    )
     reached = [taken_up, *(taken_up.join(offered, PAIR) for offered in (recommended, best(offers, "buyers", count)))]
     judged, hits, baseline_hits = concurrently(spark, *(rows.select(CUSTOMER.key).distinct().count for rows in reached))
     rates = {"acerto_modelo": hits / judged, "acerto_mais_vendidos": baseline_hits / judged} if judged else {}

@@ -2,18 +2,21 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.labels import first_match
-from tillhouse.model import CUSTOMER
+from tillhouse.model import CAMPAIGN_AUDIENCE, CUSTOMER
+from tillhouse.plans import star
+from tillhouse.sources.warehouse import Warehouse
 
 ALL_SEGMENTS = "Todos"
 LOOKBACK_DAYS = 180
 FREQUENT_FROM = 4
+MARGIN = 0.3
 
 # What is measured per customer during a campaign.
-OUTCOMES = {"compras": "visits", "receita": "spent", "compradores": "int(visits > 0)"}
+OUTCOMES = {"compras": "visits", "compradores": "int(visits > 0)"}
 
 
 def campaign_outcomes(audience: DataFrame, spending: DataFrame) -> DataFrame:
@@ -33,14 +36,18 @@ def campaign_outcomes(audience: DataFrame, spending: DataFrame) -> DataFrame:
     )
 
 
-def estimate_uplift(audience: DataFrame, spending: DataFrame, margin: float = 0.3) -> DataFrame:
+def estimate_uplift(audience: DataFrame, spending: DataFrame, margin: float = MARGIN) -> DataFrame:
     """Per campaign and segment, and for all segments: extra purchases per customer, return and acquisition cost.
 
     ``audience`` has one row per ``campanha`` and ``cod_cliente``: the period ``[dt_inicio, dt_fim)``, whether
     the customer was addressed (``tratado``) and at what ``custo``. ``spending`` has one row per ``cod_cliente``
     and ``dt_venda`` with its ``valor``. Addressed and left-out customers are compared within segments of like
     earlier activity, which narrows the error and shows whom the campaign moves. A segment that lacks one of
-    the two groups cannot be measured and is left out. ``roi`` counts ``margin`` of the extra revenue as gain.
+    the two groups cannot be measured and is left out.
+
+    Extra purchases are valued at what a buyer typically spends on one, each buyer counting once: comparing
+    revenue directly would only show which group the walk-in customer fell in. ``roi`` counts ``margin`` of that
+    revenue as gain.
     """
 
     def difference(value: str) -> str:
@@ -56,10 +63,12 @@ def estimate_uplift(audience: DataFrame, spending: DataFrame, margin: float = 0.
             F.expr("count_if(tratado) AS tratados"),
             F.expr("count_if(NOT tratado) AS controles"),
             F.expr("sum(custo) AS custo"),
+            F.expr("coalesce(avg(try_divide(spent, visits)), 0) AS typical_purchase"),
             F.expr(f"({variance}) * pow(count_if(tratado), 2) AS variance"),
             *(F.expr(f"({difference(value)}) * count_if(tratado) AS {name}") for name, value in OUTCOMES.items()),
         )
         .where("tratados > 0 AND controles > 0")
+        .selectExpr("* EXCEPT (typical_purchase)", "compras * typical_purchase AS receita")
     )
     return (
         segments.withColumn("segmento", F.explode(F.array("segmento", F.lit(ALL_SEGMENTS))))
@@ -79,3 +88,9 @@ def estimate_uplift(audience: DataFrame, spending: DataFrame, margin: float = 0.
             "if(compradores > 0, custo / compradores, NULL) AS custo_de_aquisicao",
         )
     )
+
+
+def campaign_report(spark: SparkSession, source: str, margin: float = MARGIN) -> DataFrame:
+    """Estimate the extra purchases, return and acquisition cost of the campaigns in ``publico_campanhas``."""
+    warehouse = Warehouse(spark, source)
+    return estimate_uplift(warehouse.read(CAMPAIGN_AUDIENCE), star.customer_spending(warehouse, "dt_venda"), margin)

@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.clock import SCORING_DAY
 from tillhouse.functions.labels import first_match
-from tillhouse.model import FACT, PRODUCT
+from tillhouse.model import FACT, PRODUCT, STOCK_LEVELS
 from tillhouse.operators.joins import join_summed
 from tillhouse.plans import star
 from tillhouse.sources.warehouse import Warehouse
@@ -66,3 +67,9 @@ def assess_stock(levels: DataFrame, demand: DataFrame, as_of: date, days: int =
         )
         .withColumn("situacao", first_match(state, "NORMAL"))
     )
+
+
+def stock_report(spark: SparkSession, source: str, as_of: date = SCORING_DAY) -> DataFrame:
+    """Report cover, turnover and the risk of running out for the products counted in ``posicoes_estoque``."""
+    warehouse = Warehouse(spark, source)
+    return assess_stock(warehouse.read(STOCK_LEVELS), daily_demand(warehouse), as_of)

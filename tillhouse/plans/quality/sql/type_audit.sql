@@ -9,8 +9,10 @@ WITH expected AS (
 ), wrong AS (
     FROM texts JOIN expected USING (campo)
     WHERE NOT CASE tipo_esperado
-        WHEN 'date' THEN text ~ '[0-9]{4}-[0-9]{2}-[0-9]{2}' AND text >= '0001' AND try_cast(text AS DATE) IS NOT NULL
-        ELSE text ~ '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?' AND (tipo_esperado = 'numeric' OR '.' NOT IN text) END
+        WHEN 'date' THEN regexp_full_match(text, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+                         AND text >= '0001' AND try_cast(text AS DATE) IS NOT NULL
+        ELSE regexp_full_match(text, '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?')
+             AND (tipo_esperado = 'numeric' OR '.' NOT IN text) END
 )
 SELECT campo, tipo_esperado, 'string' AS tipo_sql, if(count(text) = 0, 'OK', 'INCONSISTENTE') AS status,
        count(text) AS inconsistencias

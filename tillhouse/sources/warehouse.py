@@ -13,10 +13,14 @@ from tillhouse.sources import files
 from tillhouse.sources.scratch import output_folder
 from tillhouse.sources.tables import MonthOf, Table
 
+# The columns that each table is expected to have when it comes from outside.
 DECLARED_TABLES = {
     **model.WAREHOUSE_TABLES,
+    model.RUN_LOG: model.EXPORTED_RUN_LOG_COLUMNS,
     model.SALES_DUMP: model.SALES_DUMP_COLUMNS,
     model.WEB_EVENTS: model.WEB_EVENT_COLUMNS,
+    model.STOCK_LEVELS: model.STOCK_LEVEL_COLUMNS,
+    model.CAMPAIGN_AUDIENCE: model.CAMPAIGN_AUDIENCE_COLUMNS,
 }
 
 
