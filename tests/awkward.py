@@ -34,7 +34,17 @@ ATTRIBUTES = {
 }
 INTEGER_TEXTS = [None, "", " ", " 7 ", "+7", "-0", "007", "7\n", "7\t", "7.0", "7e2", "７", "2147483648", "9" * 19]
 DUMP_TEXTS = {
-    "dt_venda": [None, "", "0000-01-01", "0001-01-01", "2023-02-29", "2024-6-1", "2024-06-01\n", "20240601", *EDGE_DAYS],
+    "dt_venda": [
+        None,
+        "",
+        "0000-01-01",
+        "0001-01-01",
+        "2023-02-29",
+        "2024-6-1",
+        "2024-06-01\n",
+        "20240601",
+        *EDGE_DAYS,
+    ],
     "valor_unitario": [None, "", ".5", "5.", ".", "1,5", "1.234", "+1.5", "-0.01", "1e2", "NaN", "9" * 16, "9" * 17],
 }
 
@@ -75,10 +85,17 @@ class AwkwardTables:
         versions = []
         for sk in self.random.sample(range(1, 61), 60):
             start, active = self.day(), self.random.random() < 0.7
-            end = self.mostly(None if active else start + timedelta(days=self.pick([0, 1, 40, 300])), [None, self.day()])
+            end = self.mostly(
+                None if active else start + timedelta(days=self.pick([0, 1, 40, 300])), [None, self.day()]
+            )
             row = {dimension.renamed.get(name, name): value for name, value in member(20).items()}
-            versions.append({**row, dimension.sk: sk, "dt_inicio": start, "dt_fim": end, "ativo": active, "hash_attr": b"\0\xff"})
-        return {dimension.name: versions, dimension.extract.name: self.delivered(dimension.key, [member(24) for _ in range(70)])}
+            versions.append(
+                {**row, dimension.sk: sk, "dt_inicio": start, "dt_fim": end, "ativo": active, "hash_attr": b"\0\xff"}
+            )
+        return {
+            dimension.name: versions,
+            dimension.extract.name: self.delivered(dimension.key, [member(24) for _ in range(70)]),
+        }
 
     def facts(self) -> list[dict]:
         rows = []
@@ -102,7 +119,9 @@ class AwkwardTables:
         return {"cod_venda": self.key(200), **codes, "dt_venda": self.mostly(self.day(70), EDGE_DAYS), **measures}
 
     def dump_line(self, number: int) -> dict:
-        fields = {name: self.mostly(str(value), DUMP_TEXTS.get(name, INTEGER_TEXTS)) for name, value in self.sale().items()}
+        fields = {
+            name: self.mostly(str(value), DUMP_TEXTS.get(name, INTEGER_TEXTS)) for name, value in self.sale().items()
+        }
         return {"linha_id": number, **fields}
 
     def run(self, number: int) -> dict:
@@ -123,7 +142,12 @@ class AwkwardTables:
     def event(self) -> dict:
         moment = datetime(2024, 3, 9, 22) + timedelta(hours=self.random.randrange(8))
         kind = self.pick([None, "view", "view", "click", "click", "purchase", "View"])
-        return {"event_id": 1, "ts": self.mostly(moment, [None]), "user_id": self.mostly(self.key(30), [None]), "event_type": kind}
+        return {
+            "event_id": 1,
+            "ts": self.mostly(moment, [None]),
+            "user_id": self.mostly(self.key(30), [None]),
+            "event_type": kind,
+        }
 
     def write(self, folder: Path) -> str:
         return write_tables(

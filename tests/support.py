@@ -91,7 +91,9 @@ def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
 
 def in_order(rows: Iterable[tuple]) -> list[tuple]:
     """Rows sorted with nulls first. Floats do not decide, so that rounding cannot change the order."""
-    return sorted(rows, key=lambda row: [(value is not None, 0 if isinstance(value, float) else value) for value in row])
+    return sorted(
+        rows, key=lambda row: [(value is not None, 0 if isinstance(value, float) else value) for value in row]
+    )
 
 
 def assert_same_rows(actual: Sequence[tuple], expected: Sequence[tuple]) -> None:
@@ -126,7 +128,8 @@ def settings(spark: SparkSession, changed: Mapping[str, str]) -> Iterator[None]:
 
 def plan_of(frame: DataFrame) -> str:
     """The physical plan as text, with nothing abbreviated."""
-    with settings(frame.sparkSession, {"spark.sql.maxMetadataStringLength": "10000"}), redirect_stdout(StringIO()) as text:
+    in_full = {"spark.sql.maxMetadataStringLength": "10000"}
+    with settings(frame.sparkSession, in_full), redirect_stdout(StringIO()) as text:
         frame.explain()
     return text.getvalue()
 

@@ -33,14 +33,18 @@ def test_unreadable_tables_are_profiled_as_null(spark, damaged):
 
 
 def test_link_audits_report_what_they_could_not_check(spark, damaged, tiny):
-    for audit, without_sellers in ((unused_dimension_audit, "TABELA_NAO_ENCONTRADA"), (missing_dimension_audit, "ERRO")):
+    when_missing = {unused_dimension_audit: "TABELA_NAO_ENCONTRADA", missing_dimension_audit: "ERRO"}
+    for audit, without_sellers in when_missing.items():
         customers, days, products, sellers = rows_of(audit(spark, damaged))
         assert [customers, days] == rows_of(audit(spark, tiny))[:2]
         assert (products[2:], sellers[2:]) == ((0, 0, 0, "ERRO"), (0, 0, 0, without_sellers))
 
 
 def test_the_full_audit_never_takes_an_error_for_clean(spark, damaged, target):
-    found = {(check, column): status for check, column, *_, status in warehouse_quality_audit(spark, damaged, target).collect()}
+    found = {
+        (check, column): status
+        for check, column, *_, status in warehouse_quality_audit(spark, damaged, target).collect()
+    }
     links = {(check, key) for check in ("SEM_VENDA", "SEM_DIMENSAO") for key in ("produto_sk", "vendedor_sk")}
     assert {check for check in found if found[check] == "ERRO"} == {("NULOS", "qtde"), ("NEGATIVOS", "qtde"), *links}
     assert found["ESQUEMA", "qtde"] == found["NEGATIVOS", "vl_total"] == "INCONSISTENTE"

@@ -16,10 +16,13 @@ def source(request, small, tmp_path):
 
 def test_quartiles_are_within_a_thousandth_of_their_rank(spark, source):
     totals = defaultdict(list)
-    for month, total in run_sql(source, f"SELECT unnest([0, data_sk // 100]), vl_total FROM {DATED_FACTS} WHERE vl_total NOTNULL"):
+    sql = f"SELECT unnest([0, data_sk // 100]), vl_total FROM {DATED_FACTS} WHERE vl_total NOTNULL"
+    for month, total in run_sql(source, sql):
         totals[month].append(total)
     cuts = rows_of(approx_quantile_cuts(spark, source))
-    assert [cut[:3] for cut in cuts] == [(month, p, len(totals[month])) for month in sorted(totals) for p in (25, 50, 75)]
+    assert [cut[:3] for cut in cuts] == [
+        (month, p, len(totals[month])) for month in sorted(totals) for p in (25, 50, 75)
+    ]
     for month, percent, count, cut in cuts:
         assert cut in totals[month]
         assert sum(total < cut for total in totals[month]) <= (percent / 100 + 0.001) * count + 1

@@ -29,7 +29,9 @@ def test_date_keys_are_real_days_of_the_calendar(evaluate):
         except ValueError:
             return None
 
-    days = [(y, m, d) for y in (1999, 2000, 2023, 2024, 2050, 2051) for m in range(14) for d in (0, 1, 28, 29, 30, 31, 32)]
+    days = [
+        (y, m, d) for y in (1999, 2000, 2023, 2024, 2050, 2051) for m in range(14) for d in (0, 1, 28, 29, 30, 31, 32)
+    ]
     keys = [(y * 10000 + m * 100 + d,) for y, m, d in days]
     odd = [(None,), (0,), (-20240101,), (2**31 - 1,), (-(2**31),)]
     assert evaluate(dates.key_date("k"), keys + odd, k="int") == [expected(*day) for day in days] + [None] * len(odd)
@@ -65,7 +67,9 @@ def test_equal_unit_prices_give_equal_tickets(evaluate):
 
 
 def test_the_attribute_hash_covers_nulls_dates_and_money(evaluate):
-    found = evaluate(text.attribute_hash("abcd"), [("é", None, "2020-01-02", "5")], a="string", b="string", c="date", d=MONEY)
+    found = evaluate(
+        text.attribute_hash("abcd"), [("é", None, "2020-01-02", "5")], a="string", b="string", c="date", d=MONEY
+    )
     assert found == [hashlib.md5("é||2020-01-02|5.00".encode()).digest()]
 
 

@@ -6,7 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests.shop import customer, first_extracts, product, sale, seller
-from tests.support import fail_once, rows_of, run_sql, write_tables
+from tests.support import DATED_FACTS, fail_once, rows_of, run_sql, write_tables
 from tillhouse import model
 from tillhouse.clock import EXTRACT_TIMES, RUN_TIME, fixed_clock
 from tillhouse.model import FACT, REJECTS, RUN_LOG
@@ -82,7 +82,9 @@ def test_nothing_of_an_earlier_staging_survives(spark, tiny, tmp_path, target):
 def test_staged_sales_are_appended_skipped_or_rejected(spark, tiny, target):
     warehouse = Warehouse.for_load(spark, tiny, target, facts.STAR_TABLES)
     outcome = facts.load_sales(warehouse, latest_sales(spark, tiny), RUN_TIME.date())
-    [(unloaded,)] = run_sql(tiny, "SELECT count(DISTINCT cod_venda) FROM stg_vendas ANTI JOIN fato_vendas ON cod_venda = cod_venda_origem")
+    [(unloaded,)] = run_sql(
+        tiny, "SELECT count(DISTINCT cod_venda) FROM stg_vendas ANTI JOIN fato_vendas ON cod_venda = cod_venda_origem"
+    )
     assert outcome.appended + outcome.rejected == unloaded
     assert warehouse.read(REJECTS).count() == outcome.rejected > 0
     assert any(path.endswith("fato_vendas.parquet") for path in warehouse.read(FACT).inputFiles())
@@ -126,9 +128,13 @@ def test_catching_up_equals_loading_day_by_day_even_after_a_failure(spark, tmp_p
     ]
     in_turn = str(tmp_path / "in_turn")
     for day, tables in enumerate(days, 1):
-        daily.warehouse_daily_load(spark, write_tables(tmp_path / str(day), **tables), in_turn, fixed_clock(datetime(2024, 6, day)))
+        daily.warehouse_daily_load(
+            spark, write_tables(tmp_path / str(day), **tables), in_turn, fixed_clock(datetime(2024, 6, day))
+        )
 
-    missed = write_tables(tmp_path / "missed", **{name: [row for day in days for row in day.get(name, [])] for name in days[0]})
+    missed = write_tables(
+        tmp_path / "missed", **{name: [row for day in days for row in day.get(name, [])] for name in days[0]}
+    )
     fail_once(monkeypatch, FACT)
     with pytest.raises(OSError):
         warehouse_catch_up(spark, missed, target)
@@ -169,8 +175,10 @@ def test_the_summary_follows_appends_and_corrections(spark, tiny, target):
 def test_partitioning_keeps_every_fact_and_reports_each_month(spark, tiny, target):
     totals = fact_partition_by_month(spark, tiny, target)
     assert contents(spark, target, [FACT]) == contents(spark, tiny, [FACT])
-    month = "if(data_sk BETWEEN 20000101 AND 20501231 AND try_strptime(data_sk::TEXT, '%Y%m%d') NOTNULL, data_sk // 100, 0)"
-    sql = f"SELECT {month}, count(*), sum(vl_total), min(fato_id), max(fato_id), 1 FROM fato_vendas GROUP BY 1 ORDER BY 1"
+    sql = f"""
+        SELECT coalesce(dated.data_sk // 100, 0), count(*), sum(f.vl_total), min(fato_id), max(fato_id), 1
+        FROM fato_vendas f LEFT JOIN {DATED_FACTS} dated USING (fato_id) GROUP BY 1 ORDER BY 1
+    """
     assert rows_of(totals) == run_sql(tiny, sql)
 
 

@@ -53,7 +53,9 @@ def test_the_demand_forecast_beats_zero_and_last_week(spark, small, target):
     weeks = sorted({(product, ahead) for product, week in demand if week < 0 for ahead in range(4)})
     products, starts, forecast, actual = zip(*rows_of(demand_forecast(spark, small, target)))
 
-    assert list(zip(products, starts, actual)) == [(p, HOLDOUT_WEEKS + timedelta(weeks=w), demand[p, w]) for p, w in weeks]
+    assert list(zip(products, starts, actual)) == [
+        (p, HOLDOUT_WEEKS + timedelta(weeks=w), demand[p, w]) for p, w in weeks
+    ]
     errors = [log_error(guess, actual) for guess in (forecast, 0, [demand[product, -1] for product in products])]
     assert min(forecast) >= 0 and errors[0] <= 0.9 * min(errors[1:])
     names = ("erro_modelo", "erro_zero", "erro_ultima_semana")
@@ -84,7 +86,9 @@ def test_the_value_forecast_beats_a_constant_and_the_last_quarter(spark, small,
     assert reported(spark, target, customer_outlook.VALUE) == pytest.approx(dict(zip(names, errors)))
 
 
-@pytest.mark.parametrize("job, name", [(churn_propensity, customer_outlook.CHURN), (customer_value_forecast, customer_outlook.VALUE)])
+@pytest.mark.parametrize(
+    "job, name", [(churn_propensity, customer_outlook.CHURN), (customer_value_forecast, customer_outlook.VALUE)]
+)
 def test_a_saved_model_scores_again_without_training(spark, tiny, target, monkeypatch, job, name):
     scores = rows_of(job(spark, tiny, target))
     monkeypatch.delattr(customer_outlook.evaluation, "examples")
@@ -116,7 +120,11 @@ def check_recommendations(spark, source, target):
 def test_recommendations_beat_the_best_sellers(spark, small, target):
     judged, hits, baseline_hits = check_recommendations(spark, small, target)
     assert hits > baseline_hits
-    figures = {"clientes_avaliados": judged, "acerto_modelo": hits / judged, "acerto_mais_vendidos": baseline_hits / judged}
+    figures = {
+        "clientes_avaliados": judged,
+        "acerto_modelo": hits / judged,
+        "acerto_mais_vendidos": baseline_hits / judged,
+    }
     assert reported(spark, target, "recomendacoes") == pytest.approx(figures)
 
 
@@ -149,8 +157,12 @@ def test_clusters_are_tight_and_stored(spark, small, target):
 def test_predictions_are_the_same_without_the_held_out_sales(spark, tiny, tmp_path, job, cutoff, outcome):
     for dimension in model.SALE_DIMENSIONS:
         shutil.copy(f"{tiny}/{dimension.name}.parquet", tmp_path)
-    connect(tiny).execute(f"COPY (FROM fato_vendas WHERE data_sk < {cutoff:%Y%m%d}) TO '{tmp_path}/fato_vendas.parquet'")
-    seeing, blind = map_concurrently(spark, lambda source: rows_of(job(spark, source).drop(outcome)), [tiny, str(tmp_path)])
+    connect(tiny).execute(
+        f"COPY (FROM fato_vendas WHERE data_sk < {cutoff:%Y%m%d}) TO '{tmp_path}/fato_vendas.parquet'"
+    )
+    seeing, blind = map_concurrently(
+        spark, lambda source: rows_of(job(spark, source).drop(outcome)), [tiny, str(tmp_path)]
+    )
     assert [row[:-1] for row in seeing] == [row[:-1] for row in blind]
     assert [row[-1] for row in seeing] == pytest.approx([row[-1] for row in blind], rel=1e-4)
 
@@ -179,7 +191,14 @@ def test_models_cope_without_history(spark, tmp_path, days):
 
 def test_uplift_is_the_difference_from_the_customers_left_out(spark):
     audience = [("c", code, "2024-03-01", "2024-03-08", code < 4, 2 if code < 4 else 0) for code in range(8)]
-    visits = [(0, "2024-03-01"), (0, "2024-03-07"), (1, "2024-03-02"), (4, "2024-03-03"), (5, "2024-03-08"), (9, "2024-03-02")]
+    visits = [
+        (0, "2024-03-01"),
+        (0, "2024-03-07"),
+        (1, "2024-03-02"),
+        (4, "2024-03-03"),
+        (5, "2024-03-08"),
+        (9, "2024-03-02"),
+    ]
     result = estimate_uplift(
         literal_rows(spark, model.CAMPAIGN_AUDIENCE_COLUMNS, audience),
         literal_rows(spark, {"cod_cliente": "bigint", "dt_venda": "date"}, visits).selectExpr("*", "40.00 AS valor"),
@@ -191,7 +210,14 @@ def test_uplift_is_the_difference_from_the_customers_left_out(spark):
 
 def test_stock_is_judged_by_cover_and_lead_time(spark):
     today = date(2024, 6, 1)
-    counts = [(1, today, 0, 5), (2, today, 6, 5), (3, today, 40, 5), (4, today, 400, 5), (5, today, 9, 5), (5, "2024-06-02", 0, 5)]
+    counts = [
+        (1, today, 0, 5),
+        (2, today, 6, 5),
+        (3, today, 40, 5),
+        (4, today, 400, 5),
+        (5, today, 9, 5),
+        (5, "2024-06-02", 0, 5),
+    ]
     sold = [(product, today - timedelta(days=ago), 2) for product in range(1, 5) for ago in range(12)]
     demand = literal_rows(spark, {"cod_produto": "bigint", "dt_venda": "date", "unidades": "bigint"}, sold)
     assessed = assess_stock(literal_rows(spark, model.STOCK_LEVEL_COLUMNS, counts), demand, today, days=10)

@@ -77,7 +77,9 @@ def test_quantiles_equal_numpys(frame):
         None: [draw.choice([-1, 1]) * 10 ** draw.uniform(-9, 15) for _ in range(250)],
     }
     percents = (0, 20, 33, 50, 66, 95, 100)
-    rows = frame([(name, value) for name, values in groups.items() for value in [*values, None]], g="string", v="double")
+    rows = frame(
+        [(name, value) for name, values in groups.items() for value in [*values, None]], g="string", v="double"
+    )
     expected = [
         (name, p, len(values), sorted(values)[p * (len(values) - 1) // 100], float(np.percentile(values, p)))
         for name, values in groups.items()
@@ -103,7 +105,8 @@ def test_similar_pairs_equal_brute_force(frame, monkeypatch, threshold):
     for size in [*range(1, 14), 20, 40] * 2:
         original = set(draw.sample(vocabulary, size))
         for _ in range(6):
-            sets.append(set(draw.sample(sorted(original), size - draw.randint(0, size // 5))) | set(draw.sample(vocabulary, draw.randint(0, 2))))
+            kept = draw.sample(sorted(original), size - draw.randint(0, size // 5))
+            sets.append({*kept, *draw.sample(vocabulary, draw.randint(0, 2))})
     expected = [
         (a, b, len(x & y) / len(x | y))
         for (a, x), (b, y) in combinations(enumerate(sets), 2)
@@ -113,8 +116,9 @@ def test_similar_pairs_equal_brute_force(frame, monkeypatch, threshold):
     assert_same_rows(rows_of(similar_pairs(rows, threshold)), expected)
 
 
-@pytest.mark.parametrize("small_basket", [3, 100])
-def test_baskets_equal_brute_force(frame, monkeypatch, small_basket):
+@pytest.mark.parametrize("small_basket, probe_cost", [(3, 0), (3, 0.2), (100, 8)])
+def test_baskets_equal_brute_force(frame, monkeypatch, small_basket, probe_cost):
+    monkeypatch.setattr(baskets, "PROBE_COST", probe_cost)
     monkeypatch.setattr(baskets, "SMALL_BASKET", small_basket)
     monkeypatch.setattr(joins, "TILE_ROWS", 4)
     draw = random.Random(0)
@@ -125,7 +129,9 @@ def test_baskets_equal_brute_force(frame, monkeypatch, small_basket):
     found = baskets.Baskets(frame(lines, basket="int", item="bigint"), ["basket"], least=4)
 
     assert found.total == len(contents)
-    pairs = [(*items, count, support[items[:1]], support[items[1:]]) for items, count in frequent.items() if len(items) == 2]
+    pairs = [
+        (*items, count, support[items[:1]], support[items[1:]]) for items, count in frequent.items() if len(items) == 2
+    ]
     assert rows_of(found.frequent_pairs()) == sorted(pairs)
     assert rows_of(found.frequent_sets()) == sorted((list(items), n) for items, n in frequent.items() if len(items) > 2)
 

@@ -12,7 +12,9 @@ from tillhouse.plans.sales.dashboards import revenue_growth, top_products_by_cat
 from tillhouse.plans.sales.wide import sales_wide
 
 NEED_MORE_TABLES = {"stock_report", "campaign_report"}
-REPORTS = [job for job in JOBS if "target" not in inspect.signature(job).parameters and job.__name__ not in NEED_MORE_TABLES]
+REPORTS = [
+    job for job in JOBS if "target" not in inspect.signature(job).parameters and job.__name__ not in NEED_MORE_TABLES
+]
 
 
 @pytest.fixture
@@ -47,7 +49,10 @@ def test_rankings_are_cut_before_the_shuffle(plan):
     assert re.search("WindowGroupLimit .*Partial", plan(top_products_by_category))
 
 
-def test_dimensions_are_broadcast_only_while_they_are_small(spark, tiny):
-    assert plan_of(sales_wide(spark, tiny)).count("BroadcastHashJoin") == 3
+def test_only_the_calendar_is_broadcast_whatever_its_size(spark, tiny):
+    def broadcast_keys():
+        return set(re.findall(r"BroadcastHashJoin \[(\w+)", plan_of(sales_wide(spark, tiny))))
+
+    assert broadcast_keys() == {"data_sk", "cliente_sk", "produto_sk", "vendedor_sk"}
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1000"}):
-        assert "Broadcast" not in plan_of(sales_wide(spark, tiny))
+        assert broadcast_keys() == {"data_sk"}

@@ -26,7 +26,9 @@ def comparisons(request, spark, tiny, tmp_path_factory):
         assert_matches_sql(job(spark, source), EXPECTED_SQL[job.__name__], source)
 
     with settings(spark, session), ThreadPoolExecutor(4) as pool:
-        yield {each["job"]: pool.submit(compare, each["job"]) for each in chosen if each["comparisons"] == request.param}
+        yield {
+            each["job"]: pool.submit(compare, each["job"]) for each in chosen if each["comparisons"] == request.param
+        }
         pool.shutdown(cancel_futures=True)
 
 

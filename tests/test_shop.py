@@ -68,7 +68,9 @@ def test_reports(spark, shop):
 
 
 def test_the_audit_finds_only_unused_days(spark, shop):
-    assert rows_of(warehouse_quality_audit(spark, shop)) == [("SEM_VENDA", "data_sk", 18626, Decimal("99.99"), "CRÍTICO")]
+    assert rows_of(warehouse_quality_audit(spark, shop)) == [
+        ("SEM_VENDA", "data_sk", 18626, Decimal("99.99"), "CRÍTICO"),
+    ]
 
 
 def test_a_second_day_versions_skips_and_rejects(spark, shop, tmp_path, target):
@@ -82,7 +84,10 @@ def test_a_second_day_versions_skips_and_rejects(spark, shop, tmp_path, target):
 
     first, second = date(2024, 6, 1), date(2024, 6, 2)
     warehouse = Warehouse(spark, target)
-    assert rows_of(appended, "cod_venda_origem", "inicio_cliente", "inicio_produto") == [(5, second, first), (6, second, first)]
+    assert rows_of(appended, "cod_venda_origem", "inicio_cliente", "inicio_produto") == [
+        (5, second, first),
+        (6, second, first),
+    ]
     assert rows_of(warehouse.read("dim_cliente"), "cliente_sk", "nome", "dt_inicio", "dt_fim", "ativo") == [
         (1, "Iara", first, second, False),
         (2, "Téo", first, None, True),
@@ -92,5 +97,8 @@ def test_a_second_day_versions_skips_and_rejects(spark, shop, tmp_path, target):
     ]
     facts = rows_of(warehouse.read(model.FACT), "fato_id", "cliente_sk", "qtde")
     assert facts == [(1, 1, 1), (2, 2, 2), (3, 3, 1), (4, 1, 1), (5, 4, 1), (6, 5, 1)]
-    assert rows_of(warehouse.read(model.REJECTS), "cod_venda", "motivo") == [(7, "CLIENTE_DESCONHECIDO"), (8, "VALOR_NULO")]
+    assert rows_of(warehouse.read(model.REJECTS), "cod_venda", "motivo") == [
+        (7, "CLIENTE_DESCONHECIDO"),
+        (8, "VALOR_NULO"),
+    ]
     assert Warehouse(spark, shop).read(model.FACT).count() == 4

@@ -13,12 +13,14 @@ from pyspark.sql import functions as F
 from tests.support import rows_of, write_rows
 from tillhouse.model import PRODUCT_EXTRACT
 from tillhouse.plans.loading.database import copy_database_table
+from tillhouse.plans.operations.storage import unused_folders
 from tillhouse.sources.csv_files import read_csv, write_csv
 from tillhouse.sources.database import Database
 from tillhouse.sources.extracts import SchemaMismatchError, read_extract
 from tillhouse.sources.literals import literal_rows
 from tillhouse.sources.scratch import materialize, scratch_scope, shared_folder
 from tillhouse.sources.tables import MissingTableError, Table
+from tillhouse.sources.warehouse import Warehouse
 
 
 def ids(rows):
@@ -64,6 +66,15 @@ def test_months_of_an_export_are_replaced_without_copying_the_others(spark, targ
     assert not any("month=202401" in path for path in table.read_months([202402]).inputFiles())
 
 
+def test_only_superseded_writes_are_listed_as_unused(spark, target):
+    table = Warehouse(spark, target).table("numbers", month=lambda: F.expr("int(202401 + id)"))
+    table.replace(spark.range(1))
+    table.replace(spark.range(2))
+    table.replace_months([202401], spark.range(1))
+    [superseded] = table.version(1).folders
+    assert rows_of(unused_folders(spark, target)) == [("numbers", superseded.removesuffix("/month=202401"))]
+
+
 def test_a_scope_removes_only_what_was_materialized_inside_it(spark):
     outside = materialize(spark.range(1))
     with scratch_scope():
@@ -107,7 +118,9 @@ def embedded_database(spark):
     return f"jdbc:derby:memory:{uuid.uuid4().hex};create=true"
 
 
-@pytest.mark.parametrize("keys", [[], [None], [5, 5, 5], [*range(400), None, None, *[7] * 30, 2**63 - 1, -(2**63)]], ids=len)
+@pytest.mark.parametrize(
+    "keys", [[], [None], [5, 5, 5], [*range(400), None, None, *[7] * 30, 2**63 - 1, -(2**63)]], ids=len
+)
 def test_a_database_table_is_copied_exactly(spark, embedded_database, target, keys):
     total = Decimal("123456789012345678901234567.80")
     rows = literal_rows(spark, {"K": "bigint", "TOTAL": "decimal(29,2)"}, [(key, total) for key in keys])

@@ -59,7 +59,10 @@ def test_a_stream_that_dies_in_its_second_batch_resumes_exactly(spark, source, t
 
 
 @pytest.mark.parametrize(
-    "job, stream", [(totals.stream_daily_revenue, totals.REVENUE), (monitoring.stream_run_health, monitoring.RUN_HEALTH)]
+    "job, stream", [
+        (totals.stream_daily_revenue, totals.REVENUE),
+        (monitoring.stream_run_health, monitoring.RUN_HEALTH),
+    ]
 )
 def test_order_of_arrival_does_not_matter(spark, source, tmp_path, target, job, stream):
     rows = pq.read_table(f"{source}/{stream.reads}.parquet").to_pylist()
@@ -75,4 +78,6 @@ def test_a_batch_that_is_sent_again_adds_no_versions(spark, source, tmp_path, ta
     # Without its commit mark, Spark takes the batch for unfinished.
     for mark in (tmp_path / "warehouse/_streams/dim_produto/checkpoint/commits").iterdir():
         mark.unlink()
-    assert_matches_sql(loads.stream_scd2_product(spark, source, target, inbox), EXPECTED_SQL["stream_scd2_product"], source)
+    assert_matches_sql(
+        loads.stream_scd2_product(spark, source, target, inbox), EXPECTED_SQL["stream_scd2_product"], source
+    )

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+import operator
+from collections.abc import Iterable, Mapping, Sequence
 from decimal import Decimal
+from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -27,6 +29,11 @@ TABLE_MISSING = "TABELA_NAO_ENCONTRADA"
 ERROR = "ERRO"
 
 
+def any_of(rules: Iterable[Column]) -> Column:
+    """Whether at least one of the rules holds."""
+    return reduce(operator.or_, rules)
+
+
 def first_match(rules: Mapping[str, Column], otherwise: str | None = None) -> Column:
     """The label of the first rule that holds; a rule that is null does not hold."""
     (label, rule), *others = rules.items()

@@ -16,9 +16,9 @@ from tillhouse.plans.loading import (
     summary,
 )
 from tillhouse.plans.models import clusters, customer_outlook, demand, recommendations, uplift
-from tillhouse.plans.operations import run_log, service_levels
-from tillhouse.plans.products import baskets, duplicates, prices, stock
-from tillhouse.plans.quality import extracts, full_audit, links, tables, values
+from tillhouse.plans.operations import run_log, service_levels, storage
+from tillhouse.plans.products import baskets, duplicates, prices, returns, stock
+from tillhouse.plans.quality import extracts, fact_rows, full_audit, links, tables, values
 from tillhouse.plans.sales import ad_hoc, dashboards, enrichment, estimates, exports, reports, segments, wide
 from tillhouse.streaming import loads, monitoring, totals
 
@@ -52,6 +52,7 @@ JOBS = (
     run_log.run_log_retention,
     service_levels.load_sla_report,
     service_levels.data_latency_report,
+    storage.unused_folders,
     full_audit.warehouse_quality_audit,
     tables.table_profile,
     tables.primary_key_audit,
@@ -64,6 +65,7 @@ JOBS = (
     links.unused_dimension_audit,
     links.missing_dimension_audit,
     links.unused_dimension_sample,
+    fact_rows.fact_violations,
     extracts.enforce_constraints,
     extracts.sales_reconciliation,
     ad_hoc.scan_table,
@@ -105,6 +107,7 @@ JOBS = (
     prices.list_price_at_sale,
     prices.price_change_impact,
     prices.price_elasticity,
+    returns.product_returns,
     baskets.basket_pairs,
     baskets.frequent_itemsets,
     duplicates.product_duplicate_match,

@@ -19,6 +19,9 @@ from tillhouse.sources.scratch import materialize
 # Up to this size a basket is handled as one row.
 SMALL_BASKET = 32
 
+# Asking whether a basket holds an item costs about as much as reading this many of its lines.
+PROBE_COST = 8
+
 
 class Baskets:
     """Baskets given as rows of their ``keys`` and an ``item``; a set counts if ``least`` baskets contain it."""
@@ -26,17 +29,26 @@ class Baskets:
     def __init__(self, lines: DataFrame, keys: Sequence[str], least: int):
         self._keys, self._least = list(keys), least
         self._lines = materialize(lines.select(*keys, "item").distinct())
-        self._sizes = self._lines.groupBy(*keys).agg(F.count("*").alias("size"))
-        (self.total, self._large), self._support = concurrently(
+        sizes = self._lines.groupBy(*keys).agg(F.count("*").alias("size"))
+        (self.total, large_baskets), self._support = concurrently(
             lines.sparkSession,
-            self._sizes.selectExpr("count(*)", f"count_if(size > {SMALL_BASKET})").first,
+            sizes.selectExpr("count(*)", f"count_if(size > {SMALL_BASKET})").first,
             lambda: materialize(self._lines.groupBy("item").count().where(f"count >= {least}")),
         )
-        self._together = self._pair_occurrences()
+        self._small, self._large = self._lines, None
+        if large_baskets:
+            large = materialize(sizes.where(f"size > {SMALL_BASKET}"))
+            sized = materialize(
+                lookup(self._lines, (large, keys), (self._support, ["item"])).where("count IS NOT NULL")
+            )
+            self._small, self._large = sized.where("size IS NULL"), sized.where("size IS NOT NULL")
 
     def frequent_pairs(self) -> DataFrame:
         """Items ``a`` below ``b``, with the baskets that hold both (``baskets``) and each (``with_a``, ``with_b``)."""
-        pairs = self._together.groupBy("a", "b").agg(F.count("*").alias("baskets")).where(f"baskets >= {self._least}")
+        counts = self._pairs_in_small().selectExpr("a", "b", "1L AS baskets")
+        if self._large is not None:
+            counts = self._add_large(counts)
+        pairs = counts.groupBy("a", "b").agg(F.sum("baskets").alias("baskets")).where(f"baskets >= {self._least}")
         supports = [(self._support.toDF(side, f"with_{side}"), [side]) for side in "ab"]
         return lookup(pairs, *supports, profile=self._lines.selectExpr("item AS a", "item AS b"))
 
@@ -46,67 +58,86 @@ class Baskets:
         Sets grow by one item per step. A row stands for the baskets that hold ``items`` and could go on with
         the same ``rest``, so equal baskets merge, and an item is dropped once it no longer makes a frequent set.
         """
-        level, found = _grow(self._seeds(), self._least), []
+        level, found = _extend(self._seeds()), []
         while True:
-            level = _grow(level, self._least)
+            level = _extend(_frequent_rest(level, self._least))
             found.append(level)
             if level.where("size(rest) > 0").isEmpty():
                 break
         return stack(found).groupBy(F.sort_array("items").alias("items")).agg(F.sum("baskets").alias("baskets"))
 
-    def _seeds(self) -> DataFrame:
-        """Each item with its frequent partners in a basket. Sets start at their rarest item to keep these few."""
-        starts = materialize(self.frequent_pairs().selectExpr("a", "b", "if(with_a <= with_b, a, b) AS start"))
-        return materialize(
-            lookup(self._together, (starts, ["a", "b"]))
-            .where("start IS NOT NULL")
-            .groupBy(*self._keys, "start")
-            .agg(F.expr("sort_array(collect_list(if(start = a, b, a))) AS rest"))
-            .where("size(rest) > 1")
-            .groupBy(F.array("start").alias("items"), "rest")
-            .agg(F.count("*").alias("baskets"))
-        )
-
-    def _pair_occurrences(self) -> DataFrame:
-        """A basket with two of its items. Every basket of a frequent pair is there; other pairs may be left out."""
-        if not self._large:
-            return self._pairs_of_small(self._lines)
-        sized = lookup(self._lines, (materialize(self._sizes.where(f"size > {SMALL_BASKET}")), self._keys))
-        large = lookup(sized.where("size IS NOT NULL"), (self._support, ["item"])).where("count IS NOT NULL")
-        return self._with_large(self._pairs_of_small(sized.where("size IS NULL")), materialize(large.drop("count")))
-
-    def _pairs_of_small(self, lines: DataFrame) -> DataFrame:
+    def _pairs_in_small(self) -> DataFrame:
         return (
-            lines.groupBy(*self._keys)
+            self._small.groupBy(*self._keys)
             .agg(F.expr("sort_array(collect_list(item)) AS items"))
             .where("size(items) > 1")
             .selectExpr("*", "posexplode(items) AS (place, a)")
             .selectExpr(*self._keys, "a", "explode(slice(items, place + 2, size(items))) AS b")
         )
 
-    def _with_large(self, in_small: DataFrame, large: DataFrame) -> DataFrame:
-        """Add the occurrences in large baskets without pairing up all their items.
+    def _add_large(self, in_small: DataFrame) -> DataFrame:
+        """Add the large baskets to partial counts, without pairing up the items of a giant one.
 
-        Each item is set aside in its ``least - 1`` largest baskets. A frequent pair still meets in the smallest
-        basket it shares, and only pairs that have met are looked up in the baskets set aside.
+        An item may skip up to ``least - 1`` of its baskets and will still meet every frequent partner in the
+        others. It skips those that dwarf the rest, and afterwards asks them only for the partners it has met.
         """
+        keys, spare = self._keys, self._least - 1
+        skipped = materialize(self._baskets_to_skip())
+        readers = lookup(self._large, (skipped, ["item"])).where(
+            f"skipped IS NULL OR NOT array_contains(skipped, struct({', '.join(keys)}))"
+        )
+        in_large = tiled_join(
+            self._large.selectExpr(*keys, "item AS b"),
+            readers.selectExpr(*keys, "item AS a", "coalesce(array_size(skipped), 0) AS unread"),
+            keys,
+        )
+        met = materialize(
+            in_large.where("a < b")
+            .selectExpr("a", "b", "1L AS baskets", "unread")
+            .union(in_small.withColumn("unread", F.lit(spare)))
+            .groupBy("a", "b")
+            .agg(F.sum("baskets").alias("baskets"), F.min("unread").alias("unread"))
+            .where(f"baskets + unread >= {self._least}")
+            .drop("unread")
+        )
+        asked = lookup(met, (skipped.withColumnRenamed("item", "a"), ["a"])).selectExpr("a", "b", "inline(skipped)")
+        held = self._large.selectExpr(*keys, "item AS b", "1L AS baskets")
+        return met.union(lookup(asked, (held, [*keys, "b"])).where("baskets IS NOT NULL").select(*met.columns))
+
+    def _baskets_to_skip(self) -> DataFrame:
+        by_size = Window.partitionBy("item").orderBy(F.desc("size"), *self._keys)
+        largest = self._large.withColumn("place", F.row_number().over(by_size)).where(f"place < {self._least}")
+        lines_to_read = self._large.groupBy("item").agg(F.expr("sum(size) + max(count) AS lines"))
+        return (
+            largest.join(lines_to_read, "item")
+            .selectExpr("*", "lines - sum(size) OVER (PARTITION BY item) AS other_lines")
+            .where(f"size > {PROBE_COST} * other_lines")
+            .groupBy("item")
+            .agg(F.collect_list(F.struct(*self._keys)).alias("skipped"))
+        )
+
+    def _seeds(self) -> DataFrame:
+        """Each item with its frequent partners in a basket. Sets start at their rarest item to keep these few."""
         keys = self._keys
-        by_size = Window.partitionBy("item").orderBy(F.desc("size"), *keys)
-        aside = materialize(large.withColumn("place", F.row_number().over(by_size)).where(f"place < {self._least}"))
-        others = large.join(aside, [*keys, "item"], "left_anti")
-        in_large = tiled_join(*(others.selectExpr(*keys, f"item AS {side}") for side in "ab"), keys).where("a < b")
-        met = materialize(in_small.unionByName(in_large))
-
-        places = aside.groupBy("item").agg(F.collect_list(F.struct(*keys)))
-        lists = [(places.toDF(side, f"aside_{side}"), [side]) for side in "ab"]
-        checks = lookup(met.select("a", "b").distinct(), *lists, profile=met).selectExpr(
-            "a", "b", "inline(array_union(coalesce(aside_a, aside_b), coalesce(aside_b, aside_a)))"
+        rarest_first = "if(with_a <= with_b, struct(a AS start, b AS item), struct(b AS start, a AS item))"
+        pairs = materialize(self.frequent_pairs().selectExpr("a", "b", f"inline(array({rarest_first}))"))
+        together = lookup(self._pairs_in_small(), (pairs, ["a", "b"])).where("start IS NOT NULL").drop("a", "b")
+        if self._large is not None:
+            starts = self._large.selectExpr(*keys, "item AS start")
+            asked = tiled_join(starts, pairs.select("start", "item"), ["start"])
+            held = self._large.select(*keys, "item", "size")
+            together = together.unionByName(lookup(asked, (held, [*keys, "item"])).where("size > 0").drop("size"))
+        return (
+            together.groupBy(*keys, "start")
+            .agg(F.expr("sort_array(collect_list(item)) AS rest"))
+            .where("size(rest) > 1")
+            .selectExpr("array(start) AS items", "1L AS baskets", "rest")
         )
-        held = [(large.selectExpr(*keys, f"item AS {side}", f"true AS holds_{side}"), [*keys, side]) for side in "ab"]
-        return met.unionByName(lookup(checks, *held).where("holds_a AND holds_b").select(*keys, "a", "b"))
 
 
-def _grow(level: DataFrame, least: int) -> DataFrame:
+def _frequent_rest(level: DataFrame, least: int) -> DataFrame:
+    """Keep in ``rest`` only what makes a frequent set with ``items``."""
+    level = level.where("size(rest) > 0")
     extensions = (
         level.selectExpr("items", "baskets", "explode(rest) AS item")
         .groupBy("items", "item")
@@ -115,10 +146,14 @@ def _grow(level: DataFrame, least: int) -> DataFrame:
         .groupBy("items")
         .agg(F.collect_list("item").alias("frequent"))
     )
+    pruned = lookup(level, (extensions, ["items"]))
+    return pruned.selectExpr("items", "baskets", "sort_array(array_intersect(rest, frequent)) AS rest")
+
+
+def _extend(level: DataFrame) -> DataFrame:
+    """Add each item of ``rest`` to ``items`` in turn, leaving those after it as the new rest."""
     return materialize(
-        lookup(level, (extensions, ["items"]))
-        .selectExpr("items", "baskets", "sort_array(array_intersect(rest, frequent)) AS rest")
-        .selectExpr("*", "posexplode(rest) AS (place, item)")
+        level.selectExpr("*", "posexplode(rest) AS (place, item)")
         .selectExpr("array_append(items, item) AS items", "slice(rest, place + 2, size(rest)) AS rest", "baskets")
         .groupBy("items", "rest")
         .agg(F.sum("baskets").alias("baskets"))

@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.text import text_length
@@ -14,10 +14,21 @@ REQUIRED_IS_NULL = "NULO_OBRIGATORIO"
 TOO_LONG = "TAMANHO_EXCEDIDO"
 REPEATED_KEY = "CHAVE_REPETIDA"
 WRONG_TYPE = "TIPO_INVALIDO"
+UNKNOWN_KEY = "CHAVE_SEM_DIMENSAO"
+WRONG_TOTAL = "TOTAL_DIVERGENTE"
+
+Rule = tuple[str, str, Column]
+"""A column, a reason, and the condition under which a row is at fault for it."""
+
+
+def violations(rules: Iterable[Rule]) -> Column:
+    """The column (``campo``) and reason (``motivo``) of every rule that a row breaks, as an array."""
+    broken = [F.when(rule, F.expr(f"struct('{name}' AS campo, '{why}' AS motivo)")) for name, why, rule in rules]
+    return F.array_compact(F.array(*broken))
 
 
 def with_violations(rows: DataFrame, primary_key: Sequence[str], length_limits: Mapping[str, int]) -> DataFrame:
-    """Add ``violacoes``: the column (``campo``) and reason (``motivo``) of every rule that a row breaks.
+    """Add ``violacoes``: the :func:`violations` of a primary key and of length limits.
 
     All rows of a repeated key break that rule, since nothing tells which of them is right.
     """
@@ -27,8 +38,4 @@ def with_violations(rows: DataFrame, primary_key: Sequence[str], length_limits:
         (primary_key[0], REPEATED_KEY, F.isnotnull("_copies")),
         *((name, TOO_LONG, text_length(name) > limit) for name, limit in length_limits.items() if name in rows.columns),
     ]
-    broken = [
-        F.when(rule, F.expr(f"struct('{name}' AS campo, '{reason}' AS motivo)")) for name, reason, rule in rules
-    ]
-    checked = lookup(rows, (repeated, primary_key))
-    return checked.withColumn("violacoes", F.array_compact(F.array(*broken))).drop("_copies")
+    return lookup(rows, (repeated, primary_key)).withColumn("violacoes", violations(rules)).drop("_copies")

@@ -6,6 +6,8 @@ when one side is an aggregate. The joins here do not depend on it.
 
 from __future__ import annotations
 
+import re
+from collections import defaultdict
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -19,6 +21,7 @@ Lookup = tuple[DataFrame, Sequence[str]]
 PROFILE_FRACTION = 0.01
 MAX_HOT_KEYS = 1000
 TILE_ROWS = 1000
+HASH_TABLE_BYTES = 16 * 2**20
 
 
 def estimated_bytes(rows: DataFrame) -> int:
@@ -56,20 +59,33 @@ def lookup(rows: DataFrame, *lookups: Lookup, profile: DataFrame | None = None)
 
 def _salted_lookups(rows: DataFrame, lookups: Sequence[Lookup], profile: DataFrame) -> DataFrame:
     width = shuffle_width(rows.sparkSession)
-    key_sets = list(dict.fromkeys(tuple(keys) for _, keys in lookups))
-    hot = _hot_keys(profile, key_sets, width)
-    # Unlike rand(), this gives a row the same salt when its task is run again. The partition id parts copies.
-    rows = rows.withColumn("_spread", F.expr(f"int(pmod(xxhash64(spark_partition_id(), *), {width}))"))
-    for keys in key_sets:
+    # Narrow tables go first, so that less is carried through later shuffles. Those with the same key share one.
+    by_key = defaultdict(list)
+    for table, keys in sorted(lookups, key=lambda each: len(each[0].columns)):
+        by_key[tuple(keys)].append(table)
+    hot = _hot_keys(profile, list(by_key), width)
+    # The partition id parts rows that are copies of one another.
+    rows = rows.withColumn("_spread", F.expr(f"pmod(hash(spark_partition_id(), {_row_hash(rows)}), {width})"))
+    for keys, tables in by_key.items():
         is_hot = _key_hash(keys).isin(hot)
         salts = F.when(is_hot, F.expr(f"sequence(0, {width - 1})")).otherwise(F.expr("array(0)"))
         rows = rows.withColumn("_salt", F.when(is_hot, F.col("_spread")).otherwise(0))
-        # Tables with the same key are joined one after the other, so they share one shuffle of the rows.
-        for table in (table for table, its_keys in lookups if tuple(its_keys) == keys):
-            rows = rows.join(table.withColumn("_salt", F.explode(salts)), [*keys, "_salt"], "left")
+        for table in tables:
+            # Hashing spares the rows a sort, but a task's share of the table must then fit in its memory.
+            method = "shuffle_hash" if estimated_bytes(table) <= width * HASH_TABLE_BYTES else "merge"
+            rows = rows.join(table.withColumn("_salt", F.explode(salts)).hint(method), [*keys, "_salt"], "left")
     return rows.drop("_spread", "_salt")
 
 
+def _row_hash(rows: DataFrame) -> str:
+    """SQL for a number that a row keeps when its task is run again, or a retry would lose and double rows.
+
+    That rules out ``rand()``, and also floats and collections, which may depend on the order of their input.
+    """
+    exact = [name for name, kind in rows.dtypes if not re.search("float|double|array|map", kind)]
+    return f"xxhash64({', '.join(['0', *exact])})"
+
+
 def _key_hash(keys: Sequence[str]) -> Column:
     """One number for a key of any columns, null keys included."""
     return F.xxhash64(F.lit(",".join(keys)), *keys)
@@ -121,13 +137,13 @@ def tiled_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFr
     A key's left rows are dealt into tiles of about ``TILE_ROWS`` and its right rows go to every tile, so the
     matches of one key are produced by many tasks.
     """
+    spark, keys = left.sparkSession, list(keys)
     crowded = left.groupBy(*keys).agg(F.expr(f"int(ceil(count(*) / {TILE_ROWS})) AS _tiles")).where("_tiles > 1")
-    if crowded.isEmpty():
-        return left.join(right, list(keys))
-    tiled = [*keys, "_tile"]
-    width = shuffle_width(left.sparkSession)
-    left = lookup(left, (crowded, keys)).withColumn("_tile", F.expr("int(pmod(xxhash64(*), coalesce(_tiles, 1)))"))
-    right = lookup(right, (crowded, keys)).withColumn("_tile", F.expr("explode(sequence(0, coalesce(_tiles, 1) - 1))"))
+    if not crowded.isEmpty():
+        left, right = (lookup(side, (crowded, keys)).fillna({"_tiles": 1}) for side in (left, right))
+        left = left.selectExpr("* EXCEPT (_tiles)", f"int(pmod({_row_hash(left)}, _tiles)) AS _tile")
+        right = right.selectExpr("* EXCEPT (_tiles)", "explode(sequence(0, _tiles - 1)) AS _tile")
+        keys.append("_tile")
     # A fixed width, because Spark would merge these partitions by their input size, not by what they produce.
-    left, right = (side.drop("_tiles").repartition(width, *tiled) for side in (left, right))
-    return left.hint("merge").join(right, tiled).drop("_tile")
+    left, right = (side.repartition(shuffle_width(spark), *keys) for side in (left, right))
+    return left.hint("merge").join(right, keys).drop("_tile")

@@ -1,4 +1,4 @@
-"""Choosing one row per key, and stacking frames."""
+"""Choosing, stacking and spreading rows."""
 
 from __future__ import annotations
 
@@ -35,3 +35,9 @@ def stack(frames: Iterable[DataFrame]) -> DataFrame:
 def first_rows(rows: DataFrame, key: str, count: int) -> DataFrame:
     """The ``count`` rows with the lowest keys; every task keeps only that many."""
     return rows.orderBy(key).limit(count)
+
+
+def on_every_core(scanned: DataFrame, key: str) -> DataFrame:
+    """Deal out a table that is read in fewer pieces than there are cores, ahead of heavy work on each row."""
+    cores = scanned.sparkSession.sparkContext.defaultParallelism
+    return scanned if scanned.rdd.getNumPartitions() >= cores else scanned.repartition(cores, key)

@@ -37,7 +37,8 @@ def similar_pairs(rows: DataFrame, threshold: Fraction) -> DataFrame:
     members = lookup(rows, (sets.drop("copies"), ["words"]))
     for side in "ab":
         matches = tiled_join(members.selectExpr(f"set_id AS set_{side}", f"id AS {side}"), matches, [f"set_{side}"])
-    return matches.where("set_a != set_b OR a < b").selectExpr("least(a, b) AS id_a", "greatest(a, b) AS id_b", "similarity")
+    pairs = matches.where("set_a != set_b OR a < b")
+    return pairs.selectExpr("least(a, b) AS id_a", "greatest(a, b) AS id_b", "similarity")
 
 
 def _at_least(share: Fraction, size: str) -> str:

@@ -25,7 +25,9 @@ def shared_identifier_links(customers: DataFrame) -> DataFrame:
 
     That connects the same people as linking every two of them would, with one link per code.
     """
-    cleaned = customers.select(CUSTOMER.key, digits_only("cpf").alias("tax_id"), clean_address("email").alias("address"))
+    cleaned = customers.select(
+        CUSTOMER.key, digits_only("cpf").alias("tax_id"), clean_address("email").alias("address")
+    )
     # Eleven equal digits, or text without an @, are placeholders that strangers share.
     tax_id = "if(length(tax_id) = 11 AND tax_id != repeat(left(tax_id, 1), 11), tax_id, NULL)"
     address = "if(contains(address, '@'), address, NULL)"
@@ -60,7 +62,9 @@ def customer_identity_resolution(spark: SparkSession, source: str, target: str |
     return Warehouse.for_output(spark, target).table(MASTER_CODES).replace(people)
 
 
-def mask_customer_data(spark: SparkSession, source: str, target: str | None = None, secret: str = TRIAL_SECRET) -> DataFrame:
+def mask_customer_data(
+    spark: SparkSession, source: str, target: str | None = None, secret: str = TRIAL_SECRET
+) -> DataFrame:
     """Publish the customer dimension for use outside production, with an initial, tokens and a birth year.
 
     Equal tax ids and addresses get equal tokens, so the copy still joins and deduplicates. The attribute hash

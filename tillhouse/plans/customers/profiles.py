@@ -68,5 +68,6 @@ def customer_360(spark: SparkSession, source: str) -> DataFrame:
         F.expr("count(cod_produto) AS produtos"),
         F.expr("min(if(categoria IS NULL, NULL, struct(-valor, categoria))).categoria AS categoria_favorita"),
     )
-    details = latest_per_key(warehouse.read(CUSTOMER.name), [CUSTOMER.key], CUSTOMER.sk).select(CUSTOMER.key, "nome", "email")
-    return details.join(history, CUSTOMER.key, "left").fillna(0, ["dias_de_compra", "receita", "produtos"])
+    details = latest_per_key(warehouse.read(CUSTOMER.name), [CUSTOMER.key], CUSTOMER.sk)
+    customers = details.select(CUSTOMER.key, "nome", "email").join(history, CUSTOMER.key, "left")
+    return customers.fillna(0, ["dias_de_compra", "receita", "produtos"])

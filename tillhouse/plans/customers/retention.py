@@ -42,10 +42,14 @@ def monthly_customer_churn(spark: SparkSession, source: str) -> DataFrame:
         _active_months(Warehouse(spark, source))
         .selectExpr("month", "month - lag(month) OVER (PARTITION BY cod_cliente ORDER BY month) AS gap")
         .groupBy("month")
-        .agg(F.expr("struct(count(*) AS ativos, count_if(gap IS NULL) AS novos, count_if(gap = 1) AS retidos) AS counts"))
+        .agg(
+            F.expr("struct(count(*) AS ativos, count_if(gap IS NULL) AS novos, count_if(gap = 1) AS retidos) AS counts")
+        )
     )
     # One map of at most the calendar's 612 months, so that months without purchases get their row too.
-    span = months.selectExpr("sequence(min(month), max(month)) AS span", "map_from_entries(collect_list(struct(*))) AS known")
+    span = months.selectExpr(
+        "sequence(min(month), max(month)) AS span", "map_from_entries(collect_list(struct(*))) AS known"
+    )
     counts = span.selectExpr("explode(span) AS month", "known").selectExpr(
         "month",
         *(f"coalesce(known[month].{name}, 0) AS {name}" for name in ("ativos", "novos", "retidos")),

@@ -2,13 +2,10 @@
 
 from __future__ import annotations
 
-import operator
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.functions.labels import first_match
+from tillhouse.functions.labels import any_of, first_match
 from tillhouse.functions.parsing import parse
 from tillhouse.model import MEASURES, SALE_FIELDS, SALES_DUMP
 from tillhouse.operators.constraints import REPEATED_KEY, REQUIRED_IS_NULL, WRONG_TYPE
@@ -30,7 +27,7 @@ def line_fault() -> Column:
     typed = typed_fields()
     unreadable = [F.expr(f"trim({name}) != ''") & value.isNull() for name, value in typed.items()]
     missing = [value.isNull() for name, value in typed.items() if name not in MEASURES]
-    return first_match({WRONG_TYPE: reduce(operator.or_, unreadable), REQUIRED_IS_NULL: reduce(operator.or_, missing)})
+    return first_match({WRONG_TYPE: any_of(unreadable), REQUIRED_IS_NULL: any_of(missing)})
 
 
 def stage_sales_dump(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:

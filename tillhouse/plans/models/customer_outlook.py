@@ -47,9 +47,10 @@ FEATURES = (
 
 def customer_histories(warehouse: Warehouse, cutoff: date) -> DataFrame:
     """Per customer and ``origin``, 0 being the cutoff: the purchases before it, and ``receita_real`` after it."""
-    days = star.customer_spending(warehouse, "dt_venda").selectExpr("*", f"explode(array{(0, *TRAINING_ORIGINS)}) AS origin")
+    days = star.customer_spending(warehouse, "dt_venda")
     return (
-        days.selectExpr("*", f"datediff(DATE '{cutoff}', dt_venda) + origin AS ago")
+        days.selectExpr("*", f"explode(array{(0, *TRAINING_ORIGINS)}) AS origin")
+        .selectExpr("*", f"datediff(DATE '{cutoff}', dt_venda) + origin AS ago")
         .where(f"ago > -{HORIZON_DAYS}")
         .groupBy(CUSTOMER.key, "origin")
         .agg(
@@ -69,7 +70,9 @@ def _at_cutoff(histories: DataFrame) -> DataFrame:
     return histories.where("origin = 0").withColumn("features", evaluation.feature_vector(FEATURES))
 
 
-def _save(output: Warehouse, name: str, model: LogisticRegressionModel | LinearRegressionModel, scores: DataFrame) -> DataFrame:
+def _save(
+    output: Warehouse, name: str, model: LogisticRegressionModel | LinearRegressionModel, scores: DataFrame
+) -> DataFrame:
     """Store the scores, with a note of where the model that gave them is saved."""
     folder = OwnFolder(output.spark, f"{output.location}/{name}", "model").path
     model.save(folder)
@@ -90,7 +93,8 @@ def churn_propensity(
     with that of simply going by the days since the last purchase.
     """
     output = Warehouse.for_output(spark, target)
-    histories = materialize(customer_histories(Warehouse(spark, source), cutoff)).withColumn("abandonou", F.expr("receita_real = 0"))
+    histories = materialize(customer_histories(Warehouse(spark, source), cutoff))
+    histories = histories.withColumn("abandonou", F.expr("receita_real = 0"))
     if saved_model:
         model = LogisticRegressionModel.load(saved_model)
     else:

@@ -15,7 +15,13 @@ from tillhouse.clock import HOLDOUT_WEEKS
 from tillhouse.model import FACT, PRODUCT
 from tillhouse.operators.joins import join_summed
 from tillhouse.plans import star
-from tillhouse.plans.models.evaluation import feature_vector, fit_log_amount, log_errors, predicted_amount, report_quality
+from tillhouse.plans.models.evaluation import (
+    feature_vector,
+    fit_log_amount,
+    log_errors,
+    predicted_amount,
+    report_quality,
+)
 from tillhouse.sources.scratch import materialize
 from tillhouse.sources.warehouse import Warehouse
 
@@ -53,7 +59,9 @@ def demand_histories(warehouse: Warehouse, cutoff: date) -> DataFrame:
     )
 
 
-def demand_forecast(spark: SparkSession, source: str, target: str | None = None, cutoff: date = HOLDOUT_WEEKS) -> DataFrame:
+def demand_forecast(
+    spark: SparkSession, source: str, target: str | None = None, cutoff: date = HOLDOUT_WEEKS
+) -> DataFrame:
     """Forecast each product's units in the four weeks from ``cutoff``, beside what was really sold.
 
     Only sales before the cutoff are learned from. The error is reported with those of forecasting nothing and

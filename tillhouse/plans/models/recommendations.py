@@ -36,7 +36,7 @@ POPULARITY_WEIGHT = 0.001
 
 
 def customer_products(warehouse: Warehouse, cutoff: date) -> DataFrame:
-    """Per customer and product: the day of the ``first`` purchase, and the ``times`` it was bought before the cutoff."""
+    """Per customer and product: the day of the ``first`` purchase, and the ``times`` bought before the cutoff."""
     purchases = lookup(
         star.purchases(warehouse).select(CUSTOMER.sk, PRODUCT.sk, "dt_venda"),
         star.attributes(warehouse, CUSTOMER, CUSTOMER.key),
@@ -49,7 +49,9 @@ def customer_products(warehouse: Warehouse, cutoff: date) -> DataFrame:
 def related_products(owned: DataFrame) -> DataFrame:
     """Each product with ``related``: its partners and their shares of its context, which add up to at most 1."""
     ordered = number_rows(owned.drop("times"), [CUSTOMER.key, "first", PRODUCT.key], "place").rows
-    later = ordered.selectExpr(CUSTOMER.key, "cod_produto AS other", f"explode(sequence(place - {CONTEXT}, place - 1)) AS place")
+    later = ordered.selectExpr(
+        CUSTOMER.key, "cod_produto AS other", f"explode(sequence(place - {CONTEXT}, place - 1)) AS place"
+    )
     links = materialize(
         lookup(later, (ordered.drop("first"), [CUSTOMER.key, "place"]))
         .where("cod_produto IS NOT NULL")
@@ -71,24 +73,32 @@ def popularity(owned: DataFrame) -> Numbered:
     return number_rows(buyers, [F.desc("buyers"), PRODUCT.key], "place")
 
 
-def candidates(owned: DataFrame, related: DataFrame, popular: Numbered, count: int) -> DataFrame:
-    """Every product that could be among a customer's best ``count``, with its ``affinity`` and ``buyers``.
+def best_sellers(owned: DataFrame, popular: Numbered, count: int) -> DataFrame:
+    """Each customer's ``count`` most popular products among those they do not own.
 
-    Products without affinity rank by popularity alone, and a customer who owns ``n`` products finds ``count``
-    new ones among the ``n + count`` most popular. So those, and the related ones, are all that can win.
+    A customer who owns ``n`` products finds them in the first ``n + count`` places.
     """
     reach = f"explode(sequence(1, least(count + {count}, {popular.size}))) AS place"
     places = owned.groupBy(CUSTOMER.key).count().selectExpr(CUSTOMER.key, reach)
-    well_known = lookup(places, (popular.rows.drop("buyers"), ["place"])).selectExpr(*PAIR, "0D AS affinity", "false AS has")
+    return best(lookup(places, (popular.rows, ["place"])).join(owned, PAIR, "left_anti"), "buyers", count)
+
+
+def candidates(owned: DataFrame, related: DataFrame, fallback: DataFrame) -> DataFrame:
+    """Every product that could be among a customer's best, with its ``affinity``.
+
+    Products without affinity rank by popularity alone, so beyond the related ones only the customer's
+    :func:`best_sellers` can win.
+    """
     partners = lookup(owned, (related, [PRODUCT.key])).selectExpr(CUSTOMER.key, "times", "inline(related)")
-    offers = (
-        well_known.union(partners.selectExpr(CUSTOMER.key, "other", "affinity * sqrt(times)", "false"))
+    return (
+        fallback.selectExpr(*PAIR, "0D AS affinity", "false AS has")
+        .union(partners.selectExpr(CUSTOMER.key, "other", "affinity * sqrt(times)", "false"))
         .union(owned.selectExpr(*PAIR, "0D", "true"))
         .groupBy(*PAIR)
         .agg(F.sum("affinity").alias("affinity"), F.bool_or("has").alias("has"))
         .where("NOT has")
+        .drop("has")
     )
-    return lookup(offers.drop("has"), (popular.rows.drop("place"), [PRODUCT.key]), profile=well_known)
 
 
 def best(offers: DataFrame, score: str, count: int) -> DataFrame:
@@ -108,16 +118,21 @@ def product_recommendations(
     output = Warehouse.for_output(spark, target)
     pairs = materialize(customer_products(Warehouse(spark, source), cutoff))
     owned = pairs.where("times > 0")
-    related, popular = concurrently(spark, lambda: related_products(owned), lambda: popularity(owned))
-    offers = candidates(owned, related, popular, count)
-    recommended = output.table(RECOMMENDATIONS).replace(best(offers, f"affinity + {POPULARITY_WEIGHT} * log1p(buyers)", count))
+    popular = popularity(owned)
+    related, baseline = concurrently(
+        spark, lambda: related_products(owned), lambda: materialize(best_sellers(owned, popular, count))
+    )
+    buyers = popular.rows.drop("place")
+    offers = lookup(candidates(owned, related, baseline), (buyers, [PRODUCT.key]), profile=baseline)
+    score = f"affinity + {POPULARITY_WEIGHT} * log1p(buyers)"
+    recommended = output.table(RECOMMENDATIONS).replace(best(offers, score, count))
 
     taken_up = (
         pairs.where(f"times = 0 AND first < DATE '{cutoff + timedelta(days=HORIZON_DAYS)}'")
         .join(owned.select(CUSTOMER.key).distinct(), CUSTOMER.key, "left_semi")
         .join(popular.rows, PRODUCT.key, "left_semi")
     )
-    reached = [taken_up, *(taken_up.join(offered, PAIR) for offered in (recommended, best(offers, "buyers", count)))]
+    reached = [taken_up, *(taken_up.join(offered, PAIR) for offered in (recommended, baseline))]
     judged, hits, baseline_hits = concurrently(spark, *(rows.select(CUSTOMER.key).distinct().count for rows in reached))
     rates = {"acerto_modelo": hits / judged, "acerto_mais_vendidos": baseline_hits / judged} if judged else {}
     report_quality(output, RECOMMENDATIONS, {"clientes_avaliados": judged, **rates})

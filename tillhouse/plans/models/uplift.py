@@ -23,7 +23,9 @@ def campaign_outcomes(audience: DataFrame, spending: DataFrame) -> DataFrame:
     """Each audience row with its ``visits`` and amount ``spent`` during the campaign, and its ``segmento`` before."""
     during = "dt_venda >= dt_inicio AND dt_venda < dt_fim"
     before = f"dt_venda < dt_inicio AND dt_venda >= date_sub(dt_inicio, {LOOKBACK_DAYS})"
-    segment = first_match({"Inativo": F.expr("earlier = 0"), "Ocasional": F.expr(f"earlier < {FREQUENT_FROM}")}, "Frequente")
+    segment = first_match(
+        {"Inativo": F.expr("earlier = 0"), "Ocasional": F.expr(f"earlier < {FREQUENT_FROM}")}, "Frequente"
+    )
     return (
         audience.join(spending, CUSTOMER.key, "left")
         .groupBy(CUSTOMER.key, "campanha", "tratado", "custo")

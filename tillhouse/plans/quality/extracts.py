@@ -56,7 +56,9 @@ def sales_reconciliation(spark: SparkSession, source: str) -> DataFrame:
         )
     )
     agrees = F.expr(" AND ".join(f"{name} <=> loaded_{name}" for name in values))
-    outcome = first_match({"AUSENTE": F.isnull("copies"), "DUPLICADA": F.expr("copies > 1"), "CONFERE": agrees}, "DIVERGENTE")
+    outcome = first_match(
+        {"AUSENTE": F.isnull("copies"), "DUPLICADA": F.expr("copies > 1"), "CONFERE": agrees}, "DIVERGENTE"
+    )
     return (
         delivered.join(loaded, key, "left")
         .groupBy("dt_venda", outcome.alias("situacao"))

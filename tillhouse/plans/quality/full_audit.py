@@ -59,7 +59,10 @@ def _column_findings(warehouse: Warehouse) -> DataFrame:
 
 def _link_findings(warehouse: Warehouse) -> DataFrame:
     links = measure_links(warehouse)
-    directions = [("SEM_DIMENSAO", "unmatched", "facts", MISSING_LIMIT), ("SEM_VENDA", "unused", "members", UNUSED_LIMIT)]
+    directions = [
+        ("SEM_DIMENSAO", "unmatched", "facts", MISSING_LIMIT),
+        ("SEM_VENDA", "unused", "members", UNUSED_LIMIT),
+    ]
     return stack(
         grade_links(links, found, checked, limit).selectExpr(
             f"'{name}' AS verificacao",

@@ -14,7 +14,7 @@ from tillhouse.functions.labels import ERROR, TABLE_MISSING, severity
 from tillhouse.functions.numbers import percentage
 from tillhouse.model import CALENDAR, FACT, FOREIGN_KEYS, SALE_DIMENSIONS, ForeignKey
 from tillhouse.operators.rows import first_rows, stack
-from tillhouse.plans.loading.calendar import calendar_days
+from tillhouse.plans.loading.calendar import calendar_of
 from tillhouse.plans.quality.checks import check_each
 from tillhouse.sources.literals import literal_rows
 from tillhouse.sources.tables import MissingTableError
@@ -35,19 +35,23 @@ class LinkCounts(NamedTuple):
     failure: str | None = None
 
 
-def _members(warehouse: Warehouse, link: ForeignKey) -> DataFrame:
-    if link.table == CALENDAR and not warehouse.table(CALENDAR).exists():
-        return calendar_days(warehouse.spark)
-    return warehouse.read(link.table)
+def linked_rows(warehouse: Warehouse, link: ForeignKey) -> DataFrame:
+    """The dimension that a foreign key points to."""
+    return calendar_of(warehouse) if link.table == CALENDAR else warehouse.read(link.table)
 
 
 def _uses(facts: DataFrame, link: ForeignKey) -> DataFrame:
     return facts.where(f"{link.column} IS NOT NULL").groupBy(link.column).agg(F.expr("count(*) AS uses"))
 
 
+def unmatched_keys(warehouse: Warehouse, link: ForeignKey) -> DataFrame:
+    """The values of a foreign key that match no row, with the number of facts that hold each (``uses``)."""
+    return _uses(warehouse.read(FACT), link).join(linked_rows(warehouse, link), link.column, "left_anti")
+
+
 def _count_link(warehouse: Warehouse, link: ForeignKey) -> LinkCounts:
     try:
-        members = _members(warehouse, link).groupBy(link.column).agg(F.expr("count(*) AS members"))
+        members = linked_rows(warehouse, link).groupBy(link.column).agg(F.expr("count(*) AS members"))
     except MissingTableError:
         return LinkCounts(failure=TABLE_MISSING)
     both = members.join(_uses(warehouse.table(FACT).read_as_stored(), link), link.column, "full")
@@ -100,11 +104,8 @@ def missing_dimension_audit(spark: SparkSession, source: str, limit: int = MISSI
 def foreign_key_audit(spark: SparkSession, source: str) -> DataFrame:
     """List the key values that break the fact's foreign keys, with the number of facts that hold each."""
     warehouse = Warehouse(spark, source)
-    facts = warehouse.read(FACT)
     return stack(
-        _uses(facts, link)
-        .join(_members(warehouse, link), link.column, "left_anti")
-        .selectExpr(
+        unmatched_keys(warehouse, link).selectExpr(
             f"'{link.name}' AS restricao",
             f"'{link.column}' AS coluna",
             f"'{link.table}' AS tabela_referenciada",
@@ -122,7 +123,7 @@ def unused_dimension_sample(spark: SparkSession, source: str, count: int = 10) -
     details = {each.name: (each.key, each.title, "dt_inicio", "ativo") for each in SALE_DIMENSIONS}
 
     def sample(link: ForeignKey) -> DataFrame:
-        unused = _members(warehouse, link).join(_uses(facts, link), link.column, "left_anti")
+        unused = linked_rows(warehouse, link).join(_uses(facts, link), link.column, "left_anti")
         shown = unused.selectExpr(f"'{link.label}'", f"bigint({link.column})", *details.get(link.table, ["NULL"] * 4))
         return first_rows(shown.toDF("dimensao", "sk", "codigo", "nome", "dt_inicio", "ativo"), "sk", count)
 

@@ -49,14 +49,16 @@ def check_types(rows: DataFrame, expected: Mapping[str, str]) -> DataFrame:
         for name, kind in expected.items()
     }
 
-    def of_column(types: Mapping[str, str]) -> Column:
-        return F.create_map(*(F.lit(text) for name in expected for text in (name, types.get(name, NO_TYPE))))
+    def type_in(types: Mapping[str, str]) -> Column:
+        entries = (F.lit(text) for name in expected for text in (name, types.get(name, NO_TYPE)))
+        return F.create_map(*entries)[F.col("campo")]
 
-    status = first_match({COLUMN_MISSING: F.col("tipo_sql") == NO_TYPE, OK: F.expr("inconsistencias = 0")}, INCONSISTENT)
+    verdicts = {COLUMN_MISSING: F.col("tipo_sql") == NO_TYPE, OK: F.expr("inconsistencias = 0")}
     return (
         count_per_column(rows, wrong, "inconsistencias")
-        .withColumns({"tipo_esperado": of_column(expected)[F.col("campo")], "tipo_sql": of_column(stored)[F.col("campo")]})
-        .select("campo", "tipo_esperado", "tipo_sql", status.alias("status"), "inconsistencias")
+        .withColumns({"tipo_esperado": type_in(expected), "tipo_sql": type_in(stored)})
+        .withColumn("status", first_match(verdicts, INCONSISTENT))
+        .select("campo", "tipo_esperado", "tipo_sql", "status", "inconsistencias")
     )
 
 

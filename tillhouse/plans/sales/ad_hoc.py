@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.model import CALENDAR, FACT, WAREHOUSE_TABLES
 from tillhouse.operators.rows import first_rows
-from tillhouse.plans.loading.calendar import calendar_days
+from tillhouse.plans.loading.calendar import calendar_of
 from tillhouse.session import map_concurrently
 from tillhouse.sources.tables import MissingTableError
 from tillhouse.sources.warehouse import Warehouse
@@ -31,10 +31,8 @@ def register_views(warehouse: Warehouse) -> None:
 
     def register(name: str) -> None:
         spark.catalog.dropTempView(name)
-        if name == CALENDAR:
-            calendar_days(spark).createTempView(name)
         with suppress(MissingTableError):
-            warehouse.read(name).createOrReplaceTempView(name)
+            (calendar_of(warehouse) if name == CALENDAR else warehouse.read(name)).createOrReplaceTempView(name)
 
     map_concurrently(spark, register, WAREHOUSE_TABLES)
 

@@ -94,7 +94,9 @@ def top_products_by_category(spark: SparkSession, source: str, count: int = 10)
     ranking = Window.partitionBy("ano_mes", "categoria").orderBy(F.desc("receita"), PRODUCT.key)
     # Spark applies the filter on the rank within each task before the shuffle, so a large category is not hot.
     ranked = monthly.where("categoria IS NOT NULL").withColumn("posicao", F.row_number().over(ranking))
-    return ranked.where(f"posicao <= {count}").select("ano_mes", "categoria", "posicao", PRODUCT.key, "receita", "unidades")
+    return ranked.where(f"posicao <= {count}").select(
+        "ano_mes", "categoria", "posicao", PRODUCT.key, "receita", "unidades"
+    )
 
 
 def daily_sales_anomalies(
@@ -106,7 +108,8 @@ def daily_sales_anomalies(
     """
     daily = star.product_sales(Warehouse(spark, source), "dt_venda", "categoria").where("categoria IS NOT NULL")
     baseline = Window.partitionBy("categoria").orderBy("day").rangeBetween(-baseline_days, -1)
-    varied = (F.count("*").over(baseline) >= least_days) & (F.min("receita").over(baseline) < F.max("receita").over(baseline))
+    long_enough = F.count("*").over(baseline) >= least_days
+    varied = long_enough & (F.min("receita").over(baseline) < F.max("receita").over(baseline))
     return (
         daily.withColumn("day", F.unix_date("dt_venda"))
         .withColumns(

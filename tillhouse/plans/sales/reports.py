@@ -96,8 +96,9 @@ def describe_measures(spark: SparkSession, source: str) -> DataFrame:
     """Describe quantity, unit price and line total: count, mean, spread, extremes and exact quartiles."""
     measures = star.sales(Warehouse(spark, source)).select(*MEASURES)
     statistics = [
-        f"struct('{name}' AS medida, count({name}) AS contagem, try_divide(double(sum({name})), count({name})) AS media,"
-        f" stddev_samp({name}) AS desvio_padrao, double(min({name})) AS minimo, double(max({name})) AS maximo)"
+        f"struct('{name}' AS medida, count({name}) AS contagem,"
+        f" try_divide(double(sum({name})), count({name})) AS media, stddev_samp({name}) AS desvio_padrao,"
+        f" double(min({name})) AS minimo, double(max({name})) AS maximo)"
         for name in MEASURES
     ]
     moments = measures.selectExpr(f"inline(array({', '.join(statistics)}))")
@@ -116,7 +117,9 @@ def sales_overview(spark: SparkSession, source: str) -> DataFrame:
     sales = star.sales(warehouse)
     sold = warehouse.read(PRODUCT.name).join(sales.select(PRODUCT.sk).distinct(), PRODUCT.sk, "left_semi")
     year = F.year(key_date("data_sk")).cast("smallint")
-    totals = sales.agg(F.count("*").alias("registros"), F.min(year).alias("ano_inicial"), F.max(year).alias("ano_final"))
+    totals = sales.agg(
+        F.count("*").alias("registros"), F.min(year).alias("ano_inicial"), F.max(year).alias("ano_final")
+    )
     # Separate counts read one key column each; in a single aggregation they would multiply every row.
     return totals.withColumns(
         {

@@ -151,6 +151,12 @@ class Table:
         replaced = sorted({*version.replaced_months, *months}) if None in kept.values() else []
         self._add(dataclasses.replace(version, folders=kept, replaced_months=replaced), rows, notes)
 
+    def unused_folders(self) -> list[str]:
+        """The writes, superseded or unfinished, of which nothing is in the latest version."""
+        used = {path if month is None else path.rpartition("/")[0] for path, month in self.version().folders.items()}
+        written = (f"{self.path}/{name}" for name in files.children(self.spark, self.path) if name.startswith("rows-"))
+        return [folder for folder in written if folder not in used]
+
     def _scan(self, version: Version) -> DataFrame:
         def scan(paths: Collection[str]) -> DataFrame:
             if not paths:

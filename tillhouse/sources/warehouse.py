@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tillhouse import model
 from tillhouse.functions.dates import key_month
+from tillhouse.session import map_concurrently
 from tillhouse.sources import files
 from tillhouse.sources.scratch import output_folder
 from tillhouse.sources.tables import MonthOf, Table
@@ -56,10 +57,13 @@ class Warehouse:
         Nothing is copied, so a trial run against a large warehouse costs no more than the load itself.
         """
         origin, warehouse = cls(spark, source), cls.for_output(spark, target)
-        for name in tables:
+
+        def take_over(name: str) -> None:
             table, original = warehouse.table(name), origin.table(name)
             if not table.exists() and original.exists():
                 table.adopt(original)
+
+        map_concurrently(spark, take_over, tables)
         return warehouse
 
     def table(self, name: str, columns: model.Columns | None = None, month: MonthOf | None = None) -> Table:

@@ -30,7 +30,9 @@ def dimension_stream(dimension: Dimension) -> Stream:
     return Stream(dimension.name, dimension.extract.name, merge)
 
 
-def stream_fact_load(spark: SparkSession, source: str, target: str | None = None, inbox: str | None = None) -> DataFrame:
+def stream_fact_load(
+    spark: SparkSession, source: str, target: str | None = None, inbox: str | None = None
+) -> DataFrame:
     """Load each arriving sale once, from its first loadable delivery, and return the new facts."""
     warehouse = Warehouse.for_load(spark, source, target, STAR_TABLES)
     fact = warehouse.table(FACT)
@@ -39,7 +41,9 @@ def stream_fact_load(spark: SparkSession, source: str, target: str | None = None
     return fact.read_added(before)
 
 
-def stream_scd2_product(spark: SparkSession, source: str, target: str | None = None, inbox: str | None = None) -> DataFrame:
+def stream_scd2_product(
+    spark: SparkSession, source: str, target: str | None = None, inbox: str | None = None
+) -> DataFrame:
     """Apply the arriving product changes, keeping every version in between, and return the dimension."""
     warehouse = Warehouse.for_load(spark, source, target, [PRODUCT.name])
     dimension_stream(PRODUCT).catch_up(warehouse, source, inbox)

@@ -18,7 +18,12 @@ from tillhouse.streaming.runner import Batch, Stream
 GOOD_LINES = "dump_vendas_aceitas"
 BAD_LINES = "dump_vendas_rejeitadas"
 FILE_QUALITY = "dump_vendas_qualidade"
-FILE_QUALITY_COLUMNS = {"source_file": "string", "aceitas": "bigint", "rejeitadas": "bigint", "valor_aceito": "decimal(38,2)"}
+FILE_QUALITY_COLUMNS = {
+    "source_file": "string",
+    "aceitas": "bigint",
+    "rejeitadas": "bigint",
+    "valor_aceito": "decimal(38,2)",
+}
 
 RUN_WINDOWS = "execucoes_por_janela"
 RUN_WINDOW_COLUMNS = {
@@ -80,7 +85,9 @@ DUMP_VALIDATION = Stream("dump_validation", SALES_DUMP, _route_lines)
 RUN_HEALTH = Stream("run_health", RUN_LOG, _update_windows, run_windows, arrival_order="log_id")
 
 
-def stream_dump_validation(spark: SparkSession, source: str, target: str | None = None, inbox: str | None = None) -> DataFrame:
+def stream_dump_validation(
+    spark: SparkSession, source: str, target: str | None = None, inbox: str | None = None
+) -> DataFrame:
     """Route arriving marketplace lines to a typed table or to quarantine, and return the counts per file.
 
     A line is good if all its fields read as their types and its date is in the calendar.
@@ -91,7 +98,9 @@ def stream_dump_validation(spark: SparkSession, source: str, target: str | None
     return counts.groupBy("source_file").agg(*(F.sum(name).alias(name) for name in counts.columns[1:]))
 
 
-def stream_run_health(spark: SparkSession, source: str, target: str | None = None, inbox: str | None = None) -> DataFrame:
+def stream_run_health(
+    spark: SparkSession, source: str, target: str | None = None, inbox: str | None = None
+) -> DataFrame:
     """Count the arriving runs and their failures in sliding one-hour windows, and return all windows."""
     warehouse = Warehouse.for_output(spark, target)
     RUN_HEALTH.catch_up(warehouse, source, inbox)

@@ -50,7 +50,9 @@ class Stream:
     transform: Callable[[DataFrame], DataFrame] = lambda rows: rows
     arrival_order: str = "dt_carga"
 
-    def start(self, warehouse: Warehouse, inbox: str, files_per_batch: int | None = None, **trigger: Any) -> StreamingQuery:
+    def start(
+        self, warehouse: Warehouse, inbox: str, files_per_batch: int | None = None, **trigger: Any
+    ) -> StreamingQuery:
         """Start on the files under ``inbox``, oldest first, from wherever the last run stopped."""
 
         def write_batch(rows: DataFrame, number: int) -> None:

@@ -75,7 +75,9 @@ def _update_revenue(warehouse: Warehouse, batch: Batch) -> None:
         ledger.append(revenue_entries(warehouse, ledger.read(), batch.rows), **batch.receipt)
     if batch.is_missing_from(summary):
         entries = ledger.read_last_write().where("vl_total IS NOT NULL")
-        moves = entries.selectExpr("dt_venda", "categoria", "sinal", "sinal * qtde", "if(sinal > 0, vl_total, -vl_total)")
+        moves = entries.selectExpr(
+            "dt_venda", "categoria", "sinal", "sinal * qtde", "if(sinal > 0, vl_total, -vl_total)"
+        )
         sums = (F.sum(name).alias(name) for name in ("vendas", "unidades", "receita"))
         totals = summary.read().union(moves).groupBy("dt_venda", "categoria").agg(*sums)
         summary.replace(totals.where("vendas > 0"), **batch.receipt)
@@ -114,14 +116,18 @@ REVENUE = Stream("daily_revenue", SALES_EXTRACT.name, _update_revenue)
 CUSTOMER_TOTALS = Stream("customer_totals", SALES_EXTRACT.name, _update_customers)
 
 
-def stream_daily_revenue(spark: SparkSession, source: str, target: str | None = None, inbox: str | None = None) -> DataFrame:
+def stream_daily_revenue(
+    spark: SparkSession, source: str, target: str | None = None, inbox: str | None = None
+) -> DataFrame:
     """Keep revenue per sale date and category current. A correction replaces its sale, in whatever order it comes."""
     warehouse = Warehouse.for_load(spark, source, target, [PRODUCT.name])
     REVENUE.catch_up(warehouse, source, inbox)
     return warehouse.table(DAILY_REVENUE, DAILY_REVENUE_COLUMNS).create_if_missing().read()
 
 
-def stream_customer_totals(spark: SparkSession, source: str, target: str | None = None, inbox: str | None = None) -> DataFrame:
+def stream_customer_totals(
+    spark: SparkSession, source: str, target: str | None = None, inbox: str | None = None
+) -> DataFrame:
     """Keep each customer's first and last purchase and running total current; a sale counts as first sent.
 
     Every batch publishes the customers it changed, under its number (``lote``).
