@@ -85,7 +85,11 @@ def _area_under_roc(customers: DataFrame, score: str) -> float:
 
 
 def churn_propensity(
-    spark: SparkSession, source: str, target: str | None = None, cutoff: date = HOLDOUT_QUARTER, saved_model: str | None = None
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    cutoff: date = HOLDOUT_QUARTER,
+    saved_model: str | None = None,
 ) -> DataFrame:
     """Estimate each customer's probability of buying nothing in the 92 days from ``cutoff``, beside the outcome.
 
@@ -113,7 +117,11 @@ def churn_propensity(
 
 
 def customer_value_forecast(
-    spark: SparkSession, source: str, target: str | None = None, cutoff: date = HOLDOUT_QUARTER, saved_model: str | None = None
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    cutoff: date = HOLDOUT_QUARTER,
+    saved_model: str | None = None,
 ) -> DataFrame:
     """Predict each customer's typical spending in the 92 days from ``cutoff``, beside what was really spent.
 

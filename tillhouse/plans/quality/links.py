@@ -56,7 +56,10 @@ def _count_link(warehouse: Warehouse, link: ForeignKey) -> LinkCounts:
         return LinkCounts(failure=TABLE_MISSING)
     both = members.join(_uses(warehouse.table(FACT).read_as_stored(), link), link.column, "full")
     counts = both.selectExpr(
-        "sum(members)", "sum(members) FILTER (WHERE uses IS NULL)", "sum(uses)", "sum(uses) FILTER (WHERE members IS NULL)"
+        "sum(members)",
+        "sum(members) FILTER (WHERE uses IS NULL)",
+        "sum(uses)",
+        "sum(uses) FILTER (WHERE members IS NULL)",
     )
     return LinkCounts(*(count or 0 for count in counts.first()))
 
