@@ -5,6 +5,7 @@ from datetime import date, datetime
 import pyarrow.parquet as pq
 import pytest
 
+from tests.awkward import AwkwardTables
 from tests.shop import customer, first_extracts, product, sale, seller
 from tests.support import DATED_FACTS, fail_once, rows_of, run_sql, write_tables
 from tillhouse import model
@@ -160,7 +161,7 @@ def test_an_upsert_rewrites_only_corrected_months_and_only_once(spark, tiny, tar
 def test_the_summary_follows_appends_and_corrections(spark, tiny, target):
     first = rows_of(summary.monthly_summary_refresh(spark, tiny, target))
     warehouse = Warehouse(spark, target)
-    table = summary.summary_table(warehouse)
+    table = warehouse.table(model.MONTHLY_SUMMARY)
     refreshed = table.version()
     assert refreshed.folders.keys() & table.version(1).folders.keys()
     assert rows_of(summary.monthly_summary_refresh(spark, tiny, target)) == first and table.version() == refreshed
@@ -169,17 +170,18 @@ def test_the_summary_follows_appends_and_corrections(spark, tiny, target):
     summary.refresh_summary(warehouse)
     afresh = Warehouse.for_load(spark, target, None, facts.STAR_TABLES)
     summary.refresh_summary(afresh)
-    assert rows_of(table.read()) == rows_of(summary.summary_table(afresh).read()) != first
+    assert rows_of(table.read()) == rows_of(afresh.read(model.MONTHLY_SUMMARY)) != first
 
 
-def test_partitioning_keeps_every_fact_and_reports_each_month(spark, tiny, target):
-    totals = fact_partition_by_month(spark, tiny, target)
-    assert contents(spark, target, [FACT]) == contents(spark, tiny, [FACT])
+def test_partitioning_keeps_every_fact_and_reports_each_month(spark, tmp_path, target):
+    source = AwkwardTables(seed=7).write(tmp_path / "source")
+    totals = fact_partition_by_month(spark, source, target)
+    assert contents(spark, target, [FACT]) == contents(spark, source, [FACT])
     sql = f"""
         SELECT coalesce(dated.data_sk // 100, 0), count(*), sum(f.vl_total), min(fato_id), max(fato_id), 1
         FROM fato_vendas f LEFT JOIN {DATED_FACTS} dated USING (fato_id) GROUP BY 1 ORDER BY 1
     """
-    assert rows_of(totals) == run_sql(tiny, sql)
+    assert rows_of(totals) == run_sql(source, sql)
 
 
 def test_an_extract_stopped_before_its_mark_loses_and_doubles_nothing(spark, tiny, target, monkeypatch):

@@ -132,6 +132,18 @@ def test_a_customer_who_owns_nearly_everything_gets_what_is_left(spark, tmp_path
     check_recommendations(spark, AwkwardTables(seed=4).write(tmp_path / "source"), target)
 
 
+def test_awkward_rows_get_finite_predictions_beside_the_true_outcomes(spark, tmp_path):
+    source = AwkwardTables(seed=6).write(tmp_path)
+    jobs = [churn_propensity, customer_value_forecast, demand_forecast, clusters.customer_clusters]
+    churn, value, demand, groups = map_concurrently(spark, lambda job: rows_of(job(spark, source)), jobs)
+
+    spent = [(code, amount) for code, _, _, amount in run_sql(source, CUSTOMERS)]
+    assert [(code, left) for code, _, left in churn] == [(code, amount == 0) for code, amount in spent]
+    assert [(code, amount) for code, _, amount in value] == spent
+    assert demand and all(0 <= row[-2] < np.inf for row in [*churn, *value, *demand])
+    assert {row[-1] for row in groups} == {1, 2, 3, 4, 5}
+
+
 def test_clusters_are_tight_and_stored(spark, small, target):
     rows = rows_of(clusters.customer_clusters(spark, small, target))
     assert [row[:4] for row in rows] == [row[:4] for row in rows_of(rfm_scores(spark, small))]

@@ -9,13 +9,17 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from tests.awkward import AwkwardTables
 from tests.support import AS_IF_LARGE, assert_same_rows, rows_of, settings
+from tillhouse.model import PRODUCT
 from tillhouse.operators import baskets, joins
 from tillhouse.operators.components import connected_components
-from tillhouse.operators.ordering import number_rows, with_previous
+from tillhouse.operators.ordering import has_long_groups, number_rows, with_neighbours
 from tillhouse.operators.quantiles import exact_quantiles
 from tillhouse.operators.similarity import similar_pairs
+from tillhouse.operators.versions import merge_versions
 from tillhouse.sources.literals import literal_rows
+from tillhouse.sources.warehouse import Warehouse
 
 
 @pytest.fixture(autouse=True)
@@ -60,11 +64,30 @@ def test_rows_are_numbered_consecutively_in_order(frame, size):
     assert rows_of(numbered.rows) == [(key, place + 1) for place, key in enumerate(sorted(keys))]
 
 
-def test_previous_rows_are_found_across_tasks(spark):
-    rows = spark.range(900).selectExpr("if(id % 2 = 0, 0, id % 50) AS k", "id", "nullif(id % 3, 0) AS v")
-    expected = rows.selectExpr("id", "lag(struct(v)) OVER (PARTITION BY k ORDER BY id) AS previous")
-    shown = ("id", "previous IS NULL", "previous.v")
-    assert rows_of(with_previous(rows, ["k"], ["id"], ["v"]), *shown) == rows_of(expected, *shown)
+@pytest.mark.parametrize("size", [900, 24_000])
+def test_neighbours_are_those_of_a_window(spark, size):
+    rows = spark.range(size).selectExpr("if(id % 2 = 0, 0, id % 50) AS k", "id", "nullif(id % 3, 0) AS v")
+    long_groups = has_long_groups(rows, ["k"])
+    assert long_groups == (size > 900)
+    found = with_neighbours(rows, ["k"], ["id"], "v", long_groups, a=-1, b=1)
+    window = "OVER (PARTITION BY k ORDER BY id)"
+    expected = rows.selectExpr("id", f"lag(struct(v)) {window} AS a", f"lead(struct(v)) {window} AS b")
+    shown = ("id", "a IS NULL", "a.v", "b IS NULL", "b.v")
+    assert rows_of(found, *shown) == rows_of(expected, *shown)
+
+
+def test_long_histories_are_merged_like_short_ones(spark, tmp_path):
+    tables = Warehouse(spark, AwkwardTables(seed=5).write(tmp_path))
+    stored, staged = tables.read(PRODUCT.name), tables.read(PRODUCT.extract.name).distinct()
+    by_position, by_window = (merge_versions(stored, staged, PRODUCT, long_groups) for long_groups in (True, False))
+    assert by_window.new_versions > 0 and rows_of(by_position.rows) == rows_of(by_window.rows)
+
+
+def test_a_small_batch_filters_a_large_table_before_any_shuffle(spark):
+    stored, batch = spark.range(1_000_000), spark.range(5, 1_200_000, 300_000)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1000"}):
+        assert joins.near_batch(stored, batch, "id").count() == 4
+        assert rows_of(joins.not_stored(batch.union(spark.range(-1, 0)), stored, "id")) == [(-1,)]
 
 
 def test_quantiles_equal_numpys(frame):

@@ -11,6 +11,7 @@ from pyspark.errors import StreamingQueryException
 from tests.awkward import AwkwardTables
 from tests.support import EXPECTED_SQL, assert_matches_sql, fail_once, rows_of, write_rows
 from tillhouse import model
+from tillhouse.plans.operations.storage import compact_table
 from tillhouse.sources.warehouse import DECLARED_TABLES, Warehouse
 from tillhouse.streaming import loads, monitoring, totals
 
@@ -81,3 +82,12 @@ def test_a_batch_that_is_sent_again_adds_no_versions(spark, source, tmp_path, ta
     assert_matches_sql(
         loads.stream_scd2_product(spark, source, target, inbox), EXPECTED_SQL["stream_scd2_product"], source
     )
+
+
+def test_a_ledger_can_be_compacted_even_while_a_batch_is_unfinished(spark, source, target, monkeypatch):
+    fail_once(monkeypatch, totals.CUSTOMER_CHANGES, after=1)
+    with pytest.raises(StreamingQueryException):
+        totals.stream_customer_totals(spark, source, target)
+    assert len(compact_table(spark, target, target, totals.CUSTOMER_LEDGER).inputFiles()) == 1
+    result = totals.stream_customer_totals(spark, source, target)
+    assert_matches_sql(result, EXPECTED_SQL["stream_customer_totals"], source)

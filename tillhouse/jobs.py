@@ -52,6 +52,7 @@ JOBS = (
     run_log.run_log_retention,
     service_levels.load_sla_report,
     service_levels.data_latency_report,
+    storage.compact_table,
     storage.unused_folders,
     full_audit.warehouse_quality_audit,
     tables.table_profile,

@@ -156,6 +156,8 @@ FACT_COLUMNS: Columns = {
 }
 MEASURES = ("qtde", "valor_unitario", "vl_total")
 
+MONTHLY_SUMMARY = "resumo_mes_produto"
+
 REJECTS = "vendas_rejeitadas"
 REJECT_COLUMNS: Columns = {**SALES_EXTRACT.columns, "dt_execucao": "date", "motivo": "string"}
 

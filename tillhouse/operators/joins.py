@@ -113,14 +113,16 @@ def join_summed(rows: DataFrame, keyed_table: Lookup, measures: Sequence[str]) -
 
 
 def near_batch(stored: DataFrame, batch: DataFrame, key: str) -> DataFrame:
-    """Narrow a large stored table to the range of keys that a batch spans, ahead of joining the two.
+    """Narrow a large stored table to the rows that could match a batch, ahead of joining the two.
 
-    Sale ids rise with time, so Parquet statistics then skip nearly all of the history.
+    Sale ids rise with time, so the batch's range of keys lets Parquet statistics skip most of the history. If
+    its keys are few enough to broadcast, the rest is dropped in the scan too, and never shuffled.
     """
     if fits_broadcast(stored):
         return stored
-    lowest, highest = batch.agg(F.min(key), F.max(key)).first()
-    return stored.where(F.col(key).between(lowest, highest))
+    keys = batch.select(key)
+    near = stored.where(F.col(key).between(*keys.agg(F.min(key), F.max(key)).first()))
+    return near.join(F.broadcast(keys), key, "left_semi") if fits_broadcast(keys) else near
 
 
 def not_stored(batch: DataFrame, stored: DataFrame, key: str) -> DataFrame:

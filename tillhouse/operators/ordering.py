@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from itertools import accumulate
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.sources.scratch import materialize
@@ -14,6 +14,8 @@ from tillhouse.sources.scratch import materialize
 # monotonically_increasing_id() keeps the partition above this many bits and the row number below.
 ROW_BITS = 33
 
+WINDOW_ROWS = 10_000
+
 
 class Numbered(NamedTuple):
     rows: DataFrame
@@ -35,11 +37,24 @@ def number_rows(rows: DataFrame, order: Sequence[str | Column], name: str) -> Nu
     return Numbered(ranges.withColumn(name, F.expr(f"{start} + {place}")), sum(sizes.values()))
 
 
-def with_previous(rows: DataFrame, keys: Sequence[str], order: Sequence[str], columns: Sequence[str]) -> DataFrame:
-    """Add ``previous``: a struct of ``columns`` from the key's row just before, null for its first row.
+def has_long_groups(rows: DataFrame, keys: Sequence[str]) -> bool:
+    """Whether some key has too many rows to be sorted by one task."""
+    return not rows.groupBy(*keys).count().where(f"count > {WINDOW_ROWS}").isEmpty()
+
+
+def with_neighbours(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], column: str, long_groups: bool, **offsets: int
+) -> DataFrame:
+    """Add, under each name in ``offsets``, ``column`` from the key's row that many places on.
 
-    It does what ``lag`` does, but one key's rows may span any number of tasks.
+    It comes in a struct, which is null where there is no such row. Without :func:`has_long_groups` this is a
+    window. With them, rows are numbered and joined by position, so that one key can span any number of tasks.
     """
-    numbered = number_rows(rows, [*keys, *order], "_position").rows
-    before = numbered.selectExpr(*keys, "_position + 1 AS _position", f"struct({', '.join(columns)}) AS previous")
-    return numbered.join(before, [*keys, "_position"], "left").drop("_position")
+    if not long_groups:
+        in_order = Window.partitionBy(*keys).orderBy(*order)
+        return rows.withColumns({name: F.lead(F.struct(column), by).over(in_order) for name, by in offsets.items()})
+    rows = numbered = number_rows(rows, [*keys, *order], "_position").rows
+    for name, by in offsets.items():
+        others = numbered.selectExpr(*keys, f"_position - ({by}) AS _position", f"struct({column}) AS {name}")
+        rows = rows.join(others, [*keys, "_position"], "left")
+    return rows.drop("_position")

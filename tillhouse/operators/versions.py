@@ -6,14 +6,14 @@ from collections.abc import Sequence
 from datetime import date
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.labels import first_match
 from tillhouse.functions.text import attribute_hash, attribute_values
 from tillhouse.model import Dimension
 from tillhouse.operators.joins import lookup
-from tillhouse.operators.ordering import number_rows
+from tillhouse.operators.ordering import number_rows, with_neighbours
 from tillhouse.operators.rows import latest_per_key
 from tillhouse.sources.scratch import materialize
 
@@ -45,14 +45,15 @@ def compare_with_current(stored: DataFrame, staged: DataFrame, dimension: Dimens
     return staged.join(current, dimension.key, "left").select(dimension.key, dimension.sk, action.alias("acao"))
 
 
-def merge_versions(stored: DataFrame, staged: DataFrame, dimension: Dimension) -> Merged:
+def merge_versions(stored: DataFrame, staged: DataFrame, dimension: Dimension, long_groups: bool = False) -> Merged:
     """The dimension after applying ``staged`` in order of ``dt_carga``, each row as of that day.
 
-    ``staged`` has one row per key and ``dt_carga``, so a key has no more rows than there were deliveries.
-    Any number of deliveries is applied in one pass, with the result of applying them one by one. Keys that
-    are not staged stay as they are: a source that stops sending a member does not delete it.
+    ``staged`` has one row per key and ``dt_carga``; ``long_groups`` says that some key has very many. Any number
+    of deliveries is applied in one pass, with the result of applying them one by one. Keys that are not staged
+    stay as they are: a source that stops sending a member does not delete it.
     """
-    added, count = number_rows(_new_versions(stored, staged, dimension), ["dt_carga", dimension.key], dimension.sk)
+    changes = _new_versions(stored, staged, dimension, long_groups)
+    added, count = number_rows(changes, ["dt_carga", dimension.key], dimension.sk)
     closings = added.where("_follows_stored").selectExpr(dimension.key, "dt_inicio AS _closed_on")
     kept = lookup(stored, (closings, [dimension.key])).withColumns(
         {
@@ -71,21 +72,21 @@ def merge_versions(stored: DataFrame, staged: DataFrame, dimension: Dimension) -
     return Merged(kept.selectExpr(*dimension.columns).union(added.selectExpr(*dimension.columns)), count)
 
 
-def _new_versions(stored: DataFrame, staged: DataFrame, dimension: Dimension) -> DataFrame:
+def _new_versions(stored: DataFrame, staged: DataFrame, dimension: Dimension, long_groups: bool) -> DataFrame:
     """The staged rows that differ from the row before them, the first of which is the stored version."""
     columns = [dimension.key, *dimension.attributes]
     current = current_rows(stored, dimension).selectExpr(*columns, "CAST(NULL AS timestamp_ntz) AS dt_carga")
     history = current.union(staged.withColumnsRenamed(dimension.renamed).selectExpr(*columns, "dt_carga"))
-    in_order = Window.partitionBy(dimension.key).orderBy(F.asc_nulls_first("dt_carga"))
-    return (
-        history.withColumn("_values", attribute_values(dimension.attributes))
-        .withColumn("_before", F.lag("_values").over(in_order))
-        .where("dt_carga IS NOT NULL AND NOT (_values <=> _before)")
+    history = history.withColumn("state", attribute_values(dimension.attributes))
+    changes = (
+        with_neighbours(history, [dimension.key], ["dt_carga"], "state", long_groups, previous=-1)
+        .where("dt_carga IS NOT NULL AND NOT (state <=> previous.state)")
         .selectExpr(*columns, "dt_carga", "date(dt_carga) AS dt_inicio")
-        .withColumns(
-            {"dt_fim": F.lead("dt_inicio").over(in_order), "_follows_stored": F.row_number().over(in_order) == 1}
-        )
     )
+    chained = with_neighbours(
+        changes, [dimension.key], ["dt_carga"], "dt_inicio", long_groups, previous=-1, successor=1
+    )
+    return chained.selectExpr(*changes.columns, "successor.dt_inicio AS dt_fim", "previous IS NULL AS _follows_stored")
 
 
 def version_on_day(

@@ -15,7 +15,7 @@ from tillhouse.operators.rows import latest_per_key
 from tillhouse.operators.versions import current_rows
 from tillhouse.plans.loading.daily import with_version_starts
 from tillhouse.plans.loading.dimensions import merge_dimension
-from tillhouse.plans.loading.facts import STAR_TABLES, append_sales, rejection, unloaded, until_loaded
+from tillhouse.plans.loading.facts import STAR_TABLES, append_sales, rejection, unloaded
 from tillhouse.session import map_concurrently
 from tillhouse.sources.extracts import read_extract
 from tillhouse.sources.warehouse import Warehouse
@@ -50,6 +50,12 @@ def _catch_up_dimension(extracts: str, warehouse: Warehouse, dimension: Dimensio
     return initial.union(added).groupBy(dimension.key).agg(in_order), [dimension.key]
 
 
+def _until_loaded(attempts: DataFrame) -> DataFrame:
+    """Of a sale's attempts, at most one a day, keep the first that can load and the rejected ones before it."""
+    loaded_at = "min(if(motivo IS NULL, dt_carga, NULL)) OVER (PARTITION BY cod_venda) AS loaded_at"
+    return attempts.selectExpr("*", loaded_at).where("loaded_at IS NULL OR dt_carga <= loaded_at").drop("loaded_at")
+
+
 def run_catch_up(extracts: str, warehouse: Warehouse) -> None:
     """Load several days of extracts, each as of its own date. It is safe to run again after a failure."""
     spark = warehouse.spark
@@ -58,7 +64,7 @@ def run_catch_up(extracts: str, warehouse: Warehouse) -> None:
     attempts = lookup(unloaded(warehouse, daily_rows(delivered, SALES_EXTRACT)), *timelines, profile=delivered)
     begun = "version -> version.since IS NULL OR version.since <= dt_execucao"
     keys = {each.sk: F.expr(f"try_element_at(filter({each.sk}, {begun}), -1).sk") for each in SALE_DIMENSIONS}
-    checked = until_loaded(attempts.withColumns(keys).withColumn("motivo", rejection()))
+    checked = _until_loaded(attempts.withColumns(keys).withColumn("motivo", rejection()))
     append_sales(warehouse, warehouse.table(ATTEMPTS).replace(checked))
 
 

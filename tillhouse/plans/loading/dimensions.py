@@ -16,20 +16,24 @@ from tillhouse.sources.scratch import scratch_scope
 from tillhouse.sources.warehouse import Warehouse
 
 
-def merge_dimension(warehouse: Warehouse, dimension: Dimension, staged: DataFrame, **notes: Any) -> int:
+def merge_dimension(
+    warehouse: Warehouse, dimension: Dimension, staged: DataFrame, long_groups: bool = False, **notes: Any
+) -> int:
     """Close changed versions and add their successors in one write. Returns the number of new versions.
 
     A merge that changes nothing writes nothing.
     """
     table = warehouse.table(dimension.name)
     with scratch_scope():
-        merged = merge_versions(table.read(), staged, dimension)
+        merged = merge_versions(table.read(), staged, dimension, long_groups)
         if merged.new_versions:
             table.replace(merged.rows, **notes)
     return merged.new_versions
 
 
-def _merge_extract(spark: SparkSession, source: str, target: str | None, clock: Clock, dimension: Dimension):
+def _merge_extract(
+    spark: SparkSession, source: str, target: str | None, clock: Clock, dimension: Dimension
+) -> DataFrame:
     warehouse = Warehouse.for_load(spark, source, target, [dimension.name])
     merge_dimension(warehouse, dimension, staged_rows(spark, source, dimension.extract, clock()))
     return warehouse.read(dimension.name).selectExpr("* EXCEPT (hash_attr)", "lower(hex(hash_attr)) AS hash_attr")

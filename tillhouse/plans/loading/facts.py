@@ -74,12 +74,6 @@ def check_sales(warehouse: Warehouse, sales: DataFrame) -> DataFrame:
     return with_current_keys(warehouse, unloaded(warehouse, sales), profile=sales).withColumn("motivo", rejection())
 
 
-def until_loaded(checked: DataFrame) -> DataFrame:
-    """Of several deliveries of a sale, keep the first that can load and the rejected ones before it."""
-    loaded_at = "min(if(motivo IS NULL, dt_carga, NULL)) OVER (PARTITION BY cod_venda) AS _loaded_at"
-    return checked.selectExpr("*", loaded_at).where("_loaded_at IS NULL OR dt_carga <= _loaded_at").drop("_loaded_at")
-
-
 def fact_values() -> dict[str, Column]:
     """The columns of a fact that are derived from the sale."""
     return {"data_sk": date_key("dt_venda"), "vl_total": line_total(), "cod_venda_origem": F.col("cod_venda")}

@@ -3,27 +3,21 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tillhouse.clock import RUN_CLOCK, Clock
 from tillhouse.functions.numbers import sum_or_zero
-from tillhouse.model import FACT, PRODUCT
+from tillhouse.model import FACT, MONTHLY_SUMMARY, PRODUCT
 from tillhouse.operators.joins import join_summed
 from tillhouse.plans import star
 from tillhouse.plans.loading.facts import STAR_TABLES, load_sales
 from tillhouse.plans.loading.staging import latest_sales
 from tillhouse.session import concurrently
-from tillhouse.sources.tables import Table, Version
+from tillhouse.sources.tables import Version
 from tillhouse.sources.warehouse import Warehouse
 
-SUMMARY = "resumo_mes_produto"
 TOTALS = ("vendas", "vendas_totais", "qtd_total")
 
 
-def summary_table(warehouse: Warehouse) -> Table:
-    return warehouse.table(SUMMARY, month=lambda: F.col("ano_mes"))
-
-
 def _summed(rows: DataFrame) -> DataFrame:
     return rows.groupBy("ano_mes", PRODUCT.key).agg(*(sum_or_zero(name).alias(name) for name in TOTALS))
 
@@ -41,7 +35,7 @@ def refresh_summary(warehouse: Warehouse, until: Version | None = None) -> None:
     The summary notes the version it covers. Facts appended since are added to the months they fall in, and no
     other month is touched. If stored facts were rewritten, the summary is built afresh.
     """
-    fact, summary = warehouse.table(FACT), summary_table(warehouse)
+    fact, summary = warehouse.table(FACT), warehouse.table(MONTHLY_SUMMARY)
     until, covered = until or fact.version(), summary.note("fact_version")
     if covered == until.number:
         return
@@ -66,4 +60,4 @@ def monthly_summary_refresh(
         lambda: load_sales(warehouse, latest_sales(spark, source), clock().date()),
     )
     refresh_summary(warehouse)
-    return summary_table(warehouse).read()
+    return warehouse.read(MONTHLY_SUMMARY)

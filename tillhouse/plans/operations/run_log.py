@@ -20,11 +20,13 @@ from tillhouse.sources.warehouse import Warehouse
 log = logging.getLogger(__name__)
 
 DAILY_PACKAGE = "carga_diaria"
+STATUS_VIEW = "vw_etl_status"
+
+# The statuses that monitoring knows, and its limits.
 RUNNING, SUCCESS, FAILED = "RUNNING", "SUCCESS", "FAILED"
 LONG_RUNNING = "ALERT - Long Running"
 TIME_LIMIT_MINUTES = 60
 RETENTION_DAYS = 30
-STATUS_VIEW = "vw_etl_status"
 
 
 @dataclass

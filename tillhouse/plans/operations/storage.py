@@ -4,11 +4,21 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillhouse.model import FACT
 from tillhouse.sources import files
 from tillhouse.sources.literals import literal_rows
 from tillhouse.sources.warehouse import Warehouse
 
 
+def compact_table(spark: SparkSession, source: str, target: str | None = None, table: str = FACT) -> DataFrame:
+    """Rewrite a table that many small appends have built, such as a stream's, into few files in order of its key."""
+    stored = Warehouse.for_load(spark, source, target, [table]).table(table)
+    rows = stored.read()
+    if stored.month is None:
+        rows = rows.orderBy(rows.columns[:2])
+    return stored.replace(rows)
+
+
 def unused_folders(spark: SparkSession, source: str) -> DataFrame:
     """List the folders that no table's latest version uses, for a storage retention policy to remove.
 

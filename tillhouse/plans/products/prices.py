@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from tillhouse.functions.numbers import sum_or_zero
 from tillhouse.model import FACT, PRODUCT
 from tillhouse.operators.joins import join_summed, lookup
-from tillhouse.operators.ordering import with_previous
+from tillhouse.operators.ordering import has_long_groups, with_neighbours
 from tillhouse.operators.versions import version_on_day
 from tillhouse.plans import star
+from tillhouse.sources.scratch import materialize
 from tillhouse.sources.warehouse import Warehouse
 
 FLAT_SLOPE = 1e-6
@@ -39,8 +40,9 @@ def list_price_at_sale(spark: SparkSession, source: str) -> DataFrame:
 def price_changes(warehouse: Warehouse) -> DataFrame:
     """The product versions whose list price differs from that of the version before."""
     versions = warehouse.read(PRODUCT.name).select(PRODUCT.sk, PRODUCT.key, "dt_inicio", "preco_atual")
+    long_groups = has_long_groups(versions, [PRODUCT.key])
     return (
-        with_previous(versions, [PRODUCT.key], ["dt_inicio", PRODUCT.sk], ["preco_atual"])
+        with_neighbours(versions, [PRODUCT.key], ["dt_inicio", PRODUCT.sk], "preco_atual", long_groups, previous=-1)
         .where("preco_atual != previous.preco_atual")
         .selectExpr(
             PRODUCT.sk,
@@ -55,23 +57,30 @@ def price_changes(warehouse: Warehouse) -> DataFrame:
 def price_change_impact(spark: SparkSession, source: str, days: int = 28) -> DataFrame:
     """Compare a product's units and revenue in the ``days`` before and after each change of its list price.
 
-    The days of change join the product's daily sales as rows of their own, and two sliding sums pass over that
-    series. It has at most two rows a day, however many sales and versions the product has.
+    Days of change meet days of sales within blocks of ``days`` days. Each change touches three blocks, so the
+    join stays small however many sales and versions one product has.
     """
     warehouse = Warehouse(spark, source)
-    changes = price_changes(warehouse)
-    sold = star.product_sales(warehouse, "dt_venda", PRODUCT.key).withColumnRenamed("dt_venda", "dia")
-    moments = changes.selectExpr(PRODUCT.key, "dt_mudanca AS dia", "true AS changed").distinct()
-    series = sold.unionByName(moments, allowMissingColumns=True)
-    periods = {"antes": f"{days} PRECEDING AND 1 PRECEDING", "depois": f"CURRENT ROW AND {days - 1} FOLLOWING"}
-    sums = [
-        f"coalesce(sum({measure}) OVER (PARTITION BY cod_produto ORDER BY dia RANGE BETWEEN {frame}), 0)"
-        f" AS {measure}_{period}"
+    changes, moment = materialize(price_changes(warehouse)), [PRODUCT.key, "dt_mudanca"]
+    sold = star.product_sales(warehouse, "dt_venda", PRODUCT.key)
+    sold = sold.selectExpr("*", f"floor(unix_date(dt_venda) / {days}) AS block")
+    own_block = f"floor(unix_date(dt_mudanca) / {days})"
+    blocks = changes.select(*moment).distinct().selectExpr(
+        "*", f"explode(sequence({own_block} - 1, {own_block} + 1)) AS block"
+    )
+    periods = {"antes": f"distance BETWEEN -{days} AND -1", "depois": f"distance BETWEEN 0 AND {days - 1}"}
+    sums = {
+        f"{measure}_{period}": F.expr(f"sum({measure}) FILTER (WHERE {inside})")
         for measure in ("unidades", "receita")
-        for period, frame in periods.items()
-    ]
-    around = series.selectExpr(PRODUCT.key, "dia AS dt_mudanca", "changed", *sums).where("changed").drop("changed")
-    return lookup(changes, (around, [PRODUCT.key, "dt_mudanca"]))
+        for period, inside in periods.items()
+    }
+    around = (
+        sold.join(blocks, [PRODUCT.key, "block"])
+        .withColumn("distance", F.datediff("dt_venda", "dt_mudanca"))
+        .groupBy(*moment)
+        .agg(*(total.alias(name) for name, total in sums.items()))
+    )
+    return lookup(changes, (around, moment)).fillna(0, list(sums))
 
 
 def price_elasticity(spark: SparkSession, source: str, least_prices: int = 3) -> DataFrame:

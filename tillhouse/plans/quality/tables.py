@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.model import DIMENSIONS, FACT, UNIQUE_KEYS
-from tillhouse.operators.ordering import with_previous
+from tillhouse.operators.ordering import has_long_groups, with_neighbours
 from tillhouse.operators.rows import stack
 from tillhouse.plans.quality.checks import check_each
 from tillhouse.sources.literals import literal_rows
@@ -63,7 +63,7 @@ def scd2_history_audit(spark: SparkSession, source: str) -> DataFrame:
     )
     member = ["dimensao", "codigo"]
     return (
-        with_previous(versions, member, ["dt_inicio", "sk"], ["dt_fim"])
+        with_neighbours(versions, member, ["dt_inicio", "sk"], "dt_fim", has_long_groups(versions, member), previous=-1)
         .groupBy(*member)
         .agg(
             F.expr("count(*) AS versoes"),

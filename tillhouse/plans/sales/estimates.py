@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.model import CUSTOMER, PRODUCT
+from tillhouse.model import CUSTOMER, LINE_TOTAL, PRODUCT
 from tillhouse.operators.joins import join_summed, lookup
 from tillhouse.plans import star
 from tillhouse.plans.sales.reports import QUARTILES
@@ -16,16 +16,34 @@ BUYER_SKETCHES = "esbocos_clientes"
 # 2^14 registers: at most 16 KB per sketch, with a standard error of 0.8%.
 SKETCH_BITS = 14
 
+# A KLL sketch of this size takes about 200 KB, and its ranks are off by less than 0.04% in 99 cases of 100.
+QUANTILE_SKETCH_SIZE = 8192
+SKETCHES_PER_MERGE = 1000
 
-def approx_quantile_cuts(spark: SparkSession, source: str, accuracy: int = 10_000) -> DataFrame:
-    """Estimate the quartiles of the line total per month and overall (month 0), to within ``1 / accuracy`` of rank."""
-    sales = star.dated(star.sales(Warehouse(spark, source)))
-    cuts = F.percentile_approx("vl_total", [percent / 100 for percent in QUARTILES], accuracy)
+
+def approx_quantile_cuts(spark: SparkSession, source: str) -> DataFrame:
+    """Estimate the quartiles of the line total per month and overall (month 0), to within 0.1% of their rank.
+
+    Each task sketches its rows. The sketches are merged in steps, by groups of tasks, by month and overall, so
+    no task has to merge one from every other, as it would with ``percentile_approx``.
+    """
+    merged = (
+        F.sum("vendas").alias("vendas"), F.expr(f"kll_merge_agg_double(sketch, {QUANTILE_SKETCH_SIZE}) AS sketch")
+    )
+    ranks = ", ".join(f"{percent / 100}D" for percent in QUARTILES)
+    cuts = f"map_from_arrays(array{QUARTILES}, kll_sketch_get_quantile_double(sketch, array({ranks})))"
     return (
-        sales.rollup("ano_mes")
-        .agg(F.count("*").alias("vendas"), F.map_from_arrays(F.lit(list(QUARTILES)), cuts).alias("cuts"))
-        .selectExpr("coalesce(ano_mes, 0) AS ano_mes", "vendas", "explode(cuts) AS (percentil, corte)")
-        .select("ano_mes", "percentil", "vendas", "corte")
+        star.dated(star.sales(Warehouse(spark, source)))
+        .selectExpr("ano_mes", "double(vl_total) AS total", f"spark_partition_id() div {SKETCHES_PER_MERGE} AS tasks")
+        .groupBy("ano_mes", "tasks")
+        .agg(F.count("*").alias("vendas"), F.expr(f"kll_sketch_agg_double(total, {QUANTILE_SKETCH_SIZE}) AS sketch"))
+        .groupBy("ano_mes")
+        .agg(*merged)
+        .withColumn("ano_mes", F.expr("explode(array(ano_mes, 0))"))
+        .groupBy("ano_mes")
+        .agg(*merged)
+        .selectExpr("ano_mes", "vendas", f"explode({cuts}) AS (percentil, corte)")
+        .selectExpr("ano_mes", "percentil", "vendas", f"CAST(corte AS {LINE_TOTAL}) AS corte")
     )
 
 

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import contextvars
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from functools import partial
 from typing import Any, TypeVar
 
@@ -14,6 +15,8 @@ from pyspark.sql import SparkSession
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
+SHUFFLE_WIDTH = "spark.sql.shuffle.partitions"
+
 # Jobs give the same results in any session; these settings only make them faster and quieter.
 SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
@@ -33,7 +36,21 @@ def build_session(name: str = "tillhouse", settings: Mapping[str, str] | None =
 
 def shuffle_width(spark: SparkSession) -> int:
     """The number of tasks that a shuffle is spread over."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return int(spark.conf.get(SHUFFLE_WIDTH))
+
+
+@contextmanager
+def shuffle_width_of(spark: SparkSession, at_most: int | None) -> Iterator[None]:
+    """Lower the shuffle width for the length of a block. A stream keeps the width that it starts with."""
+    usual = shuffle_width(spark)
+    if at_most is None or usual <= at_most:
+        yield
+        return
+    spark.conf.set(SHUFFLE_WIDTH, at_most)
+    try:
+        yield
+    finally:
+        spark.conf.set(SHUFFLE_WIDTH, usual)
 
 
 def concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:

@@ -104,11 +104,6 @@ class Table:
         added = {path: month for path, month in version.folders.items() if path not in since.folders}
         return self._scan(dataclasses.replace(version, folders=added))
 
-    def read_last_write(self) -> DataFrame:
-        """The rows that the latest version added."""
-        latest = self.version()
-        return self.read_added(self.version(latest.number - 1), latest)
-
     def read_as_stored(self) -> DataFrame:
         """The rows with the columns and types that the files have, which may not be the declared ones."""
         version = self.version()

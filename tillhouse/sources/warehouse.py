@@ -35,7 +35,7 @@ def log_month() -> Column:
     return F.coalesce(key_month("int(batch_id div 100)"), F.lit(0))
 
 
-MONTHS = {model.FACT: fact_month, model.RUN_LOG: log_month}
+MONTHS = {model.FACT: fact_month, model.RUN_LOG: log_month, model.MONTHLY_SUMMARY: lambda: F.col("ano_mes")}
 
 
 class Warehouse:

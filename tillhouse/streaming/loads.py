@@ -5,16 +5,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.model import FACT, PRODUCT, SALES_EXTRACT, Dimension
+from tillhouse.operators.ordering import has_long_groups
+from tillhouse.operators.rows import earliest_per_key
 from tillhouse.plans.loading.dimensions import merge_dimension
-from tillhouse.plans.loading.facts import STAR_TABLES, append_sales, check_sales, until_loaded
+from tillhouse.plans.loading.facts import STAR_TABLES, append_sales, check_sales
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.streaming.runner import Batch, Stream
 
 
 def _load_sales(warehouse: Warehouse, batch: Batch) -> None:
-    """No receipt is needed: a load skips the sales and the rejects that it already holds."""
-    checked = until_loaded(check_sales(warehouse, batch.rows.distinct()))
-    append_sales(warehouse, checked.selectExpr("*", "date(dt_carga) AS dt_execucao"))
+    """Load each sale's first loadable delivery, and record every one that cannot load.
+
+    No receipt is needed: a load skips the sales and the rejects that it already holds.
+    """
+    checked = check_sales(warehouse, batch.rows).selectExpr("*", "if(motivo IS NULL, NULL, dt_carga) AS rejected_at")
+    attempts = earliest_per_key(checked, ["cod_venda", "rejected_at"])
+    append_sales(warehouse, attempts.selectExpr("* EXCEPT (rejected_at)", "date(dt_carga) AS dt_execucao"))
 
 
 FACT_LOAD = Stream("fact_load", SALES_EXTRACT.name, _load_sales)
@@ -25,7 +31,8 @@ def dimension_stream(dimension: Dimension) -> Stream:
 
     def merge(warehouse: Warehouse, batch: Batch) -> None:
         if batch.is_missing_from(warehouse.table(dimension.name)):
-            merge_dimension(warehouse, dimension, batch.rows.distinct(), **batch.receipt)
+            long_groups = has_long_groups(batch.rows, [dimension.key])
+            merge_dimension(warehouse, dimension, batch.rows.distinct(), long_groups, **batch.receipt)
 
     return Stream(dimension.name, dimension.extract.name, merge)
 

@@ -50,12 +50,9 @@ def _route_lines(warehouse: Warehouse, batch: Batch) -> None:
         BAD_LINES: lines.where("NOT good").selectExpr(*SALES_DUMP_COLUMNS),
         FILE_QUALITY: counts,
     }
-
-    def append(name: str) -> None:
-        if batch.is_missing_from(warehouse.table(name)):
-            warehouse.table(name).append(routes[name], **batch.receipt)
-
-    map_concurrently(warehouse.spark, append, routes)
+    map_concurrently(
+        warehouse.spark, lambda name: batch.append_once(warehouse.table(name), lambda: routes[name]), routes
+    )
 
 
 def run_windows(runs: DataFrame) -> DataFrame:
@@ -82,7 +79,9 @@ def _update_windows(warehouse: Warehouse, batch: Batch) -> None:
 
 
 DUMP_VALIDATION = Stream("dump_validation", SALES_DUMP, _route_lines)
-RUN_HEALTH = Stream("run_health", RUN_LOG, _update_windows, run_windows, arrival_order="log_id")
+
+# The state is 96 windows a day, however many runs there are.
+RUN_HEALTH = Stream("run_health", RUN_LOG, _update_windows, run_windows, arrival_order="log_id", state_partitions=4)
 
 
 def stream_dump_validation(

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.model import ddl
+from tillhouse.session import shuffle_width_of
 from tillhouse.sources import files
 from tillhouse.sources.extracts import read_extract
 from tillhouse.sources.scratch import scratch_scope
@@ -36,12 +37,20 @@ class Batch:
     def is_missing_from(self, table: Table) -> bool:
         return table.note(f"{self.stream}_batch", -1) < self.number
 
+    def append_once(self, table: Table, rows: Callable[[], DataFrame]) -> DataFrame:
+        """Append ``rows()`` unless an earlier attempt at this batch did, and return them as written either way."""
+        if self.is_missing_from(table):
+            table.append(rows(), **self.receipt, batch_follows=table.version().number)
+        before = table.note("batch_follows")
+        return table.read_added(table.version(before), table.version(before + 1))
+
 
 @dataclass(frozen=True)
 class Stream:
     """Rows shaped like the table ``reads`` pass through ``transform`` and then, batch by batch, to ``write``.
 
     The checkpoint is kept in the warehouse, under ``_streams/<name>``, beside the tables whose receipts it matches.
+    ``state_partitions`` is for a stateful ``transform`` whose state is far smaller than the cluster's shuffles.
     """
 
     name: str
@@ -49,6 +58,7 @@ class Stream:
     write: Callable[[Warehouse, Batch], None]
     transform: Callable[[DataFrame], DataFrame] = lambda rows: rows
     arrival_order: str = "dt_carga"
+    state_partitions: int | None = None
 
     def start(
         self, warehouse: Warehouse, inbox: str, files_per_batch: int | None = None, **trigger: Any
@@ -62,14 +72,15 @@ class Stream:
         reader = warehouse.spark.readStream.schema(ddl(DECLARED_TABLES[self.reads])).option("recursiveFileLookup", True)
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
-        return (
+        writer = (
             self.transform(reader.parquet(inbox))
             .writeStream.outputMode("update")
             .option("checkpointLocation", f"{self._home(warehouse)}/checkpoint")
             .foreachBatch(write_batch)
             .trigger(**(trigger or {"availableNow": True}))
-            .start()
         )
+        with shuffle_width_of(warehouse.spark, self.state_partitions):
+            return writer.start()
 
     def drain(self, warehouse: Warehouse, inbox: str, files_per_batch: int | None = None) -> None:
         """Process what has arrived in ``inbox``, then stop."""

@@ -71,11 +71,9 @@ def revenue_entries(warehouse: Warehouse, ledger: DataFrame, arrived: DataFrame)
 def _update_revenue(warehouse: Warehouse, batch: Batch) -> None:
     ledger = warehouse.table(REVENUE_LEDGER, REVENUE_LEDGER_COLUMNS).create_if_missing()
     summary = warehouse.table(DAILY_REVENUE, DAILY_REVENUE_COLUMNS).create_if_missing()
-    if batch.is_missing_from(ledger):
-        ledger.append(revenue_entries(warehouse, ledger.read(), batch.rows), **batch.receipt)
+    entries = batch.append_once(ledger, lambda: revenue_entries(warehouse, ledger.read(), batch.rows))
     if batch.is_missing_from(summary):
-        entries = ledger.read_last_write().where("vl_total IS NOT NULL")
-        moves = entries.selectExpr(
+        moves = entries.where("vl_total IS NOT NULL").selectExpr(
             "dt_venda", "categoria", "sinal", "sinal * qtde", "if(sinal > 0, vl_total, -vl_total)"
         )
         sums = (F.sum(name).alias(name) for name in ("vendas", "unidades", "receita"))
@@ -86,12 +84,11 @@ def _update_revenue(warehouse: Warehouse, batch: Batch) -> None:
 def _update_customers(warehouse: Warehouse, batch: Batch) -> None:
     ledger = warehouse.table(CUSTOMER_LEDGER, CUSTOMER_LEDGER_COLUMNS).create_if_missing()
     changes = warehouse.table(CUSTOMER_CHANGES, CUSTOMER_CHANGE_COLUMNS).create_if_missing()
-    if batch.is_missing_from(ledger):
-        complete = batch.rows.where("qtde IS NOT NULL AND valor_unitario IS NOT NULL")
-        first_seen = not_stored(earliest_per_key(complete, ["cod_venda"]), ledger.read(), "cod_venda")
-        ledger.append(first_seen.withColumn("vl_total", line_total()), **batch.receipt)
+    complete = batch.rows.withColumn("vl_total", line_total()).where("vl_total IS NOT NULL")
+    first_sent = earliest_per_key(complete, ["cod_venda"])
+    entries = batch.append_once(ledger, lambda: not_stored(first_sent, ledger.read(), "cod_venda"))
     if batch.is_missing_from(changes):
-        sales = ledger.read_last_write().selectExpr("cod_cliente", "1", "vl_total", "dt_venda", "dt_venda")
+        sales = entries.selectExpr("cod_cliente", "1", "vl_total", "dt_venda", "dt_venda")
         published = changes.read().join(sales.select("cod_cliente").distinct(), "cod_cliente", "left_semi")
         totals = (
             current_totals(published)
