@@ -14,7 +14,8 @@ from pathlib import Path
 from tests.support import write_tables
 from tillhouse import model
 
-TEXTS = [None, "", " ", "a", "A", "a ", "a|b", "|", "São João", "São João", 'diz "oi", tchau', "x\r\ny", "🙂", "\\"]
+ACCENTED = ["São", "Sa\N{COMBINING TILDE}o"]
+TEXTS = [None, "", " ", "a", "A", "a ", "a|b", "|", *ACCENTED, 'diz "oi", tchau', "x\r\ny", "🙂", "\\"]
 WORDS = "bola azul grande kit leve novo café café MESA mesa 10 x1 aço pro mini".split()
 PRICES = [None, "0.00", "-3.50", "0.01", "0.10", "19.99", "19.99", "20.00", "33.33", "1234567.89"]
 QUANTITIES = [None, 0, -1, 1, 1, 1, 2, 3, 3, 7, 100_000]

@@ -4,22 +4,24 @@ from datetime import date, datetime
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import AnalysisException
 
 from tests.awkward import AwkwardTables
 from tests.shop import customer, first_extracts, product, sale, seller
-from tests.support import DATED_FACTS, fail_once, rows_of, run_sql, write_tables
+from tests.support import DATED_FACTS, fail_once, rows_of, run_sql, write_rows, write_tables
 from tillhouse import model
 from tillhouse.clock import EXTRACT_TIMES, RUN_TIME, fixed_clock
 from tillhouse.model import FACT, REJECTS, RUN_LOG
 from tillhouse.plans.loading import daily, facts, summary
 from tillhouse.plans.loading.catch_up import warehouse_catch_up
 from tillhouse.plans.loading.corrections import sales_corrections_upsert
-from tillhouse.plans.loading.dimensions import scd2_customer
+from tillhouse.plans.loading.dimensions import scd2_customer, scd2_product, scd2_seller
 from tillhouse.plans.loading.incremental import LANDING, incremental_extract
 from tillhouse.plans.loading.marketplace import DUMP_QUARANTINE, stage_sales_dump
 from tillhouse.plans.loading.partitioning import fact_partition_by_month
 from tillhouse.plans.loading.staging import latest_sales, stage_refresh
 from tillhouse.plans.operations.run_log import close_run, open_run, prune_log, run_status
+from tillhouse.session import map_concurrently
 from tillhouse.sources.warehouse import Warehouse
 
 STAR = (*(dimension.name for dimension in model.DIMENSIONS), FACT)
@@ -66,6 +68,21 @@ def test_a_failed_step_is_logged_and_a_plain_rerun_recovers(spark, tiny, loaded,
     assert contents(spark, target, [*STAR, REJECTS]) == contents(spark, loaded, [*STAR, REJECTS])
 
 
+def test_resuming_does_not_take_an_earlier_load_of_the_day_for_this_one(spark, tmp_path, target):
+    extracts = first_extracts(tmp_path / "extracts")
+    daily.warehouse_daily_load(spark, extracts, target)
+    write_rows(tmp_path / "extracts/stg_vendas.parquet", model.SALES_EXTRACT.columns, [sale(5)])
+    with pytest.raises(daily.LoadStoppedError):
+        daily.DailyLoad(extracts, Warehouse(spark, target), fixed_clock(RUN_TIME), stop_before=FACT).run()
+    assert rows_of(daily.warehouse_daily_load(spark, extracts, target, resume=True), "cod_venda_origem") == [(5,)]
+
+
+def test_a_first_load_without_extracts_empties_nothing(spark, loaded, tmp_path):
+    with pytest.raises(AnalysisException):
+        daily.warehouse_first_load(spark, str(tmp_path), loaded)
+    assert not Warehouse(spark, loaded).read(FACT).isEmpty()
+
+
 def test_setting_up_again_gives_the_same_warehouse(spark, tmp_path, target):
     extracts = first_extracts(tmp_path / "extracts")
     daily.warehouse_first_load(spark, extracts, target)
@@ -91,6 +108,14 @@ def test_staged_sales_are_appended_skipped_or_rejected(spark, tiny, target):
     assert any(path.endswith("fato_vendas.parquet") for path in warehouse.read(FACT).inputFiles())
 
 
+def test_rejected_sales_load_once_their_members_have_arrived(spark, tiny, loaded, target):
+    facts.load_sales_fact(spark, tiny, target)
+    map_concurrently(spark, lambda merge: merge(spark, tiny, target), [scd2_customer, scd2_product, scd2_seller])
+    assert not facts.retry_rejected_sales(spark, target, target).isEmpty()
+    late, in_time = (Warehouse(spark, location).read(FACT) for location in (target, loaded))
+    assert rows_of(late, "cod_venda_origem", "vl_total") == rows_of(in_time, "cod_venda_origem", "vl_total")
+
+
 def test_a_strict_load_writes_nothing(spark, tiny, target):
     for job in (facts.load_sales_fact, facts.sales_fact_rejects):
         with pytest.raises(facts.InvalidSaleError):

@@ -11,9 +11,9 @@ from tillhouse.plans.loading.facts import new_sales
 from tillhouse.plans.sales.dashboards import revenue_growth, top_products_by_category
 from tillhouse.plans.sales.wide import sales_wide
 
-NEED_MORE_TABLES = {"stock_report", "campaign_report"}
+NEED_OTHER_INPUT = {"stock_report", "campaign_report", "query_database"}
 REPORTS = [
-    job for job in JOBS if "target" not in inspect.signature(job).parameters and job.__name__ not in NEED_MORE_TABLES
+    job for job in JOBS if "target" not in inspect.signature(job).parameters and job.__name__ not in NEED_OTHER_INPUT
 ]
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tests.support import rows_of, write_rows
 from tillhouse.model import PRODUCT_EXTRACT
-from tillhouse.plans.loading.database import copy_database_table
+from tillhouse.plans.loading.database import copy_database_table, query_database
 from tillhouse.plans.operations.storage import unused_folders
 from tillhouse.sources.csv_files import read_csv, write_csv
 from tillhouse.sources.database import Database
@@ -135,4 +135,4 @@ def test_an_outlying_key_does_not_leave_the_table_to_one_connection(spark, embed
     database = Database(embedded_database)
     pieces = database.read_table(spark, "sales", "k", 4).groupBy(F.spark_partition_id()).count()
     assert max(size for _, size in pieces.collect()) < 350
-    assert rows_of(database.query(spark, "SELECT COUNT(*) AS n FROM sales WHERE k < 10")) == [(9,)]
+    assert rows_of(query_database(spark, embedded_database, "SELECT COUNT(*) AS n FROM sales WHERE k < 10")) == [(9,)]

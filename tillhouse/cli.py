@@ -21,6 +21,13 @@ from tillhouse.sources.scratch import scratch_scope
 # Parameters that come from the environment, to keep them out of process lists and shell histories.
 CONFIDENTIAL = {"secret": "TILLHOUSE_SECRET", "password": "TILLHOUSE_PASSWORD"}
 
+COMMON_OPTIONS = {
+    "target": "the folder to write to (default: a trial run in scratch space)",
+    "inbox": "a folder in which Parquet files arrive (default: replay the table in the source)",
+    "strict": "fail on a sale without a measure or dated outside the calendar",
+    "resume": "skip the steps that an earlier attempt finished",
+}
+
 
 def _option(kind: Any, default: Any) -> dict[str, Any]:
     """How to read a parameter of this type. Dates and times default to the present."""
@@ -41,7 +48,7 @@ def _option(kind: Any, default: Any) -> dict[str, Any]:
 
 def _add_job(commands: Any, job: Callable) -> None:
     purpose = inspect.getdoc(job).replace("``", "")
-    parser = commands.add_parser(job.__name__, help=purpose.splitlines()[0], description=purpose)
+    parser = commands.add_parser(job.__name__, help=purpose.splitlines()[0].replace("%", "%%"), description=purpose)
     parser.set_defaults(job=job)
     parser.add_argument("source", help="where the job's input tables are")
     kinds = get_type_hints(job)
@@ -50,7 +57,9 @@ def _add_job(commands: Any, job: Callable) -> None:
             parser.epilog = f"The {name} is read from the environment variable {CONFIDENTIAL[name]}."
             parser.set_defaults(**{name: os.environ.get(CONFIDENTIAL[name])})
         else:
-            parser.add_argument(f"--{name.replace('_', '-')}", **_option(kinds[name], parameter.default))
+            option = _option(kinds[name], parameter.default)
+            option["help"] = COMMON_OPTIONS.get(name, option.get("help"))
+            parser.add_argument(f"--{name.replace('_', '-')}", **option)
     result = parser.add_argument_group("the job's result").add_mutually_exclusive_group()
     result.add_argument("--show", type=int, default=20, metavar="ROWS", help="print the first rows (default: 20)")
     result.add_argument("--to-parquet", metavar="FOLDER", help="write all rows to a new folder")
@@ -79,4 +88,4 @@ def main(arguments: Sequence[str] | None = None) -> None:
         elif to_csv:
             write_csv(result, to_csv)
         else:
-            result.show(shown, truncate=40)
+            result.show(shown, truncate=120)

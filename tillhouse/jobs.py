@@ -38,6 +38,7 @@ JOBS = (
     dimensions.detect_changes,
     dimensions.current_versions,
     facts.load_sales_fact,
+    facts.retry_rejected_sales,
     facts.sales_fact_rejects,
     facts.new_sales,
     facts.lookup_surrogate_keys,
@@ -46,6 +47,7 @@ JOBS = (
     incremental.incremental_extract,
     summary.monthly_summary_refresh,
     partitioning.fact_partition_by_month,
+    database.query_database,
     database.copy_database_table,
     run_log.run_log_open_close,
     run_log.run_status,

@@ -125,11 +125,14 @@ def near_batch(stored: DataFrame, batch: DataFrame, key: str) -> DataFrame:
     return near.join(F.broadcast(keys), key, "left_semi") if fits_broadcast(keys) else near
 
 
-def not_stored(batch: DataFrame, stored: DataFrame, key: str) -> DataFrame:
-    """The rows of a batch whose key is not in ``stored``."""
+def not_stored(batch: DataFrame, stored: DataFrame, key: str, repeats: bool = False) -> DataFrame:
+    """The rows of a batch whose key is not in ``stored``. ``repeats`` says that the batch may have a hot key."""
     known = stored.select(key)
-    if not fits_broadcast(known):
-        known = near_batch(known, batch, key).distinct()
+    if fits_broadcast(known):
+        return batch.join(F.broadcast(known), key, "left_anti")
+    known = near_batch(known, batch, key).distinct()
+    if repeats:
+        return lookup(batch, (known.withColumn("_stored", F.lit(True)), [key])).where("_stored IS NULL").drop("_stored")
     return batch.join(known, key, "left_anti")
 
 

@@ -24,6 +24,7 @@ from tillhouse.plans.loading.staging import staged_rows
 from tillhouse.plans.operations.run_log import DAILY_PACKAGE, logged_run
 from tillhouse.plans.sales.reports import sales_by_region_category
 from tillhouse.session import concurrently, map_concurrently
+from tillhouse.sources.extracts import read_extract
 from tillhouse.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -71,25 +72,27 @@ class DailyLoad:
         with logged_run(self.warehouse, DAILY_PACKAGE, self.clock) as run:
             stored_facts = self.warehouse.read(FACT)
             map_concurrently(spark, partial(self._stage, run.started), EXTRACTS)
-            map_concurrently(spark, partial(self._merge, run.started), DIMENSIONS)
+            map_concurrently(spark, self._merge, DIMENSIONS)
             appended = self._append(run.started)
             run.records = self._validate(stored_facts, appended)
 
     def _stage(self, now: datetime, extract: model.Extract) -> None:
-        if self._is_due(extract.name, now):
+        origin = f"{self.extracts} on {now:%Y-%m-%d}"
+        if self._is_due(extract.name, origin):
             rows = staged_rows(self.warehouse.spark, self.extracts, extract, now)
-            self.warehouse.table(extract.name).replace(rows, load=self._label(now))
+            self.warehouse.table(extract.name).replace(rows, loaded_from=origin)
 
-    def _merge(self, now: datetime, dimension: model.Dimension) -> None:
-        if self._is_due(dimension.name, now):
-            staged = self.warehouse.read(dimension.extract.name)
-            added = merge_dimension(self.warehouse, dimension, staged, load=self._label(now))
+    def _merge(self, dimension: model.Dimension) -> None:
+        staged, origin = self._staging(dimension.extract)
+        if self._is_due(dimension.name, origin):
+            added = merge_dimension(self.warehouse, dimension, staged, loaded_from=origin)
             log.info("%s: %d new versions", dimension.name, added)
 
     def _append(self, now: datetime) -> int:
-        if not self._is_due(FACT, now):
+        staged, origin = self._staging(SALES_EXTRACT)
+        if not self._is_due(FACT, origin):
             return 0
-        loaded = load_sales(self.warehouse, self.warehouse.read(SALES_EXTRACT.name), now.date(), load=self._label(now))
+        loaded = load_sales(self.warehouse, staged, now.date(), loaded_from=origin)
         log.info("%s: %d sales appended, %d rejected", FACT, *loaded)
         return loaded.appended
 
@@ -102,12 +105,15 @@ class DailyLoad:
         log.info("%d active customers, %d facts", *counts)
         return counts.vendas
 
-    def _label(self, now: datetime) -> str:
-        return f"{self.extracts} on {now:%Y-%m-%d}"
+    def _staging(self, extract: model.Extract) -> tuple[DataFrame, str]:
+        table = self.warehouse.table(extract.name)
+        version = table.version()
+        return table.read(version), f"{table.path} at version {version.number}"
 
-    def _is_due(self, table: str, now: datetime) -> bool:
+    def _is_due(self, table: str, origin: str) -> bool:
+        """Every table notes what it was loaded from, so the stored state alone tells which steps are done."""
         self._stop_if_told(table)
-        return not self.resume or self.warehouse.table(table).note("load") != self._label(now)
+        return not self.resume or self.warehouse.table(table).note("loaded_from") != origin
 
     def _stop_if_told(self, step: str) -> None:
         if self.stop_before and STEPS.index(step) >= STEPS.index(self.stop_before):
@@ -134,7 +140,11 @@ def with_version_starts(warehouse: Warehouse, facts: DataFrame) -> DataFrame:
 def warehouse_daily_load(
     spark: SparkSession, source: str, target: str | None = None, clock: Clock = RUN_CLOCK, resume: bool = False
 ) -> DataFrame:
-    """Run the daily load from the extracts in ``source``, and return the sales it appended."""
+    """Run the daily load from the extracts in ``source``, and return the sales it appended.
+
+    It stages the five extracts, merges the four dimensions, appends the new sales, sets aside those that cannot
+    load, checks the counts and logs the run. After a failure, run it again; ``resume`` then skips what is done.
+    """
     warehouse = Warehouse.for_load(spark, source, target, LOADED_TABLES)
     fact = warehouse.table(FACT)
     before = fact.version()
@@ -148,7 +158,11 @@ def warehouse_daily_load(
 def warehouse_first_load(
     spark: SparkSession, source: str, target: str | None = None, clock: Clock = RUN_CLOCK
 ) -> DataFrame:
-    """Set up an empty warehouse, load the extracts into it, and report its sales by region and category."""
+    """Set up an empty warehouse, load the extracts into it, and report its sales by region and category.
+
+    Tables that the target already has are emptied, but only once all extracts are known to be there.
+    """
+    map_concurrently(spark, lambda extract: read_extract(spark, source, extract.name), EXTRACTS)
     warehouse = Warehouse.for_output(spark, target)
     create_warehouse(warehouse)
     DailyLoad(source, warehouse, clock).run()

@@ -19,6 +19,7 @@ from tillhouse.functions.numbers import line_total
 from tillhouse.model import FACT, FACT_COLUMNS, REJECTS, SALE_DIMENSIONS, SALE_FIELDS
 from tillhouse.operators.joins import lookup, near_batch, not_stored
 from tillhouse.operators.ordering import number_rows
+from tillhouse.operators.rows import latest_per_key
 from tillhouse.operators.versions import current_rows
 from tillhouse.plans.loading.staging import latest_sales
 from tillhouse.session import concurrently
@@ -41,9 +42,9 @@ class Loaded(NamedTuple):
     rejected: int
 
 
-def unloaded(warehouse: Warehouse, sales: DataFrame) -> DataFrame:
-    """The sales that are not in the fact yet, under whatever date or values."""
-    return not_stored(sales, warehouse.read(FACT).selectExpr("cod_venda_origem AS cod_venda"), "cod_venda")
+def unloaded(warehouse: Warehouse, sales: DataFrame, repeats: bool = False) -> DataFrame:
+    """The sales that are not in the fact yet, under whatever date or values. With ``repeats``, one may come often."""
+    return not_stored(sales, warehouse.read(FACT).selectExpr("cod_venda_origem AS cod_venda"), "cod_venda", repeats)
 
 
 def with_current_keys(warehouse: Warehouse, sales: DataFrame, profile: DataFrame | None = None) -> DataFrame:
@@ -69,9 +70,10 @@ def rejection() -> Column:
     )
 
 
-def check_sales(warehouse: Warehouse, sales: DataFrame) -> DataFrame:
+def check_sales(warehouse: Warehouse, sales: DataFrame, repeats: bool = False) -> DataFrame:
     """The unloaded sales with their current surrogate keys and, if they cannot load, a ``motivo``."""
-    return with_current_keys(warehouse, unloaded(warehouse, sales), profile=sales).withColumn("motivo", rejection())
+    keyed = with_current_keys(warehouse, unloaded(warehouse, sales, repeats), profile=sales)
+    return keyed.withColumn("motivo", rejection())
 
 
 def fact_values() -> dict[str, Column]:
@@ -146,6 +148,22 @@ def load_sales_fact(
     return fact.read_added(before)
 
 
+def retry_rejected_sales(
+    spark: SparkSession, source: str, target: str | None = None, clock: Clock = RUN_CLOCK
+) -> DataFrame:
+    """Load the rejected sales whose customer, product or seller has arrived since, and return the new facts.
+
+    A daily load only sees what is sent again, so without this a sale that came before its customer stays out.
+    """
+    warehouse = Warehouse.for_load(spark, source, target, [*STAR_TABLES, REJECTS])
+    fact = warehouse.table(FACT)
+    before = fact.version()
+    rejected = latest_per_key(warehouse.read(REJECTS).drop("motivo", "dt_execucao"), ["cod_venda"])
+    loadable = check_sales(warehouse, rejected).where("motivo IS NULL")
+    append_sales(warehouse, loadable.withColumn("dt_execucao", F.lit(clock().date())))
+    return fact.read_added(before)
+
+
 def sales_fact_rejects(spark: SparkSession, source: str, target: str | None = None, strict: bool = False) -> DataFrame:
     """Quarantine and return the delivered sales that could not enter the fact now. Nothing is loaded.
 

@@ -22,9 +22,11 @@ def land_new_rows(rows: DataFrame, landing: Table, now: datetime) -> None:
     """Append the rows after the table's high-water mark and up to ``now``, numbered with the run (``execucao``).
 
     The new mark is published in the same step as the rows, so there is no moment at which a stop could leave
-    one without the other.
+    one without the other. A run that has been made already does nothing.
     """
     notes = landing.version().notes
+    if now.isoformat() <= notes.get("ran_at", ""):
+        return
     run, mark = notes.get("run", 0) + 1, notes.get("mark")
     if mark:
         rows = rows.where(f"dt_carga > TIMESTAMP_NTZ '{mark}'")
@@ -32,7 +34,8 @@ def land_new_rows(rows: DataFrame, landing: Table, now: datetime) -> None:
     newest = rows.selectExpr("string(max(dt_carga))").first()[0]
     # A live source may grow between the two reads; whatever lies past the mark is left for the next run.
     taken = rows.where(f"dt_carga <= TIMESTAMP_NTZ '{newest}'" if newest else "false")
-    landing.append(taken.distinct().withColumn("execucao", F.lit(run)), run=run, mark=newest or mark)
+    landed = taken.distinct().withColumn("execucao", F.lit(run))
+    landing.append(landed, run=run, ran_at=now.isoformat(), mark=newest or mark)
 
 
 def incremental_extract(

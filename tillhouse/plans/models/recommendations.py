@@ -14,12 +14,13 @@ from pyspark.sql import functions as F
 
 from tillhouse.clock import HOLDOUT_QUARTER
 from tillhouse.model import CUSTOMER, PRODUCT
-from tillhouse.operators.joins import lookup
+from tillhouse.operators.joins import TILE_ROWS, lookup
 from tillhouse.operators.ordering import Numbered, number_rows
+from tillhouse.operators.rows import stack
 from tillhouse.plans import star
 from tillhouse.plans.models.customer_outlook import HORIZON_DAYS
 from tillhouse.plans.models.evaluation import report_quality
-from tillhouse.session import concurrently
+from tillhouse.session import concurrently, shuffle_width
 from tillhouse.sources.scratch import materialize
 from tillhouse.sources.warehouse import Warehouse
 
@@ -78,8 +79,13 @@ def best_sellers(owned: DataFrame, popular: Numbered, count: int) -> DataFrame:
 
     A customer who owns ``n`` products finds them in the first ``n + count`` places.
     """
-    reach = f"explode(sequence(1, least(count + {count}, {popular.size}))) AS place"
-    places = owned.groupBy(CUSTOMER.key).count().selectExpr(CUSTOMER.key, reach)
+    reach = owned.groupBy(CUSTOMER.key).agg(F.expr(f"least(count(*) + {count}, {popular.size}) AS reach"))
+    # The walk-in customer owns most of the catalogue, so the places are dealt out to tasks in stretches.
+    places = (
+        reach.selectExpr("*", f"explode(sequence(1, reach, {TILE_ROWS})) AS start")
+        .repartition(shuffle_width(owned.sparkSession), CUSTOMER.key, "start")
+        .selectExpr(CUSTOMER.key, f"explode(sequence(start, least(start + {TILE_ROWS - 1}, reach))) AS place")
+    )
     return best(lookup(places, (popular.rows, ["place"])).join(owned, PAIR, "left_anti"), "buyers", count)
 
 
@@ -90,15 +96,13 @@ def candidates(owned: DataFrame, related: DataFrame, fallback: DataFrame) -> Dat
     :func:`best_sellers` can win.
     """
     partners = lookup(owned, (related, [PRODUCT.key])).selectExpr(CUSTOMER.key, "times", "inline(related)")
-    return (
-        fallback.selectExpr(*PAIR, "0D AS affinity", "false AS has")
-        .union(partners.selectExpr(CUSTOMER.key, "other", "affinity * sqrt(times)", "false"))
-        .union(owned.selectExpr(*PAIR, "0D", "true"))
-        .groupBy(*PAIR)
-        .agg(F.sum("affinity").alias("affinity"), F.bool_or("has").alias("has"))
-        .where("NOT has")
-        .drop("has")
-    )
+    signals = [
+        partners.selectExpr(CUSTOMER.key, "other AS cod_produto", "affinity * sqrt(times) AS affinity", "false AS has"),
+        fallback.selectExpr(*PAIR, "0D AS affinity", "false AS has"),
+        owned.selectExpr(*PAIR, "0D AS affinity", "true AS has"),
+    ]
+    summed = stack(signals).groupBy(*PAIR).agg(F.sum("affinity").alias("affinity"), F.bool_or("has").alias("has"))
+    return summed.where("NOT has").drop("has")
 
 
 def best(offers: DataFrame, score: str, count: int) -> DataFrame:

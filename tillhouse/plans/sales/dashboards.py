@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.dates import month_ordinal
 from tillhouse.functions.numbers import ratio, sum_or_zero
 from tillhouse.model import CUSTOMER, PRODUCT, SELLER
-from tillhouse.operators.joins import lookup
+from tillhouse.operators.joins import join_summed, lookup
 from tillhouse.plans import star
 from tillhouse.sources.warehouse import Warehouse
 
@@ -49,12 +49,10 @@ def sales_dashboard_cube(spark: SparkSession, source: str, target: str | None =
 def sales_mix(spark: SparkSession, source: str) -> DataFrame:
     """Report each category's share of a region's monthly revenue, beside its share over all regions."""
     warehouse = Warehouse(spark, source)
-    sales = lookup(
-        star.dated(star.sales(warehouse)).select("ano_mes", PRODUCT.sk, SELLER.sk, "vl_total"),
-        star.attributes(warehouse, SELLER, "regiao"),
-        star.attributes(warehouse, PRODUCT, "categoria"),
-    )
-    known = sales.where("regiao IS NOT NULL AND categoria IS NOT NULL")
+    sales = star.dated(star.sales(warehouse)).select("ano_mes", PRODUCT.sk, SELLER.sk, "vl_total")
+    regional = lookup(sales, star.attributes(warehouse, SELLER, "regiao")).drop(SELLER.sk)
+    classed = join_summed(regional, star.attributes(warehouse, PRODUCT, "categoria"), ["vl_total"])
+    known = classed.where("regiao IS NOT NULL AND categoria IS NOT NULL")
     revenue = known.groupBy(*CUBE_AXES).agg(F.sum("vl_total").alias("receita"))
 
     def total(*group: str) -> str:

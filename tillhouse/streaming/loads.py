@@ -18,8 +18,9 @@ def _load_sales(warehouse: Warehouse, batch: Batch) -> None:
 
     No receipt is needed: a load skips the sales and the rejects that it already holds.
     """
-    checked = check_sales(warehouse, batch.rows).selectExpr("*", "if(motivo IS NULL, NULL, dt_carga) AS rejected_at")
-    attempts = earliest_per_key(checked, ["cod_venda", "rejected_at"])
+    checked = check_sales(warehouse, batch.rows, repeats=True)
+    deliveries = checked.selectExpr("*", "if(motivo IS NULL, NULL, dt_carga) AS rejected_at")
+    attempts = earliest_per_key(deliveries, ["cod_venda", "rejected_at"])
     append_sales(warehouse, attempts.selectExpr("* EXCEPT (rejected_at)", "date(dt_carga) AS dt_execucao"))
 
 

@@ -74,10 +74,10 @@ def _update_revenue(warehouse: Warehouse, batch: Batch) -> None:
     entries = batch.append_once(ledger, lambda: revenue_entries(warehouse, ledger.read(), batch.rows))
     if batch.is_missing_from(summary):
         moves = entries.where("vl_total IS NOT NULL").selectExpr(
-            "dt_venda", "categoria", "sinal", "sinal * qtde", "if(sinal > 0, vl_total, -vl_total)"
+            "dt_venda", "categoria", "sinal AS vendas", "sinal * qtde AS unidades", "sinal * vl_total AS receita"
         )
         sums = (F.sum(name).alias(name) for name in ("vendas", "unidades", "receita"))
-        totals = summary.read().union(moves).groupBy("dt_venda", "categoria").agg(*sums)
+        totals = summary.read().unionByName(moves).groupBy("dt_venda", "categoria").agg(*sums)
         summary.replace(totals.where("vendas > 0"), **batch.receipt)
 
 
@@ -88,11 +88,17 @@ def _update_customers(warehouse: Warehouse, batch: Batch) -> None:
     first_sent = earliest_per_key(complete, ["cod_venda"])
     entries = batch.append_once(ledger, lambda: not_stored(first_sent, ledger.read(), "cod_venda"))
     if batch.is_missing_from(changes):
-        sales = entries.selectExpr("cod_cliente", "1", "vl_total", "dt_venda", "dt_venda")
+        sales = entries.selectExpr(
+            "cod_cliente",
+            "1 AS vendas",
+            "vl_total AS total_vendas",
+            "dt_venda AS primeira_compra",
+            "dt_venda AS ultima_compra",
+        )
         published = changes.read().join(sales.select("cod_cliente").distinct(), "cod_cliente", "left_semi")
         totals = (
             current_totals(published)
-            .union(sales)
+            .unionByName(sales)
             .groupBy("cod_cliente")
             .agg(
                 F.sum("vendas").alias("vendas"),
