@@ -15,7 +15,7 @@ from tillhouse.plans.customers.profiles import rfm_scores
 from tillhouse.plans.models import clusters, customer_outlook
 from tillhouse.plans.models.customer_outlook import churn_propensity, customer_value_forecast
 from tillhouse.plans.models.demand import demand_forecast
-from tillhouse.plans.models.recommendations import product_recommendations
+from tillhouse.plans.models.recommendations import CONTEXT, product_recommendations, taken_up_together
 from tillhouse.plans.models.uplift import campaign_report, estimate_uplift
 from tillhouse.plans.products.stock import assess_stock, stock_report
 from tillhouse.session import map_concurrently
@@ -128,6 +128,12 @@ def test_recommendations_beat_the_best_sellers(spark, small, target):
     assert reported(spark, target, "recomendacoes") == pytest.approx(figures)
 
 
+def test_no_context_is_lost_where_a_long_history_is_cut(spark):
+    owned = spark.range(2500).selectExpr("id div 2100 AS cod_cliente", "id AS cod_produto", "0 AS first", "1 AS times")
+    expected = [(a, b) for a in range(2500) for b in range(a + 1, min(a + CONTEXT + 1, 2100 if a < 2100 else 2500))]
+    assert rows_of(taken_up_together(owned)) == expected
+
+
 def test_a_customer_who_owns_nearly_everything_gets_what_is_left(spark, tmp_path, target):
     check_recommendations(spark, AwkwardTables(seed=4).write(tmp_path / "source"), target)
 

@@ -35,13 +35,15 @@ class Baskets:
             sizes.selectExpr("count(*)", f"count_if(size > {SMALL_BASKET})").first,
             lambda: materialize(self._lines.groupBy("item").count().where(f"count >= {least}")),
         )
-        self._small, self._large = self._lines, None
+        small, self._large = self._lines, None
         if large_baskets:
             large = materialize(sizes.where(f"size > {SMALL_BASKET}"))
             sized = materialize(
                 lookup(self._lines, (large, keys), (self._support, ["item"])).where("count IS NOT NULL")
             )
-            self._small, self._large = sized.where("size IS NULL"), sized.where("size IS NOT NULL")
+            small, self._large = sized.where("size IS NULL"), sized.where("size IS NOT NULL")
+        as_rows = small.groupBy(*keys).agg(F.expr("sort_array(collect_list(item)) AS items"))
+        self._small = materialize(as_rows.where("size(items) > 1"))
 
     def frequent_pairs(self) -> DataFrame:
         """Items ``a`` below ``b``, with the baskets that hold both (``baskets``) and each (``with_a``, ``with_b``)."""
@@ -67,13 +69,8 @@ class Baskets:
         return stack(found).groupBy(F.sort_array("items").alias("items")).agg(F.sum("baskets").alias("baskets"))
 
     def _pairs_in_small(self) -> DataFrame:
-        return (
-            self._small.groupBy(*self._keys)
-            .agg(F.expr("sort_array(collect_list(item)) AS items"))
-            .where("size(items) > 1")
-            .selectExpr("*", "posexplode(items) AS (place, a)")
-            .selectExpr(*self._keys, "a", "explode(slice(items, place + 2, size(items))) AS b")
-        )
+        firsts = self._small.selectExpr("*", "posexplode(items) AS (place, a)")
+        return firsts.selectExpr(*self._keys, "a", "explode(slice(items, place + 2, size(items))) AS b")
 
     def _add_large(self, in_small: DataFrame) -> DataFrame:
         """Add the large baskets to partial counts, without pairing up the items of a giant one.

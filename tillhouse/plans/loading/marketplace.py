@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.functions.labels import any_of, first_match
+from tillhouse.functions.labels import first_match
 from tillhouse.functions.parsing import parse
-from tillhouse.model import MEASURES, SALE_FIELDS, SALES_DUMP
+from tillhouse.model import LOAD_STAMPS, MEASURES, SALE_FIELDS, SALES_DUMP
 from tillhouse.operators.constraints import REPEATED_KEY, REQUIRED_IS_NULL, WRONG_TYPE
 from tillhouse.operators.rows import latest_per_key
 from tillhouse.sources.extracts import read_extract
@@ -17,17 +17,18 @@ STAGED_DUMP = "stg_vendas_marketplace"
 DUMP_QUARANTINE = "dump_vendas_quarentena"
 
 
-def typed_fields() -> dict[str, Column]:
-    """Each field of a sale read as its staging type; null where the text is empty or does not conform."""
-    return {name: parse(name, kind) for name, kind in SALE_FIELDS.items()}
+def with_typed_sale(lines: DataFrame) -> DataFrame:
+    """Add ``sale``: a struct of each field read as its staging type, null where it is empty or does not conform."""
+    sale = F.struct(*(parse(name, kind).alias(name) for name, kind in SALE_FIELDS.items()))
+    # Spark would copy a plain projection into every filter on it, and match each pattern several times.
+    return lines.withColumn("sale", F.explode(F.array(sale)))
 
 
 def line_fault() -> Column:
-    """Why a line of text cannot be staged, or null if it can."""
-    typed = typed_fields()
-    unreadable = [F.expr(f"trim({name}) != ''") & value.isNull() for name, value in typed.items()]
-    missing = [value.isNull() for name, value in typed.items() if name not in MEASURES]
-    return first_match({WRONG_TYPE: any_of(unreadable), REQUIRED_IS_NULL: any_of(missing)})
+    """Why a line with its typed ``sale`` cannot be staged, or null if it can."""
+    unreadable = " OR ".join(f"trim({name}) != '' AND sale.{name} IS NULL" for name in SALE_FIELDS)
+    missing = " OR ".join(f"sale.{name} IS NULL" for name in SALE_FIELDS if name not in MEASURES)
+    return first_match({WRONG_TYPE: F.expr(unreadable), REQUIRED_IS_NULL: F.expr(missing)})
 
 
 def stage_sales_dump(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
@@ -38,12 +39,12 @@ def stage_sales_dump(spark: SparkSession, source: str, target: str | None = None
     """
     lines = read_extract(spark, source, SALES_DUMP)
     warehouse = Warehouse.for_output(spark, target)
-    typed, fault = typed_fields(), line_fault()
 
-    good = lines.where(fault.isNull()).withColumns(typed)
+    good = with_typed_sale(lines).where(line_fault().isNull()).selectExpr("linha_id", "sale.*", *LOAD_STAMPS)
     staged = warehouse.table(STAGED_DUMP).replace(latest_per_key(good, ["cod_venda"], "linha_id"))
-    others = lines.join(staged, "linha_id", "left_anti").withColumn("motivo", F.coalesce(fault, F.lit(REPEATED_KEY)))
-    quarantined = warehouse.table(DUMP_QUARANTINE).replace(others)
+    others = with_typed_sale(lines.join(staged, "linha_id", "left_anti"))
+    refused = others.withColumn("motivo", F.coalesce(line_fault(), F.lit(REPEATED_KEY))).drop("sale")
+    quarantined = with_typed_sale(warehouse.table(DUMP_QUARANTINE).replace(refused))
 
-    every_line = staged.unionByName(quarantined.withColumns(typed), allowMissingColumns=True)
-    return every_line.select("linha_id", *SALE_FIELDS, "motivo")
+    accepted = staged.selectExpr("linha_id", *SALE_FIELDS, "NULL AS motivo")
+    return accepted.unionByName(quarantined.selectExpr("linha_id", "sale.*", "motivo"))

@@ -47,18 +47,28 @@ def customer_products(warehouse: Warehouse, cutoff: date) -> DataFrame:
     return known.agg(F.expr("min(dt_venda) AS first"), F.expr(f"count_if(dt_venda < DATE '{cutoff}') AS times"))
 
 
-def related_products(owned: DataFrame) -> DataFrame:
-    """Each product with ``related``: its partners and their shares of its context, which add up to at most 1."""
+def taken_up_together(owned: DataFrame) -> DataFrame:
+    """Each product of a customer with each ``other`` of the next ``CONTEXT`` that the customer took up.
+
+    Histories are cut into stretches that overlap by ``CONTEXT`` rows, so the longest is shared by many tasks.
+    """
     ordered = number_rows(owned.drop("times"), [CUSTOMER.key, "first", PRODUCT.key], "place").rows
-    later = ordered.selectExpr(
-        CUSTOMER.key, "cod_produto AS other", f"explode(sequence(place - {CONTEXT}, place - 1)) AS place"
+    own, overlapped = f"place div {TILE_ROWS}", f"(place - {CONTEXT}) div {TILE_ROWS}"
+    in_order = Window.partitionBy("stretch", CUSTOMER.key).orderBy("place")
+    return (
+        ordered.withColumn("stretch", F.expr(f"explode(sequence({overlapped}, {own}))"))
+        .withColumn("others", F.array(*(F.lead(PRODUCT.key, step + 1).over(in_order) for step in range(CONTEXT))))
+        .where(f"stretch = {own}")
+        .selectExpr(PRODUCT.key, "explode(others) AS other")
+        .where("other IS NOT NULL")
     )
-    links = materialize(
-        lookup(later, (ordered.drop("first"), [CUSTOMER.key, "place"]))
-        .where("cod_produto IS NOT NULL")
-        .groupBy(F.expr("least(cod_produto, other) AS a"), F.expr("greatest(cod_produto, other) AS b"))
-        .count()
-    ).selectExpr("stack(2, a, b, b, a) AS (cod_produto, other)", "count")
+
+
+def related_products(owned: DataFrame) -> DataFrame:
+    """Each product with ``related``: its partners and their shares of its context, which add up to at most 1."""
+    pairs = taken_up_together(owned).selectExpr("least(cod_produto, other) AS a", "greatest(cod_produto, other) AS b")
+    counts = materialize(pairs.groupBy("a", "b").count())
+    links = counts.selectExpr("stack(2, a, b, b, a) AS (cod_produto, other)", "count")
     contexts = links.groupBy(PRODUCT.key).agg(F.sum("count").alias("context"))
     return materialize(
         lookup(links.where("count > 1"), (contexts, [PRODUCT.key]))

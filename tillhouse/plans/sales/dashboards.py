@@ -16,7 +16,29 @@ from tillhouse.plans import star
 from tillhouse.sources.warehouse import Warehouse
 
 CUBE = "painel_vendas"
-CUBE_AXES = ("ano_mes", "regiao", "categoria")
+
+# The cube's axes, with what each adds to the level of a row in which it is summed away.
+CUBE_LEVELS = {"ano_mes": 4, "regiao": 2, "categoria": 1}
+CUBE_AXES = tuple(CUBE_LEVELS)
+
+
+def _with_first_visits(cells: DataFrame) -> DataFrame:
+    """Add ``first_<level>`` to a customer's cells, true for exactly one of them in each group of that level.
+
+    Distinct customers can then be added up like any other measure. ``count_distinct`` under a cube would
+    instead shuffle every customer's cells eight times. Each subset of three axes leads one of their rotations,
+    so three sorts of a customer's cells, which are no more than the cube's, cover all levels.
+    """
+    firsts = {}
+    for turn in range(len(CUBE_AXES)):
+        order, previous = CUBE_AXES[turn:] + CUBE_AXES[:turn], f"previous_{turn}"
+        in_order = Window.partitionBy(CUSTOMER.key).orderBy(*order)
+        cells = cells.withColumn(previous, F.lag(F.struct(*order)).over(in_order))
+        for length in range(len(order) + 1):
+            level = sum(CUBE_LEVELS[axis] for axis in order[length:])
+            differs = [f"{previous} IS NULL", *(f"NOT ({axis} <=> {previous}.{axis})" for axis in order[:length])]
+            firsts[f"first_{level}"] = F.expr(f"{CUSTOMER.key} IS NOT NULL AND ({' OR '.join(differs)})")
+    return cells.withColumns(firsts)
 
 
 def sales_dashboard_cube(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
@@ -31,17 +53,16 @@ def sales_dashboard_cube(spark: SparkSession, source: str, target: str | None =
         star.attributes(warehouse, PRODUCT, "categoria"),
         star.attributes(warehouse, CUSTOMER, CUSTOMER.key),
     )
-    # The cube makes eight rows of each, so it is given one row per cell and customer instead of one per sale.
-    cells = sales.groupBy(*CUBE_AXES, CUSTOMER.key).agg(
-        F.count("*").alias("linhas"), F.sum("vl_total").alias("vl_total"), F.sum("qtde").alias("qtde")
-    )
+    sums = [sum_or_zero(name).alias(name) for name in ("vendas", "receita", "unidades")]
+    lines = sales.selectExpr(*CUBE_AXES, CUSTOMER.key, "1 AS vendas", "vl_total AS receita", "qtde AS unidades")
+    by_customer = _with_first_visits(lines.groupBy(*CUBE_AXES, CUSTOMER.key).agg(*sums))
+    levels = range(2 ** len(CUBE_AXES))
+    cells = by_customer.groupBy(*CUBE_AXES).agg(*sums, *(F.expr(f"count_if(first_{n}) AS first_{n}") for n in levels))
     cube = cells.cube(*CUBE_AXES).agg(
         F.expr("int(grouping_id()) AS nivel"),
-        F.sum("linhas").alias("vendas"),
-        F.sum("vl_total").alias("receita"),
-        sum_or_zero("qtde").alias("unidades"),
-        ratio("sum(vl_total)", "sum(linhas)").alias("ticket_medio"),
-        F.count_distinct(CUSTOMER.key).alias("clientes"),
+        *sums,
+        ratio("sum(receita)", "sum(vendas)").alias("ticket_medio"),
+        F.expr(f"get(array({', '.join(f'sum(first_{n})' for n in levels)}), int(grouping_id())) AS clientes"),
     )
     return Warehouse.for_output(spark, target).table(CUBE).replace(cube.selectExpr("nivel", "* EXCEPT (nivel)"))
 

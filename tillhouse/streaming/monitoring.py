@@ -9,7 +9,7 @@ from tillhouse.functions.dates import in_calendar
 from tillhouse.functions.numbers import line_total, sum_or_zero
 from tillhouse.model import LOAD_STAMPS, RUN_LOG, SALE_FIELDS, SALES_DUMP, SALES_DUMP_COLUMNS
 from tillhouse.operators.rows import latest_per_key
-from tillhouse.plans.loading.marketplace import typed_fields
+from tillhouse.plans.loading.marketplace import with_typed_sale
 from tillhouse.plans.operations.run_log import FAILED
 from tillhouse.session import map_concurrently
 from tillhouse.sources.warehouse import Warehouse
@@ -33,9 +33,8 @@ RUN_WINDOW_COLUMNS = {
 
 
 def _route_lines(warehouse: Warehouse, batch: Batch) -> None:
-    sale = F.struct(*(value.alias(name) for name, value in typed_fields().items()))
     complete = F.expr(" AND ".join(f"sale.{name} IS NOT NULL" for name in SALE_FIELDS))
-    lines = batch.rows.withColumn("sale", sale).withColumn("good", complete & in_calendar("sale.dt_venda"))
+    lines = with_typed_sale(batch.rows).withColumn("good", complete & in_calendar("sale.dt_venda"))
     counts = (
         lines.withColumn("vl_total", line_total("sale.qtde", "sale.valor_unitario"))
         .groupBy("source_file")
