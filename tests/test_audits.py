@@ -8,7 +8,7 @@ import pytest
 
 from tests.support import rows_of
 from tillhouse.model import DIMENSIONS, FACT
-from tillhouse.plans.customers.identity import mask_customer_data
+from tillhouse.plans.customers.identity import TRIAL_SECRET, mask_customer_data
 from tillhouse.plans.quality.extracts import enforce_constraints
 from tillhouse.plans.quality.full_audit import REPORT, warehouse_quality_audit
 from tillhouse.plans.quality.links import missing_dimension_audit, unused_dimension_audit
@@ -75,5 +75,6 @@ def test_tokens_depend_on_a_secret_that_is_not_stored(spark, tiny, target):
     masked = mask_customer_data(spark, tiny, target, secret)
     assert masked.join(mask_customer_data(spark, tiny), "cpf_token").isEmpty()
     assert not any(secret.encode() in path.read_bytes() for path in Path(target).rglob("*") if path.is_file())
-    with pytest.raises(ValueError, match="secret"):
-        mask_customer_data(spark, tiny, target, "")
+    for weak in ("", TRIAL_SECRET):
+        with pytest.raises(ValueError, match="secret"):
+            mask_customer_data(spark, tiny, target, weak)

@@ -90,6 +90,24 @@ def test_a_small_batch_filters_a_large_table_before_any_shuffle(spark):
         assert rows_of(joins.not_stored(batch.union(spark.range(-1, 0)), stored, "id")) == [(-1,)]
 
 
+def test_a_small_batch_merges_into_a_large_dimension(spark):
+    members = ("id AS cod_produto", "'x' AS descricao", "'c' AS categoria")
+    stored = spark.range(50_000).selectExpr(
+        "id AS produto_sk", *members, "1.00 AS preco_atual", "DATE '2024-01-01' AS dt_inicio", "date(NULL) AS dt_fim"
+    )
+    stored = stored.withColumns({"ativo": F.lit(True), "hash_attr": F.lit(b"")})
+    delivered = "TIMESTAMP_NTZ '2024-02-01 02:00' AS dt_carga"
+    staged = spark.range(49_998, 50_001).selectExpr(*members, "1.00 + id % 2 AS preco", delivered)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1000"}):
+        merged = merge_versions(stored, staged, PRODUCT).rows.where("produto_sk >= 49998")
+        assert rows_of(merged, "produto_sk", "cod_produto", "ativo") == [
+            (49_998, 49_998, True),
+            (49_999, 49_999, False),
+            (50_000, 49_999, True),
+            (50_001, 50_000, True),
+        ]
+
+
 def test_quantiles_equal_numpys(frame):
     draw = random.Random(0)
     groups = {

@@ -2,6 +2,7 @@
 
 import csv
 import uuid
+from datetime import datetime
 from decimal import Decimal
 from pathlib import Path
 from types import SimpleNamespace
@@ -11,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import rows_of, write_rows
-from tillhouse.model import PRODUCT_EXTRACT
+from tillhouse.model import PRODUCT_EXTRACT, RUN_LOG_COLUMNS
 from tillhouse.plans.loading.database import copy_database_table, query_database
 from tillhouse.plans.operations.storage import unused_folders
 from tillhouse.sources.csv_files import read_csv, write_csv
@@ -130,6 +131,14 @@ def test_a_database_table_is_copied_exactly(spark, embedded_database, target, ke
     assert rows_of(copy) == rows_of(rows)
 
 
+def test_a_copied_warehouse_table_gets_its_declared_names_and_types(spark, embedded_database, target):
+    columns = {name.replace("_", "").upper(): kind.replace("bigint", "int") for name, kind in RUN_LOG_COLUMNS.items()}
+    entry = (1, 2024031002, "carga", datetime(2024, 3, 10, 2, 30), None, "RUNNING", None, None)
+    literal_rows(spark, columns, [entry]).write.jdbc(embedded_database, "stg.ETL_LOG")
+    copy_database_table(spark, embedded_database, target, "stg.ETL_LOG", "LogID")
+    assert rows_of(read_extract(spark, target, "etl_log")) == [entry]
+
+
 def test_an_outlying_key_does_not_leave_the_table_to_one_connection(spark, embedded_database):
     spark.range(1000).selectExpr("if(id = 0, 9000000000000, id) AS K").write.jdbc(embedded_database, "sales")
     database = Database(embedded_database)

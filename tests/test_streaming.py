@@ -9,7 +9,8 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.awkward import AwkwardTables
-from tests.support import EXPECTED_SQL, assert_matches_sql, fail_once, rows_of, write_rows
+from tests.shop import product
+from tests.support import EXPECTED_SQL, assert_matches_sql, fail_once, rows_of, write_rows, write_tables
 from tillhouse import model
 from tillhouse.plans.operations.storage import compact_table
 from tillhouse.sources.warehouse import DECLARED_TABLES, Warehouse
@@ -91,3 +92,25 @@ def test_a_ledger_can_be_compacted_even_while_a_batch_is_unfinished(spark, sourc
     assert len(compact_table(spark, target, target, totals.CUSTOMER_LEDGER).inputFiles()) == 1
     result = totals.stream_customer_totals(spark, source, target)
     assert_matches_sql(result, EXPECTED_SQL["stream_customer_totals"], source)
+
+
+def test_a_running_stream_takes_files_as_they_come_and_a_trial_run_goes_on_from_it(spark, tmp_path, target):
+    source, inbox = write_tables(tmp_path / "source"), tmp_path / "inbox"
+    inbox.mkdir()
+    warehouse = Warehouse.for_load(spark, source, target, [model.PRODUCT.name])
+    running = loads.dimension_stream(model.PRODUCT).start(warehouse, str(inbox), processingTime="200 milliseconds")
+    try:
+        for day in (1, 2):
+            # Written elsewhere and moved in, so that the stream never sees half a file.
+            write_rows(
+                tmp_path / "draft", model.PRODUCT.extract.columns, [product(1, "Vaso", f"{day}.00", f"2024-06-0{day}")]
+            )
+            (tmp_path / "draft").rename(inbox / f"{day}.parquet")
+            running.processAllAvailable()
+    finally:
+        running.stop()
+
+    later = deliver(tmp_path / "later", "stg_produto", [product(1, "Vaso", "3.00", "2024-06-03")], files=1)
+    trial = loads.stream_scd2_product(spark, target, inbox=later)
+    assert rows_of(trial, "preco_atual", "ativo") == [(1, False), (2, False), (3, True)]
+    assert warehouse.read(model.PRODUCT.name).count() == 2

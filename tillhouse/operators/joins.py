@@ -18,10 +18,16 @@ from tillhouse.session import shuffle_width
 Lookup = tuple[DataFrame, Sequence[str]]
 """A table and the columns that identify its rows."""
 
+# Hot keys are looked for in this share of the rows. A key beyond the most frequent thousand has under 0.1% of
+# them, and is joined like any other.
 PROFILE_FRACTION = 0.01
 MAX_HOT_KEYS = 1000
+
+# The most that one task's part of a table may take on disk if it is to be hashed; in memory it is several times more.
+HASH_TABLE_BYTES = 8 * 2**20
+
+# The size of the pieces that a long run of rows with one key is cut into.
 TILE_ROWS = 1000
-HASH_TABLE_BYTES = 16 * 2**20
 
 
 def estimated_bytes(rows: DataFrame) -> int:
@@ -112,17 +118,26 @@ def join_summed(rows: DataFrame, keyed_table: Lookup, measures: Sequence[str]) -
     return rows.groupBy(*grain).agg(*(F.sum(name).alias(name) for name in measures)).join(table, list(keys))
 
 
+def for_batch(stored: DataFrame, batch: DataFrame, key: str) -> DataFrame:
+    """Drop in the scan the rows of a large table that a much smaller batch cannot match, ahead of joining the two.
+
+    Nothing is dropped where it would not pay: if the table can be broadcast, or the batch's keys cannot.
+    """
+    keys = batch.select(key)
+    if fits_broadcast(stored) or not fits_broadcast(keys) or estimated_bytes(stored) < 10 * estimated_bytes(keys):
+        return stored
+    return stored.join(F.broadcast(keys), key, "left_semi")
+
+
 def near_batch(stored: DataFrame, batch: DataFrame, key: str) -> DataFrame:
-    """Narrow a large stored table to the rows that could match a batch, ahead of joining the two.
+    """:func:`for_batch` for a key that rises with time, as sale ids do.
 
-    Sale ids rise with time, so the batch's range of keys lets Parquet statistics skip most of the history. If
-    its keys are few enough to broadcast, the rest is dropped in the scan too, and never shuffled.
+    The batch's range of keys then lets Parquet statistics skip most of the history.
     """
     if fits_broadcast(stored):
         return stored
-    keys = batch.select(key)
-    near = stored.where(F.col(key).between(*keys.agg(F.min(key), F.max(key)).first()))
-    return near.join(F.broadcast(keys), key, "left_semi") if fits_broadcast(keys) else near
+    lowest, highest = batch.agg(F.min(key), F.max(key)).first()
+    return for_batch(stored.where(F.col(key).between(lowest, highest)), batch, key)
 
 
 def not_stored(batch: DataFrame, stored: DataFrame, key: str, repeats: bool = False) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from datetime import date
 from typing import NamedTuple
 
@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.labels import first_match
 from tillhouse.functions.text import attribute_hash, attribute_values
 from tillhouse.model import Dimension
-from tillhouse.operators.joins import lookup
+from tillhouse.operators.joins import Lookup, for_batch, lookup
 from tillhouse.operators.ordering import number_rows, with_neighbours
 from tillhouse.operators.rows import latest_per_key
 from tillhouse.sources.scratch import materialize
@@ -30,6 +30,13 @@ def current_rows(stored: DataFrame, dimension: Dimension) -> DataFrame:
     return latest_per_key(stored.where("ativo"), [dimension.key], dimension.sk)
 
 
+def current_for_batch(stored: DataFrame, dimension: Dimension, batch: DataFrame, columns: Collection[str]) -> Lookup:
+    """``columns`` of the current versions that a batch can need. A small batch does not shuffle the dimension."""
+    narrow = stored.selectExpr(*dict.fromkeys([dimension.key, dimension.sk, "ativo", *columns]))
+    current = current_rows(for_batch(narrow, batch, dimension.key), dimension)
+    return current.selectExpr(dimension.key, *columns), [dimension.key]
+
+
 def compare_with_current(stored: DataFrame, staged: DataFrame, dimension: Dimension) -> DataFrame:
     """Per staged row, one to a key: the key, its current surrogate key and ``acao``, what a merge would do."""
     current = current_rows(stored, dimension).select(
@@ -73,10 +80,11 @@ def merge_versions(stored: DataFrame, staged: DataFrame, dimension: Dimension, l
 
 
 def _new_versions(stored: DataFrame, staged: DataFrame, dimension: Dimension, long_groups: bool) -> DataFrame:
-    """The staged rows that differ from the row before them, the first of which is the stored version."""
+    """The staged rows that differ from the row before. The stored version has no ``dt_carga``, so it sorts first."""
     columns = [dimension.key, *dimension.attributes]
-    current = current_rows(stored, dimension).selectExpr(*columns, "CAST(NULL AS timestamp_ntz) AS dt_carga")
-    history = current.union(staged.withColumnsRenamed(dimension.renamed).selectExpr(*columns, "dt_carga"))
+    current, _ = current_for_batch(stored, dimension, staged, dimension.attributes)
+    delivered = staged.withColumnsRenamed(dimension.renamed).selectExpr(*columns, "dt_carga")
+    history = delivered.unionByName(current, allowMissingColumns=True)
     history = history.withColumn("state", attribute_values(dimension.attributes))
     changes = (
         with_neighbours(history, [dimension.key], ["dt_carga"], "state", long_groups, previous=-1)

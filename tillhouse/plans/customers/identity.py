@@ -70,8 +70,8 @@ def mask_customer_data(
     Equal tax ids and addresses get equal tokens, so the copy still joins and deduplicates. The attribute hash
     is left out, because it would confirm a guess at the clear values.
     """
-    if not secret:
-        raise ValueError("masking needs a secret")
+    if not secret or (target and secret == TRIAL_SECRET):
+        raise ValueError("masking needs a secret of your own")
     versions = Warehouse(spark, source).read(CUSTOMER.name)
     masked = versions.select(
         CUSTOMER.sk,

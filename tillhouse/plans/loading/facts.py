@@ -20,9 +20,9 @@ from tillhouse.model import FACT, FACT_COLUMNS, REJECTS, SALE_DIMENSIONS, SALE_F
 from tillhouse.operators.joins import lookup, near_batch, not_stored
 from tillhouse.operators.ordering import number_rows
 from tillhouse.operators.rows import latest_per_key
-from tillhouse.operators.versions import current_rows
+from tillhouse.operators.versions import current_for_batch
 from tillhouse.plans.loading.staging import latest_sales
-from tillhouse.session import concurrently
+from tillhouse.session import concurrently, map_concurrently
 from tillhouse.sources.scratch import scratch_scope
 from tillhouse.sources.tables import Table
 from tillhouse.sources.warehouse import Warehouse
@@ -49,11 +49,13 @@ def unloaded(warehouse: Warehouse, sales: DataFrame, repeats: bool = False) -> D
 
 def with_current_keys(warehouse: Warehouse, sales: DataFrame, profile: DataFrame | None = None) -> DataFrame:
     """Add the surrogate keys of the current customer, product and seller; null for an unknown code."""
-    current = [
-        (current_rows(warehouse.read(dimension.name), dimension).select(dimension.key, dimension.sk), [dimension.key])
-        for dimension in SALE_DIMENSIONS
-    ]
-    return lookup(sales, *current, profile=profile)
+    batch = sales if profile is None else profile
+    current = map_concurrently(
+        warehouse.spark,
+        lambda dimension: current_for_batch(warehouse.read(dimension.name), dimension, batch, [dimension.sk]),
+        SALE_DIMENSIONS,
+    )
+    return lookup(sales, *current, profile=batch)
 
 
 def rejection() -> Column:

@@ -121,8 +121,11 @@ class Table:
         self._publish(Version(self._latest_number(), self.columns))
 
     def adopt(self, other: Table) -> None:
-        """Start from another table's rows. Its files are shared, and never changed."""
-        self._publish(dataclasses.replace(other.version(), number=self._latest_number()))
+        """Start from another table's rows. Its files are shared, and never changed.
+
+        Its notes are left behind, because they speak of its own versions and checkpoints.
+        """
+        self._publish(dataclasses.replace(other.version(), number=self._latest_number(), notes={}))
 
     def widen(self, column: str, kind: str) -> None:
         """Read and write a numeric column as a wider type from now on."""
@@ -137,6 +140,7 @@ class Table:
         return self._scan(self._add(emptied, rows, notes))
 
     def append(self, rows: DataFrame, **notes: Any) -> None:
+        """Add ``rows`` without touching the stored ones."""
         self._add(self.version(), rows, notes)
 
     def replace_months(self, months: Collection[int], rows: DataFrame, **notes: Any) -> None:

@@ -15,7 +15,7 @@ from tillhouse.functions.numbers import line_total
 from tillhouse.model import LINE_TOTAL, PRODUCT, SALES_EXTRACT
 from tillhouse.operators.joins import lookup, near_batch, not_stored
 from tillhouse.operators.rows import earliest_per_key, latest_per_key
-from tillhouse.operators.versions import current_rows
+from tillhouse.operators.versions import current_for_batch
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.streaming.runner import Batch, Stream
 
@@ -54,8 +54,8 @@ CUSTOMER_CHANGE_COLUMNS = {
 def revenue_entries(warehouse: Warehouse, ledger: DataFrame, arrived: DataFrame) -> DataFrame:
     """For each sale that is newer than the ledger's: its entry, and the reversal (``sinal`` -1) of the one before."""
     entry = f"struct({', '.join(name for name in REVENUE_LEDGER_COLUMNS if name != 'sinal')})"
-    categories = current_rows(warehouse.read(PRODUCT.name), PRODUCT).select(PRODUCT.key, "categoria")
-    sales = lookup(latest_per_key(arrived, ["cod_venda"]), (categories, [PRODUCT.key]), profile=arrived)
+    categories = current_for_batch(warehouse.read(PRODUCT.name), PRODUCT, arrived, ["categoria"])
+    sales = lookup(latest_per_key(arrived, ["cod_venda"]), categories, profile=arrived)
     new = sales.withColumns({"vl_total": line_total(), "qtde": F.expr("bigint(qtde)")})
     old = latest_per_key(near_batch(ledger, arrived, "cod_venda").where("sinal = 1"), ["cod_venda"])
     return (
