@@ -14,7 +14,7 @@ from tests.support import AS_IF_LARGE, assert_same_rows, rows_of, settings
 from tillhouse.model import PRODUCT
 from tillhouse.operators import baskets, joins
 from tillhouse.operators.components import connected_components
-from tillhouse.operators.ordering import has_long_groups, number_rows, with_neighbours
+from tillhouse.operators.ordering import has_long_groups, number_rows, with_neighbours, with_running_total
 from tillhouse.operators.quantiles import exact_quantiles
 from tillhouse.operators.similarity import similar_pairs
 from tillhouse.operators.versions import merge_versions
@@ -76,6 +76,11 @@ def test_neighbours_are_those_of_a_window(spark, size):
     assert rows_of(found, *shown) == rows_of(expected, *shown)
 
 
+def test_running_totals_carry_over_from_block_to_block(spark):
+    totals = with_running_total(spark.range(1, 25_001), ["id"], "id")
+    assert rows_of(totals) == [(n, n, n * (n + 1) // 2, 25_000 * 25_001 // 2) for n in range(1, 25_001)]
+
+
 def test_long_histories_are_merged_like_short_ones(spark, tmp_path):
     tables = Warehouse(spark, AwkwardTables(seed=5).write(tmp_path))
     stored, staged = tables.read(PRODUCT.name), tables.read(PRODUCT.extract.name).distinct()

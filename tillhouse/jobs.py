@@ -17,8 +17,8 @@ from tillhouse.plans.loading import (
 )
 from tillhouse.plans.models import clusters, customer_outlook, demand, recommendations, uplift
 from tillhouse.plans.operations import run_log, service_levels, storage
-from tillhouse.plans.products import baskets, duplicates, prices, returns, stock
-from tillhouse.plans.quality import extracts, fact_rows, full_audit, links, tables, values
+from tillhouse.plans.products import abc_curve, baskets, duplicates, prices, returns, stock
+from tillhouse.plans.quality import extracts, fact_rows, full_audit, history, links, tables, values
 from tillhouse.plans.sales import ad_hoc, dashboards, enrichment, estimates, exports, reports, segments, wide
 from tillhouse.streaming import loads, monitoring, totals
 
@@ -59,7 +59,8 @@ JOBS = (
     full_audit.warehouse_quality_audit,
     tables.table_profile,
     tables.primary_key_audit,
-    tables.scd2_history_audit,
+    history.scd2_history_audit,
+    history.attribute_change_report,
     values.null_audit,
     values.type_audit,
     values.date_key_audit,
@@ -111,6 +112,7 @@ JOBS = (
     prices.price_change_impact,
     prices.price_elasticity,
     returns.product_returns,
+    abc_curve.product_abc_curve,
     baskets.basket_pairs,
     baskets.frequent_itemsets,
     duplicates.product_duplicate_match,

@@ -58,3 +58,19 @@ def with_neighbours(
         others = numbered.selectExpr(*keys, f"_position - ({by}) AS _position", f"struct({column}) AS {name}")
         rows = rows.join(others, [*keys, "_position"], "left")
     return rows.drop("_position")
+
+
+def with_running_total(rows: DataFrame, order: Sequence[str | Column], value: str) -> DataFrame:
+    """Add each row's ``position`` by ``order``, and the sum of ``value`` up to it (``running``) and in all (``total``).
+
+    Sums run within blocks of positions. There are at most ``WINDOW_ROWS`` blocks, so their totals can be collected.
+    """
+    numbered, size = number_rows(rows, order, "position")
+    blocks = numbered.withColumn(
+        "_block", F.expr(f"int((position - 1) div {max(size // WINDOW_ROWS + 1, WINDOW_ROWS)})")
+    )
+    sums = [total or 0 for _, total in sorted(blocks.groupBy("_block").sum(value).collect())]
+    starts = [f"CAST('{start}' AS {dict(rows.dtypes)[value]})" for start in accumulate(sums, initial=0)]
+    in_block = f"sum({value}) OVER (PARTITION BY _block ORDER BY position)"
+    running = f"get(array({', '.join(starts)}), _block) + {in_block} AS running"
+    return blocks.selectExpr("* EXCEPT (_block)", running, f"{starts[-1]} AS total")

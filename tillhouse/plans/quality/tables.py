@@ -1,4 +1,4 @@
-"""Audits of whole tables: their sizes, unique keys and version histories."""
+"""Audits of whole tables: their sizes and unique keys."""
 
 from __future__ import annotations
 
@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.model import DIMENSIONS, FACT, UNIQUE_KEYS
-from tillhouse.operators.ordering import has_long_groups, with_neighbours
 from tillhouse.operators.rows import stack
 from tillhouse.plans.quality.checks import check_each
 from tillhouse.sources.literals import literal_rows
@@ -50,27 +49,3 @@ def primary_key_audit(spark: SparkSession, source: str) -> DataFrame:
     warehouse = Warehouse(spark, source)
     tables = {name: warehouse.read(name) for name in dict(UNIQUE_KEYS)}
     return stack(check_key(tables[name], key).selectExpr(f"'{name}' AS tabela", "*") for name, key in UNIQUE_KEYS)
-
-
-def scd2_history_audit(spark: SparkSession, source: str) -> DataFrame:
-    """List the members whose history is broken: not exactly one active version, gaps, overlaps or odd flags."""
-    warehouse = Warehouse(spark, source)
-    versions = stack(
-        warehouse.read(each.name).selectExpr(
-            f"'{each.label}' AS dimensao", f"{each.key} AS codigo", f"{each.sk} AS sk", "dt_inicio", "dt_fim", "ativo"
-        )
-        for each in DIMENSIONS
-    )
-    member = ["dimensao", "codigo"]
-    return (
-        with_neighbours(versions, member, ["dt_inicio", "sk"], "dt_fim", has_long_groups(versions, member), previous=-1)
-        .groupBy(*member)
-        .agg(
-            F.expr("count(*) AS versoes"),
-            F.expr("count_if(ativo) AS ativas"),
-            F.expr("count_if(previous.dt_fim < dt_inicio) AS lacunas"),
-            F.expr("count_if(previous IS NOT NULL AND coalesce(previous.dt_fim > dt_inicio, true)) AS sobreposicoes"),
-            F.expr("count_if(ativo != isnull(dt_fim) OR dt_fim < dt_inicio) AS incoerentes"),
-        )
-        .where("ativas != 1 OR lacunas + sobreposicoes + incoerentes > 0")
-    )

@@ -179,10 +179,11 @@ class Table:
         if self.month is None:
             rows.write.parquet(folder)
             return {folder: None}
-        # Rebalancing merges thin months into few files and splits busy ones over many tasks. Sorting on the
-        # leading column, the table's key, lets later reads skip row groups.
-        by_month = rows.withColumn(MONTH_FOLDER, self.month()).hint("rebalance", MONTH_FOLDER)
-        by_month.sortWithinPartitions(MONTH_FOLDER, rows.columns[0]).write.partitionBy(MONTH_FOLDER).parquet(folder)
+        # Ranges of month and key, the leading column, give a thin month one file and a busy one many tasks.
+        # Files then cover separate ranges of the key, so later reads can skip them.
+        order = (MONTH_FOLDER, rows.columns[0])
+        by_month = rows.withColumn(MONTH_FOLDER, self.month()).repartitionByRange(*order)
+        by_month.sortWithinPartitions(*order).write.partitionBy(MONTH_FOLDER).parquet(folder)
         months = [name for name in files.children(self.spark, folder) if name.startswith(f"{MONTH_FOLDER}=")]
         return {f"{folder}/{name}": int(name.partition("=")[2]) for name in months}
 
