@@ -76,6 +76,7 @@ def test_the_attribute_hash_covers_nulls_dates_and_money(evaluate):
 def test_word_sets_ignore_case_order_and_the_form_of_accents(evaluate):
     rows = [("Cafe\N{COMBINING ACUTE ACCENT}-10, b_b CAFÉ",), ("...",), (None,)]
     assert evaluate(text.word_set("t"), rows, t="string") == [["10", "b", "café"], [], None]
+    assert evaluate(text.word_set("t"), [(None,)], t="string") == [None]
 
 
 # The malformed values are made up for the test.

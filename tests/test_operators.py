@@ -162,6 +162,12 @@ def test_similar_pairs_equal_brute_force(frame, monkeypatch, threshold):
     assert_same_rows(rows_of(similar_pairs(rows, threshold)), expected)
 
 
+def test_very_long_texts_are_compared_in_full(spark):
+    words = "sort_array(transform(sequence(id * 2000, id * 2000 + 17999), n -> string(n))) AS words"
+    pairs = similar_pairs(spark.range(3).selectExpr("id", words), Fraction(4, 5))
+    assert rows_of(pairs) == [(0, 1, 0.8), (1, 2, 0.8)]
+
+
 @pytest.mark.parametrize("small_basket, probe_cost", [(3, 0), (3, 0.2), (100, 8)])
 def test_baskets_equal_brute_force(frame, monkeypatch, small_basket, probe_cost):
     monkeypatch.setattr(baskets, "PROBE_COST", probe_cost)

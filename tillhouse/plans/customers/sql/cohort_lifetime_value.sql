@@ -1,6 +1,7 @@
 -- Buyers and revenue per cohort and month since its first.
 WITH purchases AS (
-    SELECT *, CASE WHEN data_sk BETWEEN 20000101 AND 20501231 THEN try_strptime(data_sk::VARCHAR, '%Y%m%d')::DATE END AS dt_venda,
+    SELECT *, CASE WHEN data_sk BETWEEN 20000101 AND 20501231
+                   THEN try_strptime(data_sk::VARCHAR, '%Y%m%d')::DATE END AS dt_venda,
            data_sk // 100 AS ano_mes
     FROM fato_vendas
     WHERE vl_total > 0 AND dt_venda IS NOT NULL

@@ -1,6 +1,7 @@
 -- Pairs of products in at least three baskets, by brute force.
 WITH sales AS (
-    SELECT *, CASE WHEN data_sk BETWEEN 20000101 AND 20501231 THEN try_strptime(data_sk::VARCHAR, '%Y%m%d')::DATE END AS dt_venda,
+    SELECT *, CASE WHEN data_sk BETWEEN 20000101 AND 20501231
+                   THEN try_strptime(data_sk::VARCHAR, '%Y%m%d')::DATE END AS dt_venda,
            data_sk // 100 AS ano_mes
     FROM fato_vendas
     WHERE qtde > 0 AND vendedor_sk IS NOT NULL AND dt_venda IS NOT NULL

@@ -19,10 +19,11 @@ WITH dim_tempo AS (
            count(data_sk) FILTER (data_sk NOT IN (SELECT data_sk FROM dim_tempo)) AS found
     FROM fato_vendas
 ), graded AS (
-    SELECT *, (coalesce(((found * 10000) // nullif(checked, 0)
-               + (2 * ((found * 10000) % nullif(checked, 0))
-                  + (found * 10000) // nullif(checked, 0) % 2 > nullif(checked, 0))::INT), 0) * 0.01)::DECIMAL(5, 2) AS share,
-           CASE WHEN found = 0 THEN 'OK' WHEN found * 100 <= checked * 1 THEN 'ATENÇÃO' ELSE 'CRÍTICO' END AS status
+    SELECT *, found * 10000 // greatest(checked, 1) AS hundredths, found * 10000 - hundredths * checked AS rest,
+           ((hundredths + (2 * rest + hundredths % 2 > checked)::INT) * 0.01)::DECIMAL(5, 2) AS share,
+           CASE WHEN found = 0 THEN 'OK'
+                WHEN found * 100 <= checked * 1 THEN 'ATENÇÃO'
+                ELSE 'CRÍTICO' END AS status
     FROM links
 )
 SELECT label AS dimensao, campo AS chave_fato, checked AS total_fato, found AS sem_dimensao, share AS percentual_sem_dim, status

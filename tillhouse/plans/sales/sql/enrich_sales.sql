@@ -1,6 +1,7 @@
 -- The wide table with every label. A value is at most the quantile p if at most p * (n - 1) values lie below it.
 WITH sales AS (
-    SELECT *, CASE WHEN data_sk BETWEEN 20000101 AND 20501231 THEN try_strptime(data_sk::VARCHAR, '%Y%m%d')::DATE END AS dt_venda
+    SELECT *, CASE WHEN data_sk BETWEEN 20000101 AND 20501231
+                   THEN try_strptime(data_sk::VARCHAR, '%Y%m%d')::DATE END AS dt_venda
     FROM fato_vendas
     WHERE vl_total IS NOT NULL
 ), sellers AS (

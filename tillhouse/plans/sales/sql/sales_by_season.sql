@@ -1,6 +1,7 @@
 -- Sales per season. The mean is rounded half-to-even in whole cents.
 WITH sales AS (
-    SELECT *, CASE WHEN data_sk BETWEEN 20000101 AND 20501231 THEN try_strptime(data_sk::VARCHAR, '%Y%m%d')::DATE END AS dt_venda
+    SELECT *, CASE WHEN data_sk BETWEEN 20000101 AND 20501231
+                   THEN try_strptime(data_sk::VARCHAR, '%Y%m%d')::DATE END AS dt_venda
     FROM fato_vendas
     WHERE vl_total IS NOT NULL
 ), seasons AS (
