@@ -9,13 +9,24 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.awkward import AwkwardTables
-from tests.shop import product
+from tests.shop import product, sale
 from tests.support import EXPECTED_SQL, assert_matches_sql, fail_once, rows_of, write_rows, write_tables
 from tillhouse import model
 from tillhouse.plans.operations.storage import compact_table
+from tillhouse.session import map_concurrently
+from tillhouse.sources.tables import Table
 from tillhouse.sources.warehouse import DECLARED_TABLES, Warehouse
 from tillhouse.streaming import loads, monitoring, totals
 
+STREAMS = {
+    loads.stream_fact_load: loads.FACT_LOAD,
+    loads.stream_scd2_product: loads.dimension_stream(model.PRODUCT),
+    totals.stream_daily_revenue: totals.REVENUE,
+    totals.stream_customer_totals: totals.CUSTOMER_TOTALS,
+    monitoring.stream_dump_validation: monitoring.DUMP_VALIDATION,
+    monitoring.stream_run_health: monitoring.RUN_HEALTH,
+}
+
 
 @pytest.fixture(scope="module")
 def source(tmp_path_factory):
@@ -37,6 +48,7 @@ def deliver(inbox, table, rows, files):
         (loads.stream_scd2_product, model.PRODUCT.name),
         (totals.stream_daily_revenue, totals.DAILY_REVENUE),
         (totals.stream_customer_totals, totals.CUSTOMER_CHANGES),
+        (totals.stream_customer_totals, totals.CURRENT_TOTALS),
         (monitoring.stream_dump_validation, monitoring.BAD_LINES),
         (monitoring.stream_run_health, monitoring.RUN_WINDOWS),
     ],
@@ -49,7 +61,6 @@ def test_a_stream_that_dies_in_its_second_batch_resumes_exactly(spark, source, t
 
     warehouse, original = Warehouse(spark, target), Warehouse(spark, source)
     if job is loads.stream_fact_load:
-        result = warehouse.read(model.FACT).exceptAll(original.read(model.FACT))
         rejects = warehouse.read(model.REJECTS)
         assert rejects.count() == rejects.distinct().count() > 0
     if job is monitoring.stream_dump_validation:
@@ -114,3 +125,49 @@ def test_a_running_stream_takes_files_as_they_come_and_a_trial_run_goes_on_from_
     trial = loads.stream_scd2_product(spark, target, inbox=later)
     assert rows_of(trial, "preco_atual", "ativo") == [(1, False), (2, False), (3, True)]
     assert warehouse.read(model.PRODUCT.name).count() == 2
+
+
+def halves(source, stream):
+    """The rows that a stream gets first, and the others."""
+    rows = pq.read_table(f"{source}/{stream.reads}.parquet").sort_by(stream.arrival_order).to_pylist()
+    early = [row for row in rows if row[stream.arrival_order] < rows[len(rows) // 2][stream.arrival_order]]
+    return early, rows[len(early) :]
+
+
+def test_a_file_dated_years_back_counts_when_it_arrives_after_a_new_one(spark, source, tmp_path):
+    def check(job):
+        stream, folder = STREAMS[job], tmp_path / job.__name__
+        inbox, target = folder / "inbox", str(folder / "warehouse")
+        early, late = halves(source, stream)
+        write_rows(inbox / "today.parquet", DECLARED_TABLES[stream.reads], early)
+        first = job(spark, source, target, str(inbox))
+        second = job(spark, source, target, deliver(inbox, stream.reads, late, files=1))
+        result = first.union(second) if job is loads.stream_fact_load else second
+        assert_matches_sql(result, EXPECTED_SQL[job.__name__], source)
+
+    map_concurrently(spark, check, STREAMS)
+
+
+def test_replaying_a_source_that_has_grown_adds_only_its_new_rows(spark, source, tmp_path, target):
+    early, _ = halves(source, monitoring.DUMP_VALIDATION)
+    monitoring.stream_dump_validation(spark, write_tables(tmp_path / "early", dump_vendas=early), target)
+    result = monitoring.stream_dump_validation(spark, source, target)
+    assert_matches_sql(result, EXPECTED_SQL["stream_dump_validation"], source)
+
+
+def test_another_source_is_replayed_too_and_the_change_feed_is_never_read_back(spark, tmp_path, target, monkeypatch):
+    read, tables_read = Table.read, []
+    monkeypatch.setattr(Table, "read", lambda table, *version: tables_read.append(table.path) or read(table, *version))
+    for day in (1, 2):
+        extracts = write_tables(tmp_path / str(day), stg_vendas=[sale(day, at=f"2024-06-0{day}")])
+        result = totals.stream_customer_totals(spark, extracts, target)
+    assert rows_of(result, "cod_cliente", "vendas", "total_vendas") == [(1, 2, 20)]
+    assert not any(path.endswith(totals.CUSTOMER_CHANGES) for path in tables_read)
+
+
+def test_closed_versions_are_not_rewritten(spark, tmp_path, target):
+    changes = [product(1, "Vaso", f"{day}.00", f"2024-06-0{day}") for day in (1, 2, 3)]
+    versions = loads.stream_scd2_product(spark, write_tables(tmp_path / "source", stg_produto=changes), target)
+    assert rows_of(versions, "produto_sk", "ativo") == [(1, False), (2, False), (3, True)]
+    table = Warehouse(spark, target).table(model.PRODUCT.name)
+    assert rows_of(table.read_added(table.version(table.version().number - 1)), "produto_sk") == [(2,), (3,)]

@@ -52,12 +52,19 @@ def compare_with_current(stored: DataFrame, staged: DataFrame, dimension: Dimens
     return staged.join(current, dimension.key, "left").select(dimension.key, dimension.sk, action.alias("acao"))
 
 
-def merge_versions(stored: DataFrame, staged: DataFrame, dimension: Dimension, long_groups: bool = False) -> Merged:
+def merge_versions(
+    stored: DataFrame,
+    staged: DataFrame,
+    dimension: Dimension,
+    long_groups: bool = False,
+    whole: DataFrame | None = None,
+) -> Merged:
     """The dimension after applying ``staged`` in order of ``dt_carga``, each row as of that day.
 
     ``staged`` has one row per key and ``dt_carga``; ``long_groups`` says that some key has very many. Any number
     of deliveries is applied in one pass, with the result of applying them one by one. Keys that are not staged
-    stay as they are: a source that stops sending a member does not delete it.
+    stay as they are: a source that stops sending a member does not delete it. ``stored`` may leave out closed
+    versions if the ``whole`` dimension is given too, so that new surrogate keys follow all of them.
     """
     changes = _new_versions(stored, staged, dimension, long_groups)
     added, count = number_rows(changes, ["dt_carga", dimension.key], dimension.sk)
@@ -68,7 +75,7 @@ def merge_versions(stored: DataFrame, staged: DataFrame, dimension: Dimension, l
             "ativo": F.expr("ativo AND _closed_on IS NULL"),
         }
     )
-    last_key = stored.selectExpr(f"coalesce(max({dimension.sk}), 0)").scalar()
+    last_key = (stored if whole is None else whole).selectExpr(f"coalesce(max({dimension.sk}), 0)").scalar()
     added = added.withColumns(
         {
             dimension.sk: F.col(dimension.sk) + last_key,

@@ -3,9 +3,8 @@
 from __future__ import annotations
 
 import contextvars
-from collections.abc import Callable, Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
 from functools import partial
 from typing import Any, TypeVar
 
@@ -39,18 +38,15 @@ def shuffle_width(spark: SparkSession) -> int:
     return int(spark.conf.get(SHUFFLE_WIDTH))
 
 
-@contextmanager
-def shuffle_width_of(spark: SparkSession, at_most: int | None) -> Iterator[None]:
-    """Lower the shuffle width for the length of a block. A stream keeps the width that it starts with."""
-    usual = shuffle_width(spark)
-    if at_most is None or usual <= at_most:
-        yield
-        return
-    spark.conf.set(SHUFFLE_WIDTH, at_most)
-    try:
-        yield
-    finally:
-        spark.conf.set(SHUFFLE_WIDTH, usual)
+def narrowed(spark: SparkSession, at_most: int | None) -> SparkSession:
+    """A session like ``spark`` whose shuffles are at most so wide. Other jobs in ``spark`` are not affected."""
+    if at_most is None or shuffle_width(spark) <= at_most:
+        return spark
+    session = spark.newSession()
+    for name, value in {**spark.conf.getAll, SHUFFLE_WIDTH: at_most}.items():
+        if session.conf.isModifiable(name):
+            session.conf.set(name, value)
+    return session
 
 
 def concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:

@@ -133,6 +133,11 @@ class Table:
         if version.columns[column] != kind:
             self._publish(dataclasses.replace(version, columns={**version.columns, column: kind}))
 
+    def annotate(self, **notes: Any) -> None:
+        """Leave notes without changing any row."""
+        version = self.version()
+        self._publish(dataclasses.replace(version, notes={**version.notes, **notes}))
+
     def replace(self, rows: DataFrame, **notes: Any) -> DataFrame:
         """Make ``rows`` the whole table, and return it as written."""
         version = self.version()

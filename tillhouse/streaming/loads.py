@@ -2,16 +2,19 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillhouse.model import FACT, PRODUCT, SALES_EXTRACT, Dimension
 from tillhouse.operators.ordering import has_long_groups
 from tillhouse.operators.rows import earliest_per_key
-from tillhouse.plans.loading.dimensions import merge_dimension
-from tillhouse.plans.loading.facts import STAR_TABLES, append_sales, check_sales
+from tillhouse.operators.versions import merge_versions
+from tillhouse.plans.loading.facts import STAR_TABLES, append_sales, check_sales, last_fact_id
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.streaming.runner import Batch, Stream
 
+STILL_ACTIVE = 999912
+
 
 def _load_sales(warehouse: Warehouse, batch: Batch) -> None:
     """Load each sale's first loadable delivery, and record every one that cannot load.
@@ -27,13 +30,28 @@ def _load_sales(warehouse: Warehouse, batch: Batch) -> None:
 FACT_LOAD = Stream("fact_load", SALES_EXTRACT.name, _load_sales)
 
 
+def _closing_month() -> Column:
+    return F.expr(f"if(ativo, {STILL_ACTIVE}, coalesce(year(dt_fim) * 100 + month(dt_fim), 0))")
+
+
 def dimension_stream(dimension: Dimension) -> Stream:
-    """A stream that applies every change to a dimension, however the changes fall into batches."""
+    """A stream that applies every change to a dimension, however the changes fall into batches.
+
+    The first change files closed versions apart from active ones. Later batches rewrite only the active ones.
+    """
 
     def merge(warehouse: Warehouse, batch: Batch) -> None:
-        if batch.is_missing_from(warehouse.table(dimension.name)):
-            long_groups = has_long_groups(batch.rows, [dimension.key])
-            merge_dimension(warehouse, dimension, batch.rows.distinct(), long_groups, **batch.receipt)
+        table = warehouse.table(dimension.name, month=_closing_month)
+        if not batch.is_missing_from(table):
+            return
+        stored, is_filed = table.read(), None not in table.version().folders.values()
+        rewritten = table.read_months([STILL_ACTIVE]) if is_filed else stored
+        long_groups = has_long_groups(batch.rows, [dimension.key])
+        merged = merge_versions(rewritten, batch.rows.distinct(), dimension, long_groups, whole=stored)
+        if merged.new_versions and is_filed:
+            table.replace_months([STILL_ACTIVE], merged.rows, **batch.receipt)
+        elif merged.new_versions:
+            table.replace(merged.rows, **batch.receipt)
 
     return Stream(dimension.name, dimension.extract.name, merge)
 
@@ -41,12 +59,19 @@ def dimension_stream(dimension: Dimension) -> Stream:
 def stream_fact_load(
     spark: SparkSession, source: str, target: str | None = None, inbox: str | None = None
 ) -> DataFrame:
-    """Load each arriving sale once, from its first loadable delivery, and return the new facts."""
+    """Load each arriving sale once, from its first loadable delivery, and return the new facts.
+
+    After a crash, those include the facts that the interrupted run had loaded.
+    """
     warehouse = Warehouse.for_load(spark, source, target, STAR_TABLES)
     fact = warehouse.table(FACT)
-    before = fact.version()
+    last_reported = fact.note("stream_began_after")
+    if last_reported is None:
+        last_reported = last_fact_id(fact)
+        fact.annotate(stream_began_after=last_reported, last_id=last_reported)
     FACT_LOAD.catch_up(warehouse, source, inbox)
-    return fact.read_added(before)
+    fact.annotate(stream_began_after=None)
+    return fact.read().where(F.col("fato_id") > last_reported)
 
 
 def stream_scd2_product(

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.model import ddl
-from tillhouse.session import shuffle_width_of
+from tillhouse.session import narrowed
 from tillhouse.sources import files
 from tillhouse.sources.extracts import read_extract
 from tillhouse.sources.scratch import scratch_scope
@@ -20,6 +20,9 @@ from tillhouse.sources.warehouse import DECLARED_TABLES, Warehouse
 
 BACKLOG_BATCHES = 3
 
+# By default Spark ignores, without a word, a file that is dated over a week before the newest one it has seen.
+ANY_FILE_AGE = "1000000d"
+
 
 @dataclass(frozen=True)
 class Batch:
@@ -69,18 +72,18 @@ class Stream:
             with scratch_scope():
                 self.write(warehouse, Batch(rows, number, self.name))
 
-        reader = warehouse.spark.readStream.schema(ddl(DECLARED_TABLES[self.reads])).option("recursiveFileLookup", True)
+        reader = narrowed(warehouse.spark, self.state_partitions).readStream.schema(ddl(DECLARED_TABLES[self.reads]))
+        reader = reader.options(recursiveFileLookup=True, maxFileAge=ANY_FILE_AGE)
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
-        writer = (
+        return (
             self.transform(reader.parquet(inbox))
             .writeStream.outputMode("update")
             .option("checkpointLocation", f"{self._home(warehouse)}/checkpoint")
             .foreachBatch(write_batch)
             .trigger(**(trigger or {"availableNow": True}))
+            .start()
         )
-        with shuffle_width_of(warehouse.spark, self.state_partitions):
-            return writer.start()
 
     def drain(self, warehouse: Warehouse, inbox: str, files_per_batch: int | None = None) -> None:
         """Process what has arrived in ``inbox``, then stop."""
@@ -89,23 +92,22 @@ class Stream:
     def replay(self, warehouse: Warehouse, source: str, batches: int = BACKLOG_BATCHES) -> None:
         """Work off the backlog in ``source`` in ``batches`` deliveries, in order of arrival.
 
-        The stream stops after each delivery and resumes from its checkpoint. A warehouse replays its backlog
-        once: calling this again only finishes an interrupted replay.
+        The stream stops after each delivery and resumes from its checkpoint. A later call finishes an interrupted
+        replay and then delivers the rows that no earlier one has, so ``source`` may have grown or be another folder.
         """
         spark, home = warehouse.spark, self._home(warehouse)
-        backlog, inbox = f"{home}/backlog", f"{home}/inbox"
-        if files.exists(spark, backlog):
+        backlogs, inbox = f"{home}/backlogs", f"{home}/inbox"
+        files.make_folder(spark, backlogs)
+        files.make_folder(spark, inbox)
+        rows, earlier = read_extract(spark, source, self.reads), files.children(spark, backlogs)
+        if earlier:
             self.drain(warehouse, inbox)
-        else:
-            draft = files.OwnFolder(spark, home, "draft").path
-            deliveries = _in_deliveries(read_extract(spark, source, self.reads), self.arrival_order, batches)
-            deliveries.write.partitionBy("delivery").parquet(draft)
-            files.make_folder(spark, inbox)
-            files.move(spark, draft, backlog)
-        for name in files.children(spark, backlog):
-            if name.startswith("delivery="):
-                files.move(spark, f"{backlog}/{name}", f"{inbox}/{name.replace('=', '-')}")
-                self.drain(warehouse, inbox)
+            self._deliver(warehouse, earlier[-1])
+            rows = rows.exceptAll(spark.read.schema(rows.schema).parquet(inbox, recursiveFileLookup=True))
+        draft, backlog = files.OwnFolder(spark, home, "draft").path, f"{len(earlier):08d}"
+        _in_deliveries(rows, self.arrival_order, batches).write.partitionBy("delivery").parquet(draft)
+        files.move(spark, draft, f"{backlogs}/{backlog}")
+        self._deliver(warehouse, backlog)
 
     def catch_up(self, warehouse: Warehouse, source: str, inbox: str | None) -> None:
         """Drain a live ``inbox`` if there is one; otherwise replay the table in ``source``."""
@@ -114,6 +116,14 @@ class Stream:
         else:
             self.replay(warehouse, source)
 
+    def _deliver(self, warehouse: Warehouse, backlog: str) -> None:
+        """Move what is left of a backlog into the inbox, and process it, one delivery at a time."""
+        waiting, inbox = f"{self._home(warehouse)}/backlogs/{backlog}", f"{self._home(warehouse)}/inbox"
+        for name in files.children(warehouse.spark, waiting):
+            if name.startswith("delivery="):
+                files.move(warehouse.spark, f"{waiting}/{name}", f"{inbox}/{backlog}-{name.replace('=', '-')}")
+                self.drain(warehouse, inbox)
+
     def _home(self, warehouse: Warehouse) -> str:
         return f"{warehouse.location}/_streams/{self.name}"
 

@@ -40,15 +40,16 @@ DAILY_REVENUE_COLUMNS = {
 
 CUSTOMER_LEDGER = "cliente_lancamentos"
 CUSTOMER_LEDGER_COLUMNS = {"cod_venda": "bigint", "cod_cliente": "bigint", "dt_venda": "date", "vl_total": LINE_TOTAL}
-CUSTOMER_CHANGES = "cliente_totais"
-CUSTOMER_CHANGE_COLUMNS = {
+CURRENT_TOTALS = "cliente_totais_atuais"
+CURRENT_TOTAL_COLUMNS = {
     "cod_cliente": "bigint",
     "vendas": "bigint",
     "total_vendas": "decimal(38,2)",
     "primeira_compra": "date",
     "ultima_compra": "date",
-    "lote": "bigint",
 }
+CUSTOMER_CHANGES = "cliente_totais"
+CUSTOMER_CHANGE_COLUMNS = {**CURRENT_TOTAL_COLUMNS, "lote": "bigint"}
 
 
 def revenue_entries(warehouse: Warehouse, ledger: DataFrame, arrived: DataFrame) -> DataFrame:
@@ -81,38 +82,41 @@ def _update_revenue(warehouse: Warehouse, batch: Batch) -> None:
         summary.replace(totals.where("vendas > 0"), **batch.receipt)
 
 
+def changed_totals(current: DataFrame, entries: DataFrame) -> DataFrame:
+    """The new totals of the customers that have ledger ``entries``."""
+    sales = entries.selectExpr(
+        "cod_cliente",
+        "1 AS vendas",
+        "vl_total AS total_vendas",
+        "dt_venda AS primeira_compra",
+        "dt_venda AS ultima_compra",
+    )
+    return (
+        current.join(sales.select("cod_cliente").distinct(), "cod_cliente", "left_semi")
+        .unionByName(sales)
+        .groupBy("cod_cliente")
+        .agg(
+            F.sum("vendas").alias("vendas"),
+            F.sum("total_vendas").alias("total_vendas"),
+            F.min("primeira_compra").alias("primeira_compra"),
+            F.max("ultima_compra").alias("ultima_compra"),
+        )
+    )
+
+
 def _update_customers(warehouse: Warehouse, batch: Batch) -> None:
     ledger = warehouse.table(CUSTOMER_LEDGER, CUSTOMER_LEDGER_COLUMNS).create_if_missing()
     changes = warehouse.table(CUSTOMER_CHANGES, CUSTOMER_CHANGE_COLUMNS).create_if_missing()
+    current = warehouse.table(CURRENT_TOTALS, CURRENT_TOTAL_COLUMNS).create_if_missing()
     complete = batch.rows.withColumn("vl_total", line_total()).where("vl_total IS NOT NULL")
     first_sent = earliest_per_key(complete, ["cod_venda"])
     entries = batch.append_once(ledger, lambda: not_stored(first_sent, ledger.read(), "cod_venda"))
-    if batch.is_missing_from(changes):
-        sales = entries.selectExpr(
-            "cod_cliente",
-            "1 AS vendas",
-            "vl_total AS total_vendas",
-            "dt_venda AS primeira_compra",
-            "dt_venda AS ultima_compra",
-        )
-        published = changes.read().join(sales.select("cod_cliente").distinct(), "cod_cliente", "left_semi")
-        totals = (
-            current_totals(published)
-            .unionByName(sales)
-            .groupBy("cod_cliente")
-            .agg(
-                F.sum("vendas").alias("vendas"),
-                F.sum("total_vendas").alias("total_vendas"),
-                F.min("primeira_compra").alias("primeira_compra"),
-                F.max("ultima_compra").alias("ultima_compra"),
-            )
-        )
-        changes.append(totals.withColumn("lote", F.lit(batch.number)), **batch.receipt)
-
-
-def current_totals(changes: DataFrame) -> DataFrame:
-    """Each customer's totals as last published."""
-    return latest_per_key(changes, ["cod_cliente"], "lote").drop("lote")
+    changed = batch.append_once(
+        changes, lambda: changed_totals(current.read(), entries).withColumn("lote", F.lit(batch.number))
+    )
+    if batch.is_missing_from(current):
+        unchanged = current.read().join(changed, "cod_cliente", "left_anti")
+        current.replace(unchanged.unionByName(changed.drop("lote")), **batch.receipt)
 
 
 REVENUE = Stream("daily_revenue", SALES_EXTRACT.name, _update_revenue)
@@ -133,9 +137,10 @@ def stream_customer_totals(
 ) -> DataFrame:
     """Keep each customer's first and last purchase and running total current; a sale counts as first sent.
 
-    Every batch publishes the customers it changed, under its number (``lote``).
+    Every batch publishes the customers it changed, under its number (``lote``). The current totals are kept in a
+    table of their own, so that no batch has to read that feed back.
     """
     warehouse = Warehouse.for_output(spark, target)
     CUSTOMER_TOTALS.catch_up(warehouse, source, inbox)
-    changes = warehouse.table(CUSTOMER_CHANGES, CUSTOMER_CHANGE_COLUMNS).create_if_missing().read()
-    return current_totals(changes).withColumn("novo_recorrente", newness("ultima_compra", "primeira_compra"))
+    current = warehouse.table(CURRENT_TOTALS, CURRENT_TOTAL_COLUMNS).create_if_missing().read()
+    return current.withColumn("novo_recorrente", newness("ultima_compra", "primeira_compra"))
