@@ -1,5 +1,6 @@
 """What loads promise beyond their results: safe reruns, recovery, full accounting and cheap writes."""
 
+from contextlib import nullcontext
 from datetime import date, datetime
 
 import pyarrow.parquet as pq
@@ -21,6 +22,7 @@ from tillhouse.plans.loading.marketplace import DUMP_QUARANTINE, stage_sales_dum
 from tillhouse.plans.loading.partitioning import fact_partition_by_month
 from tillhouse.plans.loading.staging import latest_sales, stage_refresh
 from tillhouse.plans.operations.run_log import close_run, open_run, prune_log, run_status
+from tillhouse.plans.quality.history import scd2_history_audit
 from tillhouse.session import map_concurrently
 from tillhouse.sources.warehouse import Warehouse
 
@@ -137,7 +139,8 @@ def test_versions_follow_values_and_not_hashes(spark, tmp_path, target):
     ]
 
 
-def test_catching_up_equals_loading_day_by_day_even_after_a_failure(spark, tmp_path, target, monkeypatch):
+@pytest.mark.parametrize("first_days, fails", [(3, True), (2, True), (2, False)])
+def test_catching_up_twice_equals_loading_day_by_day(spark, tmp_path, target, monkeypatch, first_days, fails):
     first = first_extracts(tmp_path / "first")
     second, later, third = "2024-06-02 01:00", "2024-06-02 13:00", "2024-06-03 01:00"
     days = [
@@ -158,14 +161,18 @@ def test_catching_up_equals_loading_day_by_day_even_after_a_failure(spark, tmp_p
             spark, write_tables(tmp_path / str(day), **tables), in_turn, fixed_clock(datetime(2024, 6, day))
         )
 
-    missed = write_tables(
-        tmp_path / "missed", **{name: [row for day in days for row in day.get(name, [])] for name in days[0]}
-    )
-    fail_once(monkeypatch, FACT)
-    with pytest.raises(OSError):
-        warehouse_catch_up(spark, missed, target)
-    warehouse_catch_up(spark, missed, target)
+    def missed(count):
+        tables = {name: [row for day in days[:count] for row in day.get(name, [])] for name in days[0]}
+        return write_tables(tmp_path / f"missed-{count}", **tables)
+
+    at_first = missed(first_days)
+    if fails:
+        fail_once(monkeypatch, FACT)
+    with pytest.raises(OSError) if fails else nullcontext():
+        warehouse_catch_up(spark, at_first, target)
+    warehouse_catch_up(spark, missed(3), target)
 
+    assert scd2_history_audit(spark, Warehouse.for_load(spark, first, target, STAR).location).isEmpty()
     assert contents(spark, target, facts.STAR_TABLES) == contents(spark, in_turn, facts.STAR_TABLES)
     rejects = rows_of(Warehouse(spark, target).read(REJECTS), "cod_venda", "dt_execucao", "motivo")
     assert rejects == [(code, date(2024, 6, 2), "VENDEDOR_DESCONHECIDO") for code in (6, 7)]

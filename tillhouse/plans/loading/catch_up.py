@@ -6,6 +6,8 @@ merged at once, and each sale is matched to the versions that were current on it
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,19 +30,29 @@ def daily_rows(delivered: DataFrame, extract: Extract) -> DataFrame:
     return latest_per_key(delivered.selectExpr("*", "date(dt_carga) AS dt_execucao"), [extract.key, "dt_execucao"])
 
 
-def _catch_up_dimension(extracts: str, warehouse: Warehouse, dimension: Dimension) -> Lookup:
-    """Merge every day's changes, and return each key's versions in order: at most one a day.
+def _delivered_after(
+    spark: SparkSession, extracts: str, extract: Extract, mark: str | None
+) -> tuple[DataFrame, str | None]:
+    """The rows delivered after the time ``mark``, and the new mark once they are loaded."""
+    delivered = read_extract(spark, extracts, extract.name)
+    if mark:
+        delivered = delivered.where(f"dt_carga > TIMESTAMP_NTZ '{mark}'")
+    return delivered, delivered.selectExpr("string(max(dt_carga))").first()[0] or mark
+
+
+def _catch_up_dimension(extracts: str, warehouse: Warehouse, run: int, dimension: Dimension) -> Lookup:
+    """Merge every new day's changes, and return each key's versions in order: at most one a day.
 
-    Applying a run of changes twice would repeat them. The table therefore notes the span of deliveries it has
-    merged and the version it started from, and a second attempt reuses the work of the first.
+    Applying a change twice would repeat it, so the table notes the last delivery that it has merged. It also notes
+    the version that the ``run`` started from, which holds for all attempts until the run's sales are written.
     """
     table = warehouse.table(dimension.name)
-    delivered = read_extract(warehouse.spark, extracts, dimension.extract.name)
-    span = list(delivered.selectExpr("string(min(dt_carga))", "string(max(dt_carga))", "count(*)").first())
-    attempt = table.note("catch_up")
-    if not attempt or attempt["span"] != span:
-        attempt = {"span": span, "from_version": table.version().number}
-        merge_dimension(warehouse, dimension, daily_rows(delivered, dimension.extract), catch_up=attempt)
+    noted = table.note("catch_up", {})
+    delivered, through = _delivered_after(warehouse.spark, extracts, dimension.extract, noted.get("through"))
+    start = noted["from_version"] if noted.get("run") == run else table.version().number
+    attempt = {"run": run, "from_version": start, "through": through}
+    if not merge_dimension(warehouse, dimension, daily_rows(delivered, dimension.extract), catch_up=attempt):
+        table.annotate(catch_up=attempt)
 
     before = table.read(table.version(attempt["from_version"]))
     last_key = before.selectExpr(f"max({dimension.sk})").scalar()
@@ -57,15 +69,22 @@ def _until_loaded(attempts: DataFrame) -> DataFrame:
 
 
 def run_catch_up(extracts: str, warehouse: Warehouse) -> None:
-    """Load several days of extracts, each as of its own date. It is safe to run again after a failure."""
-    spark = warehouse.spark
-    timelines = map_concurrently(spark, lambda each: _catch_up_dimension(extracts, warehouse, each), SALE_DIMENSIONS)
-    delivered = read_extract(spark, extracts, SALES_EXTRACT.name)
+    """Load several days of extracts, each as of its own date.
+
+    It is safe to run again, after a failure or when more days have arrived: deliveries up to the last one that an
+    earlier catch-up loaded are skipped. Extracts must therefore arrive in order of ``dt_carga``.
+    """
+    spark, fact = warehouse.spark, warehouse.table(FACT)
+    finished = fact.note("catch_up", {"run": 0, "through": None})
+    run = finished["run"] + 1
+    timelines = map_concurrently(spark, partial(_catch_up_dimension, extracts, warehouse, run), SALE_DIMENSIONS)
+    delivered, through = _delivered_after(spark, extracts, SALES_EXTRACT, finished["through"])
     attempts = lookup(unloaded(warehouse, daily_rows(delivered, SALES_EXTRACT)), *timelines, profile=delivered)
     begun = "version -> version.since IS NULL OR version.since <= dt_execucao"
     keys = {each.sk: F.expr(f"try_element_at(filter({each.sk}, {begun}), -1).sk") for each in SALE_DIMENSIONS}
     checked = _until_loaded(attempts.withColumns(keys).withColumn("motivo", rejection()))
     append_sales(warehouse, warehouse.table(ATTEMPTS).replace(checked))
+    fact.annotate(catch_up={"run": run, "through": through})
 
 
 def warehouse_catch_up(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
