@@ -42,3 +42,10 @@ def test_the_secret_comes_from_the_environment(spark, tiny, target, monkeypatch)
     monkeypatch.setenv("TILLHOUSE_SECRET", "made-up")
     main(["mask_customer_data", tiny, "--to-parquet", target])
     assert rows_of(spark.read.parquet(target)) == rows_of(mask_customer_data(spark, tiny, secret="made-up"))
+
+
+def test_the_calendar_keeps_its_whole_range_unless_given_another(spark, tiny, target):
+    main(["calendar_dimension", tiny, "--target", target])
+    assert Warehouse(spark, target).read("dim_tempo").count() == 18628
+    main(["calendar_dimension", tiny, "--target", target, "--first", "2050-12-01"])
+    assert Warehouse(spark, target).read("dim_tempo").count() == 31

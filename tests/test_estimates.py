@@ -5,7 +5,7 @@ from collections import defaultdict
 import pytest
 
 from tests.awkward import AwkwardTables
-from tests.support import DATED_FACTS, rows_of, run_sql
+from tests.support import DATED_FACTS, rows_of, run_sql, write_tables
 from tillhouse.plans.sales.estimates import approx_distinct_customers, approx_quantile_cuts
 
 
@@ -29,6 +29,18 @@ def test_quartiles_are_within_a_thousandth_of_their_rank(spark, source):
         assert sum(total <= cut for total in totals[month]) >= (percent / 100 - 0.001) * count - 1
 
 
+def test_cuts_are_stored_totals_however_many_digits_they_have(spark, tmp_path):
+    large = {20240101: ["214748362552516.37"], 20240201: [f"{10**26}.0{cents}" for cents in range(5)]}
+    lines = [{"data_sk": day, "vl_total": total} for day, totals in large.items() for total in totals]
+    source = write_tables(tmp_path, fato_vendas=[*lines, *[{"data_sk": 20240301, "vl_total": "0.10"}] * 50])
+    assert [str(cut) for *_, cut in rows_of(approx_quantile_cuts(spark, source))] == [
+        *["0.10"] * 3,
+        *large[20240101] * 3,
+        *large[20240201][1:4],
+        *["0.10"] * 3,
+    ]
+
+
 def test_distinct_buyers_are_within_five_percent(spark, source):
     exact = run_sql(
         source,

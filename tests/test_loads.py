@@ -125,6 +125,14 @@ def test_a_strict_load_writes_nothing(spark, tiny, target):
     assert contents(spark, target, [FACT]) == contents(spark, tiny, [FACT])
 
 
+@pytest.mark.parametrize("fault", [{"quantity": None}, {"price": None}, {"day": "2099-01-01"}], ids=str)
+def test_an_unknown_customer_hides_no_fault_from_a_strict_load(spark, tmp_path, fault):
+    source = write_tables(tmp_path, stg_vendas=[sale(1, **fault)])
+    for job in (facts.load_sales_fact, facts.sales_fact_rejects):
+        with pytest.raises(facts.InvalidSaleError):
+            job(spark, source, strict=True)
+
+
 def test_versions_follow_values_and_not_hashes(spark, tmp_path, target):
     states = [("a|", "b", 1), ("a", "|b", 2), ("a", "|b", 3), ("a", None, 4), ("a", "", 5), ("A", "", 6), ("a", "", 6)]
     for step, (name, tax_id, day) in enumerate(states):

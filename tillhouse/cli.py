@@ -21,6 +21,9 @@ from tillhouse.sources.scratch import scratch_scope
 # Parameters that come from the environment, to keep them out of process lists and shell histories.
 CONFIDENTIAL = {"secret": "TILLHOUSE_SECRET", "password": "TILLHOUSE_PASSWORD"}
 
+# Parameters that say when a job runs. They default to the present; other dates keep the job's own default.
+AT_PRESENT = {"clock", "as_of", "cutoff", "started", "ended", "run_times"}
+
 COMMON_OPTIONS = {
     "target": "the folder to write to (default: a trial run in scratch space)",
     "inbox": "a folder in which Parquet files arrive (default: replay the table in the source)",
@@ -29,8 +32,8 @@ COMMON_OPTIONS = {
 }
 
 
-def _option(kind: Any, default: Any) -> dict[str, Any]:
-    """How to read a parameter of this type. Dates and times default to the present."""
+def _option(name: str, kind: Any, default: Any) -> dict[str, Any]:
+    """How to read a parameter of this type."""
     now = system_clock()
     times = {
         Clock: {"type": lambda text: fixed_clock(datetime.fromisoformat(text)), "default": system_clock},
@@ -38,12 +41,18 @@ def _option(kind: Any, default: Any) -> dict[str, Any]:
         datetime: {"type": datetime.fromisoformat, "default": now},
         Sequence[datetime]: {"type": datetime.fromisoformat, "default": [now], "nargs": "+"},
     }
-    if kind in times:
+    if name in AT_PRESENT:
         return {**times[kind], "help": "ISO 8601, in UTC (default: the present)"}
     if kind is bool:
         return {"action": "store_true"}
-    reading = {str | None: {}, Sequence[str]: {"nargs": "+"}}.get(kind, {"type": kind})
-    return {**reading, "default": default, "help": "(default: %(default)s)"}
+    readings = {
+        str | None: {},
+        Sequence[str]: {"nargs": "+"},
+        Sequence[int]: {"nargs": "+", "type": int},
+        date: {"type": date.fromisoformat},
+        date | None: {"type": date.fromisoformat},
+    }
+    return {**readings.get(kind, {"type": kind}), "default": default, "help": "(default: %(default)s)"}
 
 
 def _add_job(commands: Any, job: Callable) -> None:
@@ -57,7 +66,7 @@ def _add_job(commands: Any, job: Callable) -> None:
             parser.epilog = f"The {name} is read from the environment variable {CONFIDENTIAL[name]}."
             parser.set_defaults(**{name: os.environ.get(CONFIDENTIAL[name])})
         else:
-            option = _option(kinds[name], parameter.default)
+            option = _option(name, kinds[name], parameter.default)
             option["help"] = COMMON_OPTIONS.get(name, option.get("help"))
             parser.add_argument(f"--{name.replace('_', '-')}", **option)
     result = parser.add_argument_group("the job's result").add_mutually_exclusive_group()

@@ -58,6 +58,14 @@ def with_current_keys(warehouse: Warehouse, sales: DataFrame, profile: DataFrame
     return lookup(sales, *current, profile=batch)
 
 
+def _own_faults() -> dict[str, Column]:
+    return {
+        BAD_DATE: ~in_calendar("dt_venda") | F.isnull("dt_venda"),
+        NO_QUANTITY: F.isnull("qtde"),
+        NO_PRICE: F.isnull("valor_unitario"),
+    }
+
+
 def rejection() -> Column:
     """The first rule that a sale with its surrogate keys breaks, or null. Zero and negative measures are fine."""
     return first_match(
@@ -65,9 +73,7 @@ def rejection() -> Column:
             "CLIENTE_DESCONHECIDO": F.isnull("cliente_sk"),
             "PRODUTO_DESCONHECIDO": F.isnull("produto_sk"),
             "VENDEDOR_DESCONHECIDO": F.isnull("vendedor_sk"),
-            BAD_DATE: ~in_calendar("dt_venda") | F.isnull("dt_venda"),
-            NO_QUANTITY: F.isnull("qtde"),
-            NO_PRICE: F.isnull("valor_unitario"),
+            **_own_faults(),
         }
     )
 
@@ -104,8 +110,8 @@ def record_rejects(warehouse: Warehouse, rejected: DataFrame) -> None:
 
 
 def fail_on_invalid(checked: DataFrame) -> None:
-    """Raise if any sale lacks a measure or is dated outside the calendar."""
-    invalid = checked.where(F.col("motivo").isin(BAD_DATE, NO_QUANTITY, NO_PRICE)).first()
+    """Raise if any sale lacks a measure or is dated outside the calendar, whatever else is wrong with it."""
+    invalid = checked.withColumn("motivo", first_match(_own_faults())).where("motivo IS NOT NULL").first()
     if invalid:
         raise InvalidSaleError(f"sale {invalid.cod_venda}: {invalid.motivo}")
 

@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from tillhouse.model import CUSTOMER, LINE_TOTAL, PRODUCT
 from tillhouse.operators.joins import join_summed, lookup
+from tillhouse.operators.quantiles import exact_quantiles
 from tillhouse.plans import star
 from tillhouse.plans.sales.reports import QUARTILES
+from tillhouse.sources.scratch import materialize
 from tillhouse.sources.warehouse import Warehouse
 
 BUYER_SKETCHES = "esbocos_clientes"
@@ -20,22 +22,37 @@ SKETCH_BITS = 14
 QUANTILE_SKETCH_SIZE = 8192
 SKETCHES_PER_MERGE = 1000
 
+# Sketches hold doubles, which keep every cent of a total below this.
+EXACT_AS_DOUBLE = 10**13
+
 
 def approx_quantile_cuts(spark: SparkSession, source: str) -> DataFrame:
     """Estimate the quartiles of the line total per month and overall (month 0), to within 0.1% of their rank.
 
     Each task sketches its rows. The sketches are merged in steps, by groups of tasks, by month and overall, so
-    no task has to merge one from every other, as it would with ``percentile_approx``.
+    no task has to merge one from every other, as it would with ``percentile_approx``. A cut is always a total that
+    occurs in its group: where one is too large for a sketch to hold exactly, that group's cuts are counted out.
     """
+    sales = star.dated(star.sales(Warehouse(spark, source)))
+    estimates = materialize(_sketched_quartiles(sales))
+    blurred = estimates.where(f"abs(corte) >= {EXACT_AS_DOUBLE}").agg(F.collect_set("ano_mes")).first()[0]
+    cuts = estimates.where(~F.col("ano_mes").isin(blurred)).withColumn("corte", F.col("corte").cast(LINE_TOTAL))
+    if not blurred:
+        return cuts
+    totals = sales.withColumn("ano_mes", F.expr("explode(array(ano_mes, 0))")).where(F.col("ano_mes").isin(blurred))
+    exact = exact_quantiles(totals, "vl_total", QUARTILES, ["ano_mes"])
+    return cuts.union(exact.select("ano_mes", "percent", "n", "floor"))
+
+
+def _sketched_quartiles(sales: DataFrame) -> DataFrame:
     merged = (
         F.sum("vendas").alias("vendas"), F.expr(f"kll_merge_agg_double(sketch, {QUANTILE_SKETCH_SIZE}) AS sketch")
     )
     ranks = ", ".join(f"{percent / 100}D" for percent in QUARTILES)
     cuts = f"map_from_arrays(array{QUARTILES}, kll_sketch_get_quantile_double(sketch, array({ranks})))"
     return (
-        star.dated(star.sales(Warehouse(spark, source)))
-        .selectExpr("ano_mes", "double(vl_total) AS total", f"spark_partition_id() div {SKETCHES_PER_MERGE} AS tasks")
-        .groupBy("ano_mes", "tasks")
+        sales.selectExpr("ano_mes", "double(vl_total) AS total", "spark_partition_id() AS task")
+        .groupBy("ano_mes", F.expr(f"task div {SKETCHES_PER_MERGE}"))
         .agg(F.count("*").alias("vendas"), F.expr(f"kll_sketch_agg_double(total, {QUANTILE_SKETCH_SIZE}) AS sketch"))
         .groupBy("ano_mes")
         .agg(*merged)
@@ -43,7 +60,7 @@ def approx_quantile_cuts(spark: SparkSession, source: str) -> DataFrame:
         .groupBy("ano_mes")
         .agg(*merged)
         .selectExpr("ano_mes", "vendas", f"explode({cuts}) AS (percentil, corte)")
-        .selectExpr("ano_mes", "percentil", "vendas", f"CAST(corte AS {LINE_TOTAL}) AS corte")
+        .selectExpr("ano_mes", "percentil", "vendas", "corte")
     )
 
 
