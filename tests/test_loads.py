@@ -1,5 +1,6 @@
 """What loads promise beyond their results: safe reruns, recovery, full accounting and cheap writes."""
 
+import shutil
 from contextlib import nullcontext
 from datetime import date, datetime
 
@@ -9,19 +10,31 @@ from pyspark.errors import AnalysisException
 
 from tests.awkward import AwkwardTables
 from tests.shop import customer, first_extracts, product, sale, seller
-from tests.support import DATED_FACTS, fail_once, rows_of, run_sql, write_rows, write_tables
+from tests.support import (
+    DATED_FACTS,
+    EXPECTED_SQL,
+    assert_matches_sql,
+    fail_once,
+    rows_of,
+    run_sql,
+    write_rows,
+    write_tables,
+)
 from tillhouse import model
 from tillhouse.clock import EXTRACT_TIMES, RUN_TIME, fixed_clock
 from tillhouse.model import FACT, REJECTS, RUN_LOG
+from tillhouse.plans.customers.identity import customer_identity_resolution
 from tillhouse.plans.loading import daily, facts, summary
 from tillhouse.plans.loading.catch_up import warehouse_catch_up
 from tillhouse.plans.loading.corrections import sales_corrections_upsert
-from tillhouse.plans.loading.dimensions import scd2_customer, scd2_product, scd2_seller
+from tillhouse.plans.loading.dimensions import detect_changes, scd2_customer, scd2_product, scd2_seller
 from tillhouse.plans.loading.incremental import LANDING, incremental_extract
 from tillhouse.plans.loading.marketplace import DUMP_QUARANTINE, stage_sales_dump
 from tillhouse.plans.loading.partitioning import fact_partition_by_month
 from tillhouse.plans.loading.staging import latest_sales, stage_refresh
 from tillhouse.plans.operations.run_log import close_run, open_run, prune_log, run_status
+from tillhouse.plans.operations.service_levels import data_latency_report
+from tillhouse.plans.quality.extracts import sales_reconciliation
 from tillhouse.plans.quality.history import scd2_history_audit
 from tillhouse.session import map_concurrently
 from tillhouse.sources.warehouse import Warehouse
@@ -93,6 +106,25 @@ def test_setting_up_again_gives_the_same_warehouse(spark, tmp_path, target):
     assert contents(spark, target, first) == first
 
 
+def test_extracts_and_warehouse_may_lie_apart(spark, tiny, tmp_path, target):
+    daily.warehouse_first_load(spark, AwkwardTables(seed=5).write(tmp_path / "first"), target)
+    landing, together = tmp_path / "landing", tmp_path / "together"
+    landing.mkdir()
+    for extract in model.EXTRACTS:
+        shutil.copy(f"{tiny}/{extract.name}.parquet", landing)
+    shutil.copytree(landing, together)
+    for name in STAR:
+        Warehouse(spark, target).read(name).write.parquet(f"{together}/{name}.parquet")
+
+    def check(job):
+        assert_matches_sql(job(spark, str(landing), warehouse=target), EXPECTED_SQL[job.__name__], str(together))
+
+    sales_jobs = [facts.new_sales, facts.lookup_surrogate_keys, facts.assign_surrogate_keys, facts.sales_fact_rejects]
+    others = [detect_changes, sales_reconciliation, data_latency_report, customer_identity_resolution]
+    map_concurrently(spark, check, [*sales_jobs, *others])
+    assert rows_of(detect_changes(spark, target).select("acao").distinct()) == [("INALTERADO",)]
+
+
 def test_nothing_of_an_earlier_staging_survives(spark, tiny, tmp_path, target):
     stage_refresh(spark, tiny, target)
     staged = stage_refresh(spark, write_tables(tmp_path / "next", stg_vendas=[sale(1)]), target)

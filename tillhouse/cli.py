@@ -26,6 +26,7 @@ AT_PRESENT = {"clock", "as_of", "cutoff", "started", "ended", "run_times"}
 
 COMMON_OPTIONS = {
     "target": "the folder to write to (default: a trial run in scratch space)",
+    "warehouse": "the folder of the dimensions and the fact, if the source holds only extracts",
     "inbox": "a folder in which Parquet files arrive (default: replay the table in the source)",
     "strict": "fail on a sale without a measure or dated outside the calendar",
     "resume": "skip the steps that an earlier attempt finished",

@@ -41,14 +41,16 @@ def shared_identifier_links(customers: DataFrame) -> DataFrame:
     return lookup(held, (shared, ["identifier"])).where(f"lowest < {CUSTOMER.key}").select(CUSTOMER.key, "lowest")
 
 
-def customer_identity_resolution(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+def customer_identity_resolution(
+    spark: SparkSession, source: str, target: str | None = None, warehouse: str | None = None
+) -> DataFrame:
     """Map every customer code to the lowest code of the same person (``cod_mestre``), and store the map.
 
     Codes belong to one person if any of their versions, stored or delivered, share a tax id or an address,
     directly or through a chain of other codes.
     """
     columns = (CUSTOMER.key, "cpf", "email")
-    stored = Warehouse(spark, source).read(CUSTOMER.name).selectExpr(*columns)
+    stored = Warehouse(spark, warehouse or source).read(CUSTOMER.name).selectExpr(*columns)
     customers = stored.union(read_extract(spark, source, CUSTOMER.extract.name).selectExpr(*columns))
     merged = connected_components(shared_identifier_links(customers)).toDF(CUSTOMER.key, "cod_mestre")
     sizes = merged.groupBy("cod_mestre").agg(F.expr("count(*) + 1 AS codigos"))

@@ -59,13 +59,13 @@ def scd2_supplier(spark: SparkSession, source: str, target: str | None = None, c
     return _merge_extract(spark, source, target, clock, SUPPLIER)
 
 
-def detect_changes(spark: SparkSession, source: str) -> DataFrame:
+def detect_changes(spark: SparkSession, source: str, warehouse: str | None = None) -> DataFrame:
     """Show what the four merges would do: every delivered key as new, changed or unchanged."""
-    warehouse = Warehouse(spark, source)
+    stored = Warehouse(spark, warehouse or source)
 
     def compare(dimension: Dimension) -> DataFrame:
         staged = latest_rows(spark, source, dimension.extract)
-        return compare_with_current(warehouse.read(dimension.name), staged, dimension).selectExpr(
+        return compare_with_current(stored.read(dimension.name), staged, dimension).selectExpr(
             f"'{dimension.label}' AS dimensao", f"{dimension.key} AS codigo", f"{dimension.sk} AS sk_atual", "acao"
         )
 

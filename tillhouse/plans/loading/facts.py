@@ -172,12 +172,14 @@ def retry_rejected_sales(
     return fact.read_added(before)
 
 
-def sales_fact_rejects(spark: SparkSession, source: str, target: str | None = None, strict: bool = False) -> DataFrame:
+def sales_fact_rejects(
+    spark: SparkSession, source: str, target: str | None = None, strict: bool = False, warehouse: str | None = None
+) -> DataFrame:
     """Quarantine and return the delivered sales that could not enter the fact now. Nothing is loaded.
 
     With ``strict``, a sale without a measure or with a bad date fails the job once it is in quarantine.
     """
-    checked = check_sales(Warehouse(spark, source), latest_sales(spark, source))
+    checked = check_sales(Warehouse(spark, warehouse or source), latest_sales(spark, source))
     rejected = checked.where("motivo IS NOT NULL").selectExpr(*SALE_FIELDS, "source_file", "motivo")
     quarantined = Warehouse.for_output(spark, target).table("stg_vendas_quarentena").replace(rejected)
     if strict:
@@ -185,23 +187,23 @@ def sales_fact_rejects(spark: SparkSession, source: str, target: str | None = No
     return quarantined
 
 
-def new_sales(spark: SparkSession, source: str) -> DataFrame:
+def new_sales(spark: SparkSession, source: str, warehouse: str | None = None) -> DataFrame:
     """List the backlog: delivered sales that are not in the fact yet, with their line totals."""
-    backlog = unloaded(Warehouse(spark, source), latest_sales(spark, source))
+    backlog = unloaded(Warehouse(spark, warehouse or source), latest_sales(spark, source))
     return backlog.withColumn("vl_total", line_total())
 
 
-def lookup_surrogate_keys(spark: SparkSession, source: str) -> DataFrame:
+def lookup_surrogate_keys(spark: SparkSession, source: str, warehouse: str | None = None) -> DataFrame:
     """Resolve every delivered sale's codes to current surrogate keys, leaving null those that are unknown."""
     delivered = latest_sales(spark, source).selectExpr(*SALE_FIELDS)
-    return with_current_keys(Warehouse(spark, source), delivered)
+    return with_current_keys(Warehouse(spark, warehouse or source), delivered)
 
 
-def assign_surrogate_keys(spark: SparkSession, source: str) -> DataFrame:
+def assign_surrogate_keys(spark: SparkSession, source: str, warehouse: str | None = None) -> DataFrame:
     """Give every unloaded sale the next ``fato_id`` in order of its code: gap-free, and the same on every run."""
-    warehouse = Warehouse(spark, source)
-    codes = unloaded(warehouse, latest_sales(spark, source).select("cod_venda"))
+    stored = Warehouse(spark, warehouse or source)
+    codes = unloaded(stored, latest_sales(spark, source).select("cod_venda"))
     numbered, last_id = concurrently(
-        spark, lambda: number_rows(codes, ["cod_venda"], "fato_id").rows, lambda: last_fact_id(warehouse.table(FACT))
+        spark, lambda: number_rows(codes, ["cod_venda"], "fato_id").rows, lambda: last_fact_id(stored.table(FACT))
     )
     return numbered.withColumn("fato_id", F.col("fato_id") + last_id)

@@ -52,10 +52,12 @@ def load_sla_report(spark: SparkSession, source: str, limit_minutes: int = TIME_
     return counts.join(_median_and_p95(runs, "minutos", group), group, "left")
 
 
-def data_latency_report(spark: SparkSession, source: str, allowed_days: int = 1) -> DataFrame:
+def data_latency_report(
+    spark: SparkSession, source: str, allowed_days: int = 1, warehouse: str | None = None
+) -> DataFrame:
     """Report, per arrival date, how many days unloaded sales took to be delivered for the first time."""
     delivered = read_extract(spark, source, SALES_EXTRACT.name).select("cod_venda", "dt_venda", "dt_carga")
-    arrivals = unloaded(Warehouse(spark, source), earliest_per_key(delivered, ["cod_venda"]))
+    arrivals = unloaded(Warehouse(spark, warehouse or source), earliest_per_key(delivered, ["cod_venda"]))
     delays = materialize(arrivals.selectExpr("date(dt_carga) AS dt_chegada", "datediff(dt_carga, dt_venda) AS dias"))
     counts = delays.groupBy("dt_chegada").agg(
         F.expr("count(*) AS vendas"),

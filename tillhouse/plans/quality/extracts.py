@@ -42,12 +42,12 @@ def enforce_constraints(spark: SparkSession, source: str, target: str | None = N
     return violations.groupBy(*violations.columns).agg(F.count("*").alias("linhas"))
 
 
-def sales_reconciliation(spark: SparkSession, source: str) -> DataFrame:
+def sales_reconciliation(spark: SparkSession, source: str, warehouse: str | None = None) -> DataFrame:
     """Compare the delivered sales with the fact: per day, those that match, differ, are doubled or are missing."""
     key, values = "cod_venda_origem", ("data_sk", "qtde", "valor_unitario")
     delivered = latest_sales(spark, source).withColumns(fact_values())
     loaded = (
-        near_batch(Warehouse(spark, source).read(FACT), delivered, key)
+        near_batch(Warehouse(spark, warehouse or source).read(FACT), delivered, key)
         .groupBy(key)
         .agg(
             F.expr("count(*) AS copies"),

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.model import Columns
-from tillhouse.sources.warehouse import DECLARED_TABLES
+from tillhouse.sources import files
+from tillhouse.sources.warehouse import DECLARED_TABLES, Warehouse
 
 
 class SchemaMismatchError(ValueError):
@@ -24,11 +25,14 @@ def check_columns(name: str, found: Columns, declared: Columns) -> None:
 
 
 def read_extract(spark: SparkSession, source: str, name: str) -> DataFrame:
-    """The declared columns of ``<source>/<name>.parquet``.
+    """The declared columns of ``<source>/<name>.parquet``, or else of the table ``name`` that a job wrote there.
 
     The files' own schema is checked first: Parquet would read a missing column as nulls, and a merge would
     then take every member for changed.
     """
-    rows = spark.read.parquet(f"{source}/{name}.parquet")
+    delivered = f"{source}/{name}.parquet"
+    if not files.exists(spark, delivered) and (written := Warehouse(spark, source).table(name)).exists():
+        return written.read()
+    rows = spark.read.parquet(delivered)
     check_columns(name, {column.lower(): kind for column, kind in rows.dtypes}, DECLARED_TABLES[name])
     return rows.selectExpr(*DECLARED_TABLES[name])
