@@ -43,9 +43,9 @@ def clean_address(text: str) -> Column:
     return F.expr(f"translate(trim({text}), '{string.ascii_uppercase}', '{string.ascii_lowercase}')")
 
 
-def token(value: Column, secret: str) -> Column:
+def token(value: Column, secret: Column) -> Column:
     """A stable stand-in for a personal value: the SHA-256 of ``secret:value``. Null for null or empty text."""
-    return F.when(value != "", F.sha2(F.concat(F.lit(f"{secret}:"), value), 256))
+    return F.when(value != "", F.sha2(F.concat(secret, F.lit(":"), value), 256))
 
 
 def word_set(text: str) -> Column:

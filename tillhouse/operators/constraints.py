@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.text import text_length
 from tillhouse.operators.joins import lookup
+from tillhouse.sources.scratch import materialize
 
 REQUIRED_IS_NULL = "NULO_OBRIGATORIO"
 TOO_LONG = "TAMANHO_EXCEDIDO"
@@ -30,9 +31,10 @@ def violations(rules: Iterable[Rule]) -> Column:
 def with_violations(rows: DataFrame, primary_key: Sequence[str], length_limits: Mapping[str, int]) -> DataFrame:
     """Add ``violacoes``: the :func:`violations` of a primary key and of length limits.
 
-    All rows of a repeated key break that rule, since nothing tells which of them is right.
+    All rows of a repeated key break that rule, since nothing tells which of them is right. The repeated keys
+    are stored first: that shows their true size, which usually lets them be broadcast.
     """
-    repeated = rows.groupBy(*primary_key).agg(F.expr("count(*) AS _copies")).where("_copies > 1")
+    repeated = materialize(rows.groupBy(*primary_key).agg(F.expr("count(*) AS _copies")).where("_copies > 1"))
     rules = [
         *((name, REQUIRED_IS_NULL, F.isnull(name)) for name in primary_key),
         (primary_key[0], REPEATED_KEY, F.isnotnull("_copies")),

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.session import shuffle_width
+from tillhouse.sources.scratch import materialize
 
 Lookup = tuple[DataFrame, Sequence[str]]
 """A table and the columns that identify its rows."""
@@ -158,7 +159,8 @@ def tiled_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFr
     matches of one key are produced by many tasks.
     """
     spark, keys = left.sparkSession, list(keys)
-    crowded = left.groupBy(*keys).agg(F.expr(f"int(ceil(count(*) / {TILE_ROWS})) AS _tiles")).where("_tiles > 1")
+    tiles = left.groupBy(*keys).agg(F.expr(f"int(ceil(count(*) / {TILE_ROWS})) AS _tiles"))
+    crowded = materialize(tiles.where("_tiles > 1"))
     if not crowded.isEmpty():
         left, right = (lookup(side, (crowded, keys)).fillna({"_tiles": 1}) for side in (left, right))
         left = left.selectExpr("* EXCEPT (_tiles)", f"int(pmod({_row_hash(left)}, _tiles)) AS _tile")

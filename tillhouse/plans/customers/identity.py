@@ -33,7 +33,7 @@ def shared_identifier_links(customers: DataFrame) -> DataFrame:
     address = "if(contains(address, '@'), address, NULL)"
     held = cleaned.selectExpr(CUSTOMER.key, f"explode(array({tax_id}, {address})) AS identifier")
     held = materialize(held.where("identifier IS NOT NULL"))
-    shared = (
+    shared = materialize(
         held.groupBy("identifier")
         .agg(F.min(CUSTOMER.key).alias("lowest"), F.max(CUSTOMER.key).alias("highest"))
         .where("lowest < highest")
@@ -75,12 +75,14 @@ def mask_customer_data(
     if not secret or (target and secret == TRIAL_SECRET):
         raise ValueError("masking needs a secret of your own")
     versions = Warehouse(spark, source).read(CUSTOMER.name)
+    # As a literal the secret would show in the plan, and plans are written to logs.
+    key = spark.createDataFrame(spark.sparkContext.parallelize([(secret,)], 1), "secret string").scalar()
     masked = versions.select(
         CUSTOMER.sk,
         CUSTOMER.key,
         F.expr("concat(left(nullif(trim(nome), ''), 1), '***') AS nome_mascarado"),
-        token(digits_only("cpf"), secret).alias("cpf_token"),
-        token(clean_address("email"), secret).alias("email_token"),
+        token(digits_only("cpf"), key).alias("cpf_token"),
+        token(clean_address("email"), key).alias("email_token"),
         F.year("dt_nascimento").alias("ano_nascimento"),
         "dt_inicio",
         "dt_fim",

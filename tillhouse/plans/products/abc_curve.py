@@ -26,8 +26,8 @@ def product_abc_curve(spark: SparkSession, source: str, as_of: date = SCORING_DA
     Class A is the fewest products that make up 80% of the revenue, and B those that bring it to 95%.
     """
     warehouse = Warehouse(spark, source)
-    period = f"data_sk >= {as_of - timedelta(days=days):%Y%m%d} AND data_sk < {as_of:%Y%m%d}"
-    sales = star.dated(star.sales(warehouse)).where(period).select(PRODUCT.sk, "vl_total")
+    period = (as_of - timedelta(days=days), as_of - timedelta(days=1))
+    sales = star.sales(warehouse, *period).select(PRODUCT.sk, "vl_total")
     revenue = (
         join_summed(sales, star.attributes(warehouse, PRODUCT, PRODUCT.key), ["vl_total"])
         .groupBy(PRODUCT.key)

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from contextlib import suppress
+from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,33 +15,46 @@ from tillhouse.session import map_concurrently
 from tillhouse.sources.tables import MissingTableError
 from tillhouse.sources.warehouse import Warehouse
 
+# Summing before each join, and again as each key becomes a flag, leaves a hot key few rows to be joined.
 SALES_ON_CLOSED_VERSIONS = """
-SELECT c.ativo AS cliente_ativo, p.ativo AS produto_ativo, v.ativo AS vendedor_ativo,
-       count(*) AS vendas, sum(f.vl_total) AS vl_total
-FROM fato_vendas f
-LEFT JOIN dim_cliente c USING (cliente_sk)
-LEFT JOIN dim_produto p USING (produto_sk)
-LEFT JOIN dim_vendedor v USING (vendedor_sk)
-WHERE f.vl_total IS NOT NULL
-GROUP BY c.ativo, p.ativo, v.ativo
+WITH by_keys AS (
+    SELECT cliente_sk, produto_sk, vendedor_sk, count(*) AS vendas, sum(vl_total) AS vl_total
+    FROM fato_vendas WHERE vl_total IS NOT NULL GROUP BY ALL
+), customers_flagged AS (
+    SELECT ativo AS cliente_ativo, produto_sk, vendedor_sk, sum(vendas) AS vendas, sum(vl_total) AS vl_total
+    FROM by_keys LEFT JOIN dim_cliente USING (cliente_sk) GROUP BY ALL
+), products_flagged AS (
+    SELECT cliente_ativo, ativo AS produto_ativo, vendedor_sk, sum(vendas) AS vendas, sum(vl_total) AS vl_total
+    FROM customers_flagged LEFT JOIN dim_produto USING (produto_sk) GROUP BY ALL
+)
+SELECT cliente_ativo, produto_ativo, ativo AS vendedor_ativo, sum(vendas) AS vendas, sum(vl_total) AS vl_total
+FROM products_flagged LEFT JOIN dim_vendedor USING (vendedor_sk) GROUP BY ALL
 """
 
 
-def register_views(warehouse: Warehouse) -> None:
-    """Make the warehouse's tables, as they are now, available to SQL under their names."""
+def register_views(warehouse: Warehouse, since: date | None = None, until: date | None = None) -> None:
+    """Make the warehouse's tables, as they are now, available to SQL under their names; the fact for a period."""
     spark = warehouse.spark
+    readers = {name: partial(warehouse.read, name) for name in WAREHOUSE_TABLES}
+    readers |= {CALENDAR: partial(calendar_of, warehouse), FACT: partial(warehouse.read_facts, since, until)}
 
     def register(name: str) -> None:
         spark.catalog.dropTempView(name)
         with suppress(MissingTableError):
-            (calendar_of(warehouse) if name == CALENDAR else warehouse.read(name)).createOrReplaceTempView(name)
+            readers[name]().createOrReplaceTempView(name)
 
-    map_concurrently(spark, register, WAREHOUSE_TABLES)
+    map_concurrently(spark, register, readers)
 
 
-def scan_query(spark: SparkSession, source: str, sql: str = SALES_ON_CLOSED_VERSIONS) -> DataFrame:
+def scan_query(
+    spark: SparkSession,
+    source: str,
+    sql: str = SALES_ON_CLOSED_VERSIONS,
+    since: date | None = None,
+    until: date | None = None,
+) -> DataFrame:
     """Answer a query over the warehouse's tables; by default, how much of the fact rests on closed versions."""
-    register_views(Warehouse(spark, source))
+    register_views(Warehouse(spark, source), since, until)
     return spark.sql(sql)
 
 

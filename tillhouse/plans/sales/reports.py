@@ -1,7 +1,12 @@
-"""The standard sales reports. Money is summed as decimals, so totals are exact to the cent."""
+"""The standard sales reports. Money is summed as decimals, so totals are exact to the cent.
+
+Each covers all sales, or those from ``since`` through ``until``; cuts and tiers are then those of that period.
+"""
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,16 +30,20 @@ def _revenue_by(rows: DataFrame, label: str, *more: Column, count: str = "1", to
     return sums.select(*sums.columns[:3], mean, *sums.columns[3:])
 
 
-def sales_by_band(spark: SparkSession, source: str) -> DataFrame:
+def sales_by_band(
+    spark: SparkSession, source: str, since: date | None = None, until: date | None = None
+) -> DataFrame:
     """Report the number, revenue, mean value and units of low, medium and high value sales."""
-    sales = star.sales(Warehouse(spark, source))
+    sales = star.sales(Warehouse(spark, source), since, until)
     banded = sales.withColumn(SALE_BANDS.column, SALE_BANDS.label(sales))
     return _revenue_by(banded, SALE_BANDS.column, sum_or_zero("qtde").alias("qtde"))
 
 
-def sales_by_season(spark: SparkSession, source: str) -> DataFrame:
+def sales_by_season(
+    spark: SparkSession, source: str, since: date | None = None, until: date | None = None
+) -> DataFrame:
     """Report the number, revenue and mean value of sales per southern-hemisphere season, all years together."""
-    days = star.sales(Warehouse(spark, source)).withColumn("dia", key_date("data_sk"))
+    days = star.sales(Warehouse(spark, source), since, until).withColumn("dia", key_date("data_sk"))
     return _revenue_by(days.withColumn("sazonalidade", season("dia")), "sazonalidade")
 
 
@@ -43,20 +52,27 @@ def _by_tier(sales: DataFrame, classes: Classes, members: str) -> DataFrame:
     return _revenue_by(tiers, classes.column, F.count("*").alias(members), count="vendas", total=classes.value)
 
 
-def sales_by_seller_tier(spark: SparkSession, source: str) -> DataFrame:
+def sales_by_seller_tier(
+    spark: SparkSession, source: str, since: date | None = None, until: date | None = None
+) -> DataFrame:
     """Report the number, revenue and mean value of sales, and the number of sellers, per performance tier."""
-    return _by_tier(star.sales(Warehouse(spark, source)), SELLER_TIERS, "vendedores")
+    return _by_tier(star.sales(Warehouse(spark, source), since, until), SELLER_TIERS, "vendedores")
 
 
-def sales_by_customer_tier(spark: SparkSession, source: str) -> DataFrame:
+def sales_by_customer_tier(
+    spark: SparkSession, source: str, since: date | None = None, until: date | None = None
+) -> DataFrame:
     """Report the number, revenue and mean value of sales, and the number of customers, per customer tier."""
-    return _by_tier(star.sales(Warehouse(spark, source)), CUSTOMER_TIERS, "clientes")
+    return _by_tier(star.sales(Warehouse(spark, source), since, until), CUSTOMER_TIERS, "clientes")
 
 
-def sales_by_month_product(spark: SparkSession, source: str) -> DataFrame:
+def sales_by_month_product(
+    spark: SparkSession, source: str, since: date | None = None, until: date | None = None
+) -> DataFrame:
     """Report revenue, units and mean sale per month and product. A renamed product has a row per name."""
     warehouse = Warehouse(spark, source)
-    sales = star.dated(star.sales(warehouse)).selectExpr("ano_mes", PRODUCT.sk, "vl_total", "qtde", "1 AS vendas")
+    sales = star.dated(star.sales(warehouse, since, until))
+    sales = sales.selectExpr("ano_mes", PRODUCT.sk, "vl_total", "qtde", "1 AS vendas")
     products = star.attributes(warehouse, PRODUCT, PRODUCT.key, "descricao")
     return (
         join_summed(sales, products, ["vl_total", "qtde", "vendas"])
@@ -71,13 +87,20 @@ def sales_by_month_product(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
-def sales_by_region_category(spark: SparkSession, source: str) -> DataFrame:
-    """Report revenue, units, distinct products and selling sellers per seller region and product category."""
+def sales_by_region_category(
+    spark: SparkSession, source: str, since: date | None = None, until: date | None = None
+) -> DataFrame:
+    """Report revenue, units, distinct products and selling sellers per seller region and product category.
+
+    Sales are summed per product and seller first, so the joins and the distinct counts never see single facts.
+    """
     warehouse = Warehouse(spark, source)
+    facts = star.sales(warehouse, since, until)
     sales = lookup(
-        star.sales(warehouse).select(PRODUCT.sk, SELLER.sk, "qtde", "vl_total"),
+        facts.groupBy(PRODUCT.sk, SELLER.sk).agg(F.sum("qtde").alias("qtde"), F.sum("vl_total").alias("vl_total")),
         star.attributes(warehouse, SELLER, "regiao AS regiao_vendedor"),
         star.attributes(warehouse, PRODUCT, PRODUCT.key, "categoria"),
+        profile=facts,
     )
     return (
         sales.where("regiao_vendedor IS NOT NULL AND categoria IS NOT NULL")
@@ -92,9 +115,11 @@ def sales_by_region_category(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
-def describe_measures(spark: SparkSession, source: str) -> DataFrame:
+def describe_measures(
+    spark: SparkSession, source: str, since: date | None = None, until: date | None = None
+) -> DataFrame:
     """Describe quantity, unit price and line total: count, mean, spread, extremes and exact quartiles."""
-    measures = star.sales(Warehouse(spark, source)).select(*MEASURES)
+    measures = star.sales(Warehouse(spark, source), since, until).select(*MEASURES)
     statistics = [
         f"struct('{name}' AS medida, count({name}) AS contagem,"
         f" try_divide(double(sum({name})), count({name})) AS media, stddev_samp({name}) AS desvio_padrao,"
@@ -111,10 +136,12 @@ def describe_measures(spark: SparkSession, source: str) -> DataFrame:
     return moments.join(quartiles, "medida", "left").selectExpr("* EXCEPT (maximo)", "maximo")
 
 
-def sales_overview(spark: SparkSession, source: str) -> DataFrame:
+def sales_overview(
+    spark: SparkSession, source: str, since: date | None = None, until: date | None = None
+) -> DataFrame:
     """Sum up the sales in one line: their number and years, and the distinct categories, customers and sellers."""
     warehouse = Warehouse(spark, source)
-    sales = star.sales(warehouse)
+    sales = star.sales(warehouse, since, until)
     sold = warehouse.read(PRODUCT.name).join(sales.select(PRODUCT.sk).distinct(), PRODUCT.sk, "left_semi")
     year = F.year(key_date("data_sk")).cast("smallint")
     totals = sales.agg(

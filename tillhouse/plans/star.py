@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,9 +14,9 @@ from tillhouse.operators.joins import Lookup, join_summed
 from tillhouse.sources.warehouse import Warehouse
 
 
-def sales(warehouse: Warehouse) -> DataFrame:
-    """The facts that have a total. Returns, which are negative, and sales loaded twice count."""
-    return warehouse.read(FACT).where("vl_total IS NOT NULL")
+def sales(warehouse: Warehouse, since: date | None = None, until: date | None = None) -> DataFrame:
+    """The facts that have a total, in a period if one is given. Returns and sales loaded twice count."""
+    return warehouse.read_facts(since, until).where("vl_total IS NOT NULL")
 
 
 def dated(facts: DataFrame) -> DataFrame:

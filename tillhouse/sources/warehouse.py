@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Iterable
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse import model
-from tillhouse.functions.dates import key_month
+from tillhouse.functions.dates import is_date_key, key_month
 from tillhouse.session import map_concurrently
 from tillhouse.sources import files
 from tillhouse.sources.scratch import output_folder
@@ -73,3 +74,12 @@ class Warehouse:
 
     def read(self, name: str) -> DataFrame:
         return self.table(name).read()
+
+    def read_facts(self, since: date | None = None, until: date | None = None) -> DataFrame:
+        """All facts, or those dated from ``since`` through ``until``, for which no other month's folder is opened."""
+        if since is None and until is None:
+            return self.read(FACT)
+        first, last = since or model.CALENDAR_START, until or model.CALENDAR_END
+        ordinals = range(first.year * 12 + first.month - 1, last.year * 12 + last.month)
+        months = [ordinal // 12 * 100 + ordinal % 12 + 1 for ordinal in ordinals]
+        return self.table(FACT).read_months(months).where(is_date_key("data_sk", first, last))
