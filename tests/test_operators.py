@@ -172,6 +172,7 @@ def test_very_long_texts_are_compared_in_full(spark):
 def test_baskets_equal_brute_force(frame, monkeypatch, small_basket, probe_cost):
     monkeypatch.setattr(baskets, "PROBE_COST", probe_cost)
     monkeypatch.setattr(baskets, "SMALL_BASKET", small_basket)
+    monkeypatch.setattr(baskets, "TILE_ITEMS", 2)
     monkeypatch.setattr(joins, "TILE_ROWS", 4)
     draw = random.Random(0)
     contents = [sorted(draw.sample(range(14), draw.choice([1, 2, 3, 3, 5, 8, 12]))) for _ in range(30)]
@@ -193,3 +194,13 @@ def test_a_giant_basket_is_counted_without_pairing_its_items(spark):
     twice_in_twos = spark.range(200_000).selectExpr("id div 2 AS basket", "id % 100000 AS item")
     pairs = baskets.Baskets(giant.union(twice_in_twos), ["basket"], least=3).frequent_pairs()
     assert rows_of(pairs, "count(*)", "min(baskets)", "max(b - a)") == [(50_000, 3, 1)]
+
+
+def test_of_many_equally_large_baskets_only_a_third_is_paired_up(spark, monkeypatch):
+    pair_up, formed = baskets._pairs_by_tile, []
+    monkeypatch.setattr(baskets, "_pairs_by_tile", lambda *given: formed.append(pair_up(*given)) or formed[-1])
+    # Items are the cells of a cube, and baskets its 36 planes of 144 cells. No two cells share three planes.
+    planes = "explode(array(id % 12, 12 + id div 12 % 12, 24 + id div 144)) AS basket"
+    found = baskets.Baskets(spark.range(12**3).selectExpr(planes, "id AS item"), ["basket"], least=3)
+    assert found.frequent_sets().isEmpty()
+    assert formed[0].count() == 12 * 144 * 143 // 2

@@ -19,8 +19,11 @@ from tillhouse.sources.scratch import materialize
 # Up to this size a basket is handled as one row.
 SMALL_BASKET = 32
 
-# Asking whether a basket holds an item costs about as much as reading this many of its lines.
-PROBE_COST = 8
+# A larger basket is paired up in tiles of about this many items.
+TILE_ITEMS = 64
+
+# Asking whether a basket holds an item costs, after most questions are ruled out, about as much as one pair.
+PROBE_COST = 1
 
 
 class Baskets:
@@ -30,128 +33,133 @@ class Baskets:
         self._keys, self._least = list(keys), least
         self._lines = materialize(lines.select(*keys, "item").distinct())
         sizes = self._lines.groupBy(*keys).agg(F.count("*").alias("size"))
-        (self.total, large_baskets), self._support = concurrently(
+        self.total, large, self._support = concurrently(
             lines.sparkSession,
-            sizes.selectExpr("count(*)", f"count_if(size > {SMALL_BASKET})").first,
+            sizes.count,
+            lambda: materialize(sizes.where(f"size > {SMALL_BASKET}")),
             lambda: materialize(self._lines.groupBy("item").count().where(f"count >= {least}")),
         )
-        small, self._large = self._lines, None
-        if large_baskets:
-            large = materialize(sizes.where(f"size > {SMALL_BASKET}"))
-            sized = materialize(
-                lookup(self._lines, (large, keys), (self._support, ["item"])).where("count IS NOT NULL")
-            )
-            small, self._large = sized.where("size IS NULL"), sized.where("size IS NOT NULL")
-        as_rows = small.groupBy(*keys).agg(F.expr("sort_array(collect_list(item)) AS items"))
-        self._small = materialize(as_rows.where("size(items) > 1"))
+        sized = lookup(self._lines, (large, keys), (self._support, ["item"])).where("count IS NOT NULL")
+        self._large = None
+        if not large.isEmpty():
+            sized = materialize(sized)
+            self._large = sized.where("size IS NOT NULL")
+        rarest_first = F.expr("sort_array(collect_list(struct(count, item))).item AS items")
+        self._small = materialize(sized.where("size IS NULL").groupBy(*keys).agg(rarest_first).where("size(items) > 1"))
 
     def frequent_pairs(self) -> DataFrame:
         """Items ``a`` below ``b``, with the baskets that hold both (``baskets``) and each (``with_a``, ``with_b``)."""
-        counts = self._pairs_in_small().selectExpr("a", "b", "1L AS baskets")
-        if self._large is not None:
-            counts = self._add_large(counts)
+        met = _pairs_within(self._small)
+        counts = met.withColumn("baskets", F.lit(1)) if self._large is None else self._with_large(met)
         pairs = counts.groupBy("a", "b").agg(F.sum("baskets").alias("baskets")).where(f"baskets >= {self._least}")
-        supports = [(self._support.toDF(side, f"with_{side}"), [side]) for side in "ab"]
-        return lookup(pairs, *supports, profile=self._lines.selectExpr("item AS a", "item AS b"))
+        return self._with_both(pairs, self._support.toDF("item", "with"))
 
     def frequent_sets(self) -> DataFrame:
         """Every frequent set of three or more, as sorted ``items`` with the number of ``baskets`` that hold it.
 
-        Sets grow by one item per step. A row stands for the baskets that hold ``items`` and could go on with
-        the same ``rest``, so equal baskets merge, and an item is dropped once it no longer makes a frequent set.
+        Sets grow by one item per step, from their rarest to their commonest, and only frequent ones grow on. For
+        small baskets a row holds a set and the ``rest`` that could follow, so equal baskets merge. A large basket
+        has one row per set, and is asked for the frequent partners of the set's last item.
         """
-        level, found = _extend(self._seeds()), []
-        while True:
-            level = _extend(_frequent_rest(level, self._least))
-            found.append(level)
-            if level.where("size(rest) > 0").isEmpty():
-                break
-        return stack(found).groupBy(F.sort_array("items").alias("items")).agg(F.sum("baskets").alias("baskets"))
-
-    def _pairs_in_small(self) -> DataFrame:
-        firsts = self._small.selectExpr("*", "posexplode(items) AS (place, a)")
-        return firsts.selectExpr(*self._keys, "a", "explode(slice(items, place + 2, size(items))) AS b")
-
-    def _add_large(self, in_small: DataFrame) -> DataFrame:
-        """Add the large baskets to partial counts, without pairing up the items of a giant one.
-
-        An item may skip up to ``least - 1`` of its baskets and will still meet every frequent partner in the
-        others. It skips those that dwarf the rest, and afterwards asks them only for the partners it has met.
+        rarest_first = "if(with_a <= with_b, array(a, b), array(b, a)) AS items"
+        frequent = materialize(self.frequent_pairs().selectExpr(rarest_first, "baskets"))
+        partners = frequent.selectExpr("items[0] AS last", "items[1] AS item")
+        small = _extend_small(_extend_small(self._small.selectExpr("array() AS items", "items AS rest", "1L AS baskets")))
+        levels = [_merge_equal(small)]
+        if self._large is not None:
+            levels.append(self._extend_large(self._large.selectExpr(*self._keys, "array(item) AS items"), partners))
+        found = [frequent.limit(0)]
+        while not frequent.isEmpty():
+            marks = frequent.selectExpr("items", "true AS frequent"), ["items"]
+            small, *large = (lookup(level, marks).where("frequent").drop("frequent") for level in levels)
+            levels = [_merge_equal(_extend_small(small)), *(self._extend_large(level, partners) for level in large)]
+            counts = stack(level.select("items", "baskets") for level in levels).groupBy("items").sum("baskets")
+            frequent = materialize(counts.toDF("items", "baskets").where(f"baskets >= {self._least}"))
+            found.append(frequent)
+        return stack(found).withColumn("items", F.sort_array("items"))
+
+    def _with_both(self, pairs: DataFrame, per_item: DataFrame) -> DataFrame:
+        """Add the columns of ``per_item`` for either item of a pair, ending in ``_a`` and ``_b``."""
+        sides = [(per_item.toDF(side, *(f"{name}_{side}" for name in per_item.columns[1:])), [side]) for side in "ab"]
+        return lookup(pairs, *sides, profile=self._lines.selectExpr("item AS a", "item AS b"))
+
+    def _with_large(self, in_small: DataFrame) -> DataFrame:
+        """Partial counts over all baskets, which add up to the true count of every frequent pair.
+
+        Each item may skip up to ``least - 1`` of its largest baskets. A frequent pair still meets, because neither
+        item can have skipped the smallest basket that they share. Skipped baskets are then asked only about the
+        pairs that met, and of those only about the ones that could still become frequent.
         """
-        keys, spare = self._keys, self._least - 1
-        skipped = materialize(self._baskets_to_skip())
-        readers = lookup(self._large, (skipped, ["item"])).where(
-            f"skipped IS NULL OR NOT array_contains(skipped, struct({', '.join(keys)}))"
-        )
-        in_large = tiled_join(
-            self._large.selectExpr(*keys, "item AS b"),
-            readers.selectExpr(*keys, "item AS a", "coalesce(array_size(skipped), 0) AS unread"),
-            keys,
-        )
-        met = materialize(
-            in_large.where("a < b")
-            .selectExpr("a", "b", "1L AS baskets", "unread")
-            .union(in_small.withColumn("unread", F.lit(spare)))
-            .groupBy("a", "b")
-            .agg(F.sum("baskets").alias("baskets"), F.min("unread").alias("unread"))
-            .where(f"baskets + unread >= {self._least}")
-            .drop("unread")
+        keys, skips = self._keys, materialize(self._baskets_to_skip())
+        read = lookup(self._large, (skips, ["item"])).where(f"NOT array_contains(skipped, struct({', '.join(keys)}))")
+        met = _pairs_by_tile(read, keys).union(in_small).groupBy("a", "b").agg(F.count("*").alias("met"))
+        # A basket that only one item skipped counts if the other read it, but not where the two have met already.
+        at_most = "baskets + least(size(only_a), read_b - met) + least(size(only_b), read_a - met)"
+        hopeful = materialize(
+            self._with_both(met, skips)
+            .selectExpr(
+                "*",
+                "met + size(array_intersect(skipped_a, skipped_b)) AS baskets",
+                "array_except(skipped_a, skipped_b) AS only_a",
+                "array_except(skipped_b, skipped_a) AS only_b",
+            )
+            .where(f"{at_most} >= {self._least}")
+            .select("a", "b", "baskets", "only_a", "only_b")
         )
-        asked = lookup(met, (skipped.withColumnRenamed("item", "a"), ["a"])).selectExpr("a", "b", "inline(skipped)")
-        held = self._large.selectExpr(*keys, "item AS b", "1L AS baskets")
-        return met.union(lookup(asked, (held, [*keys, "b"])).where("baskets IS NOT NULL").select(*met.columns))
+        asked = stack(hopeful.selectExpr("a", "b", f"{one} AS item", f"inline(only_{other})") for one, other in ("ab", "ba"))
+        return hopeful.select("a", "b", "baskets").union(self._held(asked).select("a", "b", "baskets"))
 
     def _baskets_to_skip(self) -> DataFrame:
+        """Per item: the baskets that are cheaper to ask than to pair up (``skipped``), and how many others it has."""
         by_size = Window.partitionBy("item").orderBy(F.desc("size"), *self._keys)
         largest = self._large.withColumn("place", F.row_number().over(by_size)).where(f"place < {self._least}")
-        lines_to_read = self._large.groupBy("item").agg(F.expr("sum(size) + max(count) AS lines"))
-        return (
+        lines_to_read = self._large.groupBy("item").agg(F.expr("sum(size) + max(count) - count(*) AS lines"))
+        skipped = (
             largest.join(lines_to_read, "item")
             .selectExpr("*", "lines - sum(size) OVER (PARTITION BY item) AS other_lines")
-            .where(f"size > {PROBE_COST} * other_lines")
+            .where(f"size >= {PROBE_COST} * other_lines")
             .groupBy("item")
-            .agg(F.collect_list(F.struct(*self._keys)).alias("skipped"))
+            .agg(F.collect_list(F.struct(*self._keys)).alias("largest"))
         )
+        every_item = self._support.join(skipped, "item", "left")
+        return every_item.selectExpr("item", "coalesce(largest, array()) AS skipped", "count - size(skipped) AS read")
 
-    def _seeds(self) -> DataFrame:
-        """Each item with its frequent partners in a basket. Sets start at their rarest item to keep these few."""
-        keys = self._keys
-        rarest_first = "if(with_a <= with_b, struct(a AS start, b AS item), struct(b AS start, a AS item))"
-        pairs = materialize(self.frequent_pairs().selectExpr("a", "b", f"inline(array({rarest_first}))"))
-        together = lookup(self._pairs_in_small(), (pairs, ["a", "b"])).where("start IS NOT NULL").drop("a", "b")
-        if self._large is not None:
-            starts = self._large.selectExpr(*keys, "item AS start")
-            asked = tiled_join(starts, pairs.select("start", "item"), ["start"])
-            held = self._large.select(*keys, "item", "size")
-            together = together.unionByName(lookup(asked, (held, [*keys, "item"])).where("size > 0").drop("size"))
-        return (
-            together.groupBy(*keys, "start")
-            .agg(F.expr("sort_array(collect_list(item)) AS rest"))
-            .where("size(rest) > 1")
-            .selectExpr("array(start) AS items", "1L AS baskets", "rest")
-        )
+    def _held(self, asked: DataFrame) -> DataFrame:
+        """The rows whose large basket holds their ``item``, each counting for one of ``baskets``."""
+        lines = self._large.selectExpr(*self._keys, "item", "1L AS baskets")
+        return lookup(asked, (lines, [*self._keys, "item"])).where("baskets IS NOT NULL")
 
+    def _extend_large(self, level: DataFrame, partners: DataFrame) -> DataFrame:
+        sets = level.selectExpr(*self._keys, "items", "element_at(items, -1) AS last")
+        held = self._held(tiled_join(sets, partners, ["last"]))
+        return materialize(held.selectExpr(*self._keys, "array_append(items, item) AS items", "baskets"))
 
-def _frequent_rest(level: DataFrame, least: int) -> DataFrame:
-    """Keep in ``rest`` only what makes a frequent set with ``items``."""
-    level = level.where("size(rest) > 0")
-    extensions = (
-        level.selectExpr("items", "baskets", "explode(rest) AS item")
-        .groupBy("items", "item")
-        .agg(F.sum("baskets").alias("baskets"))
-        .where(f"baskets >= {least}")
-        .groupBy("items")
-        .agg(F.collect_list("item").alias("frequent"))
-    )
-    pruned = lookup(level, (extensions, ["items"]))
-    return pruned.selectExpr("items", "baskets", "sort_array(array_intersect(rest, frequent)) AS rest")
+
+def _pairs_within(rows: DataFrame) -> DataFrame:
+    """Every two of a row's ``items``, once."""
+    firsts = rows.selectExpr("items", "posexplode(items) AS (place, one)")
+    return _in_order(firsts.selectExpr("one", "explode(slice(items, place + 2, size(items))) AS other"))
+
+
+def _pairs_by_tile(lines: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Every two items of each basket, once: within each of its tiles, and between a tile and those after it."""
+    tile = F.expr(f"pmod(xxhash64(item), ceil(size / {TILE_ITEMS})) AS tile")
+    tiles = materialize(lines.groupBy(*keys, tile).agg(F.collect_list("item").alias("items")))
+    two = tiled_join(tiles, tiles.toDF(*keys, "later", "others"), keys).where("tile < later")
+    between = two.selectExpr("explode(items) AS one", "others").selectExpr("one", "explode(others) AS other")
+    return _pairs_within(tiles).union(_in_order(between))
 
 
-def _extend(level: DataFrame) -> DataFrame:
+def _in_order(pairs: DataFrame) -> DataFrame:
+    return pairs.selectExpr("least(one, other) AS a", "greatest(one, other) AS b")
+
+
+def _extend_small(level: DataFrame) -> DataFrame:
     """Add each item of ``rest`` to ``items`` in turn, leaving those after it as the new rest."""
-    return materialize(
-        level.selectExpr("*", "posexplode(rest) AS (place, item)")
-        .selectExpr("array_append(items, item) AS items", "slice(rest, place + 2, size(rest)) AS rest", "baskets")
-        .groupBy("items", "rest")
-        .agg(F.sum("baskets").alias("baskets"))
+    return level.selectExpr("*", "posexplode(rest) AS (place, item)").selectExpr(
+        "concat(items, array(item)) AS items", "slice(rest, place + 2, size(rest)) AS rest", "baskets"
     )
+
+
+def _merge_equal(level: DataFrame) -> DataFrame:
+    return materialize(level.groupBy("items", "rest").agg(F.sum("baskets").alias("baskets")))
