@@ -12,14 +12,15 @@ from tests.support import DATED_FACTS, assert_same_rows, connect, rows_of, run_s
 from tillhouse import model
 from tillhouse.clock import HOLDOUT_QUARTER, HOLDOUT_WEEKS
 from tillhouse.plans.customers.profiles import rfm_scores
-from tillhouse.plans.models import clusters, customer_outlook
+from tillhouse.plans.models import clusters, customer_outlook, recommendations
 from tillhouse.plans.models.customer_outlook import churn_propensity, customer_value_forecast
 from tillhouse.plans.models.demand import demand_forecast
-from tillhouse.plans.models.recommendations import CONTEXT, product_recommendations, taken_up_together
+from tillhouse.plans.models.recommendations import POPULARITY_WEIGHT, product_recommendations
 from tillhouse.plans.models.uplift import campaign_report, estimate_uplift
 from tillhouse.plans.products.stock import assess_stock, stock_report
 from tillhouse.session import map_concurrently
 from tillhouse.sources.literals import literal_rows
+from tillhouse.sources.scratch import materialize
 from tillhouse.sources.warehouse import Warehouse
 
 PURCHASES = f"{DATED_FACTS} JOIN dim_cliente USING (cliente_sk)"
@@ -128,10 +129,26 @@ def test_recommendations_beat_the_best_sellers(spark, small, target):
     assert reported(spark, target, "recomendacoes") == pytest.approx(figures)
 
 
-def test_no_context_is_lost_where_a_long_history_is_cut(spark):
-    owned = spark.range(2500).selectExpr("id div 2100 AS cod_cliente", "id AS cod_produto", "0 AS first", "1 AS times")
-    expected = [(a, b) for a in range(2500) for b in range(a + 1, min(a + CONTEXT + 1, 2100 if a < 2100 else 2500))]
-    assert rows_of(taken_up_together(owned)) == expected
+def test_recommendations_are_the_best_of_all_products_whatever_their_codes(spark, tiny, tmp_path):
+    owned = materialize(recommendations.customer_products(Warehouse(spark, tiny), HOLDOUT_QUARTER).where("times > 0"))
+    counted = owned.groupBy("cod_produto").count().toDF("cod_produto", "buyers")
+    taste, buyers = dict(rows_of(recommendations.taste_groups(owned, counted))), dict(rows_of(counted))
+    group_buyers, purchases = Counter(), defaultdict(Counter)
+    for customer, product, times in rows_of(owned, "cod_cliente", "cod_produto", "times"):
+        group_buyers[taste[product]] += 1
+        purchases[customer][product] = times
+    expected = []
+    for customer, bought in purchases.items():
+        liked = Counter(taste[product] for product in bought.elements())
+        pull = {group: liked[group] / bought.total() / total for group, total in group_buyers.items()}
+        scores = [n * (pull[taste[p]] + POPULARITY_WEIGHT / group_buyers.total()) for p, n in buyers.items() if not bought[p]]
+        expected += [(customer, place, score) for place, score in enumerate(sorted(scores, reverse=True)[:10], 1)]
+
+    for name in (model.FACT, model.CUSTOMER.name):
+        shutil.copy(f"{tiny}/{name}.parquet", tmp_path)
+    reversed_codes = "SELECT * REPLACE (-cod_produto AS cod_produto) FROM dim_produto"
+    connect(tiny).execute(f"COPY ({reversed_codes}) TO '{tmp_path}/dim_produto.parquet'")
+    assert_same_rows(rows_of(product_recommendations(spark, str(tmp_path)).drop("cod_produto")), expected)
 
 
 def test_a_customer_who_owns_nearly_everything_gets_what_is_left(spark, tmp_path, target):

@@ -1,8 +1,9 @@
 """Products to offer each customer next.
 
-Two products are related when customers tend to take them up at about the same point in their lives. A
-candidate scores for every related product that the customer buys, plus a little for its overall popularity.
-The ten best under that score are found exactly, without scoring every product for every customer.
+Products fall into taste groups, which are found by passing labels back and forth between customers and what they
+buy. A candidate scores its share of its group times the group's share of the customer's purchases, plus its share of
+the whole shop. Every purchase counts, no two products are ever paired, and the ten best under that score are found
+exactly, without scoring every product for every customer.
 """
 
 from __future__ import annotations
@@ -15,8 +16,7 @@ from pyspark.sql import functions as F
 from tillhouse.clock import HOLDOUT_QUARTER
 from tillhouse.model import CUSTOMER, PRODUCT
 from tillhouse.operators.joins import TILE_ROWS, lookup
-from tillhouse.operators.ordering import Numbered, number_rows
-from tillhouse.operators.rows import stack
+from tillhouse.operators.ordering import number_rows
 from tillhouse.plans import star
 from tillhouse.plans.models.customer_outlook import HORIZON_DAYS
 from tillhouse.plans.models.evaluation import report_quality
@@ -27,13 +27,10 @@ from tillhouse.sources.warehouse import Warehouse
 RECOMMENDATIONS = "recomendacoes"
 PAIR = [CUSTOMER.key, PRODUCT.key]
 
-CONTEXT = 8
-"""Products are taken up together if they are at most this many places apart in a customer's first purchases."""
+LABEL_PASSES = 4
 
-LEAST_AFFINITY = 0.02
-"""A partner with a smaller share of a product's context is taken for chance."""
-
-POPULARITY_WEIGHT = 0.001
+POPULARITY_WEIGHT = 3
+"""How much a product's share of the shop counts against its share of a customer's only taste group."""
 
 
 def customer_products(warehouse: Warehouse, cutoff: date) -> DataFrame:
@@ -47,72 +44,60 @@ def customer_products(warehouse: Warehouse, cutoff: date) -> DataFrame:
     return known.agg(F.expr("min(dt_venda) AS first"), F.expr(f"count_if(dt_venda < DATE '{cutoff}') AS times"))
 
 
-def taken_up_together(owned: DataFrame) -> DataFrame:
-    """Each product of a customer with each ``other`` of the next ``CONTEXT`` that the customer took up.
+def _elect(votes: DataFrame, voter: str, labels: DataFrame, member: str) -> DataFrame:
+    """Give each ``member`` the ``taste`` with the most weight among its voters' ``labels``."""
+    cast = lookup(votes, (labels, [voter])).groupBy(member, "taste").agg(F.sum(f"weight_of_{voter}").alias("weight"))
+    return materialize(cast.groupBy(member).agg(F.expr("max_by(taste, struct(weight, xxhash64(taste))) AS taste")))
 
-    Histories are cut into stretches that overlap by ``CONTEXT`` rows, so the longest is shared by many tasks.
-    """
-    ordered = number_rows(owned.drop("times"), [CUSTOMER.key, "first", PRODUCT.key], "place").rows
-    own, overlapped = f"place div {TILE_ROWS}", f"(place - {CONTEXT}) div {TILE_ROWS}"
-    in_order = Window.partitionBy("stretch", CUSTOMER.key).orderBy("place")
-    return (
-        ordered.withColumn("stretch", F.expr(f"explode(sequence({overlapped}, {own}))"))
-        .withColumn("others", F.array(*(F.lead(PRODUCT.key, step + 1).over(in_order) for step in range(CONTEXT))))
-        .where(f"stretch = {own}")
-        .selectExpr(PRODUCT.key, "explode(others) AS other")
-        .where("other IS NOT NULL")
-    )
 
+def taste_groups(owned: DataFrame, buyers: DataFrame) -> DataFrame:
+    """Each product's ``taste``, by label propagation that starts from one label per customer.
 
-def related_products(owned: DataFrame) -> DataFrame:
-    """Each product with ``related``: its partners and their shares of its context, which add up to at most 1."""
-    pairs = taken_up_together(owned).selectExpr("least(cod_produto, other) AS a", "greatest(cod_produto, other) AS b")
-    counts = materialize(pairs.groupBy("a", "b").count())
-    links = counts.selectExpr("stack(2, a, b, b, a) AS (cod_produto, other)", "count")
-    contexts = links.groupBy(PRODUCT.key).agg(F.sum("count").alias("context"))
-    return materialize(
-        lookup(links.where("count > 1"), (contexts, [PRODUCT.key]))
-        .where(f"count / context >= {LEAST_AFFINITY}")
-        .groupBy(PRODUCT.key)
-        .agg(F.expr("collect_list(struct(other, count / context AS affinity)) AS related"))
+    A vote weighs less the more products its customer has, or the more buyers its product, so that the walk-in
+    customer and the best sellers do not draw everything into one group. Weights are whole numbers, so that their
+    sums do not depend on the order of the rows.
+    """
+    ranges = materialize(owned.groupBy(CUSTOMER.key).agg(F.count("*").alias("products")))
+    votes = materialize(
+        lookup(owned, (ranges, [CUSTOMER.key]), (buyers, [PRODUCT.key])).selectExpr(
+            *PAIR,
+            f"bigint(1e6 * times / sqrt(products)) AS weight_of_{CUSTOMER.key}",
+            f"bigint(1e6 * times / sqrt(buyers)) AS weight_of_{PRODUCT.key}",
+        )
     )
+    products = _elect(votes, CUSTOMER.key, ranges.selectExpr(CUSTOMER.key, f"{CUSTOMER.key} AS taste"), PRODUCT.key)
+    for _ in range(LABEL_PASSES - 1):
+        customers = _elect(votes, PRODUCT.key, products, CUSTOMER.key)
+        products = _elect(votes, CUSTOMER.key, customers, PRODUCT.key)
+    return products
 
 
-def popularity(owned: DataFrame) -> Numbered:
-    """Products with their number of ``buyers`` and their ``place`` by it; ties go to the lower code."""
-    buyers = owned.groupBy(PRODUCT.key).agg(F.count("*").alias("buyers"))
-    return number_rows(buyers, [F.desc("buyers"), PRODUCT.key], "place")
-
-
-def best_sellers(owned: DataFrame, popular: Numbered, count: int) -> DataFrame:
-    """Each customer's ``count`` most popular products among those they do not own.
+def group_leaders(owned: DataFrame, products: DataFrame, count: int) -> DataFrame:
+    """For each customer and ``taste`` that they buy, at least its ``count`` unowned products with most ``buyers``.
 
-    A customer who owns ``n`` products finds them in the first ``n + count`` places.
+    A customer who owns ``n`` products of a group finds them in its first ``n + count`` places. ``affinity`` is the
+    product's share of the group's buyers times the group's share of the customer's purchases.
     """
-    reach = owned.groupBy(CUSTOMER.key).agg(F.expr(f"least(count(*) + {count}, {popular.size}) AS reach"))
+    ranked = number_rows(products, ["taste", F.desc("buyers"), PRODUCT.key], "place").rows
+    groups = materialize(
+        ranked.groupBy("taste").agg(*map(F.expr, ("min(place) AS top", "max(place) AS end", "sum(buyers) AS total")))
+    )
+    bought = materialize(owned.groupBy(CUSTOMER.key).agg(F.sum("times").alias("bought")))
+    liked = (
+        lookup(owned, (ranked.select(PRODUCT.key, "taste"), [PRODUCT.key]))
+        .groupBy(CUSTOMER.key, "taste")
+        .agg(F.count("*").alias("held"), F.sum("times").alias("times"))
+    )
     # The walk-in customer owns most of the catalogue, so the places are dealt out to tasks in stretches.
     places = (
-        reach.selectExpr("*", f"explode(sequence(1, reach, {TILE_ROWS})) AS start")
+        lookup(materialize(liked), (groups, ["taste"]), (bought, [CUSTOMER.key]))
+        .selectExpr(CUSTOMER.key, "times / bought / total AS pull", "top", f"least(top + held + {count - 1}, end) AS end")
+        .selectExpr("*", f"explode(sequence(top, end, {TILE_ROWS})) AS start")
         .repartition(shuffle_width(owned.sparkSession), CUSTOMER.key, "start")
-        .selectExpr(CUSTOMER.key, f"explode(sequence(start, least(start + {TILE_ROWS - 1}, reach))) AS place")
+        .selectExpr(CUSTOMER.key, "pull", f"explode(sequence(start, least(start + {TILE_ROWS - 1}, end))) AS place")
     )
-    return best(lookup(places, (popular.rows, ["place"])).join(owned, PAIR, "left_anti"), "buyers", count)
-
-
-def candidates(owned: DataFrame, related: DataFrame, fallback: DataFrame) -> DataFrame:
-    """Every product that could be among a customer's best, with its ``affinity``.
-
-    Products without affinity rank by popularity alone, so beyond the related ones only the customer's
-    :func:`best_sellers` can win.
-    """
-    partners = lookup(owned, (related, [PRODUCT.key])).selectExpr(CUSTOMER.key, "times", "inline(related)")
-    signals = [
-        partners.selectExpr(CUSTOMER.key, "other AS cod_produto", "affinity * sqrt(times) AS affinity", "false AS has"),
-        fallback.selectExpr(*PAIR, "0D AS affinity", "false AS has"),
-        owned.selectExpr(*PAIR, "0D AS affinity", "true AS has"),
-    ]
-    summed = stack(signals).groupBy(*PAIR).agg(F.sum("affinity").alias("affinity"), F.bool_or("has").alias("has"))
-    return summed.where("NOT has").drop("has")
+    unowned = lookup(places, (ranked, ["place"])).join(owned, PAIR, "left_anti")
+    return unowned.selectExpr(*PAIR, "buyers", "pull * buyers AS affinity")
 
 
 def best(offers: DataFrame, score: str, count: int) -> DataFrame:
@@ -132,19 +117,25 @@ def product_recommendations(
     output = Warehouse.for_output(spark, target)
     pairs = materialize(customer_products(Warehouse(spark, source), cutoff))
     owned = pairs.where("times > 0")
-    popular = popularity(owned)
-    related, baseline = concurrently(
-        spark, lambda: related_products(owned), lambda: materialize(best_sellers(owned, popular, count))
+    buyers = materialize(owned.groupBy(PRODUCT.key).agg(F.count("*").alias("buyers")))
+    tastes, baseline, total = concurrently(
+        spark,
+        lambda: taste_groups(owned, buyers),
+        lambda: materialize(best(group_leaders(owned, buyers.selectExpr("*", "0 AS taste"), count), "buyers", count)),
+        owned.count,
     )
-    buyers = popular.rows.drop("place")
-    offers = lookup(candidates(owned, related, baseline), (buyers, [PRODUCT.key]), profile=baseline)
-    score = f"affinity + {POPULARITY_WEIGHT} * log1p(buyers)"
+    # Within a group the score rises with the buyers, and so it does among all products without affinity. Only the
+    # leaders of the customer's groups and of the whole shop can therefore win.
+    liked = group_leaders(owned, buyers.join(tastes, PRODUCT.key), count)
+    popular = baseline.selectExpr(*PAIR, "pontuacao AS buyers", "0D AS affinity")
+    offers = liked.union(popular).groupBy(*PAIR, "buyers").agg(F.max("affinity").alias("affinity"))
+    score = f"affinity + {POPULARITY_WEIGHT} * buyers / {max(total, 1)}"
     recommended = output.table(RECOMMENDATIONS).replace(best(offers, score, count))
 
     taken_up = (
         pairs.where(f"times = 0 AND first < DATE '{cutoff + timedelta(days=HORIZON_DAYS)}'")
         .join(owned.select(CUSTOMER.key).distinct(), CUSTOMER.key, "left_semi")
-        .join(popular.rows, PRODUCT.key, "left_semi")
+        .join(buyers, PRODUCT.key, "left_semi")
     )
     reached = [taken_up, *(taken_up.join(offered, PAIR) for offered in (recommended, baseline))]
     judged, hits, baseline_hits = concurrently(spark, *(rows.select(CUSTOMER.key).distinct().count for rows in reached))
