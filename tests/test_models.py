@@ -16,7 +16,7 @@ from tillhouse.plans.models import clusters, customer_outlook, recommendations
 from tillhouse.plans.models.customer_outlook import churn_propensity, customer_value_forecast
 from tillhouse.plans.models.demand import demand_forecast
 from tillhouse.plans.models.recommendations import POPULARITY_WEIGHT, product_recommendations
-from tillhouse.plans.models.uplift import campaign_report, estimate_uplift
+from tillhouse.plans.models.uplift import campaign_report, campaign_uplift, estimate_uplift
 from tillhouse.plans.products.stock import assess_stock, stock_report
 from tillhouse.session import map_concurrently
 from tillhouse.sources.literals import literal_rows
@@ -218,6 +218,7 @@ def test_models_cope_without_history(spark, tmp_path, days):
         clusters.customer_clusters: 1,
         product_recommendations: 0,
         campaign_report: 0,
+        campaign_uplift: 0,
         stock_report: 0,
     }
     counts = map_concurrently(spark, lambda job: job(spark, source).dropna().count(), per_sale)
@@ -243,6 +244,24 @@ def test_uplift_is_the_difference_from_the_customers_left_out(spark):
     assert rows_of(result, *figures) == [(segment, 0.5, 80, 1.5, 8) for segment in ("Inativo", "Todos")]
 
 
+def test_a_promotion_is_found_in_the_sales_and_its_planted_effect_recovered(spark, tmp_path):
+    # Half of the customers buy every Monday. On the third the price is a fifth lower, and 30 more of them buy.
+    buyers = {20240101: 50, 20240108: 50, 20240115: 80, 20240122: 50}
+    facts = [
+        {"data_sk": day, "cliente_sk": code, "produto_sk": 1, "qtde": 1, "valor_unitario": price, "vl_total": price}
+        for day, count in buyers.items()
+        for price in ["10.00" if count == 50 else "8.00"]
+        for code in range(count)
+    ]
+    customers = [{"cliente_sk": code, "cod_cliente": code} for code in range(100)]
+    result = campaign_uplift(spark, write_tables(tmp_path, fato_vendas=facts, dim_cliente=customers), margin=0.5)
+    assert rows_of(result, "campanha", "segmento", "compras_extras_por_cliente", "receita_extra", "custo", "roi") == [
+        ("promocao_2024-01-15", "Inativo", 0.6, 240, 60, 1),
+        ("promocao_2024-01-15", "Ocasional", 0, 0, 100, -1),
+        ("promocao_2024-01-15", "Todos", 0.3, 240, 160, -0.25),
+    ]
+
+
 def test_stock_is_judged_by_cover_and_lead_time(spark):
     today = date(2024, 6, 1)
     counts = [

@@ -123,6 +123,7 @@ JOBS = (
     recommendations.product_recommendations,
     clusters.customer_clusters,
     uplift.campaign_report,
+    uplift.campaign_uplift,
     loads.stream_fact_load,
     loads.stream_scd2_product,
     totals.stream_daily_revenue,

@@ -1,13 +1,17 @@
-"""What a campaign caused, measured against customers who were left out of it at random."""
+"""What a campaign caused, measured against like customers who were not under it."""
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.labels import first_match
-from tillhouse.model import CAMPAIGN_AUDIENCE, CUSTOMER
+from tillhouse.model import CAMPAIGN_AUDIENCE, CUSTOMER, PRODUCT
+from tillhouse.operators.joins import join_summed, lookup
 from tillhouse.plans import star
+from tillhouse.sources.scratch import materialize
 from tillhouse.sources.warehouse import Warehouse
 
 ALL_SEGMENTS = "Todos"
@@ -15,6 +19,11 @@ LOOKBACK_DAYS = 180
 FREQUENT_FROM = 4
 MARGIN = 0.3
 
+# A line is discounted below this share of its product's usual price, and a week is a promotion if its share of
+# such lines is this many times that of all weeks.
+DISCOUNTED_BELOW = 0.95
+PROMOTION_FACTOR = 1.5
+
 # What is measured per customer during a campaign.
 OUTCOMES = {"compras": "visits", "compradores": "int(visits > 0)"}
 
@@ -96,3 +105,62 @@ def campaign_report(spark: SparkSession, source: str, margin: float = MARGIN) ->
     """Estimate the extra purchases, return and acquisition cost of the campaigns in ``publico_campanhas``."""
     warehouse = Warehouse(spark, source)
     return estimate_uplift(warehouse.read(CAMPAIGN_AUDIENCE), star.customer_spending(warehouse, "dt_venda"), margin)
+
+
+def weekly_discounts(warehouse: Warehouse) -> DataFrame:
+    """Per customer and week (from Monday ``dt_inicio``): ``lines`` bought, those ``discounted`` and the ``discount``.
+
+    A product version's usual price is the one most often paid for it.
+    """
+    purchases = star.purchases(warehouse)
+    prices = purchases.groupBy(PRODUCT.sk, "valor_unitario").count()
+    usual = prices.groupBy(PRODUCT.sk).agg(F.expr("max(struct(count, valor_unitario)).valor_unitario AS usual"))
+    lines = lookup(purchases, (materialize(usual), [PRODUCT.sk])).selectExpr(
+        CUSTOMER.sk,
+        "trunc(dt_venda, 'week') AS dt_inicio",
+        "1 AS lines",
+        f"if(valor_unitario < usual * {DISCOUNTED_BELOW}, 1, 0) AS discounted",
+        "discounted * qtde * (usual - valor_unitario) AS discount",
+    )
+    measures = ["lines", "discounted", "discount"]
+    known = join_summed(lines, star.attributes(warehouse, CUSTOMER, CUSTOMER.key), measures)
+    return known.groupBy(CUSTOMER.key, "dt_inicio").agg(*(F.sum(name).alias(name) for name in measures))
+
+
+def promotion_weeks(discounts: DataFrame) -> dict[date, date]:
+    """The Monday of each promotion, with that of the last ordinary week before it. The calendar bounds the weeks."""
+    weeks = sorted(discounts.groupBy("dt_inicio").sum("lines", "discounted").collect())
+    usual_share = sum(week[2] for week in weeks) / max(sum(week[1] for week in weeks), 1)
+    promotions, ordinary = {}, None
+    for monday, lines, discounted in weeks:
+        if discounted <= PROMOTION_FACTOR * usual_share * lines:
+            ordinary = monday
+        elif ordinary:
+            promotions[monday] = ordinary
+    return promotions
+
+
+def campaign_uplift(spark: SparkSession, source: str, margin: float = MARGIN) -> DataFrame:
+    """Find the shop-wide price promotions in the sales, and estimate their extra purchases, return and acquisition cost.
+
+    Nobody is left out of such a promotion, so customers in its week are compared with customers of like earlier
+    activity in the last ordinary week. Its cost is the discount given beyond that of the ordinary week. Whatever
+    else set the two weeks apart, such as a holiday, is counted as its effect; ``campaign_report`` has no such doubt,
+    but needs an audience with a random control group.
+    """
+    warehouse = Warehouse(spark, source)
+    discounts = materialize(weekly_discounts(warehouse))
+    arms = ", ".join(
+        f"('promocao_{promotion}', DATE '{monday}', {monday == promotion})"
+        for promotion, ordinary in promotion_weeks(discounts).items()
+        for monday in (promotion, ordinary)
+    )
+    audience = (
+        warehouse.read(CUSTOMER.name)
+        .select(CUSTOMER.key)
+        .distinct()
+        .selectExpr("*", f"inline(array({arms})::array<struct<campanha string, dt_inicio date, tratado boolean>>)")
+        .join(discounts, [CUSTOMER.key, "dt_inicio"], "left")
+        .selectExpr("*", "date_add(dt_inicio, 7) AS dt_fim", "coalesce(if(tratado, discount, -discount), 0) AS custo")
+    )
+    return estimate_uplift(audience, star.customer_spending(warehouse, "dt_venda"), margin)
