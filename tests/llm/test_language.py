@@ -59,7 +59,8 @@ def test_whole_texts_decide_and_odd_ones_have_a_verdict(spark, model):
 
 
 def test_filtering_leaves_rows_unchanged(spark, model):
-    docs = documents(spark, [(1, prose(5, 20, ALPHABETS["soft"])), (2, prose(5, 20, ALPHABETS["vai"])), (3, "1"), (4, None)])
+    texts = [prose(5, 20, ALPHABETS["soft"]), prose(5, 20, ALPHABETS["vai"]), "1", None]
+    docs = documents(spark, enumerate(texts, 1))
     assert sorted(keep_languages(docs, model).collect()) == sorted(docs.where("doc_id <= 2").collect())
     assert [row.doc_id for row in keep_languages(docs, model, ["vai"]).collect()] == [2]
 

@@ -13,7 +13,7 @@ BSD = """/* Copyright (c) 2020 Example Ltd. All rights reserved.
  *    notice, this list of conditions and the following disclaimer.
 """
 ADVERTISING = " * 3. All advertising materials mentioning features or use of this software must display a notice.\n"
-ENDORSEMENT = " * 4. The name of Example Inc. may not be used to endorse or promote products derived from this software."
+ENDORSEMENT = " * 4. Example Inc. may not be used to endorse or promote products derived from this software."
 MIT = """Permission is hereby granted, free of charge, to any person obtaining a copy
 of this software and associated documentation files (the "Software"), to deal in the Software.
 """
@@ -39,7 +39,7 @@ NOTICES = [
     ("// SPDX-License-Identifier: MIT OR Apache-2.0\nint x;", ["Apache-2.0", "MIT"], "permissive"),
     ("Name: tool\nLicence: GPLv3+\nSize: 3", ["GPL-3.0-or-later"], "copyleft"),
     ('Licensed under the Apache License, Version 2.0 (the "License"); see it.', ["Apache-2.0"], "permissive"),
-    ("This Source Code Form is subject to the terms of the Mozilla Public\nLicense, v. 2.0.", ["MPL-2.0"], "weak-copyleft"),
+    ("This is subject to the terms of the Mozilla Public\nLicense, v. 2.0.", ["MPL-2.0"], "weak-copyleft"),
     ("Licensed under a Creative Commons Attribution-ShareAlike 4.0 License.", ["CC-BY-SA-4.0"], "copyleft"),
     ("See https://creativecommons.org/licenses/by-nd/3.0/ too.", ["CC-BY-ND-3.0"], "no-derivatives"),
     ("Released under the MIT License.\nLicensed under CC BY-NC 4.0.", ["CC-BY-NC-4.0", "MIT"], "non-commercial"),

@@ -56,7 +56,7 @@ def test_odd_vectors_and_ties(spark):
     assert sorted(map(tuple, found.collect())) == [(0, 1, 2, 1), (0, 2, 3, 1), (0, 3, 1, 0), (0, 4, 4, -1)]
 
 
-@pytest.mark.parametrize("rows", [[], [(0, [1, 2])], [(n, [1, n]) for n in range(1, 30)]], ids=["none", "one", "unasked"])
+@pytest.mark.parametrize("rows", [[], [(0, [1, 2])], [(n, [1, n]) for n in range(1, 30)]], ids=len)
 def test_no_answers(spark, rows):
     found = nearest_neighbours(table(spark, rows), F.col("vec_id") == 0, 2, block_rows=4)
     assert found.dtypes == list(COLUMNS.items()) and found.isEmpty()

@@ -51,7 +51,7 @@ def test_a_piece_that_fits_nowhere_is_refused(length):
         best_fit({3: 1, length: 1}, Capacity(8, attention=30), (1, 1, 1))
 
 
-@pytest.mark.parametrize("rows", [[*odd_rows(), *((n, prose(n, n % 40)) for n in range(150))], []], ids=["odd", "empty"])
+@pytest.mark.parametrize("rows", [[*odd_rows(), *((n, prose(n, n % 40)) for n in range(150))], []], ids=len)
 def test_sequences_hold_every_token_once_within_all_limits(spark, byte_bpe, encode, rows):
     pieces = cut_pieces(documents(spark, rows), byte_bpe, queries.END_ID, 128)
     found = Counter()

@@ -14,9 +14,10 @@ QUESTION, PASSAGE = prose("question", 40), prose("passage", 60)
 
 
 def store(spark, folder, rows):
-    labelled = [(number, text, "xx" if index % 5 else None, text and len(text) or None) for index, (number, text) in enumerate(rows)]
+    labelled = [(*row, "xx" if index % 5 else None, len(row[1]) if row[1] else None) for index, row in enumerate(rows)]
     documents(spark, labelled, lang="string", n_chars="bigint").write.parquet(f"{folder}/documents.parquet")
-    literal_rows(spark, {"item_id": "bigint", "text": "string"}, [(1, QUESTION)]).write.parquet(f"{folder}/benchmark.parquet")
+    benchmark = literal_rows(spark, {"item_id": "bigint", "text": "string"}, [(1, QUESTION)])
+    benchmark.write.parquet(f"{folder}/benchmark.parquet")
     return spark.read.parquet(f"{folder}/documents.parquet")
 
 

@@ -53,7 +53,8 @@ def test_the_index_loses_no_link(spark, monkeypatch, distance, tile_rows, shard_
         value = chance.getrandbits(64) | 0xFFFFFF * (family % 2)
         for _ in range(4):
             prints.add(value - 2**63)
-            value ^= sum(1 << 8 * byte + chance.randrange(8) for byte in chance.sample(range(8), distance + family % 3 // 2))
+            changed_bytes = chance.sample(range(8), distance + (family % 3 == 2))
+            value ^= sum(1 << 8 * byte + chance.randrange(8) for byte in changed_bytes)
     table = literal_rows(spark, {"fingerprint": "bigint"}, ([value] for value in prints))
     links = simhash.link_fingerprints(table, distance, tile_rows).collect()
     assert components(prints, links) == all_pairs(prints, distance)

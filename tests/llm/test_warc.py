@@ -21,7 +21,9 @@ def write(spark, rows, folder, **options):
     return read_archives(spark, folder)
 
 
-@pytest.mark.parametrize("texts", [[*ODD_TEXTS[1:], "\r\n\r\nWARC/1.1\r\n\r\n", prose(0, 60_000), "z" * 400_000], []], ids=len)
+@pytest.mark.parametrize(
+    "texts", [[*ODD_TEXTS[1:], "\r\n\r\nWARC/1.1\r\n\r\n", prose(0, 60_000), "z" * 400_000], []], ids=len
+)
 def test_payloads_come_back(spark, target, texts):
     records = write(spark, [(n, text, f"https://example.com/{n}") for n, text in enumerate(texts)], target)
     expected = Counter((n, f"https://example.com/{n}", text.encode()) for n, text in enumerate(texts))
@@ -30,7 +32,7 @@ def test_payloads_come_back(spark, target, texts):
 
 @pytest.mark.parametrize(("least", "null_html"), [(0, ("revisit", 5)), (1, ("response", None))])
 def test_equal_payloads_revisit_the_largest_id(spark, target, least, null_html):
-    rows = [(1, "same", "a b\r\n"), (3, "same", "é"), (3, "same", "é"), (None, "same", "c"), (4, None, None), (5, "", "")]
+    rows = [(1, "same", "a b\r\n"), *[(3, "same", "é")] * 2, (None, "same", "c"), (4, None, None), (5, "", "")]
     records = write(spark, rows, target, revisit_from_bytes=least)
     assert bag(records.select("page_id", "url", "payload_bytes", "record_type", "refers_to")) == {
         (1, "a%20b%0D%0A", 4, "revisit", 3): 1,

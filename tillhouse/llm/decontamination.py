@@ -76,7 +76,9 @@ def drop_contaminated(
     return without(docs, overlaps.where("contaminated").select("document"), id_column, text_column)
 
 
-def cut_overlaps(docs: DataFrame, overlaps: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+def cut_overlaps(
+    docs: DataFrame, overlaps: DataFrame, id_column: str = "doc_id", text_column: str = "text"
+) -> DataFrame:
     """``docs`` without the words that :func:`find_overlaps` hit, and without the separators after those words."""
     hit = materialize(overlaps.where("size(hit_words) > 0").select("document", "hit_words").distinct())
     rows = docs.select(
@@ -101,7 +103,9 @@ def _benchmark_windows(benchmark: DataFrame, window: int) -> DataFrame:
     starts = items.selectExpr("*", f"explode(sequence(0, greatest(size(words) - {window}, 0))) AS start")
     windows = starts.selectExpr("item_id", f"slice(words, start + 1, {window}) AS words")
     distinct = windows.groupBy("words").agg(F.expr("sort_array(collect_set(item_id)) AS items"))
-    return distinct.selectExpr("array_join(words, ' ') AS phrase", "size(words) AS length", "xxhash64(words) AS hash", "items")
+    return distinct.selectExpr(
+        "array_join(words, ' ') AS phrase", "size(words) AS length", "xxhash64(words) AS hash", "items"
+    )
 
 
 def _scan(worded: DataFrame, hashes: DataFrame, lengths: list[int], counting: bool) -> DataFrame:

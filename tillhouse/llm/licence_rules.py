@@ -14,9 +14,12 @@ CUES = (
 # An unknown sentence with one of these may be a licence statement, and is reported for review.
 LEGAL_WORDS = r"\blicense[ds]?\b|\bredistribut|\bpermission is\b"
 
-_VERB = r"(?:(?:re)?licensed|released|(?:re)?distributed|available|published|provided|covered|governed|subject|modify it)"
+_VERB = (
+    r"(?:(?:re)?licensed|released|(?:re)?distributed|available|published|provided|covered|governed|subject|modify it)"
+)
 _TERMS = r"(?:(?:the )?terms (?:and conditions )?of )?(?:either (?:of )?)?(?:the |an? )?"
-_GRANT = rf"(?:{_VERB} (?:under|(?:by|to)(?=.* license\b))|^license|license identifier|(?<=\w )(?:or|and)(?: under)?) {_TERMS}"
+_OPENING = rf"{_VERB} (?:under|(?:by|to)(?=.{{0,200}} license\b))|^license|license identifier"
+_GRANT = rf"(?:{_OPENING}|(?<=\w )(?:or|and)(?: under)?) {_TERMS}"
 _VERSION = r"(?: license)?(?: ?(?:version |v ?)?(?P<version>\d(?:\.\d)?))?\b"
 _COMMONS = r"(?:(?:creative commons )?cc by|creative commons (?:attribution|by))"
 _COMMONS_GRANT = rf"(?:{_GRANT}{_COMMONS}|creativecommons org licenses by)"
@@ -45,7 +48,7 @@ SENTENCES = {
     "Bsd2Grant": rf"{_GRANT}(?:bsd 2 clause|(?:2 clause|simplified) bsd)\b(?: license)?",
     "BsdGrant": rf"{_GRANT}bsd\b(?: style)?(?: license)?",
     "UnlicenseGrant": rf"{_GRANT}unlicense\b|this is free and unencumbered software released into the public domain",
-    "CcZeroGrant": rf"{_GRANT}(?:(?:creative commons )?cc ?0|creative commons zero)\b|creativecommons org publicdomain zero",
+    "CcZeroGrant": rf"{_GRANT}(?:creative commons )?(?:cc ?0|zero 1\.0)\b|creativecommons org publicdomain zero",
     "CcByNcNdGrant": rf"{_COMMONS_GRANT}{_NC}{_ND}{_VERSION}",
     "CcByNcSaGrant": rf"{_COMMONS_GRANT}{_NC}{_SA}{_VERSION}",
     "CcByNcGrant": rf"{_COMMONS_GRANT}{_NC}{_VERSION}",
@@ -54,7 +57,7 @@ SENTENCES = {
     "CcByGrant": rf"{_COMMONS_GRANT}{_VERSION}",
     "MitPermission": r"permission is hereby granted free of charge to any person obtaining a copy of this software",
     "MitNotice": r"the above copyright notice and this permission notice (?:\w+ ){0,4}shall be included in all copies",
-    "IscPermission": r"permission to use copy modify and(?: or)? distribute this software for any purpose with or without",
+    "IscPermission": r"permission to use copy modify and(?: or)? distribute this software for any purpose with or",
     "IscNotice": r"the above copyright notice and this permission notice appear in all copies",
     "BsdPermission": r"redistribution and use in source and binary forms with or without modification are permitted",
     "BsdSource": r"redistributions of source code must retain the (?:above )?copyright notice",
@@ -75,7 +78,15 @@ SENTENCES = {
 }
 
 # From the freest to the most restrictive.
-CATEGORIES = ("public-domain", "permissive", "weak-copyleft", "copyleft", "no-derivatives", "non-commercial", "proprietary")
+CATEGORIES = (
+    "public-domain",
+    "permissive",
+    "weak-copyleft",
+    "copyleft",
+    "no-derivatives",
+    "non-commercial",
+    "proprietary",
+)
 
 # Licence (SPDX where the text is precise enough), category and the identifiers that must follow one another, with at
 # most two unknown sentences between any two. {v} stands for an optional version. Rules are tried from the top, and

@@ -13,6 +13,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import from_arrow_type
 
 from tillhouse.llm.documents import per_text, whole_text
 from tillhouse.llm.licence_rules import CATEGORIES, CONTINUATION, CUES, FALLBACK_RULES, LEGAL_WORDS, RULES, SENTENCES
@@ -48,7 +49,7 @@ def with_licences(docs: DataFrame, text_column: str = "text") -> DataFrame:
     ``unknown`` if there are legal sentences but no rule matches, and ``none`` without any, as for a null or empty
     text. ``evidence`` lists the identifiers of the legal sentences in order. Nothing is shuffled.
     """
-    found = per_text(_scan_all, whole_text(text_column), "licences array<string>, category string, evidence array<string>")
+    found = per_text(_scan_all, whole_text(text_column), from_arrow_type(FINDINGS).simpleString())
     return docs.withColumns({field.name: found[field.name] for field in FINDINGS})
 
 

@@ -77,7 +77,7 @@ def nearest_neighbours(
 
 
 def _distinct_points(rows: DataFrame, wanted: int) -> DataFrame:
-    """One ``point`` per distinct vector, with its ``wanted`` lowest ``ids``: no answer can hold another of its copies."""
+    """One ``point`` per distinct vector, with its ``wanted`` lowest ``ids``: no answer can hold its other copies."""
     ranked = rows.selectExpr("*", "dense_rank() OVER (PARTITION BY vector, asked ORDER BY id) AS copy")
     ids = F.expr(f"slice(sort_array(collect_set(id)), 1, {wanted}) AS ids")
     points = ranked.where(f"copy <= {wanted}").groupBy("vector").agg(ids, F.max("asked").alias("asked"))
@@ -153,7 +153,7 @@ def _top(matches: DataFrame, wanted: int) -> DataFrame:
 
 
 def _matrix(vectors: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The vectors in double precision and their norms, scaled exactly, by powers of two, so that no square overflows."""
+    """The vectors as doubles and their norms, scaled exactly, by powers of two, so that no square overflows."""
     matrix = vectors.flatten().to_numpy().astype(np.float64).reshape(len(vectors), -1)
     matrix = np.ldexp(matrix, -np.frexp(np.abs(matrix).max(axis=1, keepdims=True))[1])
     return matrix, np.sqrt((matrix * matrix).sum(axis=1))

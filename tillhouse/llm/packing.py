@@ -54,7 +54,12 @@ class Plan(NamedTuple):
 
 
 def cut_pieces(
-    docs: DataFrame, tokenizer_path: str, end_id: int, longest: int, id_column: str = "doc_id", text_column: str = "text"
+    docs: DataFrame,
+    tokenizer_path: str,
+    end_id: int,
+    longest: int,
+    id_column: str = "doc_id",
+    text_column: str = "text",
 ) -> DataFrame:
     """Encode each text, append ``end_id`` and cut it if it has more than ``longest`` ids.
 
@@ -65,7 +70,9 @@ def cut_pieces(
     encoded = docs.select(F.col(id_column).alias("doc_id"), tokens.alias("tokens"))
     sized = encoded.selectExpr("*", f"length(tokens) div {ID_BYTES} AS size", f"int((size - 1) div {longest}) AS last")
     pieces = sized.selectExpr("*", "explode(sequence(0, last)) AS piece")
-    bounds = pieces.selectExpr("*", f"size - (last - piece) * {longest} AS stop", f"greatest(stop - {longest}, 0) AS start")
+    bounds = pieces.selectExpr(
+        "*", f"size - (last - piece) * {longest} AS stop", f"greatest(stop - {longest}, 0) AS start"
+    )
     cut = f"substring(tokens, int(start * {ID_BYTES} + 1), int((stop - start) * {ID_BYTES})) AS tokens"
     return bounds.selectExpr("doc_id", "piece", "start", "stop - start AS length", cut)
 
@@ -149,4 +156,5 @@ def _demand(length: int) -> np.ndarray:
 
 def _hashable(rows: DataFrame) -> list[str]:
     """The quoted names of the columns that Spark can hash."""
-    return [f"`{name.replace('`', '``')}`" for name, kind in rows.dtypes if "map<" not in kind and "variant" not in kind]
+    names = (name for name, kind in rows.dtypes if "map<" not in kind and "variant" not in kind)
+    return [f"`{name.replace('`', '``')}`" for name in names]

@@ -19,6 +19,7 @@ Texts are shuffled once; steps 2, 3 and 5 read that same shuffle.
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, replace
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -88,7 +89,7 @@ def find_repeats(
     anchors = texts.join(order, "document", "left").mapInArrow(steps.list_anchors, _Steps.ANCHORS)
     sent = texts_with(_shared_stretches(anchors, crowd)).mapInArrow(steps.send_stretches, _Steps.SENT)
     shards = (
-        sent.withColumn("shard", F.expr("coalesce(anchor, if(bytes IS NULL, xxhash64(number, start), xxhash64(bytes)))"))
+        sent.withColumn("shard", F.expr("coalesce(anchor, nvl2(bytes, xxhash64(bytes), xxhash64(number, start)))"))
         .drop("anchor")
         .repartition(width, "shard")
         .groupBy("shard", "bytes", F.expr("if(bytes IS NULL, struct(number, start), NULL) AS receipt"))
@@ -101,7 +102,9 @@ def find_repeats(
     return texts_with(spans).mapInArrow(steps.cut, StructType([texts.schema["row"], *StructType.fromDDL(_Steps.CUT)]))
 
 
-def remove_repeats(docs: DataFrame, length: int = LENGTH, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+def remove_repeats(
+    docs: DataFrame, length: int = LENGTH, id_column: str = "doc_id", text_column: str = "text"
+) -> DataFrame:
     """``docs`` with the spans of :func:`find_repeats` cut out, in whole characters.
 
     A document of which nothing is left is dropped. One without repeats is unchanged, even if null or empty.
@@ -197,13 +200,14 @@ class _Steps:
     def cut(self, batches: Batches) -> Iterator[pa.RecordBatch]:
         for rows in _in_slices(batches):
             all_spans, kept = [], []
-            for text, number, spans in zip(*(rows[name].to_pylist() for name in ("text", "number", "spans")), strict=True):
+            values = rows.select(["text", "number", "spans"]).to_pydict().values()
+            for text, number, spans in zip(*values, strict=True):
                 is_copy = number is None and len(text or b"") >= self.length
                 spans = [(0, len(text))] if is_copy else [(span["start"], span["stop"]) for span in spans or ()]
                 spans = _widen(text, spans) if self.whole_characters else spans
                 edges = [0, *(edge for span in spans for edge in span), None]
                 all_spans.append(spans)
-                kept.append(text and b"".join(text[start:stop] for start, stop in zip(edges[::2], edges[1::2], strict=True)))
+                kept.append(text and b"".join(text[start:stop] for start, stop in batched(edges, 2)))
             columns = {
                 "row": rows["row"],
                 "n_bytes": pc.binary_length(rows["text"]).cast(pa.int64()),

@@ -77,7 +77,8 @@ def near_duplicate_groups(
     """
     prints = materialize(
         docs.select(
-            identity(id_column, text_column).alias("document"), fingerprint(text_column, shingle_words).alias("fingerprint")
+            identity(id_column, text_column).alias("document"),
+            fingerprint(text_column, shingle_words).alias("fingerprint"),
         )
     )
     least = F.expr("min(struct(document.id IS NULL AS nameless, document)) AS least")
@@ -148,7 +149,9 @@ def _link_shards(max_distance: int, batches: Iterable[pa.RecordBatch]) -> Iterat
             yield pa.record_batch({"one": prints[rows][one], "other": prints[rows][other]})
 
 
-def _count_filter(prints: np.ndarray, masks: np.ndarray, groups: np.ndarray, least: int) -> tuple[np.ndarray, np.ndarray]:
+def _count_filter(
+    prints: np.ndarray, masks: np.ndarray, groups: np.ndarray, least: int
+) -> tuple[np.ndarray, np.ndarray]:
     """The pairs of rows in one group that share ``least`` bytes, counting the masked ones and those after them."""
     sharing = []
     for position in range(POSITIONS):

@@ -50,7 +50,8 @@ class Merges:
 
     def __init__(self, model: SentencePieceProcessor):
         self.unknown = model.vocab_size()
-        ordinary = (n for n in range(self.unknown) if not (model.is_control(n) or model.is_unknown(n) or model.is_byte(n)))
+        special = (model.is_control, model.is_unknown, model.is_byte)
+        ordinary = (number for number in range(self.unknown) if not any(kind(number) for kind in special))
         pieces = {model.id_to_piece(number): number for number in ordinary}
         singles = {ord(piece): number for piece, number in pieces.items() if len(piece) == 1}
         self._characters = pd.Index(list(singles), dtype=np.int32)

@@ -52,7 +52,8 @@ def write_token_files(
         "orc.bloom.filter.columns": "doc_id",
         "orc.bloom.filter.fpp": 0.01,
     }
-    encoded.selectExpr(*FILE_ORDER, "bigint(size(token_ids)) AS n_tokens", "token_ids").write.options(**layout).orc(path)
+    rows = encoded.selectExpr(*FILE_ORDER, "bigint(size(token_ids)) AS n_tokens", "token_ids")
+    rows.write.options(**layout).orc(path)
 
 
 def read_token_files(spark: SparkSession, path: str) -> DataFrame:

@@ -118,7 +118,7 @@ def _archives(
     date: str, dictionary: bytes, level: int, limit: int, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     compressor = zstandard.ZstdCompressor(level, zstandard.ZstdCompressionDict(dictionary), write_checksum=True)
-    opening = _skippable_frame(DICTIONARY_MAGIC, zstandard.ZstdCompressor(level, write_checksum=True).compress(dictionary))
+    opening = _skippable_frame(DICTIONARY_MAGIC, zstandard.ZstdCompressor(write_checksum=True).compress(dictionary))
     archive = bytearray(opening)
     for batch in batches:
         columns = (batch["page"].to_pylist(), batch["payload"], batch["original"].to_pylist())
