@@ -141,10 +141,10 @@ class AwkwardTables:
         }
 
     def event(self) -> dict:
-        moment = datetime(2024, 3, 9, 22) + timedelta(hours=self.random.randrange(8))
+        moment = datetime(2024, 3, 9, 22) + timedelta(minutes=15 * self.random.randrange(32))
         kind = self.pick([None, "view", "view", "click", "click", "purchase", "View"])
         return {
-            "event_id": 1,
+            "event_id": self.random.randrange(6),
             "ts": self.mostly(moment, [None]),
             "user_id": self.mostly(self.key(30), [None]),
             "event_type": kind,
@@ -159,4 +159,6 @@ class AwkwardTables:
             dump_vendas=self.delivered("linha_id", [self.dump_line(number) for number in range(900)]),
             etl_log=[self.run(number) for number in range(200)],
             events=[self.event() for _ in range(600)],
+            quarentena_vendas=self.delivered("cod_venda", [self.sale() | {"motivo": "QTDE_NULA"} for _ in range(300)]),
+            custo_produto=[{"produto_sk": sk, "custo_unitario": self.pick(PRICES)} for sk in range(1, 70) if sk % 9],
         )

@@ -4,6 +4,7 @@ import os
 
 import pytest
 
+from tests.support import plain_rows, write_tables
 from tillhouse.session import build_session
 
 
@@ -43,3 +44,9 @@ def small(data_dir):
 @pytest.fixture
 def target(tmp_path):
     return str(tmp_path / "warehouse")
+
+
+@pytest.fixture
+def run_on(spark, tmp_path):
+    """Run a job on the given tables, and return its rows with dates, times and money as text."""
+    return lambda job, **tables: plain_rows(job(spark, write_tables(tmp_path / "source", **tables)))

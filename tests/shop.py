@@ -42,3 +42,19 @@ def first_extracts(folder: Path) -> str:
             sale(4, (1, 2, 1), "2024-06-01", 1, "50.00"),
         ],
     )
+
+
+def fact(day, total, keys=(1, 1, 1), quantity=1, price=None, **others):
+    """A stored sale; ``keys`` are the surrogate keys of its customer, product and seller."""
+    measures = {"qtde": quantity, "valor_unitario": total if price is None else price, "vl_total": total}
+    return {"data_sk": day, **dict(zip(("cliente_sk", "produto_sk", "vendedor_sk"), keys)), **measures, **others}
+
+
+def numbered(facts):
+    """Facts with ids and sale codes from 1, where they have none."""
+    return [{"fato_id": number, "cod_venda_origem": number, **row} for number, row in enumerate(facts, 1)]
+
+
+def version(dimension, sk, code, start="2020-01-01", end=None, **others):
+    validity = {"dt_inicio": start, "dt_fim": end, "ativo": end is None, "hash_attr": b"\1"}
+    return {dimension.sk: sk, dimension.key: code, **validity, **others}

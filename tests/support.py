@@ -21,7 +21,11 @@ from tillhouse import model
 from tillhouse.sources.tables import Table
 from tillhouse.sources.warehouse import DECLARED_TABLES
 
-EXPECTED_SQL = {path.stem: path.read_text("utf-8") for path in sorted(Path(tillhouse.__file__).parent.rglob("*.sql"))}
+EXPECTED_SQL = {
+    path.stem: path.read_text("utf-8")
+    for area in ("plans", "streaming")
+    for path in sorted(Path(tillhouse.__file__).with_name(area).rglob("*.sql"))
+}
 INPUT_TABLES = [name for name in DECLARED_TABLES if name not in (model.CALENDAR, model.REJECTS)]
 
 # Nothing is small enough to broadcast and no partitions are merged: the paths that large tables take.
@@ -89,6 +93,11 @@ def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
     return in_order(map(tuple, (frame.selectExpr(*columns) if columns else frame).collect()))
 
 
+def plain_rows(frame: DataFrame) -> list[tuple]:
+    """:func:`rows_of` with dates, times and money as text."""
+    return [tuple(str(each) if isinstance(each, date | Decimal) else each for each in row) for row in rows_of(frame)]
+
+
 def in_order(rows: Iterable[tuple]) -> list[tuple]:
     """Rows sorted with nulls first. Floats do not decide, so that rounding cannot change the order."""
     return sorted(

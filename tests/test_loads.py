@@ -145,7 +145,7 @@ def test_staged_sales_are_appended_skipped_or_rejected(spark, tiny, target):
 def test_rejected_sales_load_once_their_members_have_arrived(spark, tiny, loaded, target):
     facts.load_sales_fact(spark, tiny, target)
     map_concurrently(spark, lambda merge: merge(spark, tiny, target), [scd2_customer, scd2_product, scd2_seller])
-    assert not facts.retry_rejected_sales(spark, target, target).isEmpty()
+    assert not facts.retry_rejected_sales(spark, target, target).where("situacao = 'CARREGADA'").isEmpty()
     late, in_time = (Warehouse(spark, location).read(FACT) for location in (target, loaded))
     assert rows_of(late, "cod_venda_origem", "vl_total") == rows_of(in_time, "cod_venda_origem", "vl_total")
 

@@ -141,7 +141,8 @@ def test_recommendations_are_the_best_of_all_products_whatever_their_codes(spark
     for customer, bought in purchases.items():
         liked = Counter(taste[product] for product in bought.elements())
         pull = {group: liked[group] / bought.total() / total for group, total in group_buyers.items()}
-        scores = [n * (pull[taste[p]] + POPULARITY_WEIGHT / group_buyers.total()) for p, n in buyers.items() if not bought[p]]
+        shop = POPULARITY_WEIGHT / group_buyers.total()
+        scores = [count * (pull[taste[product]] + shop) for product, count in buyers.items() if not bought[product]]
         expected += [(customer, place, score) for place, score in enumerate(sorted(scores, reverse=True)[:10], 1)]
 
     for name in (model.FACT, model.CUSTOMER.name):

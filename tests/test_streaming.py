@@ -16,7 +16,7 @@ from tillhouse.plans.operations.storage import compact_table
 from tillhouse.session import map_concurrently
 from tillhouse.sources.tables import Table
 from tillhouse.sources.warehouse import DECLARED_TABLES, Warehouse
-from tillhouse.streaming import loads, monitoring, totals
+from tillhouse.streaming import loads, monitoring, sessions, totals
 
 STREAMS = {
     loads.stream_fact_load: loads.FACT_LOAD,
@@ -25,6 +25,7 @@ STREAMS = {
     totals.stream_customer_totals: totals.CUSTOMER_TOTALS,
     monitoring.stream_dump_validation: monitoring.DUMP_VALIDATION,
     monitoring.stream_run_health: monitoring.RUN_HEALTH,
+    sessions.stream_customer_sessions: sessions.CUSTOMER_SESSIONS,
 }
 
 
@@ -51,6 +52,7 @@ def deliver(inbox, table, rows, files):
         (totals.stream_customer_totals, totals.CURRENT_TOTALS),
         (monitoring.stream_dump_validation, monitoring.BAD_LINES),
         (monitoring.stream_run_health, monitoring.RUN_WINDOWS),
+        (sessions.stream_customer_sessions, sessions.SESSIONS),
     ],
 )
 def test_a_stream_that_dies_in_its_second_batch_resumes_exactly(spark, source, target, monkeypatch, job, table):
@@ -75,6 +77,7 @@ def test_a_stream_that_dies_in_its_second_batch_resumes_exactly(spark, source, t
     "job, stream", [
         (totals.stream_daily_revenue, totals.REVENUE),
         (monitoring.stream_run_health, monitoring.RUN_HEALTH),
+        (sessions.stream_customer_sessions, sessions.CUSTOMER_SESSIONS),
     ]
 )
 def test_order_of_arrival_does_not_matter(spark, source, tmp_path, target, job, stream):

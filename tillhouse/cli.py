@@ -29,6 +29,7 @@ COMMON_OPTIONS = {
     "warehouse": "the folder of the dimensions and the fact, if the source holds only extracts",
     "since": "the first day of the sales to read (default: all sales, dated or not)",
     "until": "the last day of the sales to read",
+    "by_code": "take all versions of a customer or seller together",
     "inbox": "a folder in which Parquet files arrive (default: replay the table in the source)",
     "strict": "fail on a sale without a measure or dated outside the calendar",
     "resume": "skip the steps that an earlier attempt finished",

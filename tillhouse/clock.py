@@ -15,6 +15,8 @@ Clock = Callable[[], datetime]
 RUN_TIME = datetime(2024, 7, 1, 2, 0)
 """When loads run and the run log is looked at."""
 
+RUN_DAY = RUN_TIME.date()
+
 EXTRACT_TIMES = (datetime(2024, 6, 10, 2, 0), datetime(2024, 6, 20, 2, 0), RUN_TIME)
 """When the month's incremental extracts run."""
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from calendar import monthrange
 from datetime import date, datetime
 
 from pyspark.sql import Column
@@ -25,6 +26,12 @@ def timestamp_literal(moment: datetime) -> Column:
     return F.expr(f"TIMESTAMP_NTZ '{moment.isoformat(sep=' ')}'")
 
 
+def months_before(day: date, months: int) -> date:
+    """The same day so many months earlier, or the last day of that month if it is shorter."""
+    year, month = divmod(day.year * 12 + day.month - 1 - months, 12)
+    return date(year, month + 1, min(day.day, monthrange(year, month + 1)[1]))
+
+
 def date_key(day: str) -> Column:
     """A date as the integer yyyyMMdd."""
     return F.expr(f"year({day}) * 10000 + month({day}) * 100 + day({day})")

@@ -48,9 +48,22 @@ def token(value: Column, secret: Column) -> Column:
     return F.when(value != "", F.sha2(F.concat(secret, F.lit(":"), value), 256))
 
 
+def composed(text: str) -> Column:
+    """A text in Unicode's composed form (NFC). Spark has no function for it, so it runs in Python, batch by batch."""
+    return F.pandas_udf(lambda texts: texts.str.normalize("NFC"), "string")(F.expr(text))
+
+
+def folded(text: str) -> Column:
+    """A text in Unicode lower case. Spark's own ``lower`` follows the locale of the JVM."""
+    return F.pandas_udf(lambda texts: texts.map(str.lower, na_action="ignore"), "string")(F.expr(text))
+
+
+def spelling(text: str) -> Column:
+    """A text composed, without spaces around it and with single ones within."""
+    return F.regexp_replace(F.trim(composed(text)), " +", " ")
+
+
 def word_set(text: str) -> Column:
-    """The distinct runs of letters and digits in a text, composed (NFC), in lower case and sorted."""
-    # Spark has no Unicode normalisation, so this one step runs in Python, a batch at a time.
-    composed = F.pandas_udf(lambda texts: texts.str.normalize("NFC"), "string")
-    words = F.regexp_extract_all(F.lower(composed(F.expr(text))), F.lit(r"[\p{L}\p{Nd}]+"), 0)
+    """The distinct runs of letters and digits in a text, composed, in lower case and sorted."""
+    words = F.regexp_extract_all(F.lower(composed(text)), F.lit(r"[\p{L}\p{Nd}]+"), 0)
     return F.sort_array(F.array_distinct(words))

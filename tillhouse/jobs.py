@@ -1,6 +1,6 @@
 """Every job that can be run on a folder of tables, as the command line offers them."""
 
-from tillhouse.plans.customers import funnel, identity, profiles, retention
+from tillhouse.plans.customers import erasure, funnel, identity, profiles, retention
 from tillhouse.plans.loading import (
     calendar,
     catch_up,
@@ -12,15 +12,16 @@ from tillhouse.plans.loading import (
     incremental,
     marketplace,
     partitioning,
+    returns_fact,
     staging,
     summary,
 )
 from tillhouse.plans.models import clusters, customer_outlook, demand, recommendations, uplift
 from tillhouse.plans.operations import run_log, service_levels, storage
-from tillhouse.plans.products import abc_curve, baskets, duplicates, prices, returns, stock
-from tillhouse.plans.quality import extracts, fact_rows, full_audit, history, links, tables, values
-from tillhouse.plans.sales import ad_hoc, dashboards, enrichment, estimates, exports, reports, segments, wide
-from tillhouse.streaming import loads, monitoring, totals
+from tillhouse.plans.products import abc_curve, baskets, duplicates, margins, prices, replenishment, returns, stock
+from tillhouse.plans.quality import extracts, fact_rows, full_audit, history, links, repairs, tables, values
+from tillhouse.plans.sales import ad_hoc, dashboards, enrichment, estimates, exports, migration, reports, segments, wide
+from tillhouse.streaming import loads, monitoring, sessions, totals
 
 JOBS = (
     daily.warehouse_daily_load,
@@ -44,6 +45,7 @@ JOBS = (
     facts.lookup_surrogate_keys,
     facts.assign_surrogate_keys,
     corrections.sales_corrections_upsert,
+    returns_fact.load_returns_fact,
     incremental.incremental_extract,
     summary.monthly_summary_refresh,
     partitioning.fact_partition_by_month,
@@ -72,6 +74,9 @@ JOBS = (
     fact_rows.fact_violations,
     extracts.enforce_constraints,
     extracts.sales_reconciliation,
+    repairs.repair_sales_fact,
+    repairs.repair_dimension_history,
+    repairs.harmonize_domains,
     ad_hoc.scan_table,
     ad_hoc.scan_query,
     ad_hoc.preview_sales,
@@ -79,6 +84,7 @@ JOBS = (
     segments.seller_tier,
     segments.customer_tier,
     segments.quantile_cuts,
+    migration.tier_migration,
     enrichment.enrich_sales,
     enrichment.new_or_returning,
     enrichment.label_counts,
@@ -108,9 +114,13 @@ JOBS = (
     funnel.conversion_funnel,
     identity.customer_identity_resolution,
     identity.mask_customer_data,
+    erasure.erase_inactive_customers,
     prices.list_price_at_sale,
     prices.price_change_impact,
     prices.price_elasticity,
+    prices.price_scenario,
+    margins.product_margin,
+    replenishment.replenishment_backtest,
     returns.product_returns,
     abc_curve.product_abc_curve,
     baskets.basket_pairs,
@@ -130,4 +140,5 @@ JOBS = (
     totals.stream_customer_totals,
     monitoring.stream_dump_validation,
     monitoring.stream_run_health,
+    sessions.stream_customer_sessions,
 )

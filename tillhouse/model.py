@@ -161,6 +161,12 @@ MONTHLY_SUMMARY = "resumo_mes_produto"
 REJECTS = "vendas_rejeitadas"
 REJECT_COLUMNS: Columns = {**SALES_EXTRACT.columns, "dt_execucao": "date", "motivo": "string"}
 
+QUARANTINE = "quarentena_vendas"
+QUARANTINE_COLUMNS: Columns = {**SALES_EXTRACT.columns, "motivo": "string"}
+
+PRODUCT_COSTS = "custo_produto"
+PRODUCT_COST_COLUMNS: Columns = {"produto_sk": "bigint", "cod_fornecedor": "bigint", "custo_unitario": MONEY}
+
 RUN_LOG = "etl_log"
 RUN_LOG_COLUMNS: Columns = {
     "log_id": "bigint",

@@ -64,8 +64,8 @@ class Baskets:
         rarest_first = "if(with_a <= with_b, array(a, b), array(b, a)) AS items"
         frequent = materialize(self.frequent_pairs().selectExpr(rarest_first, "baskets"))
         partners = frequent.selectExpr("items[0] AS last", "items[1] AS item")
-        small = _extend_small(_extend_small(self._small.selectExpr("array() AS items", "items AS rest", "1L AS baskets")))
-        levels = [_merge_equal(small)]
+        whole = self._small.selectExpr("array() AS items", "items AS rest", "1L AS baskets")
+        levels = [_merge_equal(_extend_small(_extend_small(whole)))]
         if self._large is not None:
             levels.append(self._extend_large(self._large.selectExpr(*self._keys, "array(item) AS items"), partners))
         found = [frequent.limit(0)]
@@ -106,7 +106,9 @@ class Baskets:
             .where(f"{at_most} >= {self._least}")
             .select("a", "b", "baskets", "only_a", "only_b")
         )
-        asked = stack(hopeful.selectExpr("a", "b", f"{one} AS item", f"inline(only_{other})") for one, other in ("ab", "ba"))
+        asked = stack(
+            hopeful.selectExpr("a", "b", f"{one} AS item", f"inline(only_{other})") for one, other in ("ab", "ba")
+        )
         return hopeful.select("a", "b", "baskets").union(self._held(asked).select("a", "b", "baskets"))
 
     def _baskets_to_skip(self) -> DataFrame:

@@ -16,14 +16,14 @@ from tillhouse.clock import RUN_CLOCK, Clock
 from tillhouse.functions.dates import date_key, in_calendar
 from tillhouse.functions.labels import first_match
 from tillhouse.functions.numbers import line_total
-from tillhouse.model import FACT, FACT_COLUMNS, REJECTS, SALE_DIMENSIONS, SALE_FIELDS
+from tillhouse.model import FACT, FACT_COLUMNS, QUARANTINE, REJECTS, SALE_DIMENSIONS, SALE_FIELDS, SALES_EXTRACT
 from tillhouse.operators.joins import lookup, near_batch, not_stored
 from tillhouse.operators.ordering import number_rows
 from tillhouse.operators.rows import latest_per_key
 from tillhouse.operators.versions import current_for_batch
 from tillhouse.plans.loading.staging import latest_sales
 from tillhouse.session import concurrently, map_concurrently
-from tillhouse.sources.scratch import scratch_scope
+from tillhouse.sources.scratch import materialize, scratch_scope
 from tillhouse.sources.tables import Table
 from tillhouse.sources.warehouse import Warehouse
 
@@ -157,19 +157,30 @@ def load_sales_fact(
 
 
 def retry_rejected_sales(
-    spark: SparkSession, source: str, target: str | None = None, clock: Clock = RUN_CLOCK
+    spark: SparkSession, source: str, target: str | None = None, clock: Clock = RUN_CLOCK, warehouse: str | None = None
 ) -> DataFrame:
-    """Load the rejected sales whose customer, product or seller has arrived since, and return the new facts.
+    """Load the quarantined sales whose customer, product or seller has arrived since, and say what became of each.
 
-    A daily load only sees what is sent again, so without this a sale that came before its customer stays out.
+    A daily load only sees what is sent again, so without this a sale that came before its customer stays out. The
+    quarantine is the source's ``quarentena_vendas``, or else the ``vendas_rejeitadas`` that loads wrote there. It is
+    rewritten last, with the sales that are still rejected and their present reasons.
     """
-    warehouse = Warehouse.for_load(spark, source, target, [*STAR_TABLES, REJECTS])
-    fact = warehouse.table(FACT)
+    output = Warehouse.for_load(spark, warehouse or source, target, STAR_TABLES)
+    origin, fact = Warehouse(spark, source), output.table(FACT)
+    quarantine = QUARANTINE if origin.table(QUARANTINE).exists() else REJECTS
+    waiting = latest_per_key(origin.read(quarantine).select(*SALES_EXTRACT.columns), ["cod_venda"])
+    checked = materialize(check_sales(output, waiting).withColumn("dt_execucao", F.lit(clock().date())))
     before = fact.version()
-    rejected = latest_per_key(warehouse.read(REJECTS).drop("motivo", "dt_execucao"), ["cod_venda"])
-    loadable = check_sales(warehouse, rejected).where("motivo IS NULL")
-    append_sales(warehouse, loadable.withColumn("dt_execucao", F.lit(clock().date())))
-    return fact.read_added(before)
+    append_sales(output, checked.where("motivo IS NULL"))
+    rejected = output.table(quarantine).replace(checked.where("motivo IS NOT NULL"))
+    loaded = fact.read_added(before).drop("qtde", "valor_unitario").withColumnRenamed("cod_venda_origem", "cod_venda")
+    outcome = first_match({"REJEITADA": F.isnotnull("motivo"), "CARREGADA": F.isnotnull("fato_id")}, "JA_CARREGADA")
+    return (
+        waiting.select("cod_venda")
+        .join(rejected.select("cod_venda", "motivo"), "cod_venda", "left")
+        .join(loaded, "cod_venda", "left")
+        .select("cod_venda", outcome.alias("situacao"), "motivo", *loaded.drop("cod_venda").columns)
+    )
 
 
 def sales_fact_rejects(

@@ -91,7 +91,8 @@ def group_leaders(owned: DataFrame, products: DataFrame, count: int) -> DataFram
     # The walk-in customer owns most of the catalogue, so the places are dealt out to tasks in stretches.
     places = (
         lookup(materialize(liked), (groups, ["taste"]), (bought, [CUSTOMER.key]))
-        .selectExpr(CUSTOMER.key, "times / bought / total AS pull", "top", f"least(top + held + {count - 1}, end) AS end")
+        .withColumn("end", F.expr(f"least(top + held + {count - 1}, end)"))
+        .selectExpr(CUSTOMER.key, "times / bought / total AS pull", "top", "end")
         .selectExpr("*", f"explode(sequence(top, end, {TILE_ROWS})) AS start")
         .repartition(shuffle_width(owned.sparkSession), CUSTOMER.key, "start")
         .selectExpr(CUSTOMER.key, "pull", f"explode(sequence(start, least(start + {TILE_ROWS - 1}, end))) AS place")

@@ -141,7 +141,7 @@ def promotion_weeks(discounts: DataFrame) -> dict[date, date]:
 
 
 def campaign_uplift(spark: SparkSession, source: str, margin: float = MARGIN) -> DataFrame:
-    """Find the shop-wide price promotions in the sales, and estimate their extra purchases, return and acquisition cost.
+    """Find the shop-wide price promotions, and estimate their extra purchases, return and acquisition cost.
 
     Nobody is left out of such a promotion, so customers in its week are compared with customers of like earlier
     activity in the last ordinary week. Its cost is the discount given beyond that of the ordinary week. Whatever

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -83,9 +85,7 @@ def price_change_impact(spark: SparkSession, source: str, days: int = 28) -> Dat
     return lookup(changes, (around, moment)).fillna(0, list(sums))
 
 
-def price_elasticity(spark: SparkSession, source: str, least_prices: int = 3) -> DataFrame:
-    """Estimate each product's elasticity: the slope of log daily units on log price, over the prices paid."""
-    warehouse = Warehouse(spark, source)
+def _demand_curves(warehouse: Warehouse, least_prices: int) -> DataFrame:
     facts = star.dated(warehouse.read(FACT).where("qtde > 0 AND valor_unitario > 0"))
     sold = facts.select(PRODUCT.sk, "valor_unitario", "data_sk", "qtde")
     prices = (
@@ -98,8 +98,44 @@ def price_elasticity(spark: SparkSession, source: str, least_prices: int = 3) ->
         .agg(
             F.expr("count(*) AS precos"),
             F.expr("sum(unidades) AS unidades"),
+            F.expr("sum(unidades * valor_unitario) AS receita"),
             F.expr("regr_slope(ln(unidades / dias), ln(valor_unitario)) AS slope"),
         )
         .where(f"precos >= {least_prices}")
         .selectExpr("* EXCEPT (slope)", f"if(abs(slope) < {FLAT_SLOPE}, 0D, slope) AS elasticidade")
     )
+
+
+def price_elasticity(spark: SparkSession, source: str, least_prices: int = 3) -> DataFrame:
+    """Estimate each product's elasticity: the slope of log daily units on log price, over the prices paid."""
+    return _demand_curves(Warehouse(spark, source), least_prices).drop("receita")
+
+
+def price_scenario(
+    spark: SparkSession,
+    source: str,
+    percents: Sequence[int] = (-10, -5, 5, 10),
+    lowest_elasticity: float = -5.0,
+    highest_elasticity: float = 0.0,
+    least_prices: int = 3,
+) -> DataFrame:
+    """Project each product's units and revenue had all its prices been so many ``percents`` higher or lower.
+
+    Demand follows the product's own elasticity, held within the two limits: a slope from few prices can be wild,
+    and a positive one says that prices rose when demand did, not that raising them sells more.
+    """
+    if min(percents) <= -100:
+        raise ValueError("a price cannot fall by 100% or more")
+    bounded = F.greatest(F.least("elasticidade", F.lit(highest_elasticity)), F.lit(lowest_elasticity))
+    products = _demand_curves(Warehouse(spark, source), least_prices).select(
+        PRODUCT.key,
+        F.explode(F.lit(list(percents))).alias("variacao"),
+        bounded.alias("elasticidade"),
+        F.col("unidades").alias("unidades_base"),
+        F.col("receita").alias("receita_base"),
+    )
+    return products.selectExpr(
+        "*",
+        "unidades_base * pow(1 + variacao / 100, elasticidade) AS unidades_projetadas",
+        "receita_base * pow(1 + variacao / 100, 1 + elasticidade) AS receita_projetada",
+    )

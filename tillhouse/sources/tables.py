@@ -150,6 +150,10 @@ class Table:
         """Add ``rows`` without touching the stored ones."""
         self._add(self.version(), rows, notes)
 
+    def append_missing(self, rows: DataFrame) -> None:
+        """Add those of the distinct ``rows`` that the table lacks, so that a second attempt adds nothing."""
+        self.append(rows.subtract(self.read()) if self.exists() else rows)
+
     def replace_months(self, months: Collection[int], rows: DataFrame, **notes: Any) -> None:
         """Drop the stored rows of ``months`` and add ``rows``, which may be of any month, in one step."""
         version = self.version()

@@ -20,6 +20,8 @@ DECLARED_TABLES = {
     **model.WAREHOUSE_TABLES,
     model.RUN_LOG: model.EXPORTED_RUN_LOG_COLUMNS,
     model.SALES_DUMP: model.SALES_DUMP_COLUMNS,
+    model.QUARANTINE: model.QUARANTINE_COLUMNS,
+    model.PRODUCT_COSTS: model.PRODUCT_COST_COLUMNS,
     model.WEB_EVENTS: model.WEB_EVENT_COLUMNS,
     model.STOCK_LEVELS: model.STOCK_LEVEL_COLUMNS,
     model.CAMPAIGN_AUDIENCE: model.CAMPAIGN_AUDIENCE_COLUMNS,
@@ -78,8 +80,8 @@ class Warehouse:
     def read_facts(self, since: date | None = None, until: date | None = None) -> DataFrame:
         """All facts, or those dated from ``since`` through ``until``, for which no other month's folder is opened."""
         if since is None and until is None:
-            return self.read(FACT)
+            return self.read(model.FACT)
         first, last = since or model.CALENDAR_START, until or model.CALENDAR_END
         ordinals = range(first.year * 12 + first.month - 1, last.year * 12 + last.month)
         months = [ordinal // 12 * 100 + ordinal % 12 + 1 for ordinal in ordinals]
-        return self.table(FACT).read_months(months).where(is_date_key("data_sk", first, last))
+        return self.table(model.FACT).read_months(months).where(is_date_key("data_sk", first, last))
