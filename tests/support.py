@@ -147,8 +147,8 @@ def fail_once(monkeypatch, table: str, after: int = 0) -> None:
     """Make a write to ``table`` die with its files written but not yet published, once ``after`` have succeeded."""
     write, attempts = Table._write, itertools.count()
 
-    def failing_write(self, rows):
-        folders = write(self, rows)
+    def failing_write(self, *arguments):
+        folders = write(self, *arguments)
         if self.path.endswith(f"/{table}") and next(attempts) == after:
             raise OSError("disk full")
         return folders

@@ -204,3 +204,8 @@ def test_of_many_equally_large_baskets_only_a_third_is_paired_up(spark, monkeypa
     found = baskets.Baskets(spark.range(12**3).selectExpr(planes, "id AS item"), ["basket"], least=3)
     assert found.frequent_sets().isEmpty()
     assert formed[0].count() == 12 * 144 * 143 // 2
+
+
+def test_one_old_key_does_not_open_the_history_after_it(spark, frame):
+    batch = frame([(key,) for key in (None, 5, *range(9000, 9100))], id="bigint")
+    assert rows_of(joins.near_batch(spark.range(10_000), batch, "id")) == [(5,), *zip(range(9000, 9100))]

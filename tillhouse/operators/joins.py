@@ -9,10 +9,12 @@ from __future__ import annotations
 import re
 from collections import defaultdict
 from collections.abc import Sequence
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.functions.labels import any_of
 from tillhouse.session import shuffle_width
 from tillhouse.sources.scratch import materialize
 
@@ -30,6 +32,9 @@ HASH_TABLE_BYTES = 8 * 2**20
 # The size of the pieces that a long run of rows with one key is cut into.
 TILE_ROWS = 1000
 
+# The most ranges of keys that are pushed into one scan.
+KEY_RANGES = 8
+
 
 def estimated_bytes(rows: DataFrame) -> int:
     """Spark's estimate of a frame's size, from the sizes of its files. No job is run."""
@@ -131,14 +136,21 @@ def for_batch(stored: DataFrame, batch: DataFrame, key: str) -> DataFrame:
 
 
 def near_batch(stored: DataFrame, batch: DataFrame, key: str) -> DataFrame:
-    """:func:`for_batch` for a key that rises with time, as sale ids do.
+    """:func:`for_batch` for a number or date that rises with time, as sale ids do.
 
-    The batch's range of keys then lets Parquet statistics skip most of the history.
+    A few ranges that cover the batch's keys let Parquet statistics skip most of the history. An old sale that is
+    sent again gets a range of its own, and so does not open all that came after it.
     """
     if fits_broadcast(stored):
         return stored
-    lowest, highest = batch.agg(F.min(key), F.max(key)).first()
-    return for_batch(stored.where(F.col(key).between(lowest, highest)), batch, key)
+    number = f"double(unix_date({key}))" if dict(batch.dtypes)[key] == "date" else f"double({key})"
+    keys = batch.selectExpr(f"{key} AS key", f"{number} AS number").dropna()
+    age = F.floor(F.log2(keys.agg(F.max("number")).scalar() - F.col("number") + 1))
+    spans = sorted(keys.withColumn("age", age).groupBy("age").agg(F.min("key"), F.max("key")).drop("age").collect())
+    by_gap = sorted(range(1, len(spans)), key=lambda index: spans[index][0] - spans[index - 1][1], reverse=True)
+    cuts = sorted({0, *by_gap[: KEY_RANGES - 1], len(spans)})
+    within = (F.col(key).between(spans[first][0], spans[end - 1][1]) for first, end in pairwise(cuts))
+    return for_batch(stored.where(any_of([F.lit(False), *within])), batch, key)
 
 
 def not_stored(batch: DataFrame, stored: DataFrame, key: str, repeats: bool = False) -> DataFrame:

@@ -124,7 +124,9 @@ def append_sales(warehouse: Warehouse, checked: DataFrame, strict: bool = False,
     fact = warehouse.table(FACT)
     with scratch_scope():
         # Accepted sales sort first, so their numbers have no gaps, and both writes share one computation.
-        numbered, size = number_rows(checked, [F.asc_nulls_first("motivo"), "dt_carga", "cod_venda"], "fato_id")
+        # Each delivery is numbered month by month, so the same sort also lays out the fact's files.
+        order = [F.asc_nulls_first("motivo"), "dt_carga", F.trunc("dt_venda", "month"), "cod_venda"]
+        numbered, size = number_rows(checked, order, "fato_id")
         if strict:
             fail_on_invalid(numbered)
         accepted = numbered.where("motivo IS NULL")
@@ -135,7 +137,7 @@ def append_sales(warehouse: Warehouse, checked: DataFrame, strict: bool = False,
             lambda: record_rejects(warehouse, numbered.where("motivo IS NOT NULL")),
         )
         if appended:
-            fact.append(as_facts(accepted, last_id), last_id=last_id + appended, **notes)
+            fact.append(as_facts(accepted, last_id), in_ranges=True, last_id=last_id + appended, **notes)
     return Loaded(appended, size - appended)
 
 

@@ -8,7 +8,8 @@ WITH sales AS (
 ), current_vendedor AS (
     SELECT cod_vendedor, max(vendedor_sk) AS vendedor_sk FROM dim_vendedor WHERE ativo GROUP BY cod_vendedor
 )
-SELECT (SELECT coalesce(max(fato_id), 0) FROM fato_vendas) + row_number() OVER (ORDER BY dt_carga, cod_venda) AS fato_id,
+SELECT (SELECT coalesce(max(fato_id), 0) FROM fato_vendas)
+           + row_number() OVER (ORDER BY dt_carga, date_trunc('month', dt_venda), cod_venda) AS fato_id,
        strftime(dt_venda, '%Y%m%d')::INT AS data_sk, cliente_sk, produto_sk, vendedor_sk, qtde, valor_unitario,
        (qtde * valor_unitario::DECIMAL(28, 2))::DECIMAL(29, 2) AS vl_total, cod_venda AS cod_venda_origem
 FROM sales

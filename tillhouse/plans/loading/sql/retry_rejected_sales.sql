@@ -15,7 +15,8 @@ WITH sales AS (
     FROM sales WHERE cod_venda NOT IN (SELECT cod_venda_origem FROM fato_vendas)
 ), loaded AS (
     SELECT cod_venda,
-           (SELECT coalesce(max(fato_id), 0) FROM fato_vendas) + row_number() OVER (ORDER BY dt_carga, cod_venda) AS fato_id,
+           (SELECT coalesce(max(fato_id), 0) FROM fato_vendas)
+           + row_number() OVER (ORDER BY dt_carga, date_trunc('month', dt_venda), cod_venda) AS fato_id,
            strftime(dt_venda, '%Y%m%d')::INT AS data_sk, cliente_sk, produto_sk, vendedor_sk,
            (qtde * valor_unitario::DECIMAL(28, 2))::DECIMAL(29, 2) AS vl_total
     FROM judged WHERE motivo IS NULL

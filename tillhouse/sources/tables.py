@@ -146,9 +146,9 @@ class Table:
         emptied = Version(version.number, version.columns if self.columns else {}, notes=version.notes)
         return self._scan(self._add(emptied, rows, notes))
 
-    def append(self, rows: DataFrame, **notes: Any) -> None:
-        """Add ``rows`` without touching the stored ones."""
-        self._add(self.version(), rows, notes)
+    def append(self, rows: DataFrame, in_ranges: bool = False, **notes: Any) -> None:
+        """Add ``rows`` without touching the stored ones. ``in_ranges`` says they are sorted by month already."""
+        self._add(self.version(), rows, notes, in_ranges)
 
     def append_missing(self, rows: DataFrame) -> None:
         """Add those of the distinct ``rows`` that the table lacks, so that a second attempt adds nothing."""
@@ -179,13 +179,13 @@ class Table:
         monthly = [path for path, month in version.folders.items() if month is not None]
         return scan(undivided).where(~self.month().isin(version.replaced_months)).union(scan(monthly))
 
-    def _add(self, base: Version, rows: DataFrame, notes: dict[str, Any]) -> Version:
+    def _add(self, base: Version, rows: DataFrame, notes: dict[str, Any], in_ranges: bool = False) -> Version:
         columns = base.columns or dict(rows.dtypes)
         rows = rows.selectExpr(*(f"CAST(`{name}` AS {kind}) AS `{name}`" for name, kind in columns.items()))
-        folders = {**base.folders, **self._write(rows)}
+        folders = {**base.folders, **self._write(rows, in_ranges)}
         return self._publish(dataclasses.replace(base, columns=columns, folders=folders, notes={**base.notes, **notes}))
 
-    def _write(self, rows: DataFrame) -> dict[str, int | None]:
+    def _write(self, rows: DataFrame, in_ranges: bool) -> dict[str, int | None]:
         folder = files.OwnFolder(self.spark, self.path, "rows").path
         if self.month is None:
             rows.write.parquet(folder)
@@ -193,7 +193,9 @@ class Table:
         # Ranges of month and key, the leading column, give a thin month one file and a busy one many tasks.
         # Files then cover separate ranges of the key, so later reads can skip them.
         order = (MONTH_FOLDER, rows.columns[0])
-        by_month = rows.withColumn(MONTH_FOLDER, self.month()).repartitionByRange(*order)
+        by_month = rows.withColumn(MONTH_FOLDER, self.month())
+        if not in_ranges:
+            by_month = by_month.repartitionByRange(*order)
         by_month.sortWithinPartitions(*order).write.partitionBy(MONTH_FOLDER).parquet(folder)
         months = [name for name in files.children(self.spark, folder) if name.startswith(f"{MONTH_FOLDER}=")]
         return {f"{folder}/{name}": int(name.partition("=")[2]) for name in months}
