@@ -16,18 +16,21 @@ from pyspark.sql import functions as F
 RANGES_PER_E_FOLD = 1024
 
 
-def exact_quantiles(rows: DataFrame, value: str, percents: Sequence[int], by: Sequence[str] = ()) -> DataFrame:
+def exact_quantiles(
+    rows: DataFrame, value: str, percents: Sequence[int], by: Sequence[str] = (), times: str = "1"
+) -> DataFrame:
     """One row per group and percent, over the non-null values; a group without values has no rows.
 
     ``quantile`` is interpolated linearly at position ``percent / 100 * (n - 1)`` of the ``n`` sorted values.
     ``floor`` is the value at or just before that position, in its own type. No value lies between the two, so
-    comparing a value with ``floor`` is comparing it with the quantile, free of rounding error.
+    comparing a value with ``floor`` is comparing it with the quantile, free of rounding error. Each row counts as
+    often as ``times`` says.
     """
     counts = (
         rows.where(f"{value} IS NOT NULL")
         .selectExpr(*by, f"{value} AS _value")
         .groupBy(*by, "_value")
-        .agg(F.expr("count(*) AS _rows"))
+        .agg(F.expr(f"sum({times}) AS _rows"))
         .selectExpr("*", f"bigint(signum(double(_value)) * log1p(abs(double(_value))) * {RANGES_PER_E_FOLD}) AS _range")
     )
     group = f"PARTITION BY {', '.join([*by, 'percent'])}"
@@ -68,7 +71,7 @@ def exact_quantiles(rows: DataFrame, value: str, percents: Sequence[int], by: Se
     )
 
 
-def quantile_floors(rows: DataFrame, value: str, percents: Sequence[int]) -> list:
+def quantile_floors(rows: DataFrame, value: str, percents: Sequence[int], times: str = "1") -> list:
     """The ``floor`` of each quantile over all rows, as Python values; None where there are no values."""
-    floors = dict(exact_quantiles(rows, value, percents).select("percent", "floor").collect())
+    floors = dict(exact_quantiles(rows, value, percents, times=times).select("percent", "floor").collect())
     return [floors.get(percent) for percent in percents]
