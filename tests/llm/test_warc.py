@@ -50,7 +50,7 @@ def test_every_archive_starts_with_the_dictionary_and_records_stand_alone(spark,
     assert len(records) == 900 and len({record.archive for record in records}) > 3
     for record in records[::50]:
         data = Path(record.archive.removeprefix("file:")).read_bytes()
-        assert data[:4] == b"\x5d\x2a\x4d\x18"
+        assert record.archive.endswith(".warc.zst") and data[:4] == b"\x5d\x2a\x4d\x18"
         dictionary = zstandard.decompress(data[8 : 8 + int.from_bytes(data[4:8], "little")])
         reader = zstandard.ZstdDecompressor(zstandard.ZstdCompressionDict(dictionary))
         alone = reader.decompress(data[record.offset : record.offset + record.stored_bytes])

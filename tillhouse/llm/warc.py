@@ -5,8 +5,7 @@ a frame of its own, so it can be read from its offset alone, yet markup that pag
 the layout of the IIPC's "Zstandard Compression for WARC Files".
 
 Spark's own writer stores the archives, so they can go to any Hadoop file system and a task that is run twice leaves
-one copy. That writer names files ``part-*.txt`` and ends each with a separator, for which an empty skippable frame
-is used.
+one copy. That writer ends each file with a separator, for which an empty skippable frame is used.
 """
 
 import base64
@@ -27,6 +26,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from tillhouse.llm.documents import SLICE_BYTES, utf8_bytes
 from tillhouse.operators.joins import lookup
+from tillhouse.sources import files
 from tillhouse.sources.scratch import materialize
 
 # Zstandard's skippable frames have these magic numbers and the 15 after the first. The second marks the dictionary.
@@ -72,7 +72,9 @@ def write_archives(
     url_column: str = "url",
     html_column: str = "html",
 ) -> None:
-    """Write a record for every row, dated ``captured``, into archives of about ``archive_bytes`` in a new folder.
+    """Write a record for every row, dated ``captured``, into ``*.warc.zst`` files of about ``archive_bytes``.
+
+    ``path`` must be a new folder.
 
     Of pages with equal payloads of at least ``revisit_from_bytes``, the one with the largest integer id is a
     ``response``. The others are a ``revisit`` of it and carry only HTTP headers. Null HTML is an empty payload. A null
@@ -92,6 +94,9 @@ def write_archives(
     archives = records.mapInArrow(partial(_archives, date, dictionary, level, archive_bytes), "archive binary")
     ending = _skippable_frame(SKIPPABLE_MAGIC, b"").decode("ascii")
     archives.selectExpr("string(archive)").write.option("maxRecordsPerFile", 1).text(path, "none", ending)
+    for name in files.children(pages.sparkSession, path):
+        if name.endswith(".txt"):
+            files.move(pages.sparkSession, f"{path}/{name}", f"{path}/{name.removesuffix('.txt')}.warc.zst")
 
 
 def read_archives(spark: SparkSession, path: str) -> DataFrame:
@@ -101,8 +106,8 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
     ``payload`` is null and whose ``refers_to`` is the response's page. ``archive``, ``offset`` and ``stored_bytes``
     locate the record's frame. A damaged archive fails the job.
     """
-    files = spark.read.format("binaryFile").load(path).select("path", "content")
-    return files.mapInArrow(_read_records, from_arrow_schema(RECORDS))
+    archives = spark.read.format("binaryFile").load(path).select("path", "content")
+    return archives.mapInArrow(_read_records, from_arrow_schema(RECORDS))
 
 
 def _train_dictionary(rows: DataFrame, date: str, size: int, level: int) -> bytes:
