@@ -28,9 +28,9 @@ def exact_quantiles(
     """
     counts = (
         rows.where(f"{value} IS NOT NULL")
-        .selectExpr(*by, f"{value} AS _value")
+        .selectExpr(*by, f"{value} AS _value", f"{times} AS _times")
         .groupBy(*by, "_value")
-        .agg(F.expr(f"sum({times}) AS _rows"))
+        .agg(F.expr("sum(_times) AS _rows"))
         .selectExpr("*", f"bigint(signum(double(_value)) * log1p(abs(double(_value))) * {RANGES_PER_E_FOLD}) AS _range")
     )
     group = f"PARTITION BY {', '.join([*by, 'percent'])}"
