@@ -46,7 +46,7 @@ def model(spark, piece_bpe):
     return train_language_model(documents(spark, rows, lang="string"), piece_bpe, texts_per_language=30)
 
 
-def test_whole_texts_decide_and_odd_ones_have_a_verdict(spark, model):
+def test_whole_texts_decide_and_odd_ones_get_an_answer(spark, model):
     assert model.languages == sorted(ALPHABETS)
     rows = [(0, prose("new", 12, letters).upper(), name) for name, letters in ALPHABETS.items()]
     rows.append((0, prose(1, 3000, ALPHABETS["soft"]) + " " + prose(2, 9000, ALPHABETS["hard"]), "hard"))

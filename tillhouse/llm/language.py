@@ -87,8 +87,8 @@ def with_language(docs: DataFrame, model: LanguageModel, text_column: str = "tex
     Ties go to the label that sorts first. A text that is null or has no letter is ``und`` with the score 0, and so
     is every text if the model knows no language.
     """
-    verdict = per_text(partial(_predict, model), whole_text(text_column), "lang_pred string, score double")
-    return docs.withColumns({"lang_pred": verdict["lang_pred"], "score": verdict["score"]})
+    found = per_text(partial(_predict, model), whole_text(text_column), "lang_pred string, score double")
+    return docs.withColumns({"lang_pred": found["lang_pred"], "score": found["score"]})
 
 
 def keep_languages(

@@ -4,10 +4,10 @@ Patterns are written for normalised sentences: lower case, "license" spelled so,
 but the dot in a version and a plus after one.
 """
 
-# Every known sentence has one of these, so texts without any are not split into sentences at all.
+# Only a sentence with one of these is looked up, so texts without any are not split into sentences at all.
 CUES = (
     r"licen[cs]|rights|copyright|©|permission|redistribut|warrant|public\W+domain|creative\W*commons|gpl|\bcc\W*(by|0)"
-    r"|under\W+(the\W+)?(terms|mit|apache|bsd|mpl|epl|isc|gfdl)|later\W+version|unencumbered|endorse|advertising"
+    r"|under\W+(the\W+)?(terms|mit|apache|bsd|mpl|epl|isc|zlib|gfdl)|later\W+version|unencumbered|endorse|advertising"
     r"|misrepresented|plainly\W+marked|confidential|prohibited|provided\W+(by|as)|in\W+no\W+event|free\W+to\W+copy"
 )
 
