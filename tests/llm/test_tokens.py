@@ -17,7 +17,7 @@ from tillhouse.llm.token_counts import with_token_count
 from tillhouse.llm.token_files import read_token_files, with_starts, write_token_files
 from tillhouse.llm.tokenizing import token_ids, tokenizer_file
 
-FRAGMENTS = [*"  \n\r\t,.'sdé×1▁  \x85日🙂", "the", "ing", "'ll", "<|endoftext|>", "    "]
+FRAGMENTS = [*"  \n\r\t,.'sdé×1▁  \x85日🙂", "the", "ing", "\x01", "Жы", "'ll", "<|endoftext|>", "    "]
 
 
 def hard_rows():

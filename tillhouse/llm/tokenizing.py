@@ -5,19 +5,28 @@ A file is read once, where the job is started, and broadcast; executors need no
 
 import json
 import os
+import re
 from collections.abc import Callable
 from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, SparkSession
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
-from tillhouse.llm.arrays import byte_view, cut_bytes, distinct_parts, offsets_of, slices
+from tillhouse.llm.arrays import byte_view, chunks, cut_bytes, distinct_parts, offsets_of, slices
 from tillhouse.llm.documents import per_text, whole_text
 
 # Small calls keep the library's bookkeeping, about 100 bytes per token, in the processor's cache.
-CALL_BYTES = 2048
+CALL_BYTES = 1024
+
+# Latin and Cyrillic letters, which are letters in every version of Unicode, after at most one blank.
+UNSPLIT_WORD = "^ ?[A-Za-zÀ-ÖØ-öø-ſА-я]+$"
+
+# A character that no token holds together with another, so that nothing merges across it.
+SEPARATOR = "\x01"
 
 # The width of an id in the binary form: little-endian unsigned 32-bit.
 ID_BYTES = 4
@@ -81,29 +90,48 @@ def _by_word(tokenizer: Tokenizer, widths: np.ndarray, texts: pa.Array) -> tuple
     """The same ids as :func:`_by_text`, several times faster, by encoding each distinct word once."""
     data, offsets = byte_view(texts)
     words, occurrences, text_offsets = distinct_parts(data, offsets, _word_starts(data))
-    encoded = (
-        tokenizer.encode_batch_fast([some.to_pylist()], is_pretokenized=True, add_special_tokens=False)[0].ids
-        for some in slices(words, CALL_BYTES)
-    )
-    ids = np.fromiter(chain.from_iterable(encoded), np.int32)
-    word_offsets = np.searchsorted(offsets_of(widths[ids]), byte_view(words)[1])
-    spelled = pa.ListArray.from_arrays(pa.array(word_offsets, pa.int32()), ids).take(occurrences)
+    unsplit = pc.match_substring_regex(words, UNSPLIT_WORD).to_numpy(zero_copy_only=False)
+    ids = np.append(_encode_unsplit(tokenizer, words.filter(unsplit)), _encode(tokenizer, words.filter(~unsplit)))
+    order = np.argsort(~unsplit, kind="stable")
+    word_offsets = np.searchsorted(offsets_of(widths[ids]), offsets_of(np.diff(byte_view(words)[1])[order]))
+    per_word = pa.ListArray.from_arrays(pa.array(word_offsets, pa.int32()), ids).take(np.argsort(order, kind="stable"))
+    spelled = per_word.take(occurrences)
     return spelled.values.to_numpy(), spelled.offsets.to_numpy()[text_offsets]
 
 
+def _encode(tokenizer: Tokenizer, words: pa.Array) -> np.ndarray:
+    """The ids of all words, each encoded on its own."""
+    calls = ([some.to_pylist()] for some in slices(words, CALL_BYTES))
+    encoded = (tokenizer.encode_batch_fast(call, is_pretokenized=True, add_special_tokens=False) for call in calls)
+    return np.fromiter(chain.from_iterable(encoding.ids for (encoding,) in encoded), np.int32)
+
+
+def _encode_unsplit(tokenizer: Tokenizer, words: pa.Array) -> np.ndarray:
+    """:func:`_encode` for words that the split pattern leaves whole, which is the dearest step and is skipped."""
+    merging = Tokenizer(tokenizer.model)
+    merging.pre_tokenizer = ByteLevel(add_prefix_space=False, use_regex=False)
+    data, offsets = byte_view(pc.binary_join_element_wise(words, "", SEPARATOR))
+    calls = (data[offsets[first] : offsets[last]] for first, last in chunks(np.diff(offsets), CALL_BYTES))
+    encoded = (merging.encode_batch_fast([str(call, "utf-8")]) for call in calls)
+    ids = np.fromiter(chain.from_iterable(encoding.ids for (encoding,) in encoded), np.int32)
+    return ids[ids != merging.encode(SEPARATOR).ids[0]]
+
+
 def _word_starts(data: np.ndarray) -> np.ndarray:
     """Bytes before which the byte-level split pattern always cuts, whatever surrounds them.
 
-    These are a blank or line feed after a character that is not white space, and a comma or full stop after an
-    ASCII letter. Lead bytes C3 to DF begin U+00C0 to U+07FF, among which there is no white space.
+    These are a blank or line feed after a character that is not white space, an ASCII letter after such a line feed,
+    and a comma or full stop after an ASCII letter. Lead bytes C3 to DF begin U+00C0 to U+07FF, among which there is
+    no white space.
     """
     before, here = data[:-1], data[1:]
     visible = (before > ord(" ")) & (before <= ord("~"))
     visible[1:] |= (before[:-1] >= 0xC3) & (before[:-1] <= 0xDF)
-    letter = ((before | 0x20) >= ord("a")) & ((before | 0x20) <= ord("z"))
+    letter = ((data | 0x20) >= ord("a")) & ((data | 0x20) <= ord("z"))
     starts = np.zeros(len(data), bool)
     starts[1:] = visible & ((here == ord(" ")) | (here == ord("\n")))
-    starts[1:] |= letter & ((here == ord(",")) | (here == ord(".")))
+    starts[1:] |= starts[:-1] & (before == ord("\n")) & letter[1:]
+    starts[1:] |= letter[:-1] & ((here == ord(",")) | (here == ord(".")))
     return starts
 
 
@@ -111,16 +139,19 @@ def _encodes_words_alone(tokenizer: Tokenizer) -> bool:
     """Whether this is a plain byte-level BPE, in which nothing reaches across :func:`_word_starts`."""
     settings = json.loads(tokenizer.to_str())
     split, model = settings["pre_tokenizer"] or {}, settings["model"]
+    separator = "".join(tokenizer.encode(SEPARATOR, add_special_tokens=False).tokens)
     return (
         settings["normalizer"] is None
         and (split.get("type"), split.get("use_regex"), split.get("add_prefix_space")) == ("ByteLevel", True, False)
         and model["type"] == "BPE"
         and not any(model[option] for option in ("dropout", "continuing_subword_prefix", "end_of_word_suffix"))
         and all(symbol in model["vocab"] for symbol in tokenizer.pre_tokenizer.alphabet())
+        and sum(separator in token for token in model["vocab"]) == 1
         and not any(
             added["lstrip"]
             or added["rstrip"]
             or added["single_word"]
+            or re.match(UNSPLIT_WORD, added["content"] + "a")
             or _word_starts(np.frombuffer(added["content"].encode(), np.uint8)).any()
             for added in settings["added_tokens"]
         )
