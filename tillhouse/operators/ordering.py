@@ -9,12 +9,14 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillhouse.session import shuffle_width
 from tillhouse.sources.scratch import materialize
 
 # monotonically_increasing_id() keeps the partition above this many bits and the row number below.
 ROW_BITS = 33
 
 WINDOW_ROWS = 10_000
+BLOCKS_PER_TASK = 2
 
 
 class Numbered(NamedTuple):
@@ -66,9 +68,8 @@ def with_running_total(rows: DataFrame, order: Sequence[str | Column], value: st
     Sums run within blocks of positions. There are at most ``WINDOW_ROWS`` blocks, so their totals can be collected.
     """
     numbered, size = number_rows(rows, order, "position")
-    blocks = numbered.withColumn(
-        "_block", F.expr(f"int((position - 1) div {max(size // WINDOW_ROWS + 1, WINDOW_ROWS)})")
-    )
+    block_rows = size // min(BLOCKS_PER_TASK * shuffle_width(rows.sparkSession), WINDOW_ROWS) + 1
+    blocks = numbered.withColumn("_block", F.expr(f"int((position - 1) div {block_rows})"))
     sums = [total or 0 for _, total in sorted(blocks.groupBy("_block").sum(value).collect())]
     starts = [f"CAST('{start}' AS {dict(rows.dtypes)[value]})" for start in accumulate(sums, initial=0)]
     in_block = f"sum({value}) OVER (PARTITION BY _block ORDER BY position)"
