@@ -40,6 +40,9 @@ LENGTH = 100
 # An anchor is crowded if its stretches could hold more bytes than this.
 SHARD_BYTES = 3 * 2**20
 
+# Small shards are sorted together, up to a size at which the suffix array still fits the processor's cache.
+SORT_BYTES = 2**17
+
 # The most frequent anchors are looked for in one of so many texts, and are taken as crowded without being counted.
 # That keeps them out of a single counting task; it changes where windows go, and never the result.
 PROFILE_ONE_IN = 100
@@ -181,8 +184,9 @@ class _Steps:
         for rows in whole_groups(batches, "shard"):
             yield _marks(*numbers(rows.filter(rows["bytes"].is_null()), "number", "start", "windows"), sign=1)
             rows = rows.filter(rows["bytes"].is_valid())
-            if len(rows):
-                yield _marks(*self._first_windows(rows), sign=-1)
+            shards = run_offsets(*numbers(rows, "shard"))
+            for first, last in chunks(np.diff(byte_view(rows["bytes"])[1][shards]), SORT_BYTES):
+                yield _marks(*self._first_windows(rows[shards[first] : shards[last]]), sign=-1)
 
     def join_spans(self, batches: Batches) -> Iterator[pa.RecordBatch]:
         for rows in whole_groups(batches, "number"):
