@@ -38,7 +38,7 @@ from tillhouse.session import shuffle_width
 LENGTH = 100
 
 # An anchor is crowded if its stretches could hold more bytes than this.
-SHARD_BYTES = 3 * 2**20
+SHARD_BYTES = 2**20
 
 # Small shards are sorted together, up to a size at which the suffix array still fits the processor's cache.
 SORT_BYTES = 2**17
