@@ -11,7 +11,7 @@ from tillhouse.operators.joins import fits_broadcast
 from tillhouse.sources.scratch import materialize
 
 # The most text that a task works on at once, which bounds its memory. A longer document is taken alone.
-SLICE_BYTES = 8 * 2**20
+SLICE_BYTES = 4 * 2**20
 
 
 def whole_text(column: str) -> Column:
@@ -29,11 +29,14 @@ def identity(id_column: str, text_column: str) -> Column:
     return F.struct(F.col(id_column).alias("id"), F.xxhash64(utf8_bytes(text_column)).alias("text_hash"))
 
 
-def per_text(work: Callable[[pa.Array], pa.Array], texts: Column, result_type: str) -> Column:
-    """One value for each of ``texts``, which has no nulls. ``work`` gets them in slices of bounded size."""
+def per_text(work: Callable[[pa.Array], pa.Array], texts: Column, result_type: str, limit: int = SLICE_BYTES) -> Column:
+    """One value for each of ``texts``, which has no nulls. ``work`` gets them in slices of ``limit`` bytes."""
 
     def in_slices(values: pa.Array) -> pa.Array:
-        return pa.concat_arrays([work(part) for part in slices(values, SLICE_BYTES)])
+        results = pa.concat_arrays([work(part) for part in slices(values, limit)])
+        # Workers outlive the task, and Arrow would keep for itself the memory that NumPy needs next.
+        pa.default_memory_pool().release_unused()
+        return results
 
     return F.arrow_udf(in_slices, result_type)(texts)
 

@@ -19,6 +19,9 @@ from tokenizers.pre_tokenizers import ByteLevel
 from tillhouse.llm.arrays import byte_view, chunks, cut_bytes, distinct_parts, offsets_of, slices
 from tillhouse.llm.documents import per_text, whole_text
 
+# The more text is encoded at once, the more often its words repeat.
+ENCODING_BYTES = 8 * 2**20
+
 # Small calls keep the library's bookkeeping, about 100 bytes per token, in the processor's cache.
 CALL_BYTES = 1024
 
@@ -52,7 +55,7 @@ def token_ids(spark: SparkSession, text_column: str, tokenizer_path: str, end_id
         ids, offsets = encode(texts)
         return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), ids)
 
-    return per_text(as_lists, whole_text(text_column), "array<int>")
+    return per_text(as_lists, whole_text(text_column), "array<int>", ENCODING_BYTES)
 
 
 def token_bytes(spark: SparkSession, text_column: str, tokenizer_path: str, end_id: int) -> Column:
@@ -63,7 +66,7 @@ def token_bytes(spark: SparkSession, text_column: str, tokenizer_path: str, end_
         ids, offsets = encode(texts)
         return cut_bytes(ids.astype("<u4").view(np.uint8), offsets * ID_BYTES, pa.binary())
 
-    return per_text(as_bytes, whole_text(text_column), "binary")
+    return per_text(as_bytes, whole_text(text_column), "binary", ENCODING_BYTES)
 
 
 def _encoder(spark: SparkSession, path: str, end_id: int) -> Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]:
