@@ -8,6 +8,7 @@ import pytest
 import xxhash
 
 from tests.llm.corpus import bag, documents, odd_rows, prose
+from tests.support import AS_IF_LARGE, plan_of, settings
 from tillhouse.llm import queries, simhash
 from tillhouse.sources.literals import literal_rows
 
@@ -78,6 +79,8 @@ def test_one_row_of_each_group_stays(spark):
     docs = documents(spark, rows)
     kept = simhash.drop_near_duplicates(docs)
     assert kept.dtypes == docs.dtypes
+    with settings(spark, AS_IF_LARGE):
+        assert "Exchange" not in plan_of(kept).split("Join")[0]
     assert bag(kept.select("doc_id", "text")) == Counter([(2, page + " more"), (4, other), (6, None), (None, "alone")])
 
 

@@ -101,7 +101,8 @@ def drop_near_duplicates(
     """Exactly one unchanged row of each of the :func:`near_duplicate_groups`: one with the least id."""
     groups = near_duplicate_groups(docs, shingle_words, max_distance, id_column, text_column)
     rows = docs.select(identity(id_column, text_column).alias("document"), F.struct("*").alias("row"))
-    kept = rows.join(groups.where("document = first").select("document"), "document", "semi")
+    # Joined this way round, the rows stay partitioned by document, so dropping repeated ones needs no second shuffle.
+    kept = groups.where("document = first").select("document").distinct().join(rows, "document")
     return kept.dropDuplicates(["document"]).select("row.*")
 
 
