@@ -14,18 +14,18 @@ from tillhouse.operators.joins import lookup
 from tillhouse.sources.scratch import materialize
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, like: DataFrame | None = None) -> DataFrame:
     """For edges between two ``bigint`` columns: each ``node`` with ``root``, the lowest node connected to it.
 
-    Roots themselves are not listed.
+    Roots themselves are not listed. ``like``, a stored table with a row per node, spares the passes tiny files.
     """
     one, other = edges.columns
     links = edges.selectExpr(f"greatest({one}, {other}) AS node", f"least({one}, {other}) AS root")
     while True:
-        links = materialize(_flatten_partitions(links.where("node != root").distinct()))
+        links = materialize(_flatten_partitions(links.where("node != root").distinct()), like)
         if _is_flat(links):
             return links
-        links = _small_star(materialize(_large_star(links)))
+        links = _small_star(materialize(_large_star(links), like))
 
 
 def _lowest_roots(links: DataFrame) -> DataFrame:

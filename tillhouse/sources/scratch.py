@@ -36,11 +36,14 @@ def output_folder(spark: SparkSession, target: str | None) -> str:
     return target or OwnFolder(spark, shared_folder(spark), "tillhouse-output").path
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, like: DataFrame | None = None) -> DataFrame:
     """Compute ``rows`` once, into scratch files, and read them back.
 
-    This cuts lineage, fixes the rows for every later reader and tells Spark their true size.
+    This cuts lineage, fixes the rows for every later reader and tells Spark their true size. ``like`` is a
+    stored table of about that size: no more files are written than it takes tasks to read it.
     """
+    if like is not None:
+        rows = rows.coalesce(max(like.rdd.getNumPartitions(), 1))
     spark = rows.sparkSession
     folder = OwnFolder(spark, shared_folder(spark), "tillhouse-step")
     if (made := _intermediates.get()) is not None:
