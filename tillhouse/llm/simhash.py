@@ -82,10 +82,10 @@ def near_duplicate_groups(
         )
     )
     least = F.expr("min(struct(document.id IS NULL AS nameless, document)) AS least")
-    distinct = materialize(prints.groupBy("fingerprint").agg(least))
-    roots = connected_components(link_fingerprints(distinct.select("fingerprint"), max_distance))
+    distinct = materialize(prints.groupBy("fingerprint").agg(least), like=prints)
+    roots = connected_components(link_fingerprints(distinct.select("fingerprint"), max_distance), like=prints)
     rooted = distinct.join(roots.toDF("fingerprint", "root"), "fingerprint", "left")
-    rooted = materialize(rooted.withColumn("root", F.coalesce("root", "fingerprint")))
+    rooted = materialize(rooted.withColumn("root", F.coalesce("root", "fingerprint")), like=prints)
     leaders = rooted.groupBy("root").agg(F.expr("min(least).document AS first"))
     firsts = lookup(rooted.drop("least"), (leaders, ["root"])).select("fingerprint", "first")
     return lookup(prints, (firsts, ["fingerprint"]))
