@@ -6,7 +6,7 @@ import pytest
 
 from tests.llm.corpus import documents, odd_rows, prose
 from tillhouse.llm import queries
-from tillhouse.llm.language import keep_languages, train_language_model, with_language
+from tillhouse.llm.language import MIN_FAMILIAR, keep_languages, train_language_model, with_language
 from tillhouse.llm.lattice import BLOCK_BITS, Lattice, Vocabulary
 
 # Made-up languages. The vocabulary has hardly any letters of the last two scripts.
@@ -65,6 +65,16 @@ def test_filtering_leaves_rows_unchanged(spark, model):
     assert [row.doc_id for row in keep_languages(docs, model, ["vai"]).collect()] == [2]
 
 
+def test_a_text_in_no_learned_language_goes_however_sure_the_choice_among_them_is(spark, model):
+    own, other_script = prose(5, 30, ALPHABETS["soft"]), prose(7, 60, "джз")
+    sharing_one_letter = prose(6, 60, "bcdfghjlvwxyz")
+    docs = documents(spark, enumerate([own, f"{own} {other_script}", other_script, sharing_one_letter]))
+    *judged, sure = sorted(with_language(docs, model).collect())
+    assert [row.familiar for row in judged] == pytest.approx([1, 1 / 3, 0], abs=0.05)
+    assert sure.score > 0.99 and sure.familiar < MIN_FAMILIAR
+    assert sorted(row.doc_id for row in keep_languages(docs, model).collect()) == [0, 1]
+
+
 @pytest.mark.parametrize("rows", [[], [(1, "no label", None)]])
 def test_nothing_to_learn_from(spark, piece_bpe, rows):
     docs = documents(spark, rows, lang="string")
@@ -75,5 +85,7 @@ def test_nothing_to_learn_from(spark, piece_bpe, rows):
 
 def test_held_out_accuracy(spark, small):
     judged = queries.document_languages(spark, small).join(queries.read_table(spark, small, "documents"), "doc_id")
-    right = [row.lang == row.lang_pred for row in judged.where("held_out").collect()]
+    held_out = judged.where("held_out").collect()
+    right = [row.lang == row.lang_pred for row in held_out]
     assert 280 < len(right) < 390 and np.mean(right) > 0.95
+    assert min(row.familiar for row in held_out) >= MIN_FAMILIAR

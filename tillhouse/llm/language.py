@@ -6,6 +6,9 @@ chosen. The probabilities are learned by expectation-maximisation. The vocabular
 
 Only letters are evidence: a text is its runs of letters, in lower case. Pieces do not span words, so the likelihood
 is a product over words, and a task scores each distinct word of a batch once.
+
+Some learned language is always the most probable, even for a text in none of them. So words are also held against
+chance, a model in which all pieces are equally likely: a word is familiar to a language that explains it better.
 """
 
 from collections.abc import Iterable, Iterator
@@ -22,6 +25,7 @@ from sentencepiece import SentencePieceProcessor
 from tillhouse.llm.arrays import byte_view, distinct_parts, numbers, run_sums, runs, slices
 from tillhouse.llm.documents import SLICE_BYTES, per_text, whole_text
 from tillhouse.llm.lattice import Lattice, Vocabulary
+from tillhouse.model import ddl
 from tillhouse.sources.literals import literal_rows
 from tillhouse.sources.scratch import materialize
 
@@ -33,6 +37,10 @@ MAX_LANGUAGES = 1000
 # The share of a language's probability that is spread evenly over all pieces, seen or not.
 SMOOTHING = 0.01
 
+# A text with a smaller share of familiar words is in no learned language. Texts in one mostly have over 0.9, but
+# names, code and quotations can lower that a long way.
+MIN_FAMILIAR = 0.1
+
 # A longer run of letters is read as several words, which bounds the steps of the forward algorithm.
 WORD_LETTERS = 200
 
@@ -41,6 +49,8 @@ LATTICE_CELLS = 2**19
 
 HASH_RANGE = 2**40
 
+PREDICTION = {"lang_pred": "string", "score": "double", "familiar": "double"}
+
 
 class LanguageModel(NamedTuple):
     vocabulary: Vocabulary
@@ -84,11 +94,12 @@ def train_language_model(
 def with_language(docs: DataFrame, model: LanguageModel, text_column: str = "text") -> DataFrame:
     """Add ``lang_pred``, the most probable language given the whole text alone, and ``score``, its probability.
 
-    Ties go to the label that sorts first. A text that is null or has no letter is ``und`` with the score 0, and so
-    is every text if the model knows no language.
+    A third column, ``familiar``, is the share of the text's words that are familiar to that language. Ties go to the
+    label that sorts first. A text that is null or has no letter is ``und`` with 0 for both numbers, and so is every
+    text if the model knows no language.
     """
-    found = per_text(partial(_predict, model), whole_text(text_column), "lang_pred string, score double")
-    return docs.withColumns({"lang_pred": found["lang_pred"], "score": found["score"]})
+    found = per_text(partial(_predict, model), whole_text(text_column), ddl(PREDICTION))
+    return docs.withColumns({name: found[name] for name in PREDICTION})
 
 
 def keep_languages(
@@ -96,17 +107,19 @@ def keep_languages(
     model: LanguageModel,
     languages: Iterable[str] | None = None,
     min_score: float = 0.5,
+    min_familiar: float = MIN_FAMILIAR,
     text_column: str = "text",
 ) -> DataFrame:
     """The rows, unchanged, that are in one of ``languages`` (by default any learned one) with at least ``min_score``.
 
-    A model that knows no language cannot tell; it rejects only the texts without a letter.
+    A text with a share of familiar words under ``min_familiar`` goes, whatever its score. A model that knows no
+    language cannot tell; it rejects only the texts without a letter.
     """
     if not model.languages:
         return docs.where(whole_text(text_column).rlike(r"\p{L}"))
     judged = with_language(docs.select(F.struct("*").alias("row"), F.col(text_column).alias("text")), model)
     wanted = F.col("lang_pred").isin(model.languages if languages is None else list(languages))
-    return judged.where(wanted & (F.col("score") >= min_score)).select("row.*")
+    return judged.where(wanted & (F.col("score") >= min_score) & (F.col("familiar") >= min_familiar)).select("row.*")
 
 
 def _words(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
@@ -123,19 +136,28 @@ def _words(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     return words.dictionary, in_texts.values.to_numpy(), in_texts.offsets.to_numpy()[text_offsets]
 
 
+def _log_odds(model: LanguageModel, words: pa.Array) -> np.ndarray:
+    """Per word and language, the log of the word's likelihood in that language over its likelihood by chance."""
+    by_chance = np.full(model.vocabulary.size, -np.log(model.vocabulary.size))
+    table = np.column_stack([model.log_probabilities, by_chance])
+    lattices = (Lattice(model.vocabulary, some) for some in slices(words, LATTICE_CELLS // table.shape[1]))
+    likelihoods = np.concatenate([lattice.log_likelihoods(table) for lattice in lattices])
+    return likelihoods[:, :-1] - likelihoods[:, -1:]
+
+
 def _predict(model: LanguageModel, texts: pa.Array) -> pa.Array:
-    best, scores = np.full(len(texts), len(model.languages)), np.zeros(len(texts))
+    best, (scores, familiar) = np.full(len(texts), len(model.languages)), np.zeros((2, len(texts)))
     lettered = pc.match_substring_regex(texts, r"\pL").to_numpy(zero_copy_only=False)
     if model.languages and lettered.any():
-        words, occurrences, offsets = _words(texts)
-        lattices = (Lattice(model.vocabulary, some) for some in slices(words, LATTICE_CELLS // len(model.languages)))
-        per_word = np.concatenate([lattice.log_likelihoods(model.log_probabilities) for lattice in lattices])
-        joint = np.column_stack([run_sums(column[occurrences], offsets) for column in per_word.T]) + model.log_priors
-        joint = joint[lettered]
+        words, occurrences, offsets = _words(texts.filter(lettered))
+        odds, sizes = _log_odds(model, words), np.diff(offsets)
+        joint = np.column_stack([run_sums(column[occurrences], offsets) for column in odds.T]) + model.log_priors
         best[lettered] = joint.argmax(axis=1)
         scores[lettered] = 1 / np.exp(joint - joint.max(axis=1, keepdims=True)).sum(axis=1)
+        is_familiar = (odds > 0)[occurrences, np.repeat(best[lettered], sizes)]
+        familiar[lettered] = run_sums(is_familiar.astype(np.int32), offsets) / np.maximum(sizes, 1)
     labels = pa.array([*model.languages, UNDETERMINED]).take(best)
-    return pa.StructArray.from_arrays([labels, scores], ["lang_pred", "score"])
+    return pa.StructArray.from_arrays([labels, scores, familiar], list(PREDICTION))
 
 
 def _sampled_words(examples: DataFrame, sizes: dict[str, int], texts_per_language: int) -> DataFrame:

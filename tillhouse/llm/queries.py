@@ -49,7 +49,7 @@ def document_languages(spark: SparkSession, source: str) -> DataFrame:
     docs = read_table(spark, source, "documents").select("doc_id", "text", "lang")
     docs = docs.withColumn("held_out", F.expr("crc32(binary(string(doc_id))) % 3 <=> 1"))
     model = train_language_model(docs.where("NOT held_out"), tokenizer_file(PIECE_BPE))
-    return with_language(docs, model).select("doc_id", "held_out", "lang_pred", "score")
+    return with_language(docs, model).select("doc_id", "held_out", "lang_pred", "score", "familiar")
 
 
 def benchmark_overlap(spark: SparkSession, source: str) -> DataFrame:
