@@ -49,6 +49,19 @@ def test_counts_without_any_ordinary_word(spark, piece_bpe, rows):
     assert [row.n_tokens for row in counted] == [len(model.encode(text or "")) for _, text in rows]
 
 
+@pytest.mark.parametrize(
+    "rows", [hard_rows(), [], [(1, None)], [(1, "<|endoftext|>")]], ids=["hard", "empty", "null", "special"]
+)
+def test_byte_level_counts_are_the_librarys(spark, byte_bpe, encode, rows):
+    counted = with_token_count(documents(spark, rows), byte_bpe).select("doc_id", "n_tokens")
+    assert bag(counted) == Counter((number, len(encode(text)) - 1) for number, text in rows)
+
+
+def test_a_tokenizer_of_another_kind_is_refused(spark):
+    with pytest.raises(ValueError, match="byte-level BPE"):
+        with_token_count(documents(spark, []), tokenizer_file("word_bpe_49k.json"))
+
+
 def test_count_report(spark, tiny, piece_bpe):
     model = SentencePieceProcessor(model_file=piece_bpe)
     docs = queries.read_table(spark, tiny, "documents").collect()

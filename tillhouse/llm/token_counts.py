@@ -1,4 +1,4 @@
-"""Exact token counts for a SentencePiece BPE model, by rank-synchronous merging.
+"""Exact token counts for SentencePiece and byte-level BPE tokenizers, by rank-synchronous merging.
 
 A task holds the distinct pre-tokens (words with their leading blanks) of a batch as one ragged array of symbols.
 In each step every pre-token merges its lowest-ranked pair, all at once, and those with nothing left to merge drop
@@ -6,15 +6,22 @@ out. What survives is counted; token strings and id lists are never built, and n
 """
 
 import heapq
+import json
+import re
+from collections.abc import Callable, Mapping
+from functools import partial
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from sentencepiece import SentencePieceProcessor
+from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from tillhouse.llm.arrays import byte_view, code_points, distinct_parts, offsets_of, run_sums, slices
 from tillhouse.llm.documents import per_text, whole_text
+from tillhouse.llm.tokenizing import encodes_words_alone, word_starts
 
 # How SentencePiece writes a blank.
 BLANK = "▁"
@@ -30,44 +37,39 @@ NO_PAIR = -1
 # The first code points that take two, three and four bytes in UTF-8.
 UTF8_STEPS = (0x80, 0x800, 0x10000)
 
+Count = Callable[[pa.Array], np.ndarray]
 
-def with_token_count(docs: DataFrame, model_path: str, text_column: str = "text", name: str = "n_tokens") -> DataFrame:
-    """Add the number of tokens that ``sentencepiece`` gives each text, without begin and end tokens.
 
-    A null or empty text has none. Strings such as ``<s>`` are ordinary text, and a character that the model lacks
-    counts once per byte. A model that is not BPE with byte fallback raises ``ValueError``.
+def with_token_count(
+    docs: DataFrame, tokenizer_path: str, text_column: str = "text", name: str = "n_tokens"
+) -> DataFrame:
+    """Add the number of tokens that the tokenizer's own library gives each text, without begin and end tokens.
+
+    A null or empty text has none. A ``.json`` file must be a byte-level BPE of the ``tokenizers`` library; the
+    string of an added token counts as that one token. Any other file must be a SentencePiece BPE model with byte
+    fallback; strings such as ``<s>`` are ordinary text, and a character that the model lacks counts once per byte.
+    Other kinds of tokenizer raise ``ValueError``.
     """
-    model = SentencePieceProcessor(model_file=model_path)
-    merges = Merges(model)
-    _check_supported(model, merges)
-    shared = docs.sparkSession.sparkContext.broadcast(model)
-    counts = per_text(lambda texts: pa.array(_count(shared.value, merges, texts)), whole_text(text_column), "bigint")
-    return docs.withColumn(name, counts)
+    if tokenizer_path.endswith(".json"):
+        count = _byte_level_counter(tokenizer_path)
+    else:
+        count = _sentencepiece_counter(docs.sparkSession, tokenizer_path)
+    return docs.withColumn(name, per_text(lambda texts: pa.array(count(texts)), whole_text(text_column), "bigint"))
 
 
 class Merges:
     """Every pair of symbols that a model joins, with its ``rank`` and ``result``, indexed by pair number."""
 
-    def __init__(self, model: SentencePieceProcessor):
-        self.unknown = model.vocab_size()
-        special = (model.is_control, model.is_unknown, model.is_byte)
-        ordinary = (number for number in range(self.unknown) if not any(kind(number) for kind in special))
-        pieces = {model.id_to_piece(number): number for number in ordinary}
+    def __init__(self, pieces: Mapping[str, int], costs: Mapping[tuple[str, str], float]):
+        self.unknown = max(pieces.values()) + 1
         singles = {ord(piece): number for piece, number in pieces.items() if len(piece) == 1}
         self._characters = pd.Index(list(singles), dtype=np.int32)
         self._symbols = np.array([*singles.values(), self.unknown])
-        left, right, self.result = np.array(
-            [
-                (pieces[piece[:cut]], pieces[piece[cut:]], number)
-                for piece, number in pieces.items()
-                for cut in range(1, len(piece))
-                if piece[:cut] in pieces and piece[cut:] in pieces
-            ]
-        ).T
+        joins = [(pieces[head], pieces[tail], pieces[head + tail]) for head, tail in costs]
+        left, right, self.result = np.array(joins).T
         self._pairs = pd.Index(left << 32 | right)
-        # Pieces with equal scores share a rank. The added last rank is the one that NO_PAIR indexes.
-        costs = [-model.get_score(number) for number in self.result.tolist()]
-        self.rank = np.unique([*costs, np.inf], return_inverse=True)[1]
+        # Pairs with equal costs share a rank. The added last rank is the one that NO_PAIR indexes.
+        self.rank = np.unique([*costs.values(), np.inf], return_inverse=True)[1]
 
     def symbols(self, characters: np.ndarray) -> np.ndarray:
         """Each character's symbol, or ``unknown``."""
@@ -82,10 +84,53 @@ class Merges:
         return self._pairs.get_loc(key) if key in self._pairs else NO_PAIR
 
 
-def _count(model: SentencePieceProcessor, merges: Merges, texts: pa.Array) -> np.ndarray:
-    data, offsets = byte_view(pa.array((model.normalize(text.as_py()) for text in texts), pa.string()))
-    pre_tokens, occurrences, text_offsets = distinct_parts(data, offsets, _pre_token_starts(data))
-    counts = [_count_pre_tokens(merges, some) for some in slices(pre_tokens, MERGE_BYTES)]
+def _sentencepiece_counter(spark: SparkSession, path: str) -> Count:
+    model = SentencePieceProcessor(model_file=path)
+    special = (model.is_control, model.is_unknown, model.is_byte)
+    ordinary = (number for number in range(model.vocab_size()) if not any(kind(number) for kind in special))
+    pieces = {model.id_to_piece(number): number for number in ordinary}
+    costs = {
+        (piece[:cut], piece[cut:]): -model.get_score(number)
+        for piece, number in pieces.items()
+        for cut in range(1, len(piece))
+        if piece[:cut] in pieces and piece[cut:] in pieces
+    }
+    count_pre_tokens = partial(_count_pre_tokens, Merges(pieces, costs))
+    shared = spark.sparkContext.broadcast(model)
+
+    def count(texts: pa.Array) -> np.ndarray:
+        normalized = pa.array((shared.value.normalize(text.as_py()) for text in texts), pa.string())
+        return _sum_over_parts(_pre_token_starts, count_pre_tokens, normalized)
+
+    _check_supported(model, count)
+    return count
+
+
+def _byte_level_counter(path: str) -> Count:
+    tokenizer = Tokenizer.from_file(path)
+    model = json.loads(tokenizer.to_str())["model"]
+    if not encodes_words_alone(tokenizer) or model["ignore_merges"]:
+        raise ValueError("token counts need a plain byte-level BPE, without a normalizer or a prefix space")
+    merges = Merges(model["vocab"], {tuple(pair): rank for rank, pair in enumerate(model["merges"])})
+    added = sorted((token.content for token in tokenizer.get_added_tokens_decoder().values()), key=len, reverse=True)
+    added_token = re.compile("|".join(map(re.escape, added)))
+
+    def count_words(words: pa.Array) -> np.ndarray:
+        split = ByteLevel(add_prefix_space=False).pre_tokenize_str
+        ordinary = [added_token.split(word) if added else [word] for word in words.to_pylist()]
+        spelled = ([pre_token for part in parts for pre_token, _ in split(part)] for parts in ordinary)
+        pre_tokens = pa.array(spelled, pa.list_(pa.string()))
+        merged = run_sums(_count_pre_tokens(merges, pre_tokens.values), pre_tokens.offsets.to_numpy())
+        return merged + [len(parts) - 1 for parts in ordinary]
+
+    return partial(_sum_over_parts, word_starts, count_words)
+
+
+def _sum_over_parts(starts: Callable[[np.ndarray], np.ndarray], count: Count, texts: pa.Array) -> np.ndarray:
+    """Cut texts before the bytes that ``starts`` marks, ``count`` each distinct part once, and sum per text."""
+    data, offsets = byte_view(texts)
+    parts, occurrences, text_offsets = distinct_parts(data, offsets, starts(data))
+    counts = [count(some) for some in slices(parts, MERGE_BYTES)]
     return run_sums(np.concatenate([np.zeros(0, np.int64), *counts])[occurrences], text_offsets)
 
 
@@ -154,9 +199,9 @@ def _merge_from_heap(merges: Merges, sequence: np.ndarray) -> int:
     return survivors
 
 
-def _check_supported(model: SentencePieceProcessor, merges: Merges) -> None:
+def _check_supported(model: SentencePieceProcessor, count: Count) -> None:
     """The library does not tell a model's kind, so compare counts on texts strung together from its pieces."""
     pieces = [model.id_to_piece(number).replace(BLANK, " ") for number in range(model.vocab_size())]
     probes = ["".join(pieces[start : start + 8]) + "\U0010fffd" for start in range(0, len(pieces), 8)]
-    if _count(model, merges, pa.array(probes)).tolist() != [len(model.encode(probe)) for probe in probes]:
+    if count(pa.array(probes)).tolist() != [len(model.encode(probe)) for probe in probes]:
         raise ValueError("token counts need a SentencePiece BPE model with byte fallback and no pieces across words")

@@ -75,7 +75,7 @@ def _encoder(spark: SparkSession, path: str, end_id: int) -> Callable[[pa.Array]
     tokenizer.no_truncation()
     tokenizer.no_padding()
     shared = spark.sparkContext.broadcast(tokenizer)
-    widths = _token_widths(tokenizer) if _encodes_words_alone(tokenizer) else None
+    widths = _token_widths(tokenizer) if encodes_words_alone(tokenizer) else None
 
     def encode(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         ids, offsets = _by_text(shared.value, texts) if widths is None else _by_word(shared.value, widths, texts)
@@ -92,7 +92,7 @@ def _by_text(tokenizer: Tokenizer, texts: pa.Array) -> tuple[np.ndarray, np.ndar
 def _by_word(tokenizer: Tokenizer, widths: np.ndarray, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The same ids as :func:`_by_text`, several times faster, by encoding each distinct word once."""
     data, offsets = byte_view(texts)
-    words, occurrences, text_offsets = distinct_parts(data, offsets, _word_starts(data))
+    words, occurrences, text_offsets = distinct_parts(data, offsets, word_starts(data))
     unsplit = pc.match_substring_regex(words, UNSPLIT_WORD).to_numpy(zero_copy_only=False)
     ids = np.append(_encode_unsplit(tokenizer, words.filter(unsplit)), _encode(tokenizer, words.filter(~unsplit)))
     order = np.argsort(~unsplit, kind="stable")
@@ -120,7 +120,7 @@ def _encode_unsplit(tokenizer: Tokenizer, words: pa.Array) -> np.ndarray:
     return ids[ids != merging.encode(SEPARATOR).ids[0]]
 
 
-def _word_starts(data: np.ndarray) -> np.ndarray:
+def word_starts(data: np.ndarray) -> np.ndarray:
     """Bytes before which the byte-level split pattern always cuts, whatever surrounds them.
 
     These are a blank or line feed after a character that is not white space, an ASCII letter after such a line feed,
@@ -138,8 +138,8 @@ def _word_starts(data: np.ndarray) -> np.ndarray:
     return starts
 
 
-def _encodes_words_alone(tokenizer: Tokenizer) -> bool:
-    """Whether this is a plain byte-level BPE, in which nothing reaches across :func:`_word_starts`."""
+def encodes_words_alone(tokenizer: Tokenizer) -> bool:
+    """Whether this is a plain byte-level BPE, in which nothing reaches across :func:`word_starts`."""
     settings = json.loads(tokenizer.to_str())
     split, model = settings["pre_tokenizer"] or {}, settings["model"]
     separator = "".join(tokenizer.encode(SEPARATOR, add_special_tokens=False).tokens)
@@ -155,7 +155,7 @@ def _encodes_words_alone(tokenizer: Tokenizer) -> bool:
             or added["rstrip"]
             or added["single_word"]
             or re.match(UNSPLIT_WORD, added["content"] + "a")
-            or _word_starts(np.frombuffer(added["content"].encode(), np.uint8)).any()
+            or word_starts(np.frombuffer(added["content"].encode(), np.uint8)).any()
             for added in settings["added_tokens"]
         )
     )
