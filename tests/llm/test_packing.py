@@ -9,10 +9,10 @@ import pytest
 
 from tests.llm.corpus import bag, documents, odd_rows, prose
 from tillhouse.llm import queries
-from tillhouse.llm.packing import Capacity, assemble, best_fit, cut_pieces, pack
+from tillhouse.llm.packing import Capacity, assemble, best_fit, cut_pieces, dot_product, pack, residual_norm
 
 
-def one_at_a_time(lengths, capacity, weights):
+def one_at_a_time(lengths, capacity, weights, measure):
     limits, contents, residuals = capacity.vector(), [], []
     for length in sorted(lengths, reverse=True):
         demand = np.array([length, 1, length**2])
@@ -21,23 +21,25 @@ def one_at_a_time(lengths, capacity, weights):
             fitting = [len(contents)]
             contents.append(())
             residuals.append(limits)
-        best = min((((residuals[index] - demand) / limits) ** 2 @ weights, index) for index in fitting)[1]
+        left = (np.array(residuals)[fitting] - demand) / limits
+        best = fitting[np.argmin(left * (left if measure is residual_norm else demand / limits) @ weights)]
         contents[best], residuals[best] = (*contents[best], length), residuals[best] - demand
     return Counter(contents)
 
 
 @pytest.mark.parametrize("capacity", [Capacity(64), Capacity(64, documents=3), Capacity(64, 5, attention=1700)])
 @pytest.mark.parametrize("seed", range(4))
-def test_planning_by_runs_equals_placing_each_piece(capacity, seed):
+@pytest.mark.parametrize("measure", [residual_norm, dot_product])
+def test_planning_by_runs_equals_placing_each_piece(capacity, seed, measure):
     lengths, weights = random.Random(seed).choices(range(1, 41, seed + 1), k=250), (1, 0.3141, 0.2718)
-    plan, contents = best_fit(Counter(lengths), capacity, weights), defaultdict(tuple)
+    plan, contents = best_fit(Counter(lengths), capacity, weights, measure), defaultdict(tuple)
     for run in plan.placements:
         for turn in range(run.pieces):
             sequence = run.first_sequence + turn // run.each
             assert sum(contents[sequence]) == run.filled + turn % run.each * run.length
             contents[sequence] += (run.length,)
     assert sorted(contents) == list(range(plan.sequences))
-    assert Counter(contents.values()) == one_at_a_time(lengths, capacity, weights)
+    assert Counter(contents.values()) == one_at_a_time(lengths, capacity, weights, measure)
 
 
 def test_the_plan_does_not_grow_with_the_corpus():

@@ -2,14 +2,15 @@
 
 A sequence has three capacities: tokens, documents, and attention cost, which is the sum of the squared lengths of
 its pieces. Pieces are placed longest first. Each goes to the sequence, among those with room in all three, that it
-leaves with the smallest weighted norm of residual capacities.
+leaves with the least room: by the weighted norm of the residual capacities, or by their weighted dot product with
+what the piece demands.
 
 Pieces of one length are interchangeable, and so are sequences with equal residuals. Placements are therefore
 decided for whole runs of them, from the histogram of lengths, which has at most one row per token of capacity. The
 result is that of one best-fit pass over the whole corpus, with nothing lost to packing partitions apart.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -24,6 +25,9 @@ from tillhouse.sources.scratch import materialize
 # Weights of the residual tokens, documents and attention: from all alike, to the last two only breaking ties.
 WEIGHTINGS = ((1.0, 1.0, 1.0), (1.0, 1e-3, 1e-3), (1.0, 1e-7, 1e-7))
 
+Measure = Callable[[np.ndarray, np.ndarray], np.ndarray]
+"""The terms of a sequence's score, from what a piece would leave of it and demands, both as shares of capacity."""
+
 
 class Capacity(NamedTuple):
     """What one sequence may hold. A limit left at ``None`` is the most that ``tokens`` allows."""
@@ -53,6 +57,16 @@ class Plan(NamedTuple):
     placements: list[Placement]
 
 
+def residual_norm(residuals: np.ndarray, demand: np.ndarray) -> np.ndarray:
+    """Prefers the sequence that is left fullest in all respects."""
+    return residuals**2
+
+
+def dot_product(residuals: np.ndarray, demand: np.ndarray) -> np.ndarray:
+    """Prefers the sequence that is left fullest in what the piece needs most."""
+    return residuals * demand
+
+
 def cut_pieces(
     docs: DataFrame,
     tokenizer_path: str,
@@ -77,7 +91,12 @@ def cut_pieces(
     return bounds.selectExpr("doc_id", "piece", "start", "stop - start AS length", cut)
 
 
-def pack(pieces: DataFrame, capacity: Capacity, weightings: Sequence[Sequence[float]] = WEIGHTINGS) -> DataFrame:
+def pack(
+    pieces: DataFrame,
+    capacity: Capacity,
+    weightings: Sequence[Sequence[float]] = WEIGHTINGS,
+    measure: Measure = residual_norm,
+) -> DataFrame:
     """Add ``sequence_id`` (from 0) and ``offset`` to rows that have a ``length``; other columns ride along.
 
     Of the ``weightings``, the first that needs the fewest sequences is used. Every row is placed, repeated ones
@@ -89,7 +108,8 @@ def pack(pieces: DataFrame, capacity: Capacity, weightings: Sequence[Sequence[fl
     )
     stored = materialize(keyed.withColumn("key", F.monotonically_increasing_id()))
     histogram = dict(stored.groupBy("length").count().take(capacity.tokens + 1))
-    plan = min((best_fit(histogram, capacity, weights) for weights in weightings), key=lambda each: each.sequences)
+    plans = (best_fit(histogram, capacity, weights, measure) for weights in weightings)
+    plan = min(plans, key=lambda each: each.sequences)
     placements = literal_rows(pieces.sparkSession, dict.fromkeys(Placement._fields, "bigint"), plan.placements)
     queue = number_rows(stored.drop("row"), [F.desc("length"), "tie", "key"], "number").rows
     places = (
@@ -117,10 +137,12 @@ def assemble(packed: DataFrame) -> DataFrame:
     )
 
 
-def best_fit(histogram: Mapping[int, int], capacity: Capacity, weights: Sequence[float]) -> Plan:
+def best_fit(
+    histogram: Mapping[int, int], capacity: Capacity, weights: Sequence[float], measure: Measure = residual_norm
+) -> Plan:
     """Place ``histogram[length]`` pieces of every length. Pieces are numbered from 1, longest first.
 
-    Taking a piece only lowers a sequence's norm, so the best sequence stays the best until it has no more room.
+    Taking a piece only lowers a sequence's score, so the best sequence stays the best until it has no more room.
     A length adds at most three runs of sequences, so the plan's size is bounded by the number of lengths.
     """
     limits = capacity.vector()
@@ -135,7 +157,8 @@ def best_fit(histogram: Mapping[int, int], capacity: Capacity, weights: Sequence
         while left:
             fitting = np.flatnonzero((open_runs[:, :3] >= demand).all(axis=1))
             if len(fitting):
-                best = fitting[np.argmin(((open_runs[fitting, :3] - demand) / limits) ** 2 @ weights)]
+                scores = measure((open_runs[fitting, :3] - demand) / limits, demand / limits) @ weights
+                best = fitting[np.argmin(scores)]
                 residual, (first, count) = open_runs[best, :3], open_runs[best, 3:].tolist()
                 open_runs = np.delete(open_runs, best, axis=0)
             else:
