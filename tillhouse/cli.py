@@ -79,23 +79,28 @@ def _add_job(commands: Any, job: Callable) -> None:
     result.add_argument("--to-csv", metavar="FOLDER", help="write all rows to a new folder")
 
 
-def build_parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="tillhouse", description="Load, audit and analyse a retail sales warehouse.")
+def build_parser(
+    jobs: Sequence[Callable] = JOBS,
+    program: str = "tillhouse",
+    purpose: str = "Load, audit and analyse a retail sales warehouse.",
+) -> argparse.ArgumentParser:
+    """A command for each of ``jobs``, which are functions of a session, a source and their options."""
+    parser = argparse.ArgumentParser(prog=program, description=purpose)
     commands = parser.add_subparsers(metavar="JOB", required=True)
-    for job in JOBS:
+    for job in jobs:
         _add_job(commands, job)
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    """Run one job and print or write its result."""
-    options = vars(build_parser().parse_args(arguments))
-    job, shown, to_parquet, to_csv = (options.pop(name) for name in ("job", "show", "to_parquet", "to_csv"))
+def main(arguments: Sequence[str] | None = None, parser: argparse.ArgumentParser | None = None) -> None:
+    """Run one of the jobs of ``parser``, by default the warehouse's, and print or write its result."""
+    options = vars((parser or build_parser()).parse_args(arguments))
+    job, source, shown, to_parquet, to_csv = map(options.pop, ("job", "source", "show", "to_parquet", "to_csv"))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("tillhouse").setLevel(logging.INFO)
     spark = SparkSession.getActiveSession() or build_session(f"tillhouse {job.__name__}")
     with scratch_scope():
-        result = job(spark, **options)
+        result = job(spark, source, **options)
         if to_parquet:
             result.write.parquet(to_parquet)
         elif to_csv:
