@@ -44,3 +44,20 @@ def test_each_stage_catches_its_case_and_leaves_clean_documents_alone(spark, tar
 def test_run(spark, target, rows, packed):
     store(spark, target, rows)
     assert [row.doc_id for row in corpus_pipeline.run(spark, target).collect()] == packed
+
+
+def test_other_columns_of_any_type_pass_through_every_stage(spark, target):
+    others = {
+        "headers": "map('server', array(doc_id, NULL))",
+        "fetched": "timestamp_seconds(doc_id)",
+        "published": "TIMESTAMP_NTZ '2024-03-10 02:30:00'",
+        "price": "CAST(doc_id AS decimal(30, 2))",
+        "score": "if(doc_id = 1, NULL, named_struct('text', 'inner', 'raw', X'FF00'))",
+        "familiar": "CAST(NULL AS string)",
+        "metadata": "parse_json('[1, true]')",
+    }
+    docs = store(spark, target, [(number, prose(number, 50)) for number in range(4)])
+    left = docs = materialize(docs.selectExpr("*", *(f"{value} AS {name}" for name, value in others.items())))
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        left = materialize(stage(spark, left, target))
+    assert left.dtypes == docs.dtypes and sorted(left.toJSON().collect()) == sorted(docs.toJSON().collect())
