@@ -8,6 +8,7 @@ under any name, pass through unchanged. An empty table gives an empty result at
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse import cli
 from tillhouse.llm import decontamination, language, packing, repeats, simhash
 from tillhouse.llm.queries import BYTE_BPE, END_ID, PIECE_BPE, SEQUENCE, read_table
 from tillhouse.llm.tokenizing import tokenizer_file
@@ -17,7 +18,8 @@ from tillhouse.sources.scratch import materialize
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn the languages in ``lang``, and drop the texts that are not more likely than not in one of them.
 
-    Null texts and those without a letter go. A document without a label is judged like any other.
+    Null texts, those without a letter and those with hardly a familiar word go. A document without a label is judged
+    like any other.
     """
     return language.keep_languages(docs, language.train_language_model(docs, tokenizer_file(PIECE_BPE)))
 
@@ -70,3 +72,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
+
+
+if __name__ == "__main__":
+    cli.main(parser=cli.build_parser([run], "corpus_pipeline.py", "From raw documents to packed training sequences."))
