@@ -245,6 +245,30 @@ def test_the_summary_follows_appends_and_corrections(spark, tiny, target):
     assert rows_of(table.read()) == rows_of(afresh.read(model.MONTHLY_SUMMARY)) != first
 
 
+def test_a_correction_rebuilds_only_its_months_of_the_summary(spark, tmp_path, target):
+    daily.warehouse_first_load(spark, first_extracts(tmp_path / "first"), target)
+    warehouse = Warehouse(spark, target)
+    summary.refresh_summary(warehouse)
+    table = warehouse.table(model.MONTHLY_SUMMARY)
+    before = table.version()
+
+    moved_out_of_may = sale(1, (1, 1, 1), "2024-04-30", 2, "2500.00")
+    sales_corrections_upsert(spark, write_tables(tmp_path / "resent", stg_vendas=[moved_out_of_may]), target)
+    summary.refresh_summary(warehouse)
+    assert table.version().rewritten_months(before) == {202405}
+    totals = rows_of(table.read(), "ano_mes", "cod_produto", "vendas_totais")
+    assert totals == [(202404, 1, 5000), (202405, 2, 100), (202406, 2, 50), (202406, 3, 150)]
+
+
+def test_a_daily_merge_leaves_closed_versions_where_they_are(spark, tmp_path, target):
+    for day in (1, 2, 3):
+        source = write_tables(tmp_path / str(day), stg_produto=[product(1, "Vaso", f"{day}.00")])
+        versions = scd2_product(spark, source, target, fixed_clock(datetime(2024, 6, day)))
+    assert rows_of(versions, "produto_sk", "ativo") == [(1, False), (2, False), (3, True)]
+    table = Warehouse(spark, target).table(model.PRODUCT.name)
+    assert rows_of(table.read_added(table.version(table.version().number - 1)), "produto_sk") == [(2,), (3,)]
+
+
 def test_partitioning_keeps_every_fact_and_reports_each_month(spark, tmp_path, target):
     source = AwkwardTables(seed=7).write(tmp_path / "source")
     totals = fact_partition_by_month(spark, source, target)

@@ -39,7 +39,7 @@ def test_a_table_can_be_rewritten_from_itself_and_old_readers_are_undisturbed(sp
 
     assert (ids(before), ids(table.read()), ids(table.read_added(second))) == ([0, 1, 2], [0, 10, 11, 12], [0])
     assert table.version().notes == {"mark": 1, "other": "x"}
-    assert table.version().extends(second) and not second.extends(table.version(1))
+    assert not table.version().rewritten_months(second) and second.rewritten_months(table.version(1)) == {None}
 
 
 def test_a_failed_write_changes_neither_rows_nor_notes(spark, target):

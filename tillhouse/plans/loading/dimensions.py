@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillhouse.clock import RUN_CLOCK, Clock
 from tillhouse.model import CUSTOMER, DIMENSIONS, PRODUCT, SELLER, SUPPLIER, Dimension
@@ -15,19 +16,31 @@ from tillhouse.session import map_concurrently
 from tillhouse.sources.scratch import scratch_scope
 from tillhouse.sources.warehouse import Warehouse
 
+# A dimension is filed under two stand-in months, so that its active versions can be replaced on their own.
+CLOSED, ACTIVE = 0, 999912
+
+
+def _filed_under() -> Column:
+    return F.expr(f"if(ativo, {ACTIVE}, {CLOSED})")
+
 
 def merge_dimension(
     warehouse: Warehouse, dimension: Dimension, staged: DataFrame, long_groups: bool = False, **notes: Any
 ) -> int:
     """Close changed versions and add their successors in one write. Returns the number of new versions.
 
-    A merge that changes nothing writes nothing.
+    The first merge files closed versions apart from active ones, and later ones rewrite only the active ones. A
+    merge that changes nothing writes nothing.
     """
-    table = warehouse.table(dimension.name)
+    table = warehouse.table(dimension.name, month=_filed_under)
+    stored, is_filed = table.read(), None not in table.version().folders.values()
+    rewritten = table.read_months([ACTIVE]) if is_filed else stored
     with scratch_scope():
-        merged = merge_versions(table.read(), staged, dimension, long_groups)
-        if merged.new_versions:
-            table.replace(merged.rows, **notes)
+        merged = merge_versions(rewritten, staged, dimension, long_groups, whole=stored)
+        if merged.new_versions and is_filed:
+            table.replace_months([ACTIVE], merged.rows, in_ranges=True, **notes)
+        elif merged.new_versions:
+            table.replace(merged.rows, in_ranges=True, **notes)
     return merged.new_versions
 
 

@@ -32,20 +32,23 @@ def _contributions(warehouse: Warehouse, facts: DataFrame) -> DataFrame:
 def refresh_summary(warehouse: Warehouse, until: Version | None = None) -> None:
     """Bring the summary up to a version of the fact, by default the latest.
 
-    The summary notes the version it covers. Facts appended since are added to the months they fall in, and no
-    other month is touched. If stored facts were rewritten, the summary is built afresh.
+    The summary notes the version it covers. Facts appended since are added to the months they fall in, a month
+    whose facts were corrected is summed afresh, and no other month is touched.
     """
     fact, summary = warehouse.table(FACT), warehouse.table(MONTHLY_SUMMARY)
     until, covered = until or fact.version(), summary.note("fact_version")
     if covered == until.number:
         return
     since = None if covered is None else fact.version(covered)
-    if since is None or not until.extends(since):
+    if since is None or None in until.rewritten_months(since) | until.added_months(since):
         summary.replace(_summed(_contributions(warehouse, fact.read(until))), fact_version=until.number)
         return
-    months = {month for folder, month in until.folders.items() if folder not in since.folders}
-    added = _contributions(warehouse, fact.read_added(since, until))
-    summary.replace_months(months, _summed(summary.read_months(months).unionByName(added)), fact_version=until.number)
+    rewritten = until.rewritten_months(since)
+    grown = until.added_months(since) - rewritten
+    appended = fact.read_added(since, until).where(fact.month().isin(list(grown)))
+    added = _contributions(warehouse, appended.union(fact.read_months(rewritten, until)))
+    totals = _summed(summary.read_months(grown).unionByName(added))
+    summary.replace_months(grown | rewritten, totals, fact_version=until.number)
 
 
 def monthly_summary_refresh(

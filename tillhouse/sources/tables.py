@@ -49,16 +49,20 @@ class Version:
     replaced_months: list[int] = field(default_factory=list)
     notes: dict[str, Any] = field(default_factory=dict)
 
-    def extends(self, earlier: Version) -> bool:
-        """Whether rows were only added since ``earlier``."""
-        return earlier.folders.keys() <= self.folders.keys() and earlier.replaced_months == self.replaced_months
+    def added_months(self, earlier: Version) -> set[int | None]:
+        """The months that have gained a folder since ``earlier``. None stands for an undivided one."""
+        return {month for path, month in self.folders.items() if path not in earlier.folders}
+
+    def rewritten_months(self, earlier: Version) -> set[int | None]:
+        """The months that have changed since ``earlier`` in any other way than by added rows."""
+        return earlier.added_months(self) | ({*earlier.replaced_months} ^ {*self.replaced_months})
 
 
 class Table:
     """The table at ``path``. Until its first write it consists of the plain export ``<path>.parquet``, if any.
 
     Rows are cast to ``columns`` when these are declared, and stored in one folder per value of ``month``
-    when that is given.
+    when that is given. A write ``in_ranges`` skips the shuffle by month: each partition holds few months already.
     """
 
     def __init__(self, spark: SparkSession, path: str, columns: Columns | None = None, month: MonthOf | None = None):
@@ -92,9 +96,9 @@ class Table:
             raise MissingTableError(self.path)
         return self._scan(version)
 
-    def read_months(self, months: Collection[int]) -> DataFrame:
+    def read_months(self, months: Collection[int], version: Version | None = None) -> DataFrame:
         """The rows of some months, without opening the folders of the others."""
-        version = self.version()
+        version = version or self.version()
         if version.number == 0 and not version.folders:
             raise MissingTableError(self.path)
         wanted = {path: month for path, month in version.folders.items() if month is None or month in months}
@@ -140,26 +144,26 @@ class Table:
         version = self.version()
         self._publish(dataclasses.replace(version, notes={**version.notes, **notes}))
 
-    def replace(self, rows: DataFrame, **notes: Any) -> DataFrame:
+    def replace(self, rows: DataFrame, in_ranges: bool = False, **notes: Any) -> DataFrame:
         """Make ``rows`` the whole table, and return it as written."""
         version = self.version()
         emptied = Version(version.number, version.columns if self.columns else {}, notes=version.notes)
-        return self._scan(self._add(emptied, rows, notes))
+        return self._scan(self._add(emptied, rows, notes, in_ranges))
 
     def append(self, rows: DataFrame, in_ranges: bool = False, **notes: Any) -> None:
-        """Add ``rows`` without touching the stored ones. ``in_ranges`` says they are sorted by month already."""
+        """Add ``rows`` without touching the stored ones."""
         self._add(self.version(), rows, notes, in_ranges)
 
     def append_missing(self, rows: DataFrame) -> None:
         """Add those of the distinct ``rows`` that the table lacks, so that a second attempt adds nothing."""
         self.append(rows.subtract(self.read()) if self.exists() else rows)
 
-    def replace_months(self, months: Collection[int], rows: DataFrame, **notes: Any) -> None:
+    def replace_months(self, months: Collection[int], rows: DataFrame, in_ranges: bool = False, **notes: Any) -> None:
         """Drop the stored rows of ``months`` and add ``rows``, which may be of any month, in one step."""
         version = self.version()
         kept = {path: month for path, month in version.folders.items() if month not in months}
         replaced = sorted({*version.replaced_months, *months}) if None in kept.values() else []
-        self._add(dataclasses.replace(version, folders=kept, replaced_months=replaced), rows, notes)
+        self._add(dataclasses.replace(version, folders=kept, replaced_months=replaced), rows, notes, in_ranges)
 
     def unused_folders(self) -> list[str]:
         """The writes, superseded or unfinished, of which nothing is in the latest version."""
