@@ -5,7 +5,7 @@ from functools import partial
 from pytest import approx
 
 from tests.shop import fact, numbered, sale, version
-from tillhouse.model import CUSTOMER, PRODUCT, SELLER
+from tillhouse.model import CUSTOMER, PRODUCT, SELLER, SUPPLIER
 from tillhouse.plans.customers import funnel, profiles, retention
 from tillhouse.plans.loading.returns_fact import load_returns_fact
 from tillhouse.plans.operations import service_levels
@@ -268,6 +268,23 @@ def test_revenue_of_unknown_cost_stays_out_of_the_margin(run_on):
     ]
 
 
+def test_a_sale_counts_for_the_supplier_of_the_version_sold(run_on):
+    facts = [fact(20240331, 20, quantity=2), fact(20240401, 10), fact(20240401, 10, (1, 2, 1))]
+    facts += [fact(20240401, 3, (1, 3, 1)), fact(20240431, 99)]
+    costs = [
+        {"produto_sk": 1, "cod_fornecedor": 7, "custo_unitario": "7.50"},
+        {"produto_sk": 2, "cod_fornecedor": 8, "custo_unitario": "15.00"},
+    ]
+    supplier = partial(version, SUPPLIER)
+    suppliers = [supplier(1, 7, end="2024-04-01", nome_fornecedor="Old"), supplier(2, 7, nome_fornecedor="New")]
+    assert run_on(margins.supplier_margin, fato_vendas=facts, custo_produto=costs, dim_fornecedor=suppliers) == [
+        (None, None, 2024, 2, 1, "3.00", "0.00", "0.00", "0.00", None),
+        (7, "New", 2024, 1, 1, "20.00", "20.00", "15.00", "5.00", 0.25),
+        (7, "New", 2024, 2, 1, "10.00", "10.00", "7.50", "2.50", 0.25),
+        (8, None, 2024, 2, 1, "10.00", "10.00", "15.00", "-5.00", -0.5),
+    ]
+
+
 def test_an_order_arrives_a_week_later_and_unserved_demand_is_lost(run_on):
     # Mondays are the 1st, 8th, 15th and 22nd. Ten units are ordered on the 8th, one on the 15th and four on the 22nd.
     demand = {20240101: 10, 20240108: 1, 20240117: 4, 20240123: 8}

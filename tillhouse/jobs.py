@@ -120,6 +120,7 @@ JOBS = (
     prices.price_elasticity,
     prices.price_scenario,
     margins.product_margin,
+    margins.supplier_margin,
     replenishment.replenishment_backtest,
     returns.product_returns,
     abc_curve.product_abc_curve,

@@ -1,40 +1,63 @@
-"""What products earn over their cost."""
+"""What products earn over their cost.
+
+A margin covers only the sales whose cost is known (``receita_com_custo``), so a missing cost never passes for profit.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.numbers import ratio, sum_or_zero
-from tillhouse.model import PRODUCT, PRODUCT_COSTS
+from tillhouse.model import PRODUCT, PRODUCT_COSTS, SUPPLIER
+from tillhouse.operators.versions import current_rows
 from tillhouse.plans import star
 from tillhouse.sources.warehouse import Warehouse
 
 
-def product_margin(spark: SparkSession, source: str) -> DataFrame:
-    """Report revenue, cost and gross margin per product and per category.
-
-    The margin covers only the sales whose cost is known (``receita_com_custo``), so a missing cost never passes for
-    profit. A version has one cost, so sales are summed per version before anything is joined.
-    """
-    warehouse = Warehouse(spark, source)
-    versions = star.sales(warehouse).groupBy(PRODUCT.sk).agg(
+def _costed_versions(warehouse: Warehouse, sales: DataFrame, *periods: str) -> DataFrame:
+    """Sales per product version and ``periods``. A version has one cost, so they are summed before it is joined."""
+    versions = sales.groupBy(PRODUCT.sk, *periods).agg(
         F.expr("count(*) AS vendas"),
         F.expr("sum(vl_total) AS receita"),
         F.expr("sum(vl_total) FILTER (WHERE qtde IS NOT NULL) AS counted"),
         F.expr("sum(qtde) AS units"),
     )
-    return (
-        versions.join(warehouse.read(PRODUCT.name), PRODUCT.sk)
-        .join(warehouse.read(PRODUCT_COSTS), PRODUCT.sk, "left")
-        .groupingSets([["categoria", PRODUCT.key], ["categoria"]], "categoria", PRODUCT.key)
-        .agg(
-            F.expr(f"if(grouping({PRODUCT.key}) = 1, 'CATEGORIA', 'PRODUTO') AS nivel"),
-            F.sum("vendas").alias("vendas"),
-            F.sum("receita").alias("receita"),
-            sum_or_zero("if(custo_unitario IS NULL, NULL, counted)").alias("receita_com_custo"),
-            sum_or_zero("units * custo_unitario").alias("custo"),
-        )
-        .selectExpr("nivel", "* EXCEPT (nivel)", "receita_com_custo - custo AS margem")
-        .withColumn("taxa_margem", ratio("margem", "receita_com_custo"))
+    return versions.join(warehouse.read(PRODUCT_COSTS), PRODUCT.sk, "left")
+
+
+def _margins(versions: GroupedData, *labels: Column) -> DataFrame:
+    totals = versions.agg(
+        *labels,
+        F.sum("vendas").alias("vendas"),
+        F.sum("receita").alias("receita"),
+        sum_or_zero("if(custo_unitario IS NULL, NULL, counted)").alias("receita_com_custo"),
+        sum_or_zero("units * custo_unitario").alias("custo"),
     )
+    margins = totals.selectExpr("*", "receita_com_custo - custo AS margem")
+    return margins.withColumn("taxa_margem", ratio("margem", "receita_com_custo"))
+
+
+def product_margin(spark: SparkSession, source: str) -> DataFrame:
+    """Report revenue, cost and gross margin per product and per category.
+
+    The margin covers only the sales whose cost is known.
+    """
+    warehouse = Warehouse(spark, source)
+    versions = _costed_versions(warehouse, star.sales(warehouse)).join(warehouse.read(PRODUCT.name), PRODUCT.sk)
+    levels = versions.groupingSets([["categoria", PRODUCT.key], ["categoria"]], "categoria", PRODUCT.key)
+    level = F.expr(f"if(grouping({PRODUCT.key}) = 1, 'CATEGORIA', 'PRODUTO') AS nivel")
+    return _margins(levels, level).selectExpr("nivel", "* EXCEPT (nivel)")
+
+
+def supplier_margin(spark: SparkSession, source: str) -> DataFrame:
+    """Report revenue, cost and gross margin per supplier and quarter, to show whose goods earn less than they did.
+
+    A sale counts for the supplier of the product version that was sold, under that supplier's current name. Sales
+    without a supplier are kept under a null code, so each quarter adds up to its revenue.
+    """
+    warehouse = Warehouse(spark, source)
+    sales = star.dated(star.sales(warehouse)).selectExpr("*", "year(dt_venda) AS ano", "quarter(dt_venda) AS trimestre")
+    versions = _costed_versions(warehouse, sales, "ano", "trimestre")
+    names = current_rows(warehouse.read(SUPPLIER.name), SUPPLIER).select(SUPPLIER.key, "nome_fornecedor")
+    return names.join(_margins(versions.groupBy(SUPPLIER.key, "ano", "trimestre")), SUPPLIER.key, "right")
