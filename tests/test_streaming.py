@@ -174,3 +174,12 @@ def test_closed_versions_are_not_rewritten(spark, tmp_path, target):
     assert rows_of(versions, "produto_sk", "ativo") == [(1, False), (2, False), (3, True)]
     table = Warehouse(spark, target).table(model.PRODUCT.name)
     assert rows_of(table.read_added(table.version(table.version().number - 1)), "produto_sk") == [(2,), (3,)]
+
+
+def test_a_late_run_rewrites_only_the_windows_of_its_month(spark, tmp_path, target):
+    starts = ("2024-05-10 02:00", "2024-06-10 02:00", "2024-05-10 02:05")
+    runs = [{"log_id": number, "start_time": start} for number, start in enumerate(starts)]
+    windows = monitoring.stream_run_health(spark, write_tables(tmp_path / "source", etl_log=runs), target)
+    assert rows_of(windows, "month(inicio)", "execucoes") == [(5, 2)] * 4 + [(6, 1)] * 4
+    table = Warehouse(spark, target).table(monitoring.RUN_WINDOWS)
+    assert table.version().rewritten_months(table.version(table.version().number - 1)) == {202405}

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import in_calendar
@@ -12,6 +12,7 @@ from tillhouse.operators.rows import latest_per_key
 from tillhouse.plans.loading.marketplace import with_typed_sale
 from tillhouse.plans.operations.run_log import FAILED
 from tillhouse.session import map_concurrently
+from tillhouse.sources.scratch import materialize
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.streaming.runner import Batch, Stream
 
@@ -68,13 +69,20 @@ def run_windows(runs: DataFrame) -> DataFrame:
     )
 
 
+def _window_month() -> Column:
+    return F.expr("year(inicio) * 100 + month(inicio)")
+
+
 def _update_windows(warehouse: Warehouse, batch: Batch) -> None:
     """A batch holds the new totals of the windows it touched; a window only ever gains runs.
 
-    Writing it twice is harmless, and it is never skipped, because reading it is what commits Spark's state.
+    Only the months of those windows are rewritten. Writing a batch twice is harmless, and it is never skipped,
+    because reading it is what commits Spark's state.
     """
-    table = warehouse.table(RUN_WINDOWS, RUN_WINDOW_COLUMNS).create_if_missing()
-    table.replace(latest_per_key(table.read().union(batch.rows), ["inicio"], "execucoes"))
+    table = warehouse.table(RUN_WINDOWS, RUN_WINDOW_COLUMNS, _window_month).create_if_missing()
+    touched = materialize(batch.rows)
+    if months := touched.agg(F.collect_set(_window_month())).first()[0]:
+        table.replace_months(months, latest_per_key(table.read_months(months).union(touched), ["inicio"], "execucoes"))
 
 
 DUMP_VALIDATION = Stream("dump_validation", SALES_DUMP, _route_lines)
@@ -102,4 +110,4 @@ def stream_run_health(
     """Count the arriving runs and their failures in sliding one-hour windows, and return all windows."""
     warehouse = Warehouse.for_output(spark, target)
     RUN_HEALTH.catch_up(warehouse, source, inbox)
-    return warehouse.table(RUN_WINDOWS, RUN_WINDOW_COLUMNS).create_if_missing().read()
+    return warehouse.table(RUN_WINDOWS, RUN_WINDOW_COLUMNS, _window_month).create_if_missing().read()
