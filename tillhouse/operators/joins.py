@@ -29,6 +29,9 @@ MAX_HOT_KEYS = 1000
 # The most that one task's part of a table may take on disk if it is to be hashed; in memory it is several times more.
 HASH_TABLE_BYTES = 8 * 2**20
 
+# Narrow tables of numbers take a few bytes a row on disk and about a hundred once the driver has hashed them.
+BROADCAST_ROWS = 500_000
+
 # The size of the pieces that a long run of rows with one key is cut into.
 TILE_ROWS = 1000
 
@@ -41,27 +44,33 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
-def fits_broadcast(table: DataFrame) -> bool:
-    """Whether a table is within ``spark.sql.autoBroadcastJoinThreshold``.
+def fits_broadcast(table: DataFrame, most_rows: int | None = None) -> bool:
+    """Whether a table is within ``spark.sql.autoBroadcastJoinThreshold`` and, by a count, within ``most_rows``.
 
     The estimate covers stored tables and what is filtered or aggregated from them. It does not see rows
     multiply in an ``explode``: materialize such a table first.
     """
     limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return estimated_bytes(table) <= limit
+    return estimated_bytes(table) <= limit and (most_rows is None or table.count() <= most_rows)
 
 
-def lookup(rows: DataFrame, *lookups: Lookup, profile: DataFrame | None = None) -> DataFrame:
+def lookup(
+    rows: DataFrame,
+    *lookups: Lookup,
+    profile: DataFrame | None = None,
+    broadcast_rows: int | None = None,
+) -> DataFrame:
     """Left-join tables that have one row per key; ``rows`` holds all the keys already.
 
     A table is broadcast if it is small enough. Otherwise the frequent keys are found in a sample, their rows
     are salted over all tasks, and only their table rows are repeated. The sample decides where rows go, never
     which are kept. ``profile`` is a cheaper frame to sample, with keys distributed as in ``rows``.
+    No table of more than ``broadcast_rows`` is broadcast, however small its files are.
     """
     columns = rows.columns + [name for table, keys in lookups for name in table.columns if name not in keys]
     small, large = [], []
     for table, keys in lookups:
-        (small if fits_broadcast(table) else large).append((table, list(keys)))
+        (small if fits_broadcast(table, broadcast_rows) else large).append((table, list(keys)))
     if large:
         rows = _salted_lookups(rows, large, rows if profile is None else profile)
     for table, keys in small:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.clock import HOLDOUT_QUARTER
 from tillhouse.model import CUSTOMER, PRODUCT
-from tillhouse.operators.joins import TILE_ROWS, lookup
+from tillhouse.operators.joins import BROADCAST_ROWS, TILE_ROWS, Lookup, lookup
 from tillhouse.operators.ordering import number_rows
 from tillhouse.plans import star
 from tillhouse.plans.models.customer_outlook import HORIZON_DAYS
@@ -33,9 +33,14 @@ POPULARITY_WEIGHT = 3
 """How much a product's share of the shop counts against its share of a customer's only taste group."""
 
 
+def _lookup(rows: DataFrame, *lookups: Lookup) -> DataFrame:
+    """The tables here are a few whole numbers wide, so their files say little about the memory they would take."""
+    return lookup(rows, *lookups, broadcast_rows=BROADCAST_ROWS)
+
+
 def customer_products(warehouse: Warehouse, cutoff: date) -> DataFrame:
     """Per customer and product: the day of the ``first`` purchase, and the ``times`` bought before the cutoff."""
-    purchases = lookup(
+    purchases = _lookup(
         star.purchases(warehouse).select(CUSTOMER.sk, PRODUCT.sk, "dt_venda"),
         star.attributes(warehouse, CUSTOMER, CUSTOMER.key),
         star.attributes(warehouse, PRODUCT, PRODUCT.key),
@@ -44,9 +49,10 @@ def customer_products(warehouse: Warehouse, cutoff: date) -> DataFrame:
     return known.agg(F.expr("min(dt_venda) AS first"), F.expr(f"count_if(dt_venda < DATE '{cutoff}') AS times"))
 
 
-def _elect(votes: DataFrame, voter: str, labels: DataFrame, member: str) -> DataFrame:
-    """Give each ``member`` the ``taste`` with the most weight among its voters' ``labels``."""
-    cast = lookup(votes, (labels, [voter])).groupBy(member, "taste").agg(F.sum(f"weight_of_{voter}").alias("weight"))
+def _elect(votes: DataFrame, voter: str, labels: DataFrame | None, member: str) -> DataFrame:
+    """Give each ``member`` the ``taste`` with the most weight among its voters' ``labels``, or else their own keys."""
+    labelled = votes.withColumn("taste", F.col(voter)) if labels is None else _lookup(votes, (labels, [voter]))
+    cast = labelled.groupBy(member, "taste").agg(F.sum(f"weight_of_{voter}").alias("weight"))
     return materialize(cast.groupBy(member).agg(F.expr("max_by(taste, struct(weight, xxhash64(taste))) AS taste")))
 
 
@@ -59,13 +65,13 @@ def taste_groups(owned: DataFrame, buyers: DataFrame) -> DataFrame:
     """
     ranges = materialize(owned.groupBy(CUSTOMER.key).agg(F.count("*").alias("products")))
     votes = materialize(
-        lookup(owned, (ranges, [CUSTOMER.key]), (buyers, [PRODUCT.key])).selectExpr(
+        _lookup(owned, (ranges, [CUSTOMER.key]), (buyers, [PRODUCT.key])).selectExpr(
             *PAIR,
             f"bigint(1e6 * times / sqrt(products)) AS weight_of_{CUSTOMER.key}",
             f"bigint(1e6 * times / sqrt(buyers)) AS weight_of_{PRODUCT.key}",
         )
     )
-    products = _elect(votes, CUSTOMER.key, ranges.selectExpr(CUSTOMER.key, f"{CUSTOMER.key} AS taste"), PRODUCT.key)
+    products = _elect(votes, CUSTOMER.key, None, PRODUCT.key)
     for _ in range(LABEL_PASSES - 1):
         customers = _elect(votes, PRODUCT.key, products, CUSTOMER.key)
         products = _elect(votes, CUSTOMER.key, customers, PRODUCT.key)
@@ -82,22 +88,34 @@ def group_leaders(owned: DataFrame, products: DataFrame, count: int) -> DataFram
     groups = materialize(
         ranked.groupBy("taste").agg(*map(F.expr, ("min(place) AS top", "max(place) AS end", "sum(buyers) AS total")))
     )
-    bought = materialize(owned.groupBy(CUSTOMER.key).agg(F.sum("times").alias("bought")))
-    liked = (
-        lookup(owned, (ranked.select(PRODUCT.key, "taste"), [PRODUCT.key]))
-        .groupBy(CUSTOMER.key, "taste")
-        .agg(F.count("*").alias("held"), F.sum("times").alias("times"))
-    )
+    placed = _lookup(owned, (ranked.select(PRODUCT.key, "taste", "place"), [PRODUCT.key]))
     # The walk-in customer owns most of the catalogue, so the places are dealt out to tasks in stretches.
+    stretch = [CUSTOMER.key, "taste", "stretch"]
+    taken = materialize(
+        placed.withColumn("stretch", F.expr(f"place div {TILE_ROWS}"))
+        .groupBy(*stretch)
+        .agg(F.collect_list("place").alias("taken"), F.sum("times").alias("times"))
+    )
+    liked = materialize(
+        taken.groupBy(CUSTOMER.key, "taste").agg(F.expr("sum(size(taken)) AS held"), F.expr("sum(times) AS times"))
+    )
+    bought = materialize(liked.groupBy(CUSTOMER.key).agg(F.sum("times").alias("bought")))
+    first = f"stretch * {TILE_ROWS}"
+    in_stretch = f"sequence(greatest(top, {first}), least(end, {first} + {TILE_ROWS - 1}))"
+    free = f"slice(array_except({in_stretch}, coalesce(taken, array())), 1, {count})"
     places = (
-        lookup(materialize(liked), (groups, ["taste"]), (bought, [CUSTOMER.key]))
+        _lookup(liked, (groups, ["taste"]), (bought, [CUSTOMER.key]))
         .withColumn("end", F.expr(f"least(top + held + {count - 1}, end)"))
-        .selectExpr(CUSTOMER.key, "times / bought / total AS pull", "top", "end")
-        .selectExpr("*", f"explode(sequence(top, end, {TILE_ROWS})) AS start")
-        .repartition(shuffle_width(owned.sparkSession), CUSTOMER.key, "start")
-        .selectExpr(CUSTOMER.key, "pull", f"explode(sequence(start, least(start + {TILE_ROWS - 1}, end))) AS place")
+        .selectExpr(CUSTOMER.key, "taste", "times / bought / total AS pull", "top", "end")
+        .selectExpr("*", f"explode(sequence(top div {TILE_ROWS}, end div {TILE_ROWS})) AS stretch")
+        .repartition(shuffle_width(owned.sparkSession), *stretch)
+        .join(taken.drop("times").hint("merge"), stretch, "left")
+        .selectExpr(CUSTOMER.key, "pull", f"explode({free}) AS place")
     )
-    unowned = lookup(places, (ranked, ["place"])).join(owned, PAIR, "left_anti")
+    # Most places lie at the top of their group, which is enough to tell the frequent ones.
+    tops = _lookup(taken.select("taste"), (groups, ["taste"]))
+    profile = tops.selectExpr(f"explode(sequence(top, top + {count})) AS place")
+    unowned = lookup(places, (ranked, ["place"]), profile=profile, broadcast_rows=BROADCAST_ROWS)
     return unowned.selectExpr(*PAIR, "buyers", "pull * buyers AS affinity")
 
 
@@ -127,18 +145,21 @@ def product_recommendations(
     )
     # Within a group the score rises with the buyers, and so it does among all products without affinity. Only the
     # leaders of the customer's groups and of the whole shop can therefore win.
-    liked = group_leaders(owned, buyers.join(tastes, PRODUCT.key), count)
+    liked = group_leaders(owned, buyers.join(tastes.hint("merge"), PRODUCT.key), count)
     popular = baseline.selectExpr(*PAIR, "pontuacao AS buyers", "0D AS affinity")
-    offers = liked.union(popular).groupBy(*PAIR, "buyers").agg(F.max("affinity").alias("affinity"))
     score = f"affinity + {POPULARITY_WEIGHT} * buyers / {max(total, 1)}"
-    recommended = output.table(RECOMMENDATIONS).replace(best(offers, score, count))
-
-    taken_up = (
-        pairs.where(f"times = 0 AND first < DATE '{cutoff + timedelta(days=HORIZON_DAYS)}'")
-        .join(owned.select(CUSTOMER.key).distinct(), CUSTOMER.key, "left_semi")
-        .join(buyers, PRODUCT.key, "left_semi")
+    # A product is offered at most twice, so twice the count holds enough different ones.
+    offers = best(liked.union(popular), score, 2 * count).groupBy(*PAIR).agg(F.max("pontuacao").alias("score"))
+    recommended = output.table(RECOMMENDATIONS).replace(best(offers, "score", count))
+
+    later = pairs.where(f"times = 0 AND first < DATE '{cutoff + timedelta(days=HORIZON_DAYS)}'").select(*PAIR)
+    taken_up = materialize(
+        _lookup(later, (buyers, [PRODUCT.key]))
+        .where("buyers IS NOT NULL")
+        .join(owned.select(CUSTOMER.key).distinct().hint("merge"), CUSTOMER.key, "left_semi")
     )
-    reached = [taken_up, *(taken_up.join(offered, PAIR) for offered in (recommended, baseline))]
+    # Lists of offers repeat so much that their files are tiny, and Spark would collect them all for a broadcast.
+    reached = [taken_up, *(taken_up.join(offered.hint("merge"), PAIR) for offered in (recommended, baseline))]
     judged, hits, baseline_hits = concurrently(spark, *(rows.select(CUSTOMER.key).distinct().count for rows in reached))
     rates = {"acerto_modelo": hits / judged, "acerto_mais_vendidos": baseline_hits / judged} if judged else {}
     report_quality(output, RECOMMENDATIONS, {"clientes_avaliados": judged, **rates})
