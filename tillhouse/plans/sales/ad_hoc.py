@@ -9,22 +9,25 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.model import CALENDAR, FACT, WAREHOUSE_TABLES
+from tillhouse.operators.joins import estimated_bytes
 from tillhouse.operators.rows import first_rows
 from tillhouse.plans.loading.calendar import calendar_of
-from tillhouse.session import map_concurrently
+from tillhouse.session import map_concurrently, sized_for
 from tillhouse.sources.tables import MissingTableError
 from tillhouse.sources.warehouse import Warehouse
 
-# Summing before each join, and again as each key becomes a flag, leaves a hot key few rows to be joined.
+# Sales stream past a hash table of each dimension's flags, so no task sorts or groups all the rows of a hot key.
+# They are summed again once only the seller's key is left, which makes few groups.
 SALES_ON_CLOSED_VERSIONS = """
 WITH by_keys AS (
     SELECT cliente_sk, produto_sk, vendedor_sk, count(*) AS vendas, sum(vl_total) AS vl_total
     FROM fato_vendas WHERE vl_total IS NOT NULL GROUP BY ALL
 ), customers_flagged AS (
-    SELECT ativo AS cliente_ativo, produto_sk, vendedor_sk, sum(vendas) AS vendas, sum(vl_total) AS vl_total
-    FROM by_keys LEFT JOIN dim_cliente USING (cliente_sk) GROUP BY ALL
+    SELECT /*+ SHUFFLE_HASH(dim_cliente) */ ativo AS cliente_ativo, produto_sk, vendedor_sk, vendas, vl_total
+    FROM by_keys LEFT JOIN dim_cliente USING (cliente_sk)
 ), products_flagged AS (
-    SELECT cliente_ativo, ativo AS produto_ativo, vendedor_sk, sum(vendas) AS vendas, sum(vl_total) AS vl_total
+    SELECT /*+ SHUFFLE_HASH(dim_produto) */
+        cliente_ativo, ativo AS produto_ativo, vendedor_sk, sum(vendas) AS vendas, sum(vl_total) AS vl_total
     FROM customers_flagged LEFT JOIN dim_produto USING (produto_sk) GROUP BY ALL
 )
 SELECT cliente_ativo, produto_ativo, ativo AS vendedor_ativo, sum(vendas) AS vendas, sum(vl_total) AS vl_total
@@ -53,9 +56,18 @@ def scan_query(
     since: date | None = None,
     until: date | None = None,
 ) -> DataFrame:
-    """Answer a query over the warehouse's tables; by default, how much of the fact rests on closed versions."""
+    """Answer a query over the warehouse's tables; by default, how much of the fact rests on closed versions.
+
+    Over a large fact the default runs in a session with smaller tasks. Any other query stays in ``spark``, since it
+    may use that session's own views and functions.
+    """
     register_views(Warehouse(spark, source), since, until)
-    return spark.sql(sql)
+    if sql != SALES_ON_CLOSED_VERSIONS:
+        return spark.sql(sql)
+    session = sized_for(spark, estimated_bytes(spark.table(FACT)))
+    if session is not spark:
+        register_views(Warehouse(session, source), since, until)
+    return session.sql(sql)
 
 
 def scan_table(spark: SparkSession, source: str, table: str = FACT) -> DataFrame:

@@ -16,6 +16,9 @@ Result = TypeVar("Result")
 
 SHUFFLE_WIDTH = "spark.sql.shuffle.partitions"
 
+# The compressed input of a task that groups its rows in memory, where they take some twenty times more.
+TASK_BYTES = 8 * 2**20
+
 # Jobs give the same results in any session; these settings only make them faster and quieter.
 SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
@@ -42,8 +45,29 @@ def narrowed(spark: SparkSession, at_most: int | None) -> SparkSession:
     """A session like ``spark`` whose shuffles are at most so wide. Other jobs in ``spark`` are not affected."""
     if at_most is None or shuffle_width(spark) <= at_most:
         return spark
+    return _session_like(spark, {SHUFFLE_WIDTH: at_most})
+
+
+def sized_for(spark: SparkSession, stored_bytes: int) -> SparkSession:
+    """A session like ``spark`` in which more input makes more tasks, not larger ones. ``spark`` is not affected.
+
+    It is for sums that leave nearly as many groups as rows: a task holds all of its groups in memory.
+    """
+    if stored_bytes <= TASK_BYTES:
+        return spark
+    given = spark._jsparkSession.sessionState().conf()
+    advised = given.getConf(spark._jvm.org.apache.spark.sql.internal.SQLConf.ADVISORY_PARTITION_SIZE_IN_BYTES())
+    sizes = {
+        SHUFFLE_WIDTH: max(shuffle_width(spark), stored_bytes // TASK_BYTES + 1),
+        "spark.sql.files.maxPartitionBytes": min(given.filesMaxPartitionBytes(), TASK_BYTES),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": min(advised, TASK_BYTES),
+    }
+    return _session_like(spark, sizes)
+
+
+def _session_like(spark: SparkSession, changed: Mapping[str, Any]) -> SparkSession:
     session = spark.newSession()
-    for name, value in {**spark.conf.getAll, SHUFFLE_WIDTH: at_most}.items():
+    for name, value in {**spark.conf.getAll, **changed}.items():
         if session.conf.isModifiable(name):
             session.conf.set(name, value)
     return session
