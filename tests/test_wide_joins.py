@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tests.awkward import AwkwardTables
 from tests.support import AS_IF_LARGE, EXPECTED_SQL, assert_matches_sql, plan_of, rows_of, settings
 from tillhouse.operators.joins import lookup
+from tillhouse.plans.sales.enrichment import enrich_sales
 from tillhouse.plans.sales.wide import sales_wide
 
 
@@ -41,3 +42,9 @@ def test_wide_sales_are_not_shuffled_once_joined(spark, source):
     wide = sales_wide(spark, source)
     assert joins_below_a_shuffle(plan_of(wide)) == 0
     assert_matches_sql(wide, EXPECTED_SQL["sales_wide"], source)
+
+
+def test_labelled_sales_are_not_shuffled_once_joined(spark, source):
+    enriched = enrich_sales(spark, source)
+    assert joins_below_a_shuffle(plan_of(enriched)) == 0
+    assert_matches_sql(enriched, EXPECTED_SQL["enrich_sales"], source)
