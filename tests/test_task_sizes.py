@@ -8,6 +8,7 @@ from tests.awkward import AwkwardTables
 from tests.support import AS_IF_LARGE, EXPECTED_SQL, assert_matches_sql, plan_of, settings
 from tillhouse import session
 from tillhouse.model import FACT
+from tillhouse.plans.products.replenishment import replenishment_backtest
 from tillhouse.plans.sales.ad_hoc import scan_query
 
 TASKS = 5
@@ -34,3 +35,11 @@ def test_sales_on_closed_versions_are_summed_in_tasks_of_bounded_size(spark, sou
     assert not re.search(r"SortMergeJoin \[cliente_sk|keys=\[\w*ativo#\d+, produto_sk", plan)
     assert_matches_sql(report, EXPECTED_SQL["scan_query"], source)
     assert spark.catalog.tableExists(FACT)
+
+
+def test_demand_is_replayed_in_tasks_of_bounded_size(spark, source):
+    report = replenishment_backtest(spark, source)
+    plan = plan_of(report)
+    assert widths(plan) == {TASKS}
+    assert not re.search(r"hashpartitioning\(cod_produto#\w+, day", plan)
+    assert_matches_sql(report, EXPECTED_SQL["replenishment_backtest"], source)

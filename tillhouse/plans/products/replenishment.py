@@ -6,8 +6,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.model import FACT, PRODUCT
-from tillhouse.operators.joins import join_summed
+from tillhouse.operators.joins import estimated_bytes, join_summed
 from tillhouse.plans import star
+from tillhouse.session import shuffle_width, sized_for
 from tillhouse.sources.scratch import materialize
 from tillhouse.sources.warehouse import Warehouse
 
@@ -54,15 +55,18 @@ def replenishment_backtest(spark: SparkSession, source: str, cover_days: int = 2
     is then ordered up to the demand of the past ``cover_days``. Demand that finds no stock is lost. A product has at
     most two events per calendar day, so its history is folded in one row.
     """
-    warehouse = Warehouse(spark, source)
+    session = sized_for(spark, estimated_bytes(Warehouse(spark, source).read(FACT)))
+    warehouse = Warehouse(session, source)
     sold = star.dated(warehouse.read(FACT).where("qtde > 0")).select(PRODUCT.sk, "dt_venda", "qtde")
     known = join_summed(sold, star.attributes(warehouse, PRODUCT, PRODUCT.key), ["qtde"])
     demand = materialize(known.groupBy(PRODUCT.key, "dt_venda").agg(F.sum("qtde").alias("units")))
     last_day = F.lit(demand.agg(F.max("dt_venda")).first()[0])
     history = F.expr("sort_array(collect_list(struct(day, selling, units, days_left)))")
     start = F.struct(*(F.lit(0).cast("bigint").alias(name) for name in STATE))
+    # With a product's days in one task, its Mondays are summed where they arise. The calendar bounds those days.
+    by_product = demand.repartition(shuffle_width(session), PRODUCT.key)
     return (
-        _events(demand, cover_days)
+        _events(by_product, cover_days)
         .withColumn("days_left", F.datediff(last_day, "day") + 1)
         .where("days_left > 0")
         .groupBy(PRODUCT.key)
