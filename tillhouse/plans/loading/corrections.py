@@ -6,13 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import in_calendar
-from tillhouse.model import FACT, FACT_COLUMNS
-from tillhouse.operators.joins import lookup, near_batch
+from tillhouse.model import FACT, FACT_COLUMNS, SALE_FIELDS
+from tillhouse.operators.joins import fits_broadcast, lookup, near_batch
 from tillhouse.operators.ordering import number_rows
+from tillhouse.operators.sparse import sparse_join, split_by_keys
 from tillhouse.plans.loading.facts import STAR_TABLES, as_facts, check_sales, fact_values, last_fact_id
 from tillhouse.plans.loading.staging import latest_sales
 from tillhouse.session import concurrently
-from tillhouse.sources.scratch import scratch_scope
+from tillhouse.sources.scratch import materialize, scratch_scope
 from tillhouse.sources.warehouse import Warehouse, fact_month
 
 CHANGE_LOG = "correcoes_vendas"
@@ -24,14 +25,21 @@ def corrected_facts(facts: DataFrame, sales: DataFrame) -> DataFrame:
     """The facts whose sale now says something else, with the new values and the month they are stored under."""
     values = f"struct({', '.join(CORRECTABLE)})"
     resent = sales.withColumns(fact_values()).selectExpr("cod_venda_origem", f"{values} AS resent")
+    candidates = near_batch(facts, resent, "cod_venda_origem")
+    if not fits_broadcast(resent):
+        candidates, _ = split_by_keys(candidates, resent, "cod_venda_origem")
     return (
-        lookup(near_batch(facts, resent, "cod_venda_origem"), (resent, ["cod_venda_origem"]))
+        lookup(candidates, (resent, ["cod_venda_origem"]))
         .where(f"resent IS NOT NULL AND resent != {values}")
         .withColumn("mes_anterior", fact_month())
         .selectExpr(f"* EXCEPT (resent, {', '.join(CORRECTABLE)})", "resent.*")
     )
 
 
+def _marked(changes: DataFrame, action: str) -> DataFrame:
+    return changes.where(F.col("acao") == action).select("fato_id", "acao")
+
+
 def upsert_sales(warehouse: Warehouse, sales: DataFrame) -> DataFrame:
     """Correct loaded facts and insert new ones in one write, and return the changes with their ``acao``.
 
@@ -40,18 +48,20 @@ def upsert_sales(warehouse: Warehouse, sales: DataFrame) -> DataFrame:
     fact = warehouse.table(FACT)
     usable = sales.where(in_calendar("dt_venda")).where("qtde IS NOT NULL AND valor_unitario IS NOT NULL")
     with scratch_scope():
+        usable = materialize(usable.select(*SALE_FIELDS))
         numbered, last_id = concurrently(
             warehouse.spark,
             lambda: number_rows(check_sales(warehouse, usable).where("motivo IS NULL"), ["cod_venda"], "fato_id"),
             lambda: last_fact_id(fact),
         )
         inserted = as_facts(numbered.rows, last_id).withColumn("acao", F.lit(INSERTED))
-        updated = corrected_facts(fact.read(), usable).withColumn("acao", F.lit(UPDATED))
+        resent = materialize(usable.join(numbered.rows.select("cod_venda").hint("merge"), "cod_venda", "left_anti"))
+        updated = corrected_facts(fact.read(), resent).withColumn("acao", F.lit(UPDATED))
         changes = warehouse.table(CHANGE_LOG).replace(inserted.unionByName(updated, allowMissingColumns=True))
 
     months = changes.agg(F.collect_set("mes_anterior")).first()[0]
     if months or numbered.size:
-        untouched = fact.read_months(months).join(changes, "fato_id", "left_anti")
+        untouched = sparse_join(fact.read_months(months), _marked(changes, UPDATED), "fato_id", "left_anti")
         fact.replace_months(months, untouched.union(changes.selectExpr(*FACT_COLUMNS)), last_id=last_id + numbered.size)
     return changes
 
@@ -60,4 +70,8 @@ def sales_corrections_upsert(spark: SparkSession, source: str, target: str | Non
     """Apply the latest state of every delivered sale, and return the whole fact with what happened to each row."""
     warehouse = Warehouse.for_load(spark, source, target, STAR_TABLES)
     changes = upsert_sales(warehouse, latest_sales(spark, source))
-    return warehouse.read(FACT).join(changes.select("fato_id", "acao"), "fato_id", "left").fillna({"acao": KEPT})
+    # New facts are numbered after all stored ones, so only the corrected ones have to be looked up.
+    first_new = _marked(changes, INSERTED).agg(F.min("fato_id")).first()[0]
+    otherwise = F.when(F.col("fato_id") >= F.lit(first_new), INSERTED).otherwise(KEPT)
+    facts = sparse_join(warehouse.read(FACT), _marked(changes, UPDATED), "fato_id", "left")
+    return facts.withColumn("acao", F.coalesce("acao", otherwise))
