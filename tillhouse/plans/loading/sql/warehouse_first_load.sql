@@ -1,10 +1,11 @@
 -- Sales by region and category of a warehouse built from the extracts alone.
+-- Latest rows are picked by a window: DuckDB may push a join's filter below DISTINCT ON, which then keeps an older row.
 WITH sales AS (
-    SELECT DISTINCT ON (cod_venda) * FROM stg_vendas ORDER BY cod_venda, dt_carga DESC
+    SELECT * FROM stg_vendas QUALIFY row_number() OVER (PARTITION BY cod_venda ORDER BY dt_carga DESC) = 1
 ), products AS (
-    SELECT DISTINCT ON (cod_produto) * FROM stg_produto ORDER BY cod_produto, dt_carga DESC
+    SELECT * FROM stg_produto QUALIFY row_number() OVER (PARTITION BY cod_produto ORDER BY dt_carga DESC) = 1
 ), sellers AS (
-    SELECT DISTINCT ON (cod_vendedor) * FROM stg_vendedor ORDER BY cod_vendedor, dt_carga DESC
+    SELECT * FROM stg_vendedor QUALIFY row_number() OVER (PARTITION BY cod_vendedor ORDER BY dt_carga DESC) = 1
 )
 SELECT regiao AS regiao_vendedor, categoria, sum((qtde * valor_unitario::DECIMAL(28, 2))::DECIMAL(29, 2)) AS vendas_totais,
        sum(qtde)::BIGINT AS qtd_total, count(DISTINCT cod_produto) AS produtos_distintos,
